@@ -17,12 +17,19 @@ _NEXT_STRING_VALUE = rf'\G((?:{_STRING}(?=\s*+:)|[^"]++)*+){_STRING}'
 
 
 def object_fields(body: Column | str, names: Sequence[str]) -> Column:
-    """A struct with the text of each named top-level field, or null if the body is not one JSON object.
-
-    Numbers keep their spelling. They are put in quotes first, because the parser would pass them through a double.
-    """
+    """A struct with the text of each named top-level field, or null if the body is not one JSON object."""
     fields = ", ".join(f"{quoted(name)}: string" for name in names)
-    return _only_object(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), f"struct<{fields}>")
+    return _only_object(body, f"struct<{fields}>")
+
+
+def is_object(body: Column | str) -> Column:
+    """Whether a body is exactly one JSON object."""
+    return object_fields(body, ["_"]).isNotNull()
+
+
+def numbers_as_strings(body: Column | str) -> Column:
+    """JSON with every number put in quotes, so that it keeps its spelling instead of passing through a double."""
+    return F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
 
 
 def field_kinds(body: Column | str) -> Column:
@@ -38,9 +45,9 @@ def field_kinds(body: Column | str) -> Column:
 
 
 def _only_object(body: Column | str, object_type: str) -> Column:
-    # On its own the parser stops after the first value. Inside brackets, anything that trails it is an error.
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{object_type}>", _STRICT)
-    return F.get(F.flatten(F.filter(F.array(values), lambda parsed: F.array_size(parsed) == 1)), 0)
+    # The parser would ignore whatever trails the first value. In a list of two it has to read past it.
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), f"array<{object_type}>", _STRICT)
+    return F.get(F.flatten(F.filter(F.array(values), lambda parsed: F.array_size(parsed) == 2)), 0)
 
 
 def _kind(text: Column) -> Column:

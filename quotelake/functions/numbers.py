@@ -1,6 +1,4 @@
-"""Guards and comparisons for measures that may be null, NaN or infinite."""
-
-from collections.abc import Sequence
+"""Guards and arithmetic for measures that may be null, NaN or infinite."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,12 +30,6 @@ def total_amount(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
 
 
-def differing_fields(left: str, right: str, names: Sequence[str]) -> Column:
-    """Which of ``names`` differ between two struct columns. Nulls match, NaNs match and -0.0 matches 0.0."""
-    checks = (f"if({left}.{quoted(name)} <=> {right}.{quoted(name)}, NULL, '{name}')" for name in names)
-    return F.expr(f"array_compact(array({', '.join(checks)}))")
-
-
 def interpolate(below: Column, above: Column, x: Column) -> Column:
     """The ``y`` at ``x`` on the line through two structs of ``x`` and ``y``, which may be the same point."""
     share = F.coalesce(F.try_divide(x - below["x"], above["x"] - below["x"]), F.lit(0.0))

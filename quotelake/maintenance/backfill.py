@@ -19,7 +19,7 @@ from quotelake.stores.versioned import VersionedFolder
 SPREADS = ("price_diff", "iv_spread")
 
 _INPUTS = schema_of(high=FLOAT, low=FLOAT, best_sell_iv=FLOAT, best_buy_iv=FLOAT)
-_PUNCTUATION = re.compile(r"\s*[{:,]?\s*")
+_SPACE = re.compile(r"\s*")
 
 
 def backfill_spreads(collection: VersionedFolder, malformed_path: str) -> None:
@@ -50,11 +50,16 @@ def with_spreads(documents: DataFrame) -> DataFrame:
 
 def _without_spreads(body: str) -> str:
     skip_value = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
-    members, start = [], _PUNCTUATION.match(body).end()
-    while body[start] != "}":
-        name, end = skip_value(body, start)
-        _, end = skip_value(body, _PUNCTUATION.match(body, end).end())
+
+    def next_token(place: int) -> int:
+        return _SPACE.match(body, place).end()
+
+    members, delimiter = [], body.index("{")
+    while body[delimiter] != "}":
+        start = delimiter + 1
+        name, end = skip_value(body, next_token(start))
+        _, end = skip_value(body, next_token(body.index(":", end) + 1))
+        delimiter = next_token(end)
         if name not in SPREADS:
-            members.append(body[start:end])
-        start = _PUNCTUATION.match(body, end).end()
+            members.append(body[start:delimiter])
     return "{" + ",".join(members) + "}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake import storage
-from quotelake.functions.clock import off_dates, on_dates
+from quotelake.functions.clock import Dates, off_dates, on_dates
 from quotelake.operators.latest import has_full_key, latest_per_key, latest_quotes
 from quotelake.operators.layers import curate_quotes, type_quotes
 from quotelake.operators.merge import dates_in, merge_rows, unseen_rows
@@ -53,7 +53,10 @@ def upsert_quotes(raw: DataFrame, target: VersionedFolder, quarantine_path: str)
     typed = type_quotes(raw.withColumn("record", F.struct("*")), ["record_id", "record"])
     if keyless := write_folder(typed.where(~has_full_key()).select("record.*"), quarantine_path):
         log.warning("%d records lack a date, hour or symbol; see %s", keyless, quarantine_path)
-    return merge_into(target, latest_quotes(typed, "record_id"), dates_in(typed), tell_unchanged=True)
+    batch, stored, dates = latest_quotes(typed, "record_id"), target.read(), dates_in(typed)
+    merged = merge_rows(stored.where(on_dates(dates)), batch, QUOTE_KEY, tell_unchanged=True)
+    # The action goes into the files too, where it lies outside the table's schema and saves a second write.
+    return _with_other_dates(target.publish(merged, dates), stored, dates)
 
 
 def merge_curated(history: DataFrame, collection: VersionedFolder) -> DataFrame:
@@ -62,17 +65,11 @@ def merge_curated(history: DataFrame, collection: VersionedFolder) -> DataFrame:
     Returns the collection's documents, each with an ``action``.
     """
     curated = curate_quotes(history, keep=["row_id"])
-    return merge_into(collection, latest_per_key(curated, QUOTE_KEY, "row_id").drop("row_id"), dates_in(curated))
-
-
-def merge_into(
-    target: VersionedFolder, batch: DataFrame, dates: list[str | None], tell_unchanged: bool = False
-) -> DataFrame:
-    """Merge a batch whose rows all lie on ``dates`` into a versioned table, as ``merge_rows`` describes."""
-    stored = target.read()
-    merged = materialize(merge_rows(stored.where(on_dates(dates)), batch, QUOTE_KEY, tell_unchanged), "merged")
-    target.publish(merged.drop("action"), dates)
-    return merged.unionByName(stored.where(off_dates(dates)).withColumn("action", F.lit("kept")))
+    batch = latest_per_key(curated, QUOTE_KEY, "row_id").drop("row_id")
+    stored, dates = collection.read(), dates_in(curated)
+    merged = materialize(merge_rows(stored.where(on_dates(dates)), batch, QUOTE_KEY), "merged")
+    collection.publish(merged.drop("action"), dates)
+    return _with_other_dates(merged, stored, dates)
 
 
 def refresh_curated(history: DataFrame, layer: DatedFolder) -> list[str]:
@@ -92,3 +89,7 @@ def refresh_curated(history: DataFrame, layer: DatedFolder) -> list[str]:
     if last_load_of:
         marks.append({"loaded_at": max(last_load_of.values())})
     return dates
+
+
+def _with_other_dates(merged: DataFrame, stored: DataFrame, dates: Dates) -> DataFrame:
+    return merged.unionByName(stored.where(off_dates(dates)).withColumn("action", F.lit("kept")))

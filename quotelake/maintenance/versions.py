@@ -8,9 +8,10 @@ chained across the key.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import differing_fields
+from quotelake.functions.labels import differing_fields
 from quotelake.operators.latest import has_full_key
 from quotelake.schemas import QUOTE_KEY, VALUE_COLUMNS
+from quotelake.session import materialize
 
 ROW_IDS_PER_BLOCK = 1 << 20
 
@@ -22,7 +23,20 @@ def version_history(history: DataFrame, block_size: int = ROW_IDS_PER_BLOCK) ->
 
     A copy of the row before it starts no version, but a return to older values does.
     """
-    rows = _compared_within_blocks(history, block_size)
+    keyed = history.where(has_full_key())
+    keys = keyed.groupBy(*QUOTE_KEY).agg(
+        F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.min("loaded_at").alias("valid_from")
+    )
+    # Most quotes are appended once. They need no comparison, so their values are never sorted.
+    untouched = keys.where("rows = 1").selectExpr(
+        *QUOTE_KEY, "1 AS version_no", "row_id", "valid_from", "NULL AS valid_to", "array() AS changed_columns"
+    )
+    repeated = keyed.join(keys.where("rows > 1"), list(QUOTE_KEY), "left_semi")
+    return untouched.union(_compared_versions(repeated, block_size))
+
+
+def _compared_versions(history: DataFrame, block_size: int) -> DataFrame:
+    rows = materialize(_compared_within_blocks(history, block_size).where("previous IS NULL OR is_change"), "changes")
     heads = _chained_heads(rows.where("previous IS NULL"))
     head_versions = heads.where("opens_version").selectExpr(
         *QUOTE_KEY,
@@ -55,7 +69,7 @@ def _compared_within_blocks(history: DataFrame, block_size: int) -> DataFrame:
     backward = Window.partitionBy(*_BLOCK).orderBy(F.desc("row_id"))
     later = backward.rowsBetween(Window.unboundedPreceding, -1)
     block, quote = F.expr(f"row_id div {block_size} AS block"), F.struct(*VALUE_COLUMNS).alias("quote")
-    rows = history.where(has_full_key()).select(*QUOTE_KEY, "row_id", "loaded_at", block, quote)
+    rows = history.select(*QUOTE_KEY, "row_id", "loaded_at", block, quote)
     return (
         rows.withColumn("previous", F.lag("quote").over(forward))
         .withColumn("is_change", F.expr("coalesce(quote != previous, false)"))

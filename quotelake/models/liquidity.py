@@ -112,7 +112,7 @@ def liquidity_tiers(history: DataFrame, tiers: int = 4, seed: int = 0) -> DataFr
         .where("mean_spread IS NOT NULL")
     )
     contracts = materialize(contracts, "contract-liquidity")
-    if contracts.isEmpty():
+    if len(contracts.select(*TIER_FEATURES).distinct().take(2)) < 2:
         return contracts.withColumn("tier", F.lit(1))
     stages = [
         VectorAssembler(inputCols=list(TIER_FEATURES), outputCol="measured"),

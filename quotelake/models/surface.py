@@ -10,10 +10,11 @@ It allows no butterfly or calendar arbitrage if eta * (1 + |rho|) is at most 2 a
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.analytics.market import CALL, hours_to_expiry, is_call_or_put, listed_quotes, with_spot
+from quotelake.analytics.market import CALL, MARKET_HOUR, hours_to_expiry, is_call_or_put, listed_quotes, with_spot
 from quotelake.functions.clock import HOURS_PER_YEAR, hour_start, utc_date
 from quotelake.functions.numbers import finite, interpolate
 from quotelake.functions.pricing import exercise_value, time_value
@@ -25,29 +26,23 @@ _MAX_RHO = 0.99
 # A mark that misses the surface by this much in log variance counts half, and a spike next to nothing.
 _HALF_WEIGHT_MISS = 0.1
 
-_SLICE = ["underlying", "date", "hour", "hour_no", "spot", "years"]
-_SLICE_SCHEMA = """underlying string, date date, hour int, hour_no long, spot double, years double,
-                   theta double, rho double, eta double"""
+_FIT = "struct<rho: double, eta: double, term: array<struct<x: double, y: double>>>"
 
 
 def fit_surfaces(history: DataFrame, listings: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per underlying and hour: ``spot``, ``rho``, ``eta`` and the ``term`` structure as (x = years, y = theta) points.
 
-    A task fits the 24 surfaces of one underlying and day together, which is at most 24 marks per listed contract.
+    A surface has at most one mark per listed contract, and all surfaces of an Arrow batch are fitted together.
     """
     marks = listed_quotes(history, listings, finite("mark_iv")).withColumn("years", hours_to_expiry() / HOURS_PER_YEAR)
-    slices = (
+    mark = F.expr("struct(years, ln(strike) - ln(spot) AS k, mark_iv * mark_iv * years AS variance)")
+    return (
         with_spot(marks.where("mark_iv > 0 AND strike > 0 AND years > 0"), ticks)
         .where("spot IS NOT NULL")
-        .selectExpr(*_SLICE, "ln(strike) - ln(spot) AS k", "mark_iv * mark_iv * years AS variance")
-        .groupBy("underlying", "date")
-        .applyInPandas(_fit_day, _SLICE_SCHEMA)
-    )
-    never_falling = F.max("theta").over(Window.partitionBy("underlying", "hour_no").orderBy("years"))
-    return (
-        slices.withColumn("point", F.struct(F.col("years").alias("x"), never_falling.alias("y")))
-        .groupBy("underlying", "date", "hour", "hour_no", "spot", "rho", "eta")
-        .agg(F.sort_array(F.collect_list("point")).alias("term"))
+        .groupBy(*MARKET_HOUR, "hour_no", "spot")
+        .agg(F.sort_array(F.collect_list(mark)).alias("marks"))
+        .withColumn("fit", F.arrow_udf(_fit, _FIT)("marks"))
+        .select(*MARKET_HOUR, "hour_no", "spot", "fit.*")
     )
 
 
@@ -64,6 +59,7 @@ def value_contracts(surfaces: DataFrame, listings: DataFrame) -> DataFrame:
         .where(first_day <= last_day)
         .withColumn("day_no", F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day))))
         .withColumn("date", F.date_from_unix_date("day_no"))
+        .repartition("underlying", "date")
     )
     spot, strike, years = F.col("spot"), F.col("strike"), F.col("years")
     outside = F.expr("years * coalesce(below.y / below.x, above.y / above.x)")
@@ -88,22 +84,27 @@ def with_marks(values: DataFrame, history: DataFrame) -> DataFrame:
     return values.join(marks, list(QUOTE_KEY), "left")
 
 
-def _fit_day(marks: pd.DataFrame) -> pd.DataFrame:
-    """Refine each expiry's theta and each hour's shape in turn, with less weight on marks that fit badly."""
-    marks = marks.sort_values(["hour", "years", "k", "variance"])
-    by_slice = marks.groupby(["hour", "years"])
-    slice_of, hour_of = by_slice.ngroup().to_numpy(), marks["hour"].to_numpy()
-    k, variance = marks["k"].to_numpy(), marks["variance"].to_numpy()
-    theta, smile = by_slice["variance"].median().to_numpy(), np.ones(len(marks))
+def _fit(surfaces: pa.Array) -> pa.Array:
+    """Refine each expiry's theta and each surface's shape in turn, with less weight on marks that fit badly."""
+    years, k, variance = (field.to_numpy() for field in surfaces.flatten().flatten())
+    surface_of = np.repeat(np.arange(len(surfaces)), surfaces.value_lengths().to_numpy())
+    opens_expiry = (np.diff(surface_of, prepend=-1) != 0) | (np.diff(years, prepend=0) != 0)
+    expiry_of = np.cumsum(opens_expiry) - 1
+    theta, smile = pd.Series(variance).groupby(expiry_of).median().to_numpy(), np.ones(len(k))
     for _ in range(_FIT_STEPS):
-        miss = np.log(variance / (theta[slice_of] * smile))
-        weight = 1 / (1 + (miss / _HALF_WEIGHT_MISS) ** 4)
-        theta = theta * np.exp(np.bincount(slice_of, weight * miss) / np.bincount(slice_of, weight))
-        scaled_k = k / np.sqrt(theta * (1 + theta))[slice_of]
-        rho, eta = (part[hour_of] for part in _fit_shape(hour_of, scaled_k, variance / theta[slice_of], weight))
-        z = eta * scaled_k
-        smile = (1 + rho * z + np.sqrt(z * z + 2 * rho * z + 1)) / 2
-    return marks[_SLICE].assign(theta=theta[slice_of], rho=rho, eta=eta).drop_duplicates(["hour", "years"])
+        miss = np.log(variance / (theta[expiry_of] * smile))
+        weight = 1 / (1 + np.square(np.square(miss / _HALF_WEIGHT_MISS)))
+        theta = theta * np.exp(np.bincount(expiry_of, weight * miss) / np.bincount(expiry_of, weight))
+        scaled_k = k / np.sqrt(theta * (1 + theta))[expiry_of]
+        rho, eta = _fit_shape(surface_of, scaled_k, variance / theta[expiry_of], weight)
+        z, skew = eta[surface_of] * scaled_k, rho[surface_of]
+        smile = (1 + skew * z + np.sqrt(z * z + 2 * skew * z + 1)) / 2
+
+    owners = surface_of[opens_expiry]
+    never_falling = pd.Series(theta).groupby(owners).cummax().to_numpy()
+    points = pa.StructArray.from_arrays([years[opens_expiry], never_falling], ["x", "y"])
+    terms = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(surfaces) + 1)), points)
+    return pa.StructArray.from_arrays([rho, eta, terms], ["rho", "eta", "term"])
 
 
 def _fit_shape(group: np.ndarray, s: np.ndarray, u: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,10 +112,9 @@ def _fit_shape(group: np.ndarray, s: np.ndarray, u: np.ndarray, weight: np.ndarr
 
     Squaring out the root gives u - 1 = a*s + b*s*s/u with a = rho*eta and 4b = eta^2 - a^2: a linear regression.
     """
-    terms = np.stack([s, s * s / u, u - 1], axis=1) / u[:, None]
-    sums = np.zeros((group.max() + 1, 2, 3))
-    np.add.at(sums, group, weight[:, None, None] * terms[:, :2, None] * terms[:, None, :])
-    a, b = (np.linalg.pinv(sums[:, :, :2], hermitian=True) @ sums[:, :, 2:])[:, :, 0].T
+    terms = s / u, s * s / (u * u), 1 - 1 / u
+    sums = np.array([[np.bincount(group, weight * x * y) for x in terms[:2]] for y in terms]).T
+    a, b = (np.linalg.pinv(sums[:, :, :2], rcond=1e-9, hermitian=True) @ sums[:, :, 2:])[:, :, 0].T
     eta = np.sqrt(a * a + 4 * np.maximum(b, 0))
     rho = np.clip(np.divide(a, eta, out=np.zeros_like(a), where=eta > 0), -_MAX_RHO, _MAX_RHO)
     return rho, np.minimum(eta, 2 / (1 + np.abs(rho)))

@@ -34,6 +34,12 @@ def log_preview(stored: DataFrame, path: str) -> None:
         log.info("Preview of %s:\n%s", path, "\n".join(map(str, stored.take(PREVIEW_ROWS))))
 
 
+def log_counts(labels: DataFrame, title: str) -> None:
+    """Log how often each of a fixed set of labels occurs in a frame of one column, if the log would show it."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", title, dict(sorted(labels.groupBy(*labels.columns).count().collect())))
+
+
 def null_counts(frame: DataFrame) -> DataFrame:
     """One row per column with the frame's ``row_count`` and the column's ``null_count``, from a single pass."""
     columns = (

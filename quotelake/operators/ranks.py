@@ -7,35 +7,38 @@ from pyspark.sql import functions as F
 
 from quotelake.session import materialize
 
+VALUES_PER_TASK = 1_000_000
 BANDS_PER_DOUBLING = 64
+
 _SMALLEST_EXPONENT = -1100
 
 
-def rank_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def rank_values(frame: DataFrame, keys: Sequence[str], value: str, max_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """The distinct rows of a frame with their ``copies``, ranked by a finite or null ``value`` within ``keys``.
 
     ``last_rank`` counts the group's values up to and including this one, and ``value_count`` all of them. Group the
     result by ``keys`` and aggregate with ``median``, ``nearest_rank`` and ``copies_where``.
 
-    Spark's own exact percentile holds a whole group in one task's memory. Here equal values are counted first and
-    the rest is cut into bands about 1% wide, which are ranked apart; only their sizes meet in one place.
+    Spark's own exact percentile holds a whole group in one task's memory. Here equal values are counted first. If a
+    group still has more than ``max_per_task``, the values are cut into bands about 1% wide, which are ranked apart;
+    only the sizes of the bands meet in one place.
     """
+    tally = materialize(frame.groupBy(*frame.columns).agg(F.count("*").alias("copies")), "tally")
+    weight = F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0)
+    if tally.groupBy(*keys).count().where(F.col("count") > max_per_task).isEmpty():
+        so_far, total = _cumulative(weight, keys, [value])
+        return tally.withColumns({"value_count": total, "last_rank": so_far})
+
     size = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * BANDS_PER_DOUBLING)
     band = F.when(F.col(value) > 0, size).when(F.col(value) < 0, -size).otherwise(0)
-    tally = frame.groupBy(*frame.columns).agg(F.count("*").alias("copies"))
-    tally = tally.withColumn("_band", F.struct(F.struct(*keys).alias("group"), band.alias("number")))
-    ranked_copies = F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0)
-
-    group = Window.partitionBy("_band.group").orderBy("_band.number")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = tally.groupBy("_band").agg(F.sum(ranked_copies).alias("_size"))
-    offsets = bands.select(
-        "_band",
-        (F.sum("_size").over(group) - F.col("_size")).alias("_before"),
-        F.sum("_size").over(whole_group).alias("value_count"),
-    )
-    within_band = F.sum(ranked_copies).over(Window.partitionBy("_band").orderBy(value))
-    return tally.join(offsets, "_band").withColumn("last_rank", F.col("_before") + within_band).drop("_band", "_before")
+    # Inside a struct, null keys match each other in the join.
+    banded = tally.withColumns({"_band": band, "_group": F.struct(*keys)})
+    so_far, total = _cumulative(F.col("_size"), ["_group"], ["_band"])
+    bands = banded.groupBy("_band", "_group").agg(F.sum(weight).alias("_size"))
+    offsets = bands.select("_band", "_group", (so_far - F.col("_size")).alias("_before"), total.alias("value_count"))
+    within_band, _ = _cumulative(weight, ["_band", "_group"], [value])
+    ranked = banded.join(offsets, ["_band", "_group"]).withColumn("last_rank", F.col("_before") + within_band)
+    return ranked.drop("_band", "_group", "_before")
 
 
 def median(value: Column) -> Column:
@@ -61,24 +64,26 @@ def running_total(frame: DataFrame, order: Sequence[str], amount: str) -> DataFr
     The ranges come from a sample, so they are stored to make both steps see the same ones.
     """
     ranges = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    in_order = Window.orderBy("_range")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, total = _cumulative(F.col("_subtotal"), [], ["_range"])
     subtotals = ranges.groupBy("_range").agg(F.sum(amount).alias("_subtotal"))
-    offsets = subtotals.select(
-        "_range",
-        (F.sum("_subtotal").over(in_order) - F.col("_subtotal")).alias("_offset"),
-        F.sum("_subtotal").over(everything).alias("grand_total"),
-    )
-    within_range = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order)) - F.col(amount)
-    totals = ranges.join(offsets, "_range").withColumn("total_before", F.col("_offset") + within_range)
-    return totals.drop("_range", "_offset")
+    offsets = subtotals.select("_range", (so_far - F.col("_subtotal")).alias("_before"), total.alias("grand_total"))
+    within_range, _ = _cumulative(F.col(amount), ["_range"], order)
+    totals = ranges.join(offsets, "_range").withColumn("total_before", F.col("_before") + within_range - F.col(amount))
+    return totals.drop("_range", "_before")
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of each group with their ``rank_no``. Each task drops its other rows before shuffling."""
+    """The first ``count`` rows of each group with their ``rank_no``. Tasks drop the others before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
 
 def _value_at(value: Column, rank: Column) -> Column:
     return F.min(F.when(F.col("last_rank") >= rank, value))
+
+
+def _cumulative(amount: Column, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
+    """The sum of an amount up to each row and its ties, and over the row's whole group."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(amount).over(group), F.sum(amount).over(whole_group)

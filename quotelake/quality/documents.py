@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.json_text import field_kinds
-from quotelake.functions.numbers import differing_fields
+from quotelake.functions.labels import differing_fields
 from quotelake.operators.latest import has_full_key, latest_per_key, latest_quotes
 from quotelake.operators.layers import curate_quotes
 from quotelake.operators.merge import align

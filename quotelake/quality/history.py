@@ -1,16 +1,16 @@
 """Checks on the clean table."""
 
-import logging
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import quoted, reading_expression
 from quotelake.functions.clock import has_clock_hour, hour_start, quote_hour
-from quotelake.operators.audit import require_rows
+from quotelake.functions.labels import names_where
+from quotelake.operators.audit import log_counts, require_rows
 from quotelake.operators.latest import has_full_key
 from quotelake.operators.ranks import first_rows
 from quotelake.schemas import DOUBLE, MEASURES, QUOTE_COLUMNS, QUOTE_KEY
+from quotelake.session import scoped_settings
 from quotelake.sources.files import read_folder
 
 # When a quote breaks each rule. Spark sorts NaN above infinity, so one comparison tests for both.
@@ -28,8 +28,6 @@ RULES = {
 
 VALID, QUARANTINED = "valid", "quarantined"
 
-log = logging.getLogger(__name__)
-
 
 def with_broken_rules(history: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the list of ``rules`` that each quote breaks.
@@ -37,11 +35,10 @@ def with_broken_rules(history: DataFrame, listings: DataFrame) -> DataFrame:
     Adaptive execution splits the join where one symbol holds too many rows.
     """
     terms = listings.select("symbol", F.struct("underlying", "type", "listed_at", "expires_at").alias("listing"))
-    checks = ", ".join(f"CASE WHEN {broken} THEN '{rule}' END" for rule, broken in RULES.items())
     return (
         history.join(terms, "symbol", "left")
         .withColumn("starts_at", F.when(has_clock_hour(), hour_start(quote_hour())))
-        .selectExpr(*map(quoted, history.columns), f"array_compact(array({checks})) AS rules")
+        .select(*history.columns, names_where(RULES).alias("rules"))
     )
 
 
@@ -50,14 +47,15 @@ def sort_by_validity(history: DataFrame, listings: DataFrame, output_path: str)
 
     Returns the quarantined quotes with their ``rules``.
     """
-    breaches = Observation()
-    per_rule = (F.expr(f"count_if(array_contains(rules, '{rule}')) AS {rule}") for rule in RULES)
     verdict = F.when(F.size("rules") == 0, VALID).otherwise(QUARANTINED)
-    checked = with_broken_rules(history, listings).withColumn("verdict", verdict).observe(breaches, *per_rule)
-    checked.write.option("partitionOverwriteMode", "static").parquet(output_path, "overwrite", "verdict")
-    log.info("Quotes per broken rule: %s", breaches.get)
+    checked = with_broken_rules(history, listings).withColumn("verdict", verdict)
+    # With a writer open for each verdict, a task need not sort its rows first.
+    with scoped_settings(history.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        checked.write.option("partitionOverwriteMode", "static").parquet(output_path, "overwrite", "verdict")
     stored = read_folder(history.sparkSession, output_path, checked.schema)
-    return stored.where(F.col("verdict") == QUARANTINED).drop("verdict")
+    quarantined = stored.where(F.col("verdict") == QUARANTINED).drop("verdict")
+    log_counts(quarantined.select(F.explode("rules")), "Quotes per broken rule")
+    return quarantined
 
 
 def load_audit(history: DataFrame) -> DataFrame:

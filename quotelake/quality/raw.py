@@ -1,13 +1,13 @@
 """Checks on the raw layer, while the text that the feed sent is still there to look at."""
 
-import logging
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import quoted, reading_expression
 from quotelake.functions.clock import has_clock_hour, quote_hour, utc_date
+from quotelake.functions.labels import names_where
 from quotelake.functions.numbers import finite
+from quotelake.operators.audit import log_counts
 from quotelake.operators.layers import is_traded, type_quotes
 from quotelake.operators.ranks import copies_where, nearest_rank, rank_values
 from quotelake.schemas import AMOUNT, DATE, DOUBLE, FLOAT, INT, MEASURES, QUOTE_COLUMNS
@@ -19,8 +19,6 @@ READ_AS = {"date": DATE, "hour": INT, "strike": AMOUNT, "volume_contracts": INT,
 HALF_CENT = 0.005
 LATE_AFTER_SECONDS = 3600
 
-log = logging.getLogger(__name__)
-
 
 def quarantine_unreadable(raw: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Keep records out of the clean layer if one of their values would silently turn into null there.
@@ -28,21 +26,20 @@ def quarantine_unreadable(raw: DataFrame, accepted_path: str, quarantine_path: s
     Such records go to the quarantine folder untouched, with their ``reasons``; all others go to the accepted folder,
     typed. Returns one row per quarantined record and reason, with the offending text.
     """
-    checks = (
-        f"""CASE WHEN {quoted(name)} IS NOT NULL AND {reading_expression(name, data_type)} IS NULL
-            THEN named_struct('column_name', '{name}', 'raw_value', {quoted(name)}) END"""
+    unreadable = {
+        name: f"{quoted(name)} IS NOT NULL AND {reading_expression(name, data_type)} IS NULL"
         for name, data_type in READ_AS.items()
-    )
+    }
     # Exploding a list of one keeps Spark from copying all the casts into the filters below.
-    checked = raw.withColumn("reasons", F.expr(f"explode(array(array_compact(array({', '.join(checks)}))))"))
+    checked = raw.withColumn("reasons", F.explode(F.array(names_where(unreadable))))
     write_folder(type_quotes(checked.where("size(reasons) = 0"), ["record_id", "landed_at"]), accepted_path)
-
-    failures = Observation()
-    per_column = (F.expr(f"count_if(array_contains(reasons.column_name, '{name}')) AS {name}") for name in READ_AS)
-    failing = checked.where("size(reasons) > 0").distinct().observe(failures, *per_column)
-    quarantined = save_and_read(failing, quarantine_path)
-    log.info("Unreadable values per column: %s", failures.get)
-    return quarantined.select("record_id", F.inline("reasons"))
+    quarantined = save_and_read(checked.where("size(reasons) > 0").distinct(), quarantine_path)
+    texts = " ".join(f"WHEN '{name}' THEN {quoted(name)}" for name in READ_AS)
+    failures = quarantined.withColumn("column_name", F.explode("reasons")).selectExpr(
+        "record_id", "column_name", f"CASE column_name {texts} END AS raw_value"
+    )
+    log_counts(failures.select("column_name"), "Unreadable values per column")
+    return failures
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:

@@ -35,11 +35,12 @@ def frozen_books(history: DataFrame, min_hours: int = 3) -> DataFrame:
     books = current_quotes(history, *BOOK)
     for name in BOOK:
         books = books.where(is_positive_finite(name))
-    # Among a contract's hours with the same book, hour and position rise in step until the run breaks.
-    position = F.row_number().over(Window.partitionBy("symbol", *BOOK).orderBy("hour_no"))
+    in_time = Window.partitionBy("symbol").orderBy("hour_no")
+    if_unmoved = F.lag(F.struct(F.expr("hour_no + 1 AS hour_no"), *BOOK)).over(in_time)
     runs = (
-        books.withColumn("run", F.col("hour_no") - position)
-        .groupBy("symbol", *BOOK, "run")
+        books.withColumn("moved", F.struct("hour_no", *BOOK) != if_unmoved)
+        .withColumn("run", F.count_if("moved").over(in_time))
+        .groupBy("symbol", "run", *BOOK)
         .agg(
             hour_start(F.min("hour_no")).alias("run_start"),
             hour_start(F.max("hour_no")).alias("run_end"),

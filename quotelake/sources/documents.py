@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.json_text import object_fields
+from quotelake.functions.json_text import is_object, numbers_as_strings, object_fields
 from quotelake.operators.conform import conform
 from quotelake.schemas import QUOTE_DOCUMENT
 from quotelake.sinks.files import write_folder
@@ -22,13 +22,13 @@ def parse_documents(
 
     A number may be stored as a number or as a string. Absent and unreadable fields are null.
     """
-    fields = documents.select(*keep, unless_null(object_fields("body", schema.names)).alias("_fields"))
-    return conform(fields.select(*keep, "_fields.*"), schema, keep)
+    fields = unless_null(object_fields(numbers_as_strings("body"), schema.names))
+    return conform(documents.select(*keep, fields.alias("_fields")).select(*keep, "_fields.*"), schema, keep)
 
 
 def set_aside_malformed(documents: DataFrame, path: str) -> int:
     """Add the documents whose body is not a JSON object to a folder, and return how many there are."""
-    count = write_folder(documents.where(object_fields("body", ["date"]).isNull()), path, "append")
+    count = write_folder(documents.where(~is_object("body")), path, "append")
     if count:
         log.warning("%d documents are not JSON objects and were set aside in %s", count, path)
     return count

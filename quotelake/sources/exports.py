@@ -15,6 +15,8 @@ EXPORTS = {
     "job_reports": schemas.JOB_REPORTS,
 }
 
+_HOLD_WHOLE_TEXTS = ("quote_files", "quote_docs", "job_reports")
+
 
 def export_path(data_dir: str, table: str) -> str:
     """Where a table's export lies; it may be one file or a folder of them."""
@@ -22,8 +24,16 @@ def export_path(data_dir: str, table: str) -> str:
 
 
 def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table's export with its declared schema."""
-    return spark.read.schema(EXPORTS[table]).parquet(export_path(data_dir, table))
+    """Read a table's export with its declared schema.
+
+    Whole texts cost far more to parse than to move, so if they come in fewer files than there are cores, they are
+    spread over the cores first.
+    """
+    rows = spark.read.schema(EXPORTS[table]).parquet(export_path(data_dir, table))
+    cores = spark.sparkContext.defaultParallelism
+    if table in _HOLD_WHOLE_TEXTS and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def read_exports(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

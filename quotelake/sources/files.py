@@ -97,7 +97,8 @@ def delimited_options(file_format: str) -> dict[str, str | bool]:
     """Reader options for a header line and quoted fields that may hold separators, line breaks and ``\\"``."""
     if file_format not in SEPARATORS:
         raise ValueError(f"Unknown delimited format {file_format!r}; use one of {', '.join(SEPARATORS)}")
-    return {"sep": SEPARATORS[file_format], "header": True, "multiLine": True}
+    # The parser's default buffer of a million characters per file is far larger than most deliveries.
+    return {"sep": SEPARATORS[file_format], "header": True, "multiLine": True, "inputBufferSize": "65536"}
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

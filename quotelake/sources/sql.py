@@ -21,7 +21,8 @@ SELECT * EXCLUDE (record), list_transform(
                              regexp_extract_all(chr(9) || record, '(?s)\t({_QUOTED}|[^\t]*)', 1)),
          lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '\"', '"'), field), '')) AS fields
 FROM (SELECT * EXCLUDE (content),
-             unnest(regexp_extract_all(regexp_extract(content, '(?s)\n(.*)', 1), '(?s)(?:{_QUOTED}|[^\r\n])+')) AS record
+             unnest(regexp_extract_all(regexp_extract(content, '(?s)\n(.*)', 1),
+                                       '(?s)(?:{_QUOTED}|[^\r\n])+')) AS record
       FROM {DELIMITED_FILES}))"""
 
 

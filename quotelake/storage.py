@@ -45,15 +45,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file under a hidden name and then rename it, so that no reader sees half of it."""
-    files, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
+    draft = f"{folder}/_{uuid.uuid4().hex}"
+    files, location = _locate(spark, draft)
+    stream = files.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if files.exists(target) or not files.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name}")
+    rename(spark, draft, f"{folder}/{name}")
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its real name; never replace what already has that name."""
+    files, target = _locate(spark, path)
+    if files.exists(target) or not files.rename(_locate(spark, draft)[1], target):
+        raise FileExistsError(path)
 
 
 class Journal:

@@ -143,15 +143,15 @@ class JdbcTable(Table):
     def _insert(self, frame: DataFrame, *beforehand: str) -> None:
         staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
         self._fill(staging, frame)
-        if self.exists():
-            columns = ", ".join(map(self.quote, frame.columns))
-            move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
-            try:
-                self._in_transaction(*beforehand, move)
-            finally:
-                self._in_transaction(f"DROP TABLE {staging}")
-        else:
-            self._in_transaction(self._rename_statement(staging, self.name.rpartition(".")[2]))
+        self._take_over(staging, frame, *beforehand)
+
+    def _take_over(self, staging: str, frame: DataFrame, *beforehand: str) -> None:
+        columns = ", ".join(map(self.quote, frame.columns))
+        try:
+            frame.limit(0).write.jdbc(self.url, self.name, "ignore", self.properties)
+            self._in_transaction(*beforehand, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+        finally:
+            self._in_transaction(f"DROP TABLE {staging}")
 
     def _fill(self, staging: str, frame: DataFrame) -> None:
         rows = frame.count()
@@ -164,9 +164,6 @@ class JdbcTable(Table):
         self._in_transaction(f"DROP TABLE {staging}")
         raise RowCountError(f"Could not load the rows for {self.name} exactly once in {LOAD_ATTEMPTS} attempts")
 
-    def _rename_statement(self, old: str, new: str) -> str:
-        return f"ALTER TABLE {old} RENAME TO {new}"
-
     def _in_transaction(self, *statements: str) -> None:
         with self._connection() as connection:
             connection.setAutoCommit(False)
@@ -217,8 +214,11 @@ class EmbeddedTable(JdbcTable):
     def _load(self, source: str) -> DataFrame:
         return self._with_floats(super()._load(source), "float(if({0} = 1e300, double('NaN'), {0}))")
 
-    def _rename_statement(self, old: str, new: str) -> str:
-        return f"RENAME TABLE {old} TO {new}"
+    def _take_over(self, staging: str, frame: DataFrame, *beforehand: str) -> None:
+        if self.exists():
+            super()._take_over(staging, frame, *beforehand)
+        else:
+            self._in_transaction(f"RENAME TABLE {staging} TO {self.name}")
 
     def _with_floats(self, frame: DataFrame, template: str) -> DataFrame:
         names = self.floats.intersection(frame.columns)

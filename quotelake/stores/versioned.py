@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quotelake import storage
 from quotelake.functions.clock import Dates, off_dates
 from quotelake.sinks.files import MAX_ROWS_PER_FILE, write_folder
-from quotelake.sources.files import partition_name, partition_value, read_parts
+from quotelake.sources.files import partition_value, read_parts
 
 
 class VersionedFolder:
@@ -40,7 +40,7 @@ class VersionedFolder:
     def read(self) -> DataFrame:
         """The current content."""
         parts = self._current_parts()
-        return self.initial if parts is None and self.initial is not None else self._read(parts or [])
+        return self.initial if parts is None and self.initial is not None else self._read(parts or [], self.schema)
 
     def dates(self) -> list[str | None]:
         """The dates that have been published and not emptied since."""
@@ -53,21 +53,18 @@ class VersionedFolder:
         check: Callable[[DataFrame], None] | None = None,
         sort_by: Sequence[str] = (),
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
-    ) -> None:
-        """Make ``frame`` the content of ``dates``, or of the whole table.
+    ) -> DataFrame:
+        """Make ``frame`` the content of ``dates``, or of the whole table, and return its rows as stored.
 
-        ``check`` sees the newly written rows first, and can stop the change by raising an error.
+        ``check`` sees those rows first, and can stop the change by raising an error.
         """
-        current, kept = self._current_parts(), []
-        if dates is not None and current is not None and self.by_date:
-            replaced = {partition_name("date", day) for day in dates}
-            kept = [part for part in current if part.rpartition("/")[2] not in replaced]
-        elif dates is not None:
-            frame = frame.unionByName(self.read().where(off_dates(dates)))
+        kept = [] if dates is None else self._parts_without(dates)
         written = self._write(frame, sort_by, max_rows_per_file)
+        stored = self._read(written, frame.schema)
         if check:
-            check(self._read(written))
+            check(stored)
         self._journal.append({"parts": kept + written})
+        return stored
 
     def superseded(self) -> list[str]:
         """The version folders that the current content does not use, for a retention policy to expire."""
@@ -78,6 +75,12 @@ class VersionedFolder:
         entry = self._journal.last()
         return entry and entry["parts"]
 
+    def _parts_without(self, dates: Dates) -> list[str]:
+        parts = self._current_parts()
+        if not self.by_date or (parts is None and self.initial is not None):
+            return self._write(self.read().where(off_dates(dates)), (), MAX_ROWS_PER_FILE)
+        return [part for part in parts or [] if partition_value(part) not in dates]
+
     def _write(self, frame: DataFrame, sort_by: Sequence[str], max_rows_per_file: int) -> list[str]:
         version = f"version=v{uuid.uuid4().hex}"
         write_folder(
@@ -93,6 +96,6 @@ class VersionedFolder:
             return [version]
         return [f"{version}/{name}" for name in storage.list_names(self.spark, f"{self.path}/{version}")]
 
-    def _read(self, parts: Sequence[str]) -> DataFrame:
+    def _read(self, parts: Sequence[str], schema: T.StructType) -> DataFrame:
         folders = [f"{self.path}/{part}" for part in parts]
-        return read_parts(self.spark, self.path, folders, self.schema, self.file_format)
+        return read_parts(self.spark, self.path, folders, schema, self.file_format)

@@ -49,16 +49,17 @@ def start_hourly_volume(
     An hour closes a day after its end. Records that land later go to ``late_path``; since their own landing time
     decides that, and not the stream's progress, a replay gives the same totals.
     """
-    closes_at = hour_start(F.col("hour_no") + 1 + HOURS_UNTIL_CLOSED)
+    is_late = F.col("landed_at") > hour_start(F.col("hour_no") + 1 + HOURS_UNTIL_CLOSED)
     volumes = read_amount("volume_contracts"), read_amount("volume_usdt")
     refresh_totals = refresh_dates(totals, _volume_totals, checkpoint_path)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        write_folder(batch.where(F.col("landed_at") > closes_at), f"{late_path}/batch_id={batch_id}")
-        in_time = batch.where(F.col("landed_at") <= closes_at)
-        refresh_totals(in_time.select("date", "hour_no", "symbol", "record_id", "underlying", *volumes), batch_id)
+        records = hourly_records(batch).where("symbol IS NOT NULL")
+        write_folder(records.where(is_late).drop("hour_no"), f"{late_path}/batch_id={batch_id}")
+        in_time = records.where(~is_late).select("date", "hour_no", "symbol", "record_id", "underlying", *volumes)
+        refresh_totals(in_time, batch_id)
 
-    return start_batches(hourly_records(raw).where("symbol IS NOT NULL"), take_batch, checkpoint_path, interval)
+    return start_batches(raw, take_batch, checkpoint_path, interval)
 
 
 def start_trading_sessions(

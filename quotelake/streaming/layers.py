@@ -10,9 +10,8 @@ from quotelake.operators.latest import has_full_key, latest_quotes
 from quotelake.operators.layers import curate_quotes, type_quotes
 from quotelake.operators.merge import dates_in, unseen_rows
 from quotelake.schemas import DELIVERED, DROP_FOLDERS, STANDARD_HEADER
-from quotelake.session import scoped_settings
 from quotelake.sinks.files import write_folder
-from quotelake.sources.files import NULL_PARTITION, listing_settings, load_tree
+from quotelake.sources.files import NULL_PARTITION
 from quotelake.sources.landing import (
     SOURCE_FILE,
     delivered_records,
@@ -35,24 +34,24 @@ def start_raw_stream(
     checkpoint_path: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Land each new CSV file once, in a subfolder per batch; list files with another header in ``rejected_path``."""
+    """Land each new CSV file once, in a subfolder per batch; list files with another header in ``rejected_path``.
+
+    With many small files, give the session the ``listing_settings`` for as long as the stream runs.
+    """
     reader = spark.readStream.schema(DELIVERED).options(**landing_options("CSV"), **FILE_SOURCE_OPTIONS)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+    reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
     records = delivered_records(reader.csv(landing_path), STANDARD_HEADER)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            files = [unquote(path) for (path,) in batch.select(SOURCE_FILE).distinct().collect()]
-            rejected = files_with_other_header(load_tree(spark, "text", None, files, None), ",".join(STANDARD_HEADER))
+        # A batch has at most MAX_FILES_PER_BATCH files.
+        files = [unquote(path) for (path,) in batch.select(SOURCE_FILE).distinct().collect()]
+        if files:
+            rejected = files_with_other_header(spark, files, None, ",".join(STANDARD_HEADER))
             accepted = set_aside(batch, rejected, f"{rejected_path}/batch_id={batch_id}")
             landed = accepted.withColumns({name: _folder_value(name) for name in DROP_FOLDERS}).drop(SOURCE_FILE)
             write_folder(landed, f"{output_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
 
-    with scoped_settings(spark, listing_settings(spark)):
-        return start_batches(records, take_batch, checkpoint_path, interval)
+    return start_batches(records, take_batch, checkpoint_path, interval)
 
 
 def start_clean_stream(
@@ -64,11 +63,12 @@ def start_clean_stream(
     """
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = folder.read(dates_in(batch)).where(F.col("batch_id") < batch_id)
-        dates = folder.put_batch(unseen_rows(batch, earlier), batch_id)
+        typed = type_quotes(batch)
+        earlier = folder.read(dates_in(typed)).where(F.col("batch_id") < batch_id)
+        dates = folder.put_batch(unseen_rows(typed, earlier), batch_id)
         table.put_batch(folder.read(dates).where(F.col("batch_id") == batch_id).drop("batch_id"), "batch_id", batch_id)
 
-    return start_batches(type_quotes(raw), take_batch, checkpoint_path, interval)
+    return start_batches(raw, take_batch, checkpoint_path, interval)
 
 
 def start_curated_stream(

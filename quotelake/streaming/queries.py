@@ -11,26 +11,27 @@ from pyspark.sql import functions as F
 
 from quotelake.plans.jobs import CLEAN_TABLE, CURATED_COLLECTION
 from quotelake.schemas import CLEAN, CURATED, RAW
-from quotelake.session import scratch_folder
+from quotelake.session import scoped_settings, scratch_folder
 from quotelake.sources.exports import read_export
-from quotelake.sources.files import read_folder
+from quotelake.sources.files import listing_settings, read_folder
 from quotelake.sources.landing import restore_files
 from quotelake.storage import make_folder
 from quotelake.stores.dated import BatchLog, DatedFolder
 from quotelake.stores.scratch import scratch_table
 from quotelake.stores.versioned import VersionedFolder
 from quotelake.streaming import activity, alerts, layers, outcomes
-from quotelake.streaming.runner import in_waves, replay
+from quotelake.streaming.replay import in_waves, replay
 
 
 def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer, after the delivered files have appeared in a landing folder in the order they landed."""
     folder = scratch_folder(spark, "raw-stream")
-    landing, raw = f"{folder}/landing", f"{folder}/raw"
+    landing, raw, rejected = f"{folder}/landing", f"{folder}/raw", f"{folder}/rejected"
     make_folder(spark, raw)
-    for wave in in_waves(read_export(spark, data_dir, "quote_files"), F.unix_micros("landed_at")):
-        restore_files(wave, landing)
-        layers.start_raw_stream(spark, landing, raw, f"{folder}/rejected", f"{folder}/checkpoint").awaitTermination()
+    with scoped_settings(spark, listing_settings(spark)):
+        for wave in in_waves(read_export(spark, data_dir, "quote_files"), F.unix_micros("landed_at")):
+            restore_files(wave, landing)
+            layers.start_raw_stream(spark, landing, raw, rejected, f"{folder}/checkpoint").awaitTermination()
     return read_folder(spark, raw, RAW)
 
 

@@ -1,9 +1,8 @@
-"""Starting streams, and feeding stored tables through them."""
+"""What all streams share: reading a folder, triggers and batch handlers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,10 +10,8 @@ from quotelake.stores.dated import BatchLog, DatedFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-WAVES = 3
-
 # By default Spark silently skips a file whose timestamp is a week older than the newest one, as a copied file's can be.
-FILE_SOURCE_OPTIONS = {"maxFileAge": "3650d"}
+FILE_SOURCE_OPTIONS = {"maxFileAge": "3650d", "recursiveFileLookup": "true"}
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -48,19 +45,3 @@ def refresh_dates(result: DatedFolder, derive: Callable[[DataFrame], DataFrame],
             result.rebuild(derive(seen.read(dates)), dates)
 
     return take_batch
-
-
-def in_waves(frame: DataFrame, order: Column, waves: int = WAVES) -> list[DataFrame]:
-    """Cut a frame into about equally large parts that follow each other in a numeric ``order``."""
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = frame.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)
-    after = [F.lit(True), *(order > cut for cut in cuts)]
-    up_to = [*(order <= cut for cut in cuts), F.lit(True)]
-    return [frame.where(lower & upper) for lower, upper in zip(after, up_to)]
-
-
-def replay(table: DataFrame, id_column: str, inbox_path: str) -> Iterator[DataFrame]:
-    """Deliver a stored table to a folder wave by wave in id order, and yield the folder's stream after each wave."""
-    for wave in in_waves(table, F.col(id_column)):
-        wave.write.parquet(inbox_path, "append")
-        yield read_stream(table.sparkSession, inbox_path, table.schema)
