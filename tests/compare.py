@@ -42,6 +42,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
                 assert a == b or is_close, f"{field.name}: {found_row} instead of {wanted_row}"
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The data files below a folder. Every write names its files anew, so an equal set means untouched files."""
+    return set(folder.rglob("part-*"))
+
+
 def utc(text: str) -> datetime.datetime:
     """A time as ``rows_of`` shows it."""
     return datetime.datetime.fromisoformat(text)
