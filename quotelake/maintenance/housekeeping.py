@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quotelake import storage
 from quotelake.errors import RowCountError
-from quotelake.functions.clock import utc_date
+from quotelake.functions.clock import on_dates, utc_date
+from quotelake.operators.merge import dates_in
+from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import DATE, LONG, QUOTE_COLUMNS, QUOTE_HISTORY, schema_of
 from quotelake.sinks.files import MAX_ROWS_PER_FILE, write_folder
 from quotelake.sources.files import read_folder
@@ -48,16 +50,19 @@ def archive_expired(live: VersionedFolder, listings: DataFrame, archive_path: st
     """Move the rows of contracts that had expired by the last load to an archive partitioned by expiry date.
 
     The live table changes only after the archive is written. If a run dies in between, the next one skips the rows
-    that the archive already has. Adaptive execution splits the join where one symbol holds too many rows.
+    that the archive already has.
     """
     history = live.read()
     cutoff = history.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     expired = expiry_dates(listings.where(F.col("expires_at") <= F.timestamp_micros(F.lit(cutoff).cast("long"))))
-    moving = history.join(expired, "symbol")
+    by_symbol = SaltedFacts(history, ["symbol"], "row_id")
+    moving = by_symbol.join(expired)
     if storage.list_names(live.spark, archive_path):
-        moving = moving.join(read_folder(live.spark, archive_path, ARCHIVED), ["expiry_date", "row_id"], "left_anti")
-    write_folder(moving.select(*ARCHIVED.names), archive_path, "append", partition_by=["expiry_date"])
-    live.publish(history.join(expired, "symbol", "left_anti").select(*history.columns))
+        archived = read_folder(live.spark, archive_path, ARCHIVED)
+        same_expiries = archived.where(on_dates(dates_in(moving, "expiry_date"), "expiry_date"))
+        moving = moving.join(same_expiries, "row_id", "left_anti")
+    write_folder(moving.select(*history.columns, "expiry_date"), archive_path, "append", partition_by=["expiry_date"])
+    live.publish(by_symbol.join(expired, "left_anti").select(*history.columns))
 
 
 def expiry_dates(listings: DataFrame) -> DataFrame:

@@ -48,10 +48,10 @@ def append_unseen(raw: DataFrame, table: Table) -> AppendResult:
 def upsert_quotes(raw: DataFrame, target: VersionedFolder, quarantine_path: str) -> DataFrame:
     """Apply late and restated raw quotes to a table with one row per key; return its rows, each with an ``action``.
 
-    Records without a complete key cannot be placed and are written to ``quarantine_path`` as they came.
+    Records without a complete key cannot be placed and are added to ``quarantine_path`` as they came.
     """
     typed = type_quotes(raw.withColumn("record", F.struct("*")), ["record_id", "record"])
-    if keyless := write_folder(typed.where(~has_full_key()).select("record.*"), quarantine_path):
+    if keyless := write_folder(typed.where(~has_full_key()).select("record.*"), quarantine_path, "append"):
         log.warning("%d records lack a date, hour or symbol; see %s", keyless, quarantine_path)
     batch, stored, dates = latest_quotes(typed, "record_id"), target.read(), dates_in(typed)
     merged = merge_rows(stored.where(on_dates(dates)), batch, QUOTE_KEY, tell_unchanged=True)

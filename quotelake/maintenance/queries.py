@@ -9,6 +9,7 @@ from quotelake.maintenance.housekeeping import ARCHIVED, COMPACTED, archive_expi
 from quotelake.maintenance.loads import append_unseen, merge_curated, refresh_curated, upsert_quotes
 from quotelake.maintenance.versions import version_history
 from quotelake.operators.latest import latest_per_key, latest_quotes
+from quotelake.operators.salting import SaltedFacts
 from quotelake.plans.jobs import CLEAN_TABLE
 from quotelake.schemas import (
     CLEAN,
@@ -82,8 +83,9 @@ def archive_expired_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     live = VersionedFolder(spark, f"{folder}/live", QUOTE_HISTORY, initial=history)
     archive_expired(live, listings, f"{folder}/archive")
     archived = read_folder(spark, f"{folder}/archive", ARCHIVED).withColumn("store", F.lit("archive"))
-    remaining = live.read().join(expiry_dates(listings), "symbol", "left").withColumn("store", F.lit("live"))
-    return archived.unionByName(remaining).select("row_id", "symbol", "store", "expiry_date")
+    remaining = SaltedFacts(live.read(), ["symbol"], "row_id").join(expiry_dates(listings), "left")
+    both = archived.unionByName(remaining.withColumn("store", F.lit("live")))
+    return both.select("row_id", "symbol", "store", "expiry_date")
 
 
 def quote_versions(spark: SparkSession, data_dir: str) -> DataFrame:

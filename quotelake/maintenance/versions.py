@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.labels import differing_fields
 from quotelake.operators.latest import has_full_key
+from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import QUOTE_KEY, VALUE_COLUMNS
 from quotelake.session import materialize
 
-ROW_IDS_PER_BLOCK = 1 << 20
+MAX_BLOCKS = 65_536
+MIN_BLOCK_SIZE = 4_096
 
 _BLOCK = [*QUOTE_KEY, "block"]
 
 
-def version_history(history: DataFrame, block_size: int = ROW_IDS_PER_BLOCK) -> DataFrame:
+def version_history(history: DataFrame, block_size: int | None = None) -> DataFrame:
     """One row for each time that a quote's values changed: when that version was valid and which columns it changed.
 
     A copy of the row before it starts no version, but a return to older values does.
@@ -31,8 +33,14 @@ def version_history(history: DataFrame, block_size: int = ROW_IDS_PER_BLOCK) ->
     untouched = keys.where("rows = 1").selectExpr(
         *QUOTE_KEY, "1 AS version_no", "row_id", "valid_from", "NULL AS valid_to", "array() AS changed_columns"
     )
-    repeated = keyed.join(keys.where("rows > 1"), list(QUOTE_KEY), "left_semi")
-    return untouched.union(_compared_versions(repeated, block_size))
+    repeated = SaltedFacts(keyed, QUOTE_KEY, "row_id").join(keys.where("rows > 1"), "left_semi")
+    return untouched.union(_compared_versions(repeated, block_size or _block_size(history)))
+
+
+def _block_size(history: DataFrame) -> int:
+    # Ids may be sparse, and a few stray ones must not stretch the blocks.
+    low, high = history.agg(F.percentile_approx("row_id", [0.01, 0.99], 1000)).first()[0] or (0, 0)
+    return max(MIN_BLOCK_SIZE, (high - low) // MAX_BLOCKS)
 
 
 def _compared_versions(history: DataFrame, block_size: int) -> DataFrame:

@@ -21,6 +21,7 @@ from quotelake.functions.pricing import exercise_value, time_value
 from quotelake.operators.latest import current_quotes
 from quotelake.schemas import QUOTE_KEY
 
+_CELL_SIZE = 0.02
 _FIT_STEPS = 12
 _MAX_RHO = 0.99
 # A mark that misses the surface by this much in log variance counts half, and a spike next to nothing.
@@ -32,15 +33,19 @@ _FIT = "struct<rho: double, eta: double, term: array<struct<x: double, y: double
 def fit_surfaces(history: DataFrame, listings: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per underlying and hour: ``spot``, ``rho``, ``eta`` and the ``term`` structure as (x = years, y = theta) points.
 
-    A surface has at most one mark per listed contract, and all surfaces of an Arrow batch are fitted together.
+    Marks of nearly the same moneyness and volatility are first averaged into one weighted point, so a surface's
+    input does not grow with the number of strikes. All surfaces of an Arrow batch are then fitted together.
     """
     marks = listed_quotes(history, listings, finite("mark_iv")).withColumn("years", hours_to_expiry() / HOURS_PER_YEAR)
-    mark = F.expr("struct(years, ln(strike) - ln(spot) AS k, mark_iv * mark_iv * years AS variance)")
+    cell = F.expr(f"floor(k / sqrt(years) / {_CELL_SIZE})"), F.expr(f"floor(ln(mark_iv) / {_CELL_SIZE})")
     return (
         with_spot(marks.where("mark_iv > 0 AND strike > 0 AND years > 0"), ticks)
         .where("spot IS NOT NULL")
+        .withColumn("k", F.expr("ln(strike) - ln(spot)"))
+        .groupBy(*MARKET_HOUR, "hour_no", "spot", "years", *cell)
+        .agg(F.expr("struct(years, avg(k), avg(mark_iv * mark_iv * years), count(*)) AS point"))
         .groupBy(*MARKET_HOUR, "hour_no", "spot")
-        .agg(F.sort_array(F.collect_list(mark)).alias("marks"))
+        .agg(F.sort_array(F.collect_list("point")).alias("marks"))
         .withColumn("fit", F.arrow_udf(_fit, _FIT)("marks"))
         .select(*MARKET_HOUR, "hour_no", "spot", "fit.*")
     )
@@ -86,14 +91,14 @@ def with_marks(values: DataFrame, history: DataFrame) -> DataFrame:
 
 def _fit(surfaces: pa.Array) -> pa.Array:
     """Refine each expiry's theta and each surface's shape in turn, with less weight on marks that fit badly."""
-    years, k, variance = (field.to_numpy() for field in surfaces.flatten().flatten())
+    years, k, variance, marks = (field.to_numpy() for field in surfaces.flatten().flatten())
     surface_of = np.repeat(np.arange(len(surfaces)), surfaces.value_lengths().to_numpy())
     opens_expiry = (np.diff(surface_of, prepend=-1) != 0) | (np.diff(years, prepend=0) != 0)
     expiry_of = np.cumsum(opens_expiry) - 1
     theta, smile = pd.Series(variance).groupby(expiry_of).median().to_numpy(), np.ones(len(k))
     for _ in range(_FIT_STEPS):
         miss = np.log(variance / (theta[expiry_of] * smile))
-        weight = 1 / (1 + np.square(np.square(miss / _HALF_WEIGHT_MISS)))
+        weight = marks / (1 + np.square(np.square(miss / _HALF_WEIGHT_MISS)))
         theta = theta * np.exp(np.bincount(expiry_of, weight * miss) / np.bincount(expiry_of, weight))
         scaled_k = k / np.sqrt(theta * (1 + theta))[expiry_of]
         rho, eta = _fit_shape(surface_of, scaled_k, variance / theta[expiry_of], weight)

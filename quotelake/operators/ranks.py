@@ -1,5 +1,6 @@
 """Exact ranks, quantiles and running totals of groups that may be far too large for one task."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,18 +59,18 @@ def copies_where(condition: Column) -> Column:
 
 
 def running_total(frame: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
-    """Add ``total_before``, the sum of ``amount`` over all earlier rows, and ``grand_total``; ``order`` is unique.
+    """Add ``total_before``, the sum of a count over all earlier rows, and ``grand_total``; ``order`` is unique.
 
     Each range of the order is summed by its own task, and only one subtotal per range is added up in one place.
     The ranges come from a sample, so they are stored to make both steps see the same ones.
     """
     ranges = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    so_far, total = _cumulative(F.col("_subtotal"), [], ["_range"])
-    subtotals = ranges.groupBy("_range").agg(F.sum(amount).alias("_subtotal"))
-    offsets = subtotals.select("_range", (so_far - F.col("_subtotal")).alias("_before"), total.alias("grand_total"))
+    subtotals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
+    before = [0, *itertools.accumulate(subtotals.get(number, 0) for number in range(max(subtotals, default=0) + 1))]
+    earlier_ranges = F.expr(f"array({', '.join(map(str, before))})[_range]")
     within_range, _ = _cumulative(F.col(amount), ["_range"], order)
-    totals = ranges.join(offsets, "_range").withColumn("total_before", F.col("_before") + within_range - F.col(amount))
-    return totals.drop("_range", "_before")
+    totals = {"total_before": earlier_ranges + within_range - F.col(amount), "grand_total": F.lit(before[-1])}
+    return ranges.withColumns(totals).drop("_range")
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

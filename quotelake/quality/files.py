@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.delimited import record_fields, records_after_header
+from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import STANDARD_HEADER
 from quotelake.session import materialize
 from quotelake.sources.headers import delimited_files
@@ -37,4 +38,5 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     summaries = materialize(summaries, "file-summaries")
     originals = summaries.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
-    return summaries.join(originals, "digest").withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")
+    matched = SaltedFacts(summaries, ["digest"], "file_id").join(originals)
+    return matched.withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")

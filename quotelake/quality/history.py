@@ -9,6 +9,7 @@ from quotelake.functions.labels import names_where
 from quotelake.operators.audit import log_counts, require_rows
 from quotelake.operators.latest import has_full_key
 from quotelake.operators.ranks import first_rows
+from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import DOUBLE, MEASURES, QUOTE_COLUMNS, QUOTE_KEY
 from quotelake.session import scoped_settings
 from quotelake.sources.files import read_folder
@@ -30,13 +31,11 @@ VALID, QUARANTINED = "valid", "quarantined"
 
 
 def with_broken_rules(history: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the list of ``rules`` that each quote breaks.
-
-    Adaptive execution splits the join where one symbol holds too many rows.
-    """
+    """Add the list of ``rules`` that each quote breaks."""
     terms = listings.select("symbol", F.struct("underlying", "type", "listed_at", "expires_at").alias("listing"))
     return (
-        history.join(terms, "symbol", "left")
+        SaltedFacts(history, ["symbol"], "row_id")
+        .join(terms, "left")
         .withColumn("starts_at", F.when(has_clock_hour(), hour_start(quote_hour())))
         .select(*history.columns, names_where(RULES).alias("rules"))
     )

@@ -13,7 +13,7 @@ from quotelake.sources.exports import read_export, read_exports
 from quotelake.sources.files import read_folder
 from quotelake.sources.jdbc import BY_HOUR
 from quotelake.stores.collections import JsonCollection
-from quotelake.stores.scratch import scratch_jdbc_table, scratch_table
+from quotelake.stores.scratch import loaded_jdbc_table, scratch_table
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
@@ -55,9 +55,8 @@ def sink_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean batch, appended to a database table that the write creates."""
-    table = scratch_jdbc_table(spark, "clean_output", CLEAN, BY_HOUR)
-    table.append(clean_quotes(read_export(spark, data_dir, "raw_quotes")))
-    return table.read(allow_empty=True)
+    batch = materialize(clean_quotes(read_export(spark, data_dir, "raw_quotes")), "batch")
+    return loaded_jdbc_table(batch, "clean_output", BY_HOUR).read(allow_empty=True)
 
 
 def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,12 @@ def export_path(data_dir: str, table: str) -> str:
 def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table's export with its declared schema.
 
-    Whole texts cost far more to parse than to move, so if they come in fewer files than there are cores, they are
-    spread over the cores first.
+    Whole texts cost far more to parse than to move, so if there are too few of them to give each core a file split,
+    they are spread over the cores first.
     """
     rows = spark.read.schema(EXPORTS[table]).parquet(export_path(data_dir, table))
     cores = spark.sparkContext.defaultParallelism
-    if table in _HOLD_WHOLE_TEXTS and len(rows.inputFiles()) < cores:
+    if table in _HOLD_WHOLE_TEXTS and rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores, rows.columns[0])
     return rows
 

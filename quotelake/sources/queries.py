@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import utc_date
-from quotelake.schemas import CLEAN, QUOTE_COLUMNS, QUOTE_DOCS, QUOTE_HISTORY, RAW, STANDARD_HEADER
+from quotelake.schemas import QUOTE_COLUMNS, QUOTE_DOCS, RAW, STANDARD_HEADER
 from quotelake.session import scratch_folder
 from quotelake.sources.documents import parse_documents, set_aside_malformed
 from quotelake.sources.exports import export_path, read_export
@@ -13,7 +13,7 @@ from quotelake.sources.headers import delimited_files
 from quotelake.sources.jdbc import BY_HOUR, Split
 from quotelake.sources.landing import drop_folder, read_landing, restore_files, with_drop_folders
 from quotelake.stores.collections import JsonCollection
-from quotelake.stores.scratch import scratch_jdbc_table
+from quotelake.stores.scratch import loaded_jdbc_table
 
 
 def restored_landing(spark: SparkSession, data_dir: str) -> str:
@@ -52,15 +52,14 @@ def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clean table, read from a database over one connection per hour of the day."""
-    table = scratch_jdbc_table(spark, "clean_output", CLEAN, BY_HOUR)
-    table.append(read_export(spark, data_dir, "quote_history").select(*QUOTE_COLUMNS))
-    return table.read()
+    quotes = read_export(spark, data_dir, "quote_history").select(*QUOTE_COLUMNS)
+    return loaded_jdbc_table(quotes, "clean_output", BY_HOUR).read()
 
 
 def scan_table_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows loaded on the newest day. The database selects them, so no older row leaves it."""
-    table = scratch_jdbc_table(spark, "clean_output", QUOTE_HISTORY, Split("row_id"))
-    table.append(read_export(spark, data_dir, "quote_history").withColumn("load_date", utc_date("loaded_at")))
+    history = read_export(spark, data_dir, "quote_history").withColumn("load_date", utc_date("loaded_at"))
+    table = loaded_jdbc_table(history, "clean_output", Split("row_id"))
     day = table.quote("load_date")
     newest = f"(SELECT * FROM {table.name} WHERE {day} = (SELECT MAX({day}) FROM {table.name})) AS newest"
     return table.read(newest).drop("load_date")

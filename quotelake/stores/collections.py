@@ -1,10 +1,12 @@
 """Document collections with one flat document per row, either as JSON files or in MongoDB."""
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake import storage
@@ -68,7 +70,10 @@ class MongoCollection(Collection):
         self.shard_key = shard_key
 
     def append(self, frame: DataFrame) -> None:
-        frame.write.format("mongodb").mode("append").options(
+        # The connector upserts by id, so a task that is repeated after its executor was lost adds nothing twice.
+        document_id = F.concat_ws("-", F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
+        documents = frame if "_id" in frame.columns else frame.withColumn("_id", document_id)
+        documents.write.format("mongodb").mode("append").options(
             **self.address,
             shardKey=json.dumps(dict.fromkeys(self.shard_key, 1)),
             replaceDocument=False,

@@ -1,9 +1,9 @@
 """New, empty stores for the ready-made queries, which never write to a production target."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from quotelake import storage
 from quotelake.session import runs_in_one_process, scratch_folder
@@ -11,6 +11,9 @@ from quotelake.sources.jdbc import Split
 from quotelake.stores.tables import CatalogTable, EmbeddedTable, JdbcTable, Table
 
 SCRATCH_DATABASE_SETTING = "spark.quotelake.scratch.jdbcUrl"
+MAX_EMBEDDED_ROWS = 500_000
+
+log = logging.getLogger(__name__)
 
 
 def scratch_table(spark: SparkSession, name: str, split: Split | None = None) -> Table:
@@ -20,13 +23,22 @@ def scratch_table(spark: SparkSession, name: str, split: Split | None = None) ->
     return CatalogTable(spark, _unique(name), scratch_folder(spark, name))
 
 
-def scratch_jdbc_table(spark: SparkSession, name: str, schema: T.StructType, split: Split) -> Table:
-    """Like ``scratch_table``, but a single-process session that names no database gets an embedded one."""
+def loaded_jdbc_table(rows: DataFrame, name: str, split: Split) -> Table:
+    """A scratch table that holds ``rows``, behind JDBC wherever that is possible.
+
+    A session that names no database gets an embedded one, provided that it runs in one process and the rows are few
+    enough for one process. Otherwise the table is in Spark's catalog.
+    """
+    spark = rows.sparkSession
     folder = storage.qualified(spark, scratch_folder(spark, "database"))
     can_embed = runs_in_one_process(spark) and folder.startswith("file:")
-    if can_embed and not spark.conf.get(SCRATCH_DATABASE_SETTING, None):
-        return EmbeddedTable(spark, folder.removeprefix("file:"), name, schema, split)
-    return scratch_table(spark, name, split)
+    if can_embed and not spark.conf.get(SCRATCH_DATABASE_SETTING, None) and rows.count() <= MAX_EMBEDDED_ROWS:
+        table = EmbeddedTable(spark, folder.removeprefix("file:"), name, rows.schema, split)
+    else:
+        table = scratch_table(spark, name, split)
+    log.info("Loading %s as a %s", table.name, type(table).__name__)
+    table.append(rows)
+    return table
 
 
 def table_view(frame: DataFrame, name: str) -> Table:

@@ -202,7 +202,10 @@ class EmbeddedTable(JdbcTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: T.StructType, split: Split | None = None):
-        url = f"jdbc:derby:{folder};create=true"
+        # Derby would otherwise leave its log in the working directory.
+        storage.make_folder(spark, f"file:{folder}")
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        url = f"jdbc:derby:{folder}/data;create=true"
         super().__init__(spark, url, name, {"pushDownPredicate": "false"}, split, max_writers=2)
         self.floats = {field.name for field in schema if field.dataType == FLOAT}
 

@@ -10,6 +10,7 @@ from quotelake.functions.clock import date_of_hour, has_clock_hour, hour_of, hou
 from quotelake.functions.numbers import is_positive_finite, total_amount
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.layers import type_quotes
+from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import AMOUNT, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from quotelake.sinks.files import write_folder
 from quotelake.stores.dated import DatedFolder
@@ -146,5 +147,5 @@ def _quote_ranges(rows: DataFrame) -> DataFrame:
     ranges = ticks.groupBy(*hour).agg(
         F.count("*").alias("ticks"), F.min("price").alias("index_low"), F.max("price").alias("index_high")
     )
-    joined = quotes.join(ranges, hour, "left").fillna({"ticks": 0})
+    joined = SaltedFacts(quotes, hour, "record_id").join(ranges, "left").fillna({"ticks": 0})
     return joined.withColumn("hour_start", hour_start(F.col("hour_no"))).select(*QUOTE_RANGES.names)

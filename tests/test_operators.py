@@ -16,6 +16,7 @@ from quotelake.operators.correlation import close_links, closest_peers, pack_ser
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.merge import merge_rows, unseen_rows
 from quotelake.operators.ranks import median, nearest_rank, rank_values, running_total
+from quotelake.operators.salting import SaltedFacts
 from quotelake.session import scoped_settings, small_frame
 from tests.builders import NAN
 from tests.compare import rows_of
@@ -54,6 +55,13 @@ def test_unseen_rows_match_nulls_nans_and_zeros(spark):
     assert rows_of(unseen_rows(batch, stored)) == [(1.0,)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(spark, how):
+    facts = spark.range(12_000).selectExpr("id", "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN id END AS key")
+    lookup = small_frame(spark, [(-1, "hot"), (-1, "hot again"), (6, "cold"), (None, "null")], "key long, label string")
+    assert rows_of(SaltedFacts(facts, ["key"], "id").join(lookup, how)) == rows_of(facts.join(lookup, "key", how))
+
+
 def test_an_asof_join_never_looks_ahead_or_across_keys(spark):
     times = sorted(random.Random(1).sample(range(-50, 50), 12))
     series = small_frame(spark, [("a", time, time or None) for time in times], "key string, time int, price int")

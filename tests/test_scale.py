@@ -28,7 +28,6 @@ HOT_ROWS = 60_000
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
 }
 
 MOST_SHUFFLES = {
@@ -115,11 +114,12 @@ def test_a_hot_key_collapses_before_the_shuffle(one_hot_quote, operation):
     assert 0 < rows_shuffled(operation(one_hot_quote)) < 100
 
 
-def test_a_hot_symbol_is_split_when_joined_with_its_listing(spark, one_hot_quote):
-    with scoped_settings(spark, AS_IF_LARGE):
-        checked = with_broken_rules(one_hot_quote, builders.listings(spark, {})).select("row_id", "rules")
-        assert len(checked.collect()) == HOT_ROWS
-    assert "skew=true" in plan_of(checked)
+def test_a_hot_symbol_is_spread_when_joined_with_its_listing(spark, one_hot_quote):
+    with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        checked = with_broken_rules(one_hot_quote, builders.listings(spark, {}))
+        per_task = checked.withColumn("task", F.spark_partition_id()).groupBy("task", "rules").count().collect()
+    assert all(row.rules == ["listing_mismatch"] and row["count"] < HOT_ROWS / 3 for row in per_task)
+    assert sum(row["count"] for row in per_task) == HOT_ROWS
 
 
 def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path, one_hot_quote):

@@ -13,6 +13,9 @@ from quotelake.errors import EmptyInputError, RowCountError
 from quotelake.schemas import QUOTE_HISTORY
 from quotelake.session import materialize, scoped_settings, scratch_folder
 from quotelake.sources.jdbc import Split, read_jdbc
+from quotelake.sources.queries import scan_table_subquery
+from quotelake.sources.sql import NEWEST_DAY_LOADS
+from quotelake.stores import scratch
 from quotelake.stores.collections import JsonCollection, MongoCollection
 from quotelake.stores.dated import BatchLog, DatedFolder
 from quotelake.stores.scratch import SCRATCH_DATABASE_SETTING, scratch_table
@@ -20,7 +23,7 @@ from quotelake.stores.tables import CatalogTable, JdbcTable
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
 from tests.builders import DAY, INF, NAN, NEXT_DAY
-from tests.compare import assert_same_rows, data_files, rows_of
+from tests.compare import assert_same_rows, data_files, rows_of, run_sql
 
 ODD_ROWS = (
     {"open": NAN, "high": INF, "low": -INF, "close": -0.0, "delta": 0.1, "vega": 1e-45, "symbol": " é\n"},
@@ -110,6 +113,13 @@ def test_scratch_tables_go_to_the_database_that_the_session_names(spark, embedde
     assert read_jdbc(spark, embedded_table.url, table.name).count() == 3
 
 
+@pytest.mark.parametrize("obstacle", [{"MAX_EMBEDDED_ROWS": 10}, {"runs_in_one_process": lambda _: False}], ids=min)
+def test_the_catalog_stands_in_where_no_database_can_be_embedded(spark, small_dir, monkeypatch, obstacle):
+    for name, value in {**obstacle, "EmbeddedTable": None}.items():
+        monkeypatch.setattr(scratch, name, value)
+    assert_same_rows(scan_table_subquery(spark, small_dir), run_sql(NEWEST_DAY_LOADS, small_dir))
+
+
 def test_a_json_collection_keeps_types_and_grows_with_each_append(spark, tmp_path):
     collection, rows = JsonCollection(spark, f"{tmp_path}/documents"), builders.history(spark, *ODD_ROWS)
     for _ in range(2):
@@ -128,7 +138,8 @@ def test_a_mongo_collection_hands_rows_and_options_to_the_connector(spark, tmp_p
             self.options = dict(options)
 
         def write(self, rows):
-            Path(self.options["connection.uri"]).write_text(json.dumps([self.options, len(list(rows))]))
+            document_ids = {row["_id"] for row in rows}
+            Path(self.options["connection.uri"]).write_text(json.dumps([self.options, len(document_ids)]))
             return WriterCommitMessage()
 
     class StandInConnector(DataSource):
