@@ -4,6 +4,8 @@ Feeds are dirty, and one bad value must not fail a load: surrounding white space
 no accepted form reads as null.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,3 +58,8 @@ def read_double(name: str) -> Column:
 def read_amount(name: str) -> Column:
     """Text as an exact amount with two decimal places."""
     return read_as(name, AMOUNT)
+
+
+def loose_name(text: Column) -> Column:
+    """Text without its surrounding spaces and ASCII case, for matching names that people and feeds spell freely."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)

@@ -7,6 +7,7 @@ from quotelake.functions.clock import on_dates
 from quotelake.maintenance.backfill import SPREADS, backfill_spreads
 from quotelake.maintenance.housekeeping import ARCHIVED, COMPACTED, archive_expired, compact, expiry_dates
 from quotelake.maintenance.loads import append_unseen, merge_curated, refresh_curated, upsert_quotes
+from quotelake.maintenance.terms import TERMS, with_listed_terms
 from quotelake.maintenance.versions import version_history
 from quotelake.operators.latest import latest_per_key, latest_quotes
 from quotelake.operators.salting import SaltedFacts
@@ -88,6 +89,14 @@ def archive_expired_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("row_id", "symbol", "store", "expiry_date")
 
 
+def repair_quote_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that changed when the history was rewritten with each contract's terms from its listing."""
+    history, listings = read_exports(spark, data_dir, "quote_history", "option_listings")
+    table = VersionedFolder(spark, scratch_folder(spark, "history"), QUOTE_HISTORY, initial=history)
+    rewritten = table.publish(with_listed_terms(table.read(), listings))
+    return rewritten.where("size(repaired) > 0").select("row_id", *TERMS, "repaired")
+
+
 def quote_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every quote in the history."""
     return version_history(read_export(spark, data_dir, "quote_history"))

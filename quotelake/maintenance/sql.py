@@ -1,6 +1,9 @@
 """What the upkeep jobs leave behind, as DuckDB SQL."""
 
+import string
+
 from quotelake.functions.sql import as_float, columns, differing, utc
+from quotelake.maintenance.terms import TERMS
 from quotelake.operators.sql import CLEAN_LAYER, HAS_KEY, QUOTE, TYPED_RAW, curated, newest
 from quotelake.schemas import QUOTE_KEY, VALUE_COLUMNS
 from quotelake.sources.sql import JSON_OBJECTS, TYPED_DOCUMENTS
@@ -65,3 +68,16 @@ SELECT doc_id, {as_float("body ->> 'high'")} - {as_float("body ->> 'low'")} AS p
        body ->> 'desk_note' AS desk_note
 FROM {JSON_OBJECTS}
 """
+
+_LOOSE_SYMBOL = f"translate(trim(symbol), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+REPAIRED_TERMS = f"""
+WITH quotes AS (SELECT *, {_LOOSE_SYMBOL} AS loose FROM quote_history),
+listed AS (SELECT *, {_LOOSE_SYMBOL} AS loose FROM option_listings QUALIFY count(*) OVER (PARTITION BY loose) = 1),
+fixed AS (
+  SELECT row_id, l.symbol, l.underlying, l.type,
+         if(try_cast(q.strike AS DECIMAL(18, 4)) = l.strike, q.strike, rtrim(rtrim(l.strike::TEXT, '0'), '.')) AS strike
+  FROM quotes q JOIN listed l USING (loose))
+SELECT fixed.*, {differing("fixed", "quotes", TERMS)} AS repaired
+FROM fixed JOIN quotes USING (row_id) WHERE len(repaired) > 0
+"""

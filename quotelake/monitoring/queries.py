@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.monitoring.runs import run_statistics, unfinished_outputs
-from quotelake.sources.exports import read_exports
+from quotelake.monitoring.runs import failure_causes, refused_requests, run_statistics, unfinished_outputs
+from quotelake.sources.exports import read_export, read_exports
 
 
 def outputs_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +14,13 @@ def outputs_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and run times per job type and machine size."""
     return run_statistics(*read_exports(spark, data_dir, "job_requests", "job_reports"))
+
+
+def rejected_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The launches with faulty arguments, and which arguments those are."""
+    return refused_requests(read_export(spark, data_dir, "job_requests"))
+
+
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed jobs, counted by type and reason."""
+    return failure_causes(*read_exports(spark, data_dir, "job_requests", "job_reports"))

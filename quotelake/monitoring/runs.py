@@ -1,13 +1,15 @@
 """Launches matched with their outcomes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import read_int
 from quotelake.functions.clock import MICROS_PER_SECOND
+from quotelake.functions.labels import names_where
 from quotelake.monitoring.outcomes import FAILURES, job_outcomes, parse_reports
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.ranks import copies_where, median, rank_values
+from quotelake.plans.launcher import CLEAN_JOB, JOB_TYPES, RAW_JOB, UUID_PATTERN
 from quotelake.plans.status import Status
 
 NOT_STARTED = "NOT_STARTED"
@@ -44,11 +46,47 @@ def run_statistics(requests: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("jobs"),
             copies_where(completed).alias("completed"),
-            copies_where(F.col("outcome").isin([status.value for status in FAILURES])).alias("failed"),
+            copies_where(_has_failed()).alias("failed"),
             median(F.col("seconds")).alias("median_seconds"),
         )
     )
 
 
+def refused_requests(requests: DataFrame) -> DataFrame:
+    """The launches that the entry point refuses, with their ``faults``.
+
+    They never report and would fail again, so they need correcting rather than rerunning.
+    """
+    faults = {
+        "job_type": f"(job_type IN {JOB_TYPES}) IS NOT TRUE",
+        "job_id": rf"(job_id RLIKE r'^{UUID_PATTERN}\z') IS NOT TRUE",
+        "input_path": f"job_type IN {RAW_JOB, CLEAN_JOB} AND coalesce(input_path, '') = ''",
+        "output_path": "coalesce(output_path, '') = ''",
+        "reply_queue": "coalesce(reply_queue, '') = ''",
+    }
+    checked = requests.select("request_id", "job_id", "job_type", "submitted_at", names_where(faults).alias("faults"))
+    return checked.where("size(faults) > 0")
+
+
+def failure_causes(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """How many jobs of each type ended in which failure, and when. Reasons that differ only in numbers count as one."""
+    job_types = requests.groupBy("job_id").agg(F.max_by("job_type", "request_id").alias("job_type"))
+    return (
+        _outcomes(messages)
+        .where(_has_failed())
+        .join(job_types, "job_id", "left")
+        .groupBy("job_type", "outcome", F.regexp_replace("fail_reason", "[0-9]+", "#").alias("reason"))
+        .agg(
+            F.count("*").alias("jobs"),
+            F.min("last_report_at").alias("first_seen"),
+            F.max("last_report_at").alias("last_seen"),
+        )
+    )
+
+
+def _has_failed() -> Column:
+    return F.col("outcome").isin([status.value for status in FAILURES])
+
+
 def _outcomes(messages: DataFrame) -> DataFrame:
     return job_outcomes(parse_reports(messages)).withColumnRenamed("task_id", "job_id")

@@ -39,3 +39,20 @@ SELECT job_type, if(cpu IS NULL OR ram IS NULL, 4, floor(cpu / 1024))::INTEGER A
 FROM launched JOIN {JOB_OUTCOMES} ON task_id = job_id
 GROUP BY job_type, cores
 """
+
+REFUSED_REQUESTS = """
+SELECT request_id, job_id, job_type, submitted_at, list_filter([
+         if(job_type IN ('rawDataIngest', 'cleanDataIngest', 'curatedDataIngest'), NULL, 'job_type'),
+         if(try_cast(job_id AS UUID)::TEXT = lower(job_id), NULL, 'job_id'),
+         if(job_type IN ('rawDataIngest', 'cleanDataIngest') AND (input_path > '') IS NOT TRUE, 'input_path', NULL),
+         if(output_path > '', NULL, 'output_path'),
+         if(reply_queue > '', NULL, 'reply_queue')], lambda fault: fault IS NOT NULL) AS faults
+FROM job_requests WHERE len(faults) > 0
+"""
+
+FAILURE_CAUSES = f"""
+SELECT (SELECT job_type FROM job_requests WHERE job_id = task_id ORDER BY request_id DESC LIMIT 1) AS job_type,
+       outcome, regexp_replace(fail_reason, '[0-9]+', '#', 'g') AS reason, count(*) AS jobs,
+       min(last_report_at) AS first_seen, max(last_report_at) AS last_seen
+FROM {JOB_OUTCOMES} WHERE outcome LIKE 'FAILED%' GROUP BY 1, 2, 3
+"""

@@ -17,7 +17,7 @@ from quotelake.stores.tables import Table
 # The job types as schedulers spell them; case matters.
 RAW_JOB, CLEAN_JOB, CURATED_JOB = JOB_TYPES = ("rawDataIngest", "cleanDataIngest", "curatedDataIngest")
 
-_UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+UUID_PATTERN = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class JobRequest:
         """Refuse a request that could not run, or whose reports could not be told from those of other jobs."""
         if self.job_type not in JOB_TYPES:
             raise InvalidRequestError(f"Unknown job type {self.job_type!r}; use one of {', '.join(JOB_TYPES)}")
-        if not _UUID.fullmatch(self.job_id or ""):
+        if not re.fullmatch(UUID_PATTERN, self.job_id or ""):
             raise InvalidRequestError(f"The job id {self.job_id!r} is not a UUID")
         if self.file_format not in FILE_FORMATS:
             raise InvalidRequestError(f"Unknown file format {self.file_format!r}")

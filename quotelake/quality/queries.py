@@ -71,6 +71,11 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_gaps(read_export(spark, data_dir, "quote_history"))
 
 
+def index_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of whole hours in which an underlying's price feed gave nothing usable."""
+    return series.tick_gaps(read_export(spark, data_dir, "index_ticks"))
+
+
 def stale_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a contract's feed was frozen."""
     return series.frozen_books(read_export(spark, data_dir, "quote_history"))

@@ -1,12 +1,12 @@
-"""Faults in a contract's hourly series: holes, frozen books and spikes.
+"""Faults in hourly series: holes, frozen books and spikes.
 
-Every window here runs over one row per contract and hour, so the calendar bounds its size.
+Every window here runs over one row per series and hour, so the calendar bounds its size.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import hour_start
+from quotelake.functions.clock import hour_of, hour_start
 from quotelake.functions.numbers import finite, is_positive_finite
 from quotelake.operators.latest import current_quotes
 from quotelake.schemas import QUOTE_KEY
@@ -20,14 +20,13 @@ OUTLIER_SCORE = 3.5
 
 def series_gaps(history: DataFrame) -> DataFrame:
     """Each run of hours without a quote between two quoted hours of a contract, so that it can be fetched again."""
-    next_quoted = F.lead("hour_no").over(Window.partitionBy("symbol").orderBy("hour_no"))
-    steps = current_quotes(history).select("symbol", F.expr("hour_no + 1 AS due"), next_quoted.alias("found"))
-    return steps.where("found > due").select(
-        "symbol",
-        hour_start(F.col("due")).alias("gap_start"),
-        hour_start(F.col("found")).alias("gap_end"),
-        F.expr("found - due AS gap_hours"),
-    )
+    return _gaps(current_quotes(history), "symbol")
+
+
+def tick_gaps(ticks: DataFrame) -> DataFrame:
+    """Each run of clock hours without a usable price of an underlying. Quotes in them are valued at a stale price."""
+    usable = ticks.where(is_positive_finite("price"))
+    return _gaps(usable.select("underlying", hour_of("ticked_at").alias("hour_no")).distinct(), "underlying")
 
 
 def frozen_books(history: DataFrame, min_hours: int = 3) -> DataFrame:
@@ -67,3 +66,14 @@ def volatility_spikes(history: DataFrame, min_quotes: int = 8, limit: float = OU
         .where(F.abs("score") > limit)
         .select(*QUOTE_KEY, "mark_iv", "median_iv", "mad", "score")
     )
+
+
+def _gaps(hours: DataFrame, key: str) -> DataFrame:
+    next_present = F.lead("hour_no").over(Window.partitionBy(key).orderBy("hour_no"))
+    steps = hours.select(key, F.expr("hour_no + 1 AS due"), next_present.alias("found"))
+    return steps.where("found > due").select(
+        key,
+        hour_start(F.col("due")).alias("gap_start"),
+        hour_start(F.col("found")).alias("gap_end"),
+        F.expr("found - due AS gap_hours"),
+    )

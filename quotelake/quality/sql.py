@@ -141,6 +141,13 @@ FROM (SELECT *, lead(hour_start) OVER (PARTITION BY symbol ORDER BY hour_start)
 WHERE gap_end > hour_end
 """
 
+TICK_GAPS = f"""
+SELECT underlying, date_trunc('hour', {utc("ticked_at")}) + INTERVAL 1 HOUR AS gap_start,
+       date_trunc('hour', lead({utc("ticked_at")}) OVER (PARTITION BY underlying ORDER BY ticked_at)) AS gap_end,
+       date_diff('hour', gap_start, gap_end) AS gap_hours
+FROM index_ticks WHERE isfinite(price) AND price > 0 QUALIFY gap_hours > 0
+"""
+
 FROZEN_BOOKS = f"""
 WITH books AS (
   SELECT *, [best_bid_price, best_ask_price, best_bid_qty, best_ask_qty] AS book FROM {CURRENT_QUOTES}

@@ -93,6 +93,8 @@ def _damaged(chance: random.Random, quote: dict) -> dict:
         changes[chance.choice(QUOTE_COLUMNS)] = None
     if chance.random() < 0.02:
         changes["hour"] = chance.choice((24, -1))
+    if chance.random() < 0.02 and quote["symbol"]:
+        changes["symbol"] = f" {quote['symbol'][:-1]}{quote['symbol'][-1].lower()}"
     return quote | changes
 
 

@@ -59,10 +59,13 @@ STATED_QUERIES = [
     (maintenance.refresh_curated_dates, maintenance_sql.REFRESHED_CURATED_LAYER),
     (maintenance.compact_history, maintenance_sql.COMPACTED_HISTORY),
     (maintenance.archive_expired_quotes, maintenance_sql.STORE_OF_EACH_ROW),
+    (maintenance.repair_quote_terms, maintenance_sql.REPAIRED_TERMS),
     (maintenance.quote_versions, maintenance_sql.VERSION_HISTORY),
     (maintenance.backfill_document_spreads, maintenance_sql.BACKFILLED_DOCUMENTS),
     (monitoring.outputs_to_rerun, monitoring_sql.UNFINISHED_OUTPUTS),
     (monitoring.job_run_statistics, monitoring_sql.RUN_STATISTICS),
+    (monitoring.rejected_launches, monitoring_sql.REFUSED_REQUESTS),
+    (monitoring.failure_reasons, monitoring_sql.FAILURE_CAUSES),
     (quality.audit_landing_files, quality_sql.FILE_AUDIT),
     (quality.quarantine_unreadable_values, quality_sql.UNREADABLE_VALUES),
     (quality.profile_raw_columns, quality_sql.COLUMN_PROFILES),
@@ -74,6 +77,7 @@ STATED_QUERIES = [
     (quality.reconcile_documents, quality_sql.DOCUMENT_DRIFT),
     (quality.infer_document_schema, quality_sql.FIELD_CENSUS),
     (quality.missing_hours, quality_sql.SERIES_GAPS),
+    (quality.index_feed_outages, quality_sql.TICK_GAPS),
     (quality.stale_quote_runs, quality_sql.FROZEN_BOOKS),
     (quality.volatility_outliers, quality_sql.VOLATILITY_SPIKES),
     (analytics.fill_hourly_grid, analytics_sql.HOURLY_GRID),
