@@ -9,6 +9,7 @@ from quotelake.functions.casts import quoted
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+SECONDS_PER_DAY = 24 * 3600
 HOURS_PER_YEAR = 365 * 24
 
 # Dates outside Spark are ISO text, as in partition folder names; None stands for rows without a date.

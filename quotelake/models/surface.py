@@ -5,7 +5,7 @@ an expiry with at-the-money total variance theta has the total variance
 
     theta / 2 * (1 + rho * z + sqrt((z + rho)^2 + 1 - rho^2)),  where z = eta * k / sqrt(theta * (1 + theta)).
 
-It allows no butterfly or calendar arbitrage if eta * (1 + |rho|) is at most 2 and theta never falls with maturity.
+It allows no butterfly or calendar arbitrage if eta^2 * (1 + |rho|) is at most 4 and theta never falls with maturity.
 """
 
 import numpy as np
@@ -122,4 +122,4 @@ def _fit_shape(group: np.ndarray, s: np.ndarray, u: np.ndarray, weight: np.ndarr
     a, b = (np.linalg.pinv(sums[:, :, :2], rcond=1e-9, hermitian=True) @ sums[:, :, 2:])[:, :, 0].T
     eta = np.sqrt(a * a + 4 * np.maximum(b, 0))
     rho = np.clip(np.divide(a, eta, out=np.zeros_like(a), where=eta > 0), -_MAX_RHO, _MAX_RHO)
-    return rho, np.minimum(eta, 2 / (1 + np.abs(rho)))
+    return rho, np.minimum(eta, 2 / np.sqrt(1 + np.abs(rho)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import utc_date
+from quotelake.functions.clock import SECONDS_PER_DAY
 from quotelake.schemas import QUOTE_COLUMNS, QUOTE_DOCS, RAW, STANDARD_HEADER
 from quotelake.session import scratch_folder
 from quotelake.sources.documents import parse_documents, set_aside_malformed
@@ -58,11 +58,12 @@ def scan_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows loaded on the newest day. The database selects them, so no older row leaves it."""
-    history = read_export(spark, data_dir, "quote_history").withColumn("load_date", utc_date("loaded_at"))
-    table = loaded_jdbc_table(history, "clean_output", Split("row_id"))
-    day = table.quote("load_date")
-    newest = f"(SELECT * FROM {table.name} WHERE {day} = (SELECT MAX({day}) FROM {table.name})) AS newest"
-    return table.read(newest).drop("load_date")
+    table = loaded_jdbc_table(read_export(spark, data_dir, "quote_history"), "clean_output", Split("row_id"))
+    row_id, loaded_at = table.quote("row_id"), table.quote("loaded_at")
+    last_load = f"(SELECT MAX({row_id}) AS {row_id}, MAX({loaded_at}) AS {loaded_at} FROM {table.name}) AS last_load"
+    seconds = table.read(last_load, allow_empty=True).select(F.unix_seconds("loaded_at")).collect()[0][0] or 0
+    midnight = table.instant(seconds - seconds % SECONDS_PER_DAY)
+    return table.read(f"(SELECT * FROM {table.name} WHERE {loaded_at} >= {midnight}) AS newest_day")
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,10 @@ class Table(ABC):
     def quote(self, column: str) -> str:
         """A column name as it must be written in a subquery."""
 
+    @abstractmethod
+    def instant(self, epoch_seconds: int) -> str:
+        """A point in time as it must be written in a subquery."""
+
     @abstractmethod
     def append(self, frame: DataFrame) -> None:
         """Add rows, matching columns by name."""
@@ -79,6 +83,9 @@ class CatalogTable(Table):
     def quote(self, column: str) -> str:
         return quoted(column)
 
+    def instant(self, epoch_seconds: int) -> str:
+        return f"timestamp_seconds({epoch_seconds})"
+
     def append(self, frame: DataFrame) -> None:
         self._create(frame.schema)
         frame.sparkSession.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=frame)
@@ -97,7 +104,10 @@ class CatalogTable(Table):
         if self.exists():
             return
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        location = f"LOCATION {self.location!r}" if self.location else ""
+        location = ""
+        if self.location:
+            storage.make_folder(self.spark, self.location)
+            location = f"LOCATION {self.location!r}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} {location}")
 
 
@@ -130,6 +140,10 @@ class JdbcTable(Table):
     def quote(self, column: str) -> str:
         return quote_identifier(self.spark, self.url, column)
 
+    def instant(self, epoch_seconds: int) -> str:
+        # JDBC sends times as the JVM's local clock shows them, so the JVM has to spell this one too.
+        return f"'{self.spark._jvm.java.sql.Timestamp(epoch_seconds * 1000)}'"
+
     def append(self, frame: DataFrame) -> None:
         self._insert(frame)
 

@@ -21,6 +21,7 @@ from quotelake.stores.scratch import scratch_table
 from quotelake.stores.versioned import VersionedFolder
 from quotelake.streaming import activity, alerts, layers, outcomes
 from quotelake.streaming.replay import in_waves, replay
+from quotelake.streaming.runner import state_settings
 
 
 def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while the raw quotes streamed in."""
     folder = scratch_folder(spark, "alert-stream")
     for raw in _replay_raw(spark, data_dir, folder):
-        alerts.start_volatility_alerts(raw, f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
+        with scoped_settings(spark, state_settings(spark)):
+            alerts.start_volatility_alerts(raw, f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
     return read_folder(spark, f"{folder}/alerts", alerts.ALERTS)
 
 
@@ -93,10 +95,11 @@ def stream_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's outcome, after the status messages have streamed in."""
     folder = scratch_folder(spark, "outcome-stream")
     for messages in replay(read_export(spark, data_dir, "job_reports"), "message_id", f"{folder}/messages"):
-        running = [
-            outcomes.start_job_outcomes(messages, f"{folder}/status", f"{folder}/status-checkpoint"),
-            outcomes.start_dead_letters(messages, f"{folder}/dead-letters", f"{folder}/dead-letter-checkpoint"),
-        ]
+        with scoped_settings(spark, state_settings(spark)):
+            running = [
+                outcomes.start_job_outcomes(messages, f"{folder}/status", f"{folder}/status-checkpoint"),
+                outcomes.start_dead_letters(messages, f"{folder}/dead-letters", f"{folder}/dead-letter-checkpoint"),
+            ]
         for query in running:
             query.awaitTermination()
     return outcomes.read_job_outcomes(spark, f"{folder}/status")

@@ -26,6 +26,15 @@ def stream_writer(stream: DataFrame, checkpoint_path: str, interval: str | None)
     return stream.writeStream.option("checkpointLocation", checkpoint_path).trigger(**trigger)
 
 
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """At most one state partition per core, for the first start of a stateful stream.
+
+    Adaptive execution never merges these partitions, and each of them writes files in every batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
+
+
 def start_batches(
     stream: DataFrame, take_batch: BatchHandler, checkpoint_path: str, interval: str | None
 ) -> StreamingQuery:

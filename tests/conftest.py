@@ -15,9 +15,10 @@ from tests.awkward_market import write_awkward_market
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session in which a failed task is tried once more, as on a cluster."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

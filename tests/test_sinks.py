@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -61,3 +62,14 @@ def test_fan_out_computes_once_and_logs_a_preview(spark, tmp_path, caplog):
     assert fan_out(different_each_time, f"{tmp_path}/out", received.append, received.append) == 20
     assert rows_of(received[0]) == rows_of(received[1]) == rows_of(spark.read.parquet(f"{tmp_path}/out"))
     assert "Wrote 20 rows" in caplog.text and caplog.text.count("Row(token=") == 5
+
+
+def test_tasks_that_die_halfway_neither_double_rows_nor_counts(spark, tmp_path, catalog_table):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = spark.range(0, 1000, numPartitions=4).mapInArrow(die_on_the_first_attempt, "id long")
+    assert fan_out(rows, f"{tmp_path}/out", catalog_table.append) == 1000
+    assert rows_of(catalog_table.read()) == rows_of(spark.range(1000))
