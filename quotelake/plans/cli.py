@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 from quotelake.errors import InvalidRequestError
 from quotelake.plans.jobs import CLEAN_TABLE, CURATED_COLLECTION
 from quotelake.plans.launcher import JOB_TYPES, JobRequest, launch
+from quotelake.schemas import STANDARD_HEADER
 from quotelake.sources.files import FILE_FORMATS
 from quotelake.sources.jdbc import BY_HOUR
 from quotelake.stores.collections import Collection, JsonCollection, MongoCollection
-from quotelake.stores.tables import CatalogTable, JdbcTable, Table
+from quotelake.stores.databases import JdbcTable
+from quotelake.stores.tables import CatalogTable, Table
 
 # Secrets come from the environment, because other users of a machine can read a command line.
 JDBC_CREDENTIALS = {"user": "QUOTELAKE_JDBC_USER", "password": "QUOTELAKE_JDBC_PASSWORD"}
@@ -46,12 +48,15 @@ def build_parser() -> argparse.ArgumentParser:
     flag("--basePath", help="root of the input tree; key=value folders below it become columns")
     flag("--format", default="CSV", choices=FILE_FORMATS, help="format of the raw job's input")
     flag("--pattern", help="land only files with such a name, for example *.csv")
-    flag("--anyHeader", action="store_true", help="land files with the columns that their shared header names")
+    flag("--header", type=_header, default=STANDARD_HEADER, help="expected columns with commas between, or 'any'")
+    flag("--rejectedPath", help="folder for the list of files with another header")
+    flag("--oneLineRecords", action="store_true", help="no field spans lines, so tasks may share a large file")
     flag("--fractional", action="store_true", help="also curate trades of less than one contract")
     flag("--singleFile", action="store_true", help="write one Parquet file; for small outputs only")
     flag("--requireOutput", action="store_true", help="fail if no rows are written")
     flag("--table", default=CLEAN_TABLE, help="name of the clean table")
     flag("--jdbcUrl", help=f"database of the clean table; credentials in {' and '.join(JDBC_CREDENTIALS.values())}")
+    flag("--jdbcClass", help="JDBC class to connect with, needed if its jar comes with --jars or --packages")
     flag("--tablePath", help="without --jdbcUrl, the folder of the clean table in Spark's catalog")
     flag("--mongoDb", help=f"MongoDB database of the curated collection; its address in {MONGO_URI}")
     flag("--mongoCollection", default=CURATED_COLLECTION, help="name of the curated collection")
@@ -82,17 +87,25 @@ def request_from(spark: SparkSession, arguments: argparse.Namespace) -> JobReque
         collection=_collection(spark, arguments),
         file_format=arguments.format,
         pattern=arguments.pattern,
-        any_header=arguments.anyHeader,
+        header=arguments.header,
+        rejected_path=arguments.rejectedPath,
+        multi_line=not arguments.oneLineRecords,
         fractional=arguments.fractional,
         single_file=arguments.singleFile,
         require_output=arguments.requireOutput,
     )
 
 
+def _header(text: str) -> list[str] | None:
+    return None if text == "any" else text.split(",")
+
+
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> Table | None:
     if arguments.jdbcUrl:
-        credentials = {name: os.environ[key] for name, key in JDBC_CREDENTIALS.items() if key in os.environ}
-        return JdbcTable(spark, arguments.jdbcUrl, arguments.table, credentials, BY_HOUR)
+        properties = {name: os.environ[key] for name, key in JDBC_CREDENTIALS.items() if key in os.environ}
+        if arguments.jdbcClass:
+            properties["driver"] = arguments.jdbcClass
+        return JdbcTable(spark, arguments.jdbcUrl, arguments.table, properties, BY_HOUR)
     return CatalogTable(spark, arguments.table, arguments.tablePath) if arguments.tablePath else None
 
 

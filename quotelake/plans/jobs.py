@@ -34,13 +34,14 @@ def run_raw_job(
     pattern: str | None = None,
     header: Sequence[str] | None = STANDARD_HEADER,
     rejected_path: str | None = None,
+    multi_line: bool = True,
     single_file: bool = False,
 ) -> int:
     """Land delivered files as Parquet with every value still text, so that later jobs can be rerun from it.
 
     Files with another header than ``header`` are reported rather than misread; see ``read_landing``.
     """
-    records = read_landing(spark, base_path, input_path, file_format, pattern, header, rejected_path)
+    records = read_landing(spark, base_path, input_path, file_format, pattern, header, rejected_path, multi_line)
     return fan_out(records, output_path, single_file=single_file)
 
 

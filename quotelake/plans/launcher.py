@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,8 +28,8 @@ class JobRequest:
     """One launch of a job.
 
     The raw job needs ``input_path``, the clean job also ``table``, and the curated job ``table`` and ``collection``.
-    ``reply_to`` is a folder or a queue URL. ``file_format``, ``pattern`` and ``any_header`` apply to the raw job and
-    ``fractional`` to the curated one. With ``require_output``, writing no rows counts as a failure.
+    ``reply_to`` is a folder or a queue URL. With ``require_output``, writing no rows counts as a failure.
+    The other options are those of the functions in ``plans.jobs``.
     """
 
     job_id: str
@@ -41,7 +42,9 @@ class JobRequest:
     collection: Collection | None = None
     file_format: str = "CSV"
     pattern: str | None = None
-    any_header: bool = False
+    header: Sequence[str] | None = STANDARD_HEADER
+    rejected_path: str | None = None
+    multi_line: bool = True
     fractional: bool = False
     single_file: bool = False
     require_output: bool = False
@@ -86,12 +89,18 @@ def launch(spark: SparkSession, request: JobRequest) -> int:
 
 def _run(spark: SparkSession, request: JobRequest) -> int:
     paths = request.base_path, request.input_path, request.output_path
-    layout = {"single_file": request.single_file}
     if request.job_type == RAW_JOB:
-        header = None if request.any_header else STANDARD_HEADER
-        reading = {"file_format": request.file_format, "pattern": request.pattern, "header": header}
-        return run_raw_job(spark, *paths, **reading, **layout)
+        return run_raw_job(
+            spark,
+            *paths,
+            file_format=request.file_format,
+            pattern=request.pattern,
+            header=request.header,
+            rejected_path=request.rejected_path,
+            multi_line=request.multi_line,
+            single_file=request.single_file,
+        )
     if request.job_type == CLEAN_JOB:
-        return run_clean_job(spark, *paths, request.table, **layout)
-    targets = request.output_path, request.collection
-    return run_curated_job(request.table, *targets, fractional=request.fractional, **layout)
+        return run_clean_job(spark, *paths, request.table, single_file=request.single_file)
+    stores = request.table, request.output_path, request.collection
+    return run_curated_job(*stores, fractional=request.fractional, single_file=request.single_file)

@@ -1,10 +1,18 @@
-"""Small control files, reached through the same file systems and credentials as Spark's own reads."""
+"""Single files, such as marks and messages.
+
+They are reached through the same file systems and credentials as Spark's own reads. Only tasks, which cannot call
+into the JVM, use Arrow's.
+"""
 
 import json
+import re
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_arrow_roots: dict[str, tuple[pyarrow.fs.FileSystem, str]] = {}
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme spelled out, so that it means the same in every process."""
@@ -62,6 +70,28 @@ def rename(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path)
 
 
+def open_with_arrow(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system for a qualified path, connected once per bucket or cluster, and the path within it."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(//[^/]*)?(.*)", uri).groups("")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), path
+    root = f"{'s3' if scheme == 's3a' else scheme}:{authority}/"
+    if root not in _arrow_roots:
+        _arrow_roots[root] = pyarrow.fs.FileSystem.from_uri(root)
+    filesystem, prefix = _arrow_roots[root]
+    return filesystem, prefix.rstrip("/") + path
+
+
+def arrow_can_reach(uri: str) -> bool:
+    """Whether Arrow knows the scheme of a qualified path and has the credentials for it."""
+    try:
+        filesystem, path = open_with_arrow(uri)
+        filesystem.get_file_info(path)
+    except (OSError, pyarrow.ArrowException):
+        return False
+    return True
+
+
 class Journal:
     """A lasting, append-only list of small JSON records, for one writer at a time."""
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake import storage
 from quotelake.session import runs_in_one_process, scratch_folder
 from quotelake.sources.jdbc import Split
-from quotelake.stores.tables import CatalogTable, EmbeddedTable, JdbcTable, Table
+from quotelake.stores.databases import EmbeddedTable, JdbcTable
+from quotelake.stores.tables import CatalogTable, Table
 
 SCRATCH_DATABASE_SETTING = "spark.quotelake.scratch.jdbcUrl"
 MAX_EMBEDDED_ROWS = 500_000

@@ -1,26 +1,19 @@
-"""Relational tables, either in Spark's catalog or behind JDBC. Jobs work the same with both."""
+"""Relational tables. Jobs work the same with one in Spark's catalog and with one from ``stores.databases``."""
 
 import datetime
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake import storage
-from quotelake.errors import EmptyInputError, RowCountError
+from quotelake.errors import EmptyInputError
 from quotelake.functions.casts import quoted
 from quotelake.operators.audit import require_rows
-from quotelake.schemas import FLOAT
-from quotelake.sources.jdbc import Split, quote_identifier, read_jdbc
 
 BatchKey = int | datetime.date
 
-LOAD_ATTEMPTS = 3
-
 
 class Table(ABC):
     """A named table that is created by the first write to it."""
@@ -92,7 +85,7 @@ class CatalogTable(Table):
 
     def put_batch(self, frame: DataFrame, column: str, key: BatchKey) -> None:
         self._create(frame.withColumn(column, F.lit(key)).schema, f"PARTITIONED BY ({quoted(column)})")
-        partition = f"PARTITION ({quoted(column)} = {_literal(key)})"
+        partition = f"PARTITION ({quoted(column)} = {batch_literal(key)})"
         frame.sparkSession.sql(f"INSERT OVERWRITE {self.name} {partition} BY NAME SELECT * FROM {{rows}}", rows=frame)
 
     def _load(self, source: str) -> DataFrame:
@@ -111,136 +104,6 @@ class CatalogTable(Table):
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} {location}")
 
 
-class JdbcTable(Table):
-    """A table in a database such as PostgreSQL; ``properties`` hold the credentials and any JDBC options.
-
-    Spark commits each task on its own, so a task that is repeated after its executor was lost can insert its rows
-    twice. Writes therefore fill a new table, check its count and only then move the rows over in one transaction.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        name: str,
-        properties: Mapping[str, str] | None = None,
-        split: Split | None = None,
-        max_writers: int = 32,
-    ):
-        super().__init__(spark, name)
-        self.url = url
-        self.properties = {"batchsize": "10000", **(properties or {})}
-        self.split = split
-        self.max_writers = max_writers
-
-    def exists(self) -> bool:
-        with self._connection() as connection:
-            return self._spark_jdbc("JdbcUtils").tableExists(connection, self._options())
-
-    def quote(self, column: str) -> str:
-        return quote_identifier(self.spark, self.url, column)
-
-    def instant(self, epoch_seconds: int) -> str:
-        # JDBC sends times as the JVM's local clock shows them, so the JVM has to spell this one too.
-        return f"'{self.spark._jvm.java.sql.Timestamp(epoch_seconds * 1000)}'"
-
-    def append(self, frame: DataFrame) -> None:
-        self._insert(frame)
-
-    def put_batch(self, frame: DataFrame, column: str, key: BatchKey) -> None:
-        earlier_attempt = f"DELETE FROM {self.name} WHERE {self.quote(column)} = {_literal(key)}"
-        self._insert(frame.withColumn(column, F.lit(key)), earlier_attempt)
-
-    def _load(self, source: str) -> DataFrame:
-        return read_jdbc(self.spark, self.url, source, self.properties, self.split)
-
-    def _insert(self, frame: DataFrame, *beforehand: str) -> None:
-        staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
-        self._fill(staging, frame)
-        self._take_over(staging, frame, *beforehand)
-
-    def _take_over(self, staging: str, frame: DataFrame, *beforehand: str) -> None:
-        columns = ", ".join(map(self.quote, frame.columns))
-        try:
-            frame.limit(0).write.jdbc(self.url, self.name, "ignore", self.properties)
-            self._in_transaction(*beforehand, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
-        finally:
-            self._in_transaction(f"DROP TABLE {staging}")
-
-    def _fill(self, staging: str, frame: DataFrame) -> None:
-        rows = frame.count()
-        writer = frame.write.option("numPartitions", self.max_writers)
-        count = f"(SELECT COUNT(*) AS row_count FROM {staging}) AS counted"
-        for _ in range(LOAD_ATTEMPTS):
-            writer.jdbc(self.url, staging, "overwrite", self.properties)
-            if read_jdbc(self.spark, self.url, count, self.properties).first()[0] == rows:
-                return
-        self._in_transaction(f"DROP TABLE {staging}")
-        raise RowCountError(f"Could not load the rows for {self.name} exactly once in {LOAD_ATTEMPTS} attempts")
-
-    def _in_transaction(self, *statements: str) -> None:
-        with self._connection() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-    @contextmanager
-    def _connection(self) -> Iterator:
-        # Spark's own factory also finds JDBC classes that were added with --jars or --packages.
-        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        connection = dialect.createConnectionFactory(self._options()).apply(-1)
-        try:
-            yield connection
-        finally:
-            connection.close()
-
-    def _options(self):
-        options = self.spark._jvm.PythonUtils.toScalaMap(self.properties)
-        return self._spark_jdbc("JdbcOptionsInWrite")(self.url, self.name, options)
-
-    def _spark_jdbc(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")
-
-
-class EmbeddedTable(JdbcTable):
-    """A JDBC table in the Derby database that ships with Spark, for sessions that run in a single process.
-
-    Derby stores neither NaN, infinities nor -0.0. The float columns of ``schema`` are therefore kept as doubles,
-    where values outside the range of a float stand in for those. Derby cannot compare long text either, so
-    filters are left to Spark.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: T.StructType, split: Split | None = None):
-        # Derby would otherwise leave its log in the working directory.
-        storage.make_folder(spark, f"file:{folder}")
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        url = f"jdbc:derby:{folder}/data;create=true"
-        super().__init__(spark, url, name, {"pushDownPredicate": "false"}, split, max_writers=2)
-        self.floats = {field.name for field in schema if field.dataType == FLOAT}
-
-    def _insert(self, frame: DataFrame, *beforehand: str) -> None:
-        storable = """CASE string({0}) WHEN 'NaN' THEN 1e300 WHEN 'Infinity' THEN 1e200 WHEN '-Infinity' THEN -1e200
-                      WHEN '-0.0' THEN -1e-200 ELSE double({0}) END"""
-        super()._insert(self._with_floats(frame, storable), *beforehand)
-
-    def _load(self, source: str) -> DataFrame:
-        return self._with_floats(super()._load(source), "float(if({0} = 1e300, double('NaN'), {0}))")
-
-    def _take_over(self, staging: str, frame: DataFrame, *beforehand: str) -> None:
-        if self.exists():
-            super()._take_over(staging, frame, *beforehand)
-        else:
-            self._in_transaction(f"RENAME TABLE {staging} TO {self.name}")
-
-    def _with_floats(self, frame: DataFrame, template: str) -> DataFrame:
-        names = self.floats.intersection(frame.columns)
-        return frame.withColumns({name: F.expr(template.format(quoted(name))) for name in names})
-
-
-def _literal(key: BatchKey) -> str:
+def batch_literal(key: BatchKey) -> str:
+    """A batch's key as it is written in SQL."""
     return f"'{key.isoformat()}'" if isinstance(key, datetime.date) else str(int(key))

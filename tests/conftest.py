@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quotelake.schemas import QUOTE_HISTORY
+from quotelake.stores.databases import EmbeddedTable
 from quotelake.stores.scratch import scratch_table
-from quotelake.stores.tables import EmbeddedTable
 from tests.awkward_market import write_awkward_market
 
 

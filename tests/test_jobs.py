@@ -17,7 +17,7 @@ from quotelake.plans.status import Status, send_message, status_message
 from quotelake.schemas import CURATED
 from quotelake.storage import Journal
 from quotelake.stores.collections import JsonCollection, MongoCollection
-from quotelake.stores.tables import JdbcTable
+from quotelake.stores.databases import JdbcTable
 from tests import builders
 from tests.builders import DAY, HEADER, NEXT_DAY, at
 from tests.compare import assert_same_rows, data_files, rows_of
@@ -150,6 +150,17 @@ def test_the_command_line_runs_each_job(spark, tmp_path):
         cli.main([*shared, "--jobType", RAW_JOB, "--outputPath", "out"])
 
 
+@pytest.mark.parametrize(("header", "rows"), [([], 0), (["--header", "a,b"], 1), (["--header", "any"], 1)])
+def test_the_raw_job_lands_other_layouts_on_request(spark, tmp_path, header, rows):
+    (tmp_path / "other.tsv").write_text("a\tb\n1\t2\n")
+    flags = ["--jobId", JOB_ID, "--jobType", RAW_JOB, "--format", "TSV", "--oneLineRecords", *header]
+    paths = {"--inputPath": "*.tsv", "--outputPath": "raw", "--rejectedPath": "bad", "--replyTo": "replies"}
+    for flag, name in paths.items():
+        flags += [flag, f"{tmp_path}/{name}"]
+    assert cli.main(flags) == rows
+    assert rows or spark.read.parquet(f"{tmp_path}/bad").count() == 1
+
+
 def test_command_line_flags_choose_the_stores_and_the_size(spark, monkeypatch):
     # The credentials and addresses are made up for the test.
     monkeypatch.setenv("QUOTELAKE_JDBC_USER", "loader")

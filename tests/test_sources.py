@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from quotelake.schemas import AMOUNT, FLOAT, INT, schema_of
+from quotelake.session import scoped_settings
 from quotelake.sources import landing
 from quotelake.sources.documents import parse_documents, set_aside_malformed
 from quotelake.sources.files import read_files
@@ -59,7 +60,7 @@ def test_folder_values_stay_text_and_the_session_is_left_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("arrow_can_reach", [True, False])
 def test_files_with_another_header_are_reported(spark, tmp_path, monkeypatch, caplog, arrow_can_reach):
-    monkeypatch.setattr(landing, "_arrow_can_reach", lambda uri: arrow_can_reach)
+    monkeypatch.setattr(landing, "arrow_can_reach", lambda uri: arrow_can_reach)
     contents = {
         "day=1/good one.csv": f"{HEADER}\r\nd1\r\n\r\n{HEADER}\nd2,\r\n",
         "day=1/packed.csv.gz": gzip.compress(f"{HEADER}\nd3".encode()),
@@ -76,6 +77,14 @@ def test_files_with_another_header_are_reported(spark, tmp_path, monkeypatch, ca
     assert "2 files have an unexpected header" in caplog.text
 
 
+def test_a_large_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tmp_path):
+    root = write_tree(tmp_path, {"large.csv": "\r\n".join([HEADER, "", *(f"d,{number}" for number in range(5000))])})
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = landing.read_landing(spark, root, root, multi_line=False)
+        assert records.rdd.getNumPartitions() > 8
+        assert sorted(row.hour for row in records.collect()) == sorted(map(str, range(5000)))
+
+
 def test_restored_files_cannot_leave_the_landing_folder_or_collide(spark, tmp_path):
     paths = ["../../escape.csv", "/etc/escape.csv", "drop_date=../drop_hour=../a.csv", "same.csv", "same.csv"]
     deliveries = builders.files(spark, *({"path": path, "content": "é\r\n"} for path in paths))

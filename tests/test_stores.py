@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
@@ -17,9 +18,10 @@ from quotelake.sources.queries import scan_table_subquery
 from quotelake.sources.sql import NEWEST_DAY_LOADS
 from quotelake.stores import scratch
 from quotelake.stores.collections import JsonCollection, MongoCollection
+from quotelake.stores.databases import JdbcTable
 from quotelake.stores.dated import BatchLog, DatedFolder
 from quotelake.stores.scratch import SCRATCH_DATABASE_SETTING, scratch_table
-from quotelake.stores.tables import CatalogTable, JdbcTable
+from quotelake.stores.tables import CatalogTable
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
 from tests.builders import DAY, INF, NAN, NEXT_DAY
@@ -99,6 +101,12 @@ def test_rows_that_a_repeated_task_inserts_never_reach_the_table(spark, embedded
     assert not JdbcTable(spark, embedded_table.url, attempts[0]).exists()
 
 
+def test_an_unreachable_database_is_not_mistaken_for_a_missing_table(spark, tmp_path, embedded_table):
+    assert not embedded_table.exists()
+    with pytest.raises(Py4JJavaError, match="not found"):
+        JdbcTable(spark, f"jdbc:derby:{tmp_path}/nowhere", "quotes").exists()
+
+
 def test_a_catalog_table_is_found_again_at_its_location(spark, tmp_path):
     CatalogTable(spark, "first_name", f"{tmp_path}/table").put_batch(builders.history(spark, {}), "batch", DAY)
     forgotten = CatalogTable(spark, "second_name", f"{tmp_path}/table")
