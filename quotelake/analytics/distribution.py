@@ -13,6 +13,8 @@ from quotelake.schemas import QUOTE_KEY
 # 2^14 HyperLogLog registers take 8 KiB and have a standard error below 1%.
 SKETCH_BITS = 14
 QUANTILE_RANK_ERROR = 0.001
+# One task merges a sketch from every reading task, so a huge table is read by fewer, longer tasks.
+MAX_PARTIAL_SKETCHES = 10_000
 
 
 def contract_sketches(history: DataFrame) -> DataFrame:
@@ -41,6 +43,7 @@ def spread_quantiles(history: DataFrame, percents: Sequence[int] = (5, 25, 50, 7
     shares = [percent / 100 for percent in percents]
     groups = (
         spreads.where(F.col("underlying").isNotNull() & is_finite("spread"))
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .rollup("underlying")
         .agg(
             F.count("*").alias("value_count"),

@@ -26,12 +26,22 @@ def repaired_prices(history: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def never_rising(curves: pa.Array) -> pa.Array:
-    """The nearest non-increasing fit to each list, by pooling adjacent violators in all lists of a batch at once."""
-    totals = curves.flatten().to_numpy()
+    """The nearest non-increasing fit to each list. Most lists are in order already and are only copied."""
+    prices = curves.flatten().to_numpy().copy()
     offsets = curves.offsets.to_numpy() - curves.offsets[0].as_py()
     owners = np.repeat(np.arange(len(curves)), np.diff(offsets))
-    sizes = np.ones(len(totals), dtype=np.int64)
-    while (rises := (np.diff(totals / sizes) > 0) & (np.diff(owners) == 0)).any():
-        starts = np.flatnonzero(np.concatenate([[True], ~rises]))
-        totals, sizes, owners = np.add.reduceat(totals, starts), np.add.reduceat(sizes, starts), owners[starts]
-    return pa.ListArray.from_arrays(offsets, np.repeat(totals / sizes, sizes))
+    for curve in np.unique(owners[1:][(np.diff(prices) > 0) & (np.diff(owners) == 0)]):
+        points = slice(offsets[curve], offsets[curve + 1])
+        prices[points] = _pool_adjacent_violators(prices[points].tolist())
+    return pa.ListArray.from_arrays(offsets, prices)
+
+
+def _pool_adjacent_violators(prices: list[float]) -> np.ndarray:
+    totals, sizes = [], []
+    for total in prices:
+        size = 1
+        while totals and totals[-1] / sizes[-1] < total / size:
+            total, size = total + totals.pop(), size + sizes.pop()
+        totals.append(total)
+        sizes.append(size)
+    return np.repeat(np.divide(totals, sizes), sizes)

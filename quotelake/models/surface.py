@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.market import CALL, MARKET_HOUR, hours_to_expiry, is_call_or_put, listed_quotes, with_spot
-from quotelake.functions.clock import HOURS_PER_YEAR, hour_start, utc_date
+from quotelake.functions.clock import HOURS_PER_YEAR, first_hour_ending_from, hour_of
 from quotelake.functions.numbers import finite, interpolate
 from quotelake.functions.pricing import exercise_value, time_value
 from quotelake.operators.latest import current_quotes
@@ -56,23 +56,21 @@ def value_contracts(surfaces: DataFrame, listings: DataFrame) -> DataFrame:
 
     Between fitted expiries theta is interpolated; outside them the nearest at-the-money volatility is kept.
     """
-    spans = surfaces.groupBy("underlying").agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
-    first_day, last_day = F.greatest("first_day", utc_date("listed_at")), F.least("last_day", utc_date("expires_at"))
-    contract_days = (
+    spans = surfaces.groupBy("underlying").agg(F.min("hour_no").alias("since"), F.max("hour_no").alias("until"))
+    first, last = F.greatest("since", hour_of("listed_at")), F.least("until", first_hour_ending_from("expires_at") - 1)
+    contract_hours = (
         listings.where(is_call_or_put() & (F.col("strike") > 0))
         .join(spans, "underlying")
-        .where(first_day <= last_day)
-        .withColumn("day_no", F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day))))
-        .withColumn("date", F.date_from_unix_date("day_no"))
-        .repartition("underlying", "date")
+        .where(first <= last)
+        .withColumn("hour_no", F.explode(F.sequence(first, last)))
+        .repartition("underlying", "hour_no")
     )
     spot, strike, years = F.col("spot"), F.col("strike"), F.col("years")
     outside = F.expr("years * coalesce(below.y / below.x, above.y / above.x)")
     price = exercise_value(F.col("type") == CALL, spot, strike) + time_value(spot, strike, years, F.col("model_iv"))
     return (
-        contract_days.join(surfaces, ["underlying", "date"])
+        contract_hours.join(surfaces, ["underlying", "hour_no"])
         .withColumn("years", hours_to_expiry() / HOURS_PER_YEAR)
-        .where((years > 0) & (F.col("listed_at") < hour_start(F.col("hour_no") + 1)))
         .withColumn("below", F.expr("array_max(filter(term, point -> point.x <= years))"))
         .withColumn("above", F.expr("array_min(filter(term, point -> point.x >= years))"))
         .withColumn("theta", F.coalesce(interpolate(F.col("below"), F.col("above"), years), outside))

@@ -51,15 +51,16 @@ def save_and_read(frame: DataFrame, path: str) -> DataFrame:
 
 
 def overwrite_partitions(
-    frame: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet"
+    frame: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet", gather: bool = True
 ) -> list[str | None]:
     """Replace the partitions that occur in a frame and leave the files of all others alone.
 
-    Returns the values written of the first partition column, as text.
+    Returns the values written of the first partition column, as text. A frame that spans only a few partitions can
+    do without ``gather``, the shuffle that keeps the number of files down.
     """
     written = Observation()
     values = F.collect_set(F.struct(F.col(partition_by[0]).cast("string")))
-    frame = _gathered(frame, partition_by).observe(written, values.alias("values"))
+    frame = (_gathered(frame, partition_by) if gather else frame).observe(written, values.alias("values"))
     writer = _writer(frame, file_format, partition_by, MAX_ROWS_PER_FILE)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
     return [value for (value,) in written.get["values"]]

@@ -46,4 +46,5 @@ class BatchLog(DatedFolder):
 
     def put_batch(self, frame: DataFrame, batch_id: int) -> list[str | None]:
         """Store a batch, and return the dates that it has rows for."""
-        return overwrite_partitions(frame.withColumn("batch_id", F.lit(batch_id)), self.path, ["date", "batch_id"])
+        marked = frame.withColumn("batch_id", F.lit(batch_id))
+        return overwrite_partitions(marked, self.path, ["date", "batch_id"], gather=False)

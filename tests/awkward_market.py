@@ -17,6 +17,7 @@ from quotelake.sources.exports import EXPORTS, export_path
 from tests.builders import INF, NAN, arrow_table, at, clock
 
 UNDERLYINGS = ("U", "u", "É", "😀", "ｚ")
+USUAL_DELTAS = {"90": 0.75, "99.9999": 0.625, "100": 0.375, "105": 0.25, "110": 0.125}
 HOURS = (*range(10, 38), 61, 62, 87)
 VOLUMES = ("0.00", "0.50", "1", "1.0", " 2.5 ", "7", "0.004", "0.005", "1e2", "-2", "3000000000", "0E-8", "x", "", None)
 DIRTY_TEXT = {
@@ -60,7 +61,7 @@ def _listings() -> list[dict]:
         }
         for underlying in UNDERLYINGS
         for expiry in ((32, 32 + 7 * 24, 1200.5) if underlying == "U" else (88,))
-        for strike in ("90", "99.9999", "100", "105", "110")
+        for strike in USUAL_DELTAS
         for option_type in "CP"
     ]
 
@@ -74,11 +75,13 @@ def _quotes(chance: random.Random, contracts: list[dict]) -> list[dict]:
             if not book or chance.random() < 0.4:
                 book = {name: quote[name] for name in MEASURES if name.startswith(("best_bid", "best_ask"))}
             level = 1 + math.sin(hour if contract["underlying"] in "Uu" else hour * hour) / 2
+            usual_delta = USUAL_DELTAS[str(contract["strike"])]
+            delta = chance.choice((0, 0.125, 0.25, 0.375, 0.625, 0.75, 1, *[usual_delta] * 10))
             quote |= book | clock(hour) | {name: contract[name] for name in ("symbol", "underlying", "type")}
             quote |= {
                 "strike": str(contract["strike"]),
                 "mark_iv": 0.5 if contract["underlying"] == "ｚ" else level + chance.choice((0, 0, 0.01, 0.02, 9)),
-                "delta": chance.choice((0, 0.125, 0.25, 0.375, 0.625, 0.75, 1)) * (1 if quote["type"] == "C" else -1),
+                "delta": delta if quote["type"] == "C" else -delta,
                 "volume_contracts": chance.choice(VOLUMES),
                 "volume_usdt": chance.choice(VOLUMES),
             }
