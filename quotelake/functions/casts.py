@@ -33,7 +33,7 @@ def reading_expression(name: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.DateType):
         text = rf"CASE WHEN {text} RLIKE r'^\s*\d{{4}}(-|\s*\z)' THEN {text} END"
     elif isinstance(data_type, T.IntegralType):
-        text = rf"regexp_substr({text}, r'^\s*[+-]?\d+(?=(\.\d*)?\s*\z)')"
+        text = rf"CASE WHEN {text} RLIKE r'^\s*+[+-]?\d++\.?\d*+\s*+\z' THEN substring_index({text}, '.', 1) END"
     elif isinstance(data_type, (T.FloatType, T.DoubleType)):
         # The plain cast would also accept hexadecimal notation.
         text = f"CASE WHEN NOT (contains({text}, 'x') OR contains({text}, 'X')) THEN {text} END"

@@ -76,7 +76,7 @@ def refresh_curated(history: DataFrame, layer: DatedFolder) -> list[str]:
     """Rebuild the dates of the curated layer that have been loaded to since the last refresh, and return them.
 
     The layer holds the newest version of each quote, provided that this version is a trade. A mark in its folder
-    remembers the last load taken in, and moves only once the dates are written.
+    remembers the last load taken in, and moves only once the dates are written. A load must appear all at once.
     """
     marks = storage.Journal(layer.spark, f"{layer.path}/_marks")
     mark = marks.last()

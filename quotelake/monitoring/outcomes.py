@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.json_text import object_fields
+from quotelake.operators.conform import computed_once
 from quotelake.plans.status import Status
 
 # A job also says COMPLETED after it has failed, so among the reports of one attempt the gravest counts.
@@ -19,7 +20,7 @@ def parse_reports(messages: DataFrame) -> DataFrame:
 
     ``is_report`` is false unless the message has a task id, a known status and a readable time.
     """
-    fields = messages.withColumn("_fields", F.explode(F.array(object_fields("body", _MESSAGE_FIELDS))))
+    fields = computed_once(messages.withColumn("_fields", object_fields("body", _MESSAGE_FIELDS)))
     sent = F.col("_fields.endTime")
     reports = fields.select(
         *messages.columns,

@@ -27,6 +27,11 @@ def conform(frame: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) ->
     return frame.selectExpr(*map(quoted, keep), *columns)
 
 
+def computed_once(frame: DataFrame) -> DataFrame:
+    """The same rows, behind a step that keeps Spark from copying their costly expressions into later filters."""
+    return frame.selectExpr("inline(array(struct(*)))")
+
+
 def _converted(field: T.StructField, found: T.DataType) -> str:
     if found == field.dataType:
         return quoted(field.name)

@@ -8,9 +8,10 @@ from quotelake.functions.clock import has_clock_hour, quote_hour, utc_date
 from quotelake.functions.labels import names_where
 from quotelake.functions.numbers import finite
 from quotelake.operators.audit import log_counts
+from quotelake.operators.conform import computed_once
 from quotelake.operators.layers import is_traded, type_quotes
 from quotelake.operators.ranks import copies_where, nearest_rank, rank_values
-from quotelake.schemas import AMOUNT, DATE, DOUBLE, FLOAT, INT, MEASURES, QUOTE_COLUMNS
+from quotelake.schemas import AMOUNT, CLEAN, DATE, DOUBLE, FLOAT, INT, MEASURES, QUOTE_COLUMNS, TEXT
 from quotelake.sinks.files import save_and_read, write_folder
 
 # The type as which each column is read somewhere on the way to the curated layer.
@@ -30,9 +31,8 @@ def quarantine_unreadable(raw: DataFrame, accepted_path: str, quarantine_path: s
         name: f"{quoted(name)} IS NOT NULL AND {reading_expression(name, data_type)} IS NULL"
         for name, data_type in READ_AS.items()
     }
-    # Exploding a list of one keeps Spark from copying all the casts into the filters below.
-    checked = raw.withColumn("reasons", F.explode(F.array(names_where(unreadable))))
-    write_folder(type_quotes(checked.where("size(reasons) = 0"), ["record_id", "landed_at"]), accepted_path)
+    write_folder(_fully_readable(raw), accepted_path)
+    checked = raw.withColumn("reasons", names_where(unreadable))
     quarantined = save_and_read(checked.where("size(reasons) > 0").distinct(), quarantine_path)
     texts = " ".join(f"WHEN '{name}' THEN {quoted(name)}" for name in READ_AS)
     failures = quarantined.withColumn("column_name", F.explode("reasons")).selectExpr(
@@ -111,3 +111,14 @@ def arrival_delays(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Data
             F.max("delay").alias("max_delay"),
         )
     )
+
+
+def _fully_readable(raw: DataFrame) -> DataFrame:
+    """The typed records that have no more nulls than they came with, which needs each value to be read only once."""
+    nulls_before = " + ".join(f"int({quoted(name)} IS NULL)" for name in READ_AS)
+    nulls_after = " + ".join(
+        f"int({reading_expression(name, data_type) if CLEAN[name].dataType == TEXT else quoted(name)} IS NULL)"
+        for name, data_type in READ_AS.items()
+    )
+    typed = type_quotes(raw.withColumn("_nulls", F.expr(nulls_before)), ["record_id", "landed_at", "_nulls"])
+    return computed_once(typed).where(f"_nulls = {nulls_after}").drop("_nulls")

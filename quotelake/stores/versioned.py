@@ -67,7 +67,7 @@ class VersionedFolder:
         return stored
 
     def superseded(self) -> list[str]:
-        """The version folders that the current content does not use, for a retention policy to expire."""
+        """The version folders that the current content does not use, to be expired while no job is running."""
         used = {part.partition("/")[0] for part in self._current_parts() or []}
         return [f"{self.path}/{name}" for name in storage.list_names(self.spark, self.path) if name not in used]
 

@@ -37,9 +37,9 @@ QUOTE_RANGES = schema_of(
 )
 
 
-def hourly_records(raw: DataFrame) -> DataFrame:
-    """The typed raw records that name a real hour, with its ``hour_no``."""
-    return type_quotes(raw, ["record_id", "landed_at"]).where(has_clock_hour()).withColumn("hour_no", quote_hour())
+def hourly_records(raw: DataFrame, *keep: str) -> DataFrame:
+    """The typed raw records that name a real hour, with its ``hour_no`` and the columns in ``keep``."""
+    return type_quotes(raw, ["record_id", *keep]).where(has_clock_hour()).withColumn("hour_no", quote_hour())
 
 
 def start_hourly_volume(
@@ -47,16 +47,16 @@ def start_hourly_volume(
 ) -> StreamingQuery:
     """Keep volume totals per hour and underlying, in which a restatement replaces its quote's share.
 
-    An hour closes a day after its end. Records that land later go to ``late_path``; since their own landing time
-    decides that, and not the stream's progress, a replay gives the same totals.
+    An hour closes a day after its end. Records that land later go to ``late_path`` as they came; since their own
+    landing time decides that, and not the stream's progress, a replay gives the same totals.
     """
-    is_late = F.col("landed_at") > hour_start(F.col("hour_no") + 1 + HOURS_UNTIL_CLOSED)
+    is_late = F.col("record.landed_at") > hour_start(F.col("hour_no") + 1 + HOURS_UNTIL_CLOSED)
     volumes = read_amount("volume_contracts"), read_amount("volume_usdt")
     refresh_totals = refresh_dates(totals, _volume_totals, checkpoint_path)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        records = hourly_records(batch).where("symbol IS NOT NULL")
-        write_folder(records.where(is_late).drop("hour_no"), f"{late_path}/batch_id={batch_id}")
+        records = hourly_records(batch.withColumn("record", F.struct("*")), "record").where("symbol IS NOT NULL")
+        write_folder(records.where(is_late).select("record.*"), f"{late_path}/batch_id={batch_id}")
         in_time = records.where(~is_late).select("date", "hour_no", "symbol", "record_id", "underlying", *volumes)
         refresh_totals(in_time, batch_id)
 

@@ -30,6 +30,16 @@ def test_each_record_is_accepted_whole_or_quarantined_whole(spark, tmp_path, cap
     assert quarantined.first().reasons == ["date", "low"] and "{'date': 1, 'low': 1}" in caplog.text
 
 
+def test_every_record_is_in_exactly_one_of_the_two_folders(spark, tmp_path, folder):
+    raw = read_export(spark, folder, "raw_quotes")
+    quarantine_unreadable(raw, f"{tmp_path}/accepted", f"{tmp_path}/quarantine")
+    accepted, quarantined = (
+        set(rows_of(spark.read.parquet(f"{tmp_path}/{name}").select("record_id")))
+        for name in ("accepted", "quarantine")
+    )
+    assert accepted.isdisjoint(quarantined) and accepted | quarantined == set(rows_of(raw.select("record_id")))
+
+
 def test_each_quote_goes_to_the_valid_or_the_quarantine_folder(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "quotelake")
     good = {"underlying": "U", "type": "C"}
