@@ -24,7 +24,8 @@ def in_waves(frame: DataFrame, order: Column, waves: int = WAVES) -> list[DataFr
 def replay(table: DataFrame, id_column: str, inbox_path: str) -> Iterator[DataFrame]:
     """Deliver a table to a new folder wave by wave in id order, and yield the folder's stream after each wave."""
     spark = table.sparkSession
-    waves = {f"wave-{number}": wave for number, wave in enumerate(in_waves(table, F.col(id_column)))}
+    # A range of ids lies in few of the table's files. Rebalancing lets all cores share the batch that it becomes.
+    waves = {f"wave-{number}": wave.hint("rebalance") for number, wave in enumerate(in_waves(table, F.col(id_column)))}
     # Streams overlook names that begin with an underscore, so a wave appears all at once when it is renamed.
     run_together(spark, lambda name: waves[name].write.parquet(f"{inbox_path}/_{name}"), list(waves))
     for name in waves:
