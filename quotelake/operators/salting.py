@@ -9,13 +9,14 @@ from quotelake.functions.casts import quoted
 
 MAX_HOT_KEYS = 256
 MIN_HOT_ROWS = 2_000
+SALTS_PER_TASK = 4
 
 
 class SaltedFacts:
     """Facts whose most frequent keys are spread over all tasks in every join, by the hash of an id column.
 
     Adaptive execution finds skew by compressed bytes and can overlook a key that consists of near copies. Here a
-    narrow pass counts rows instead. Only the lookup rows of the hot keys are multiplied.
+    narrow pass counts rows instead. A key is hot if it would fill half a task, and only its lookup rows are multiplied.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], id_column: str):
@@ -23,14 +24,17 @@ class SaltedFacts:
         self.keys = list(keys)
         self.id_column = id_column
         self._key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+        self._tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = facts.groupBy(F.expr(self._key_hash)).count().where(F.col("count") >= MIN_HOT_ROWS)
-        self._hot = [key_hash for key_hash, _ in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        frequent = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        half_a_task = facts.count() / self._tasks / 2 if frequent else 0
+        self._hot = [key_hash for key_hash, count in frequent if count > half_a_task]
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The inner, left, semi or anti join with a frame whose keys have the same names and types."""
         if not self._hot:
             return self.facts.join(lookup, self.keys, how)
-        salts = 4 * int(self.facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = SALTS_PER_TASK * self._tasks
         is_hot = f"{self._key_hash} IN ({', '.join(f'{key_hash}L' for key_hash in self._hot)})"
         one_salt = F.expr(f"if({is_hot}, pmod(hash({quoted(self.id_column)}), {salts}), 0)")
         every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")

@@ -2,10 +2,11 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,21 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Per session and setting: its own value, followed by those of the scopes that are open.
+_open_scopes: dict[tuple[SparkSession, str], list[str | None]] = {}
+_scope_lock = threading.Lock()
+
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that have no per-read option, and hand the session back as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
+    """Apply settings that have no per-read option, and hand the session back as it was.
+
+    Streams run in threads of their own, so scopes may overlap and end in any order.
+    """
+    with ExitStack() as scope:
+        for key, value in settings.items():
+            _apply_setting(spark, key, value)
+            scope.callback(_withdraw_setting, spark, key, value)
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -73,6 +75,26 @@ def run_together(spark: SparkSession, action: Callable, arguments: Sequence) ->
         return [job.result() for job in running]
 
 
+def _apply_setting(spark: SparkSession, key: str, value: str) -> None:
+    with _scope_lock:
+        earlier = _open_scopes.get((spark, key)) or [spark.conf.get(key, None)]
+        spark.conf.set(key, value)
+        _open_scopes[spark, key] = [*earlier, value]
+
+
+def _withdraw_setting(spark: SparkSession, key: str, value: str) -> None:
+    with _scope_lock:
+        own, *scoped = _open_scopes.pop((spark, key))
+        scoped.remove(value)
+        if scoped:
+            _open_scopes[spark, key] = [own, *scoped]
+            spark.conf.set(key, scoped[-1])
+        elif own is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, own)
+
+
 @functools.cache
 def _temporary_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="quotelake-")
