@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     flag("--pattern", help="land only files with such a name, for example *.csv")
     flag("--header", type=_header, default=STANDARD_HEADER, help="expected columns with commas between, or 'any'")
     flag("--rejectedPath", help="folder for the list of files with another header")
-    flag("--oneLineRecords", action="store_true", help="no field spans lines, so tasks may share a large file")
+    flag("--oneLineRecords", action="store_true", help="no field spans lines, which makes large files cheaper to read")
     flag("--fractional", action="store_true", help="also curate trades of less than one contract")
     flag("--singleFile", action="store_true", help="write one Parquet file; for small outputs only")
     flag("--requireOutput", action="store_true", help="fail if no rows are written")

@@ -1,0 +1,70 @@
+"""Reading one huge delimited file with many tasks, although its quoted fields may span lines.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside
+quotes. Here each block of the file works out where its records end under both assumptions. One summary per block
+then settles which assumption holds.
+"""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from quotelake.functions.delimited import ends_inside_quotes
+
+
+def whole_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Join the lines of a text scan into the ``record`` that they belong to, numbered from 0 in ``record_no``.
+
+    The file's ``file_path`` and the scan's partition columns are kept.
+    """
+    folders = [name for name in lines.columns if name != "value"]
+    in_block = Window.partitionBy("file_path", "block").orderBy("position")
+    flagged = lines.select(
+        "*",
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        ends_inside_quotes(F.col("value"), separator, starts_inside=False).alias("if_outside"),
+        ends_inside_quotes(F.col("value"), separator, starts_inside=True).alias("if_inside"),
+    )
+    flagged = _chained(flagged, in_block)
+    ends_record = ~F.expr("if(starts_inside, if_inside, if_outside)")
+    ended_in_block = F.count_if(ends_record).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
+    return (
+        flagged.join(_block_starts(flagged), ["file_path", "block"])
+        .withColumn("record_no", F.col("records_before") + ended_in_block)
+        .groupBy("record_no", "file_path", *folders)
+        .agg(F.array_join(pieces["value"], "\n").alias("record"))
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block, whether it ``starts_inside`` quotes and the number of ``records_before`` it."""
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.max_by("if_outside", "position").alias("if_outside"),
+        F.max_by("if_inside", "position").alias("if_inside"),
+        F.expr("count_if(NOT if_outside) AS ends_if_outside"),
+        F.expr("count_if(NOT if_inside) AS ends_if_inside"),
+    )
+    ends = F.expr("if(starts_inside, ends_if_inside, ends_if_outside)")
+    return (
+        _chained(blocks, in_file)
+        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
+        .select("file_path", "block", "starts_inside", (F.sum(ends).over(in_file) - ends).alias("records_before"))
+    )
+
+
+def _chained(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Restate each piece's flags for the text from the start of its window up to and including the piece.
+
+    ``if_outside`` and ``if_inside`` say whether text ends inside quotes when it starts outside or inside them. A piece
+    either leaves that state alone, flips it, or settles it. So only the last settling piece and later flips count.
+    """
+    flips = F.count_if(F.expr("if_outside AND NOT if_inside")).over(in_order)
+    settled = F.last(F.expr("if(if_outside = if_inside, int(if_inside) + flips, NULL)"), True).over(in_order)
+    states = {
+        name: (F.coalesce(settled, F.lit(start)) + F.col("flips")) % 2 == 1
+        for start, name in enumerate(("if_outside", "if_inside"))
+    }
+    return pieces.withColumn("flips", flips).withColumns(states).drop("flips")

@@ -14,10 +14,11 @@ from quotelake.sinks.files import write_folder
 from quotelake.sources.files import NULL_PARTITION
 from quotelake.sources.landing import (
     SOURCE_FILE,
-    delivered_records,
     files_with_other_header,
     landing_options,
     set_aside,
+    with_source_file,
+    without_line_ends,
 )
 from quotelake.stores.dated import BatchLog, DatedFolder
 from quotelake.stores.tables import Table
@@ -40,7 +41,7 @@ def start_raw_stream(
     """
     reader = spark.readStream.schema(DELIVERED).options(**landing_options("CSV"), **FILE_SOURCE_OPTIONS)
     reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-    records = delivered_records(reader.csv(landing_path), STANDARD_HEADER)
+    records = without_line_ends(with_source_file(reader.csv(landing_path)), STANDARD_HEADER)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch has at most MAX_FILES_PER_BATCH files.

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, regardless of row order."""
+"""Looking at results, files and plans, and comparing Spark's rows with DuckDB's regardless of their order."""
 
 import datetime
 import math
@@ -47,6 +47,10 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def utc(text: str) -> datetime.datetime:
     """A time as ``rows_of`` shows it."""
     return datetime.datetime.fromisoformat(text)

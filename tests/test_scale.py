@@ -20,7 +20,7 @@ from quotelake.sinks.files import write_folder
 from quotelake.sources.exports import read_export
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
-from tests.compare import data_files
+from tests.compare import data_files, plan_of
 
 HOT_ROWS = 60_000
 
@@ -47,10 +47,6 @@ MOST_SHUFFLES = {
 }
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def rows_shuffled(frame):
     """Run a frame and add up what its exchanges wrote."""
 

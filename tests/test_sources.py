@@ -1,6 +1,7 @@
 """Reading files, landing folders and documents. The malformed contents are made up for the tests."""
 
 import gzip
+import random
 from decimal import Decimal
 
 import pytest
@@ -9,11 +10,11 @@ from quotelake.schemas import AMOUNT, FLOAT, INT, schema_of
 from quotelake.session import scoped_settings
 from quotelake.sources import landing
 from quotelake.sources.documents import parse_documents, set_aside_malformed
-from quotelake.sources.files import read_files
+from quotelake.sources.files import SEPARATORS, read_files
 from quotelake.sources.headers import files_without_keys, records_by_header
 from tests import builders
 from tests.builders import HEADER
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 def write_tree(root, contents):
@@ -85,6 +86,22 @@ def test_a_large_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tm
         assert sorted(row.hour for row in records.collect()) == sorted(map(str, range(5000)))
 
 
+@pytest.mark.parametrize(("file_format", "block_bytes"), [("CSV", "64"), ("TSV", "701"), ("CSV", "1000000")])
+def test_a_large_file_read_in_blocks_equals_the_same_file_read_whole(spark, tmp_path, file_format, block_bytes):
+    chance = random.Random(block_bytes)
+    plain = ["", '""', "é ", '5" disk', "back\\", '"a|b"', '"\\""', '"\\\\"']
+    spanning = ['"\n"', '"a\r\n\r\nb"', '"|\n|"', '"\n\\"|\\"\n"', '"' + "long\n" * 60 + '"']
+    lines = ("|".join(chance.choices(plain * 3 + spanning, k=chance.choice((0, 1, 3, 3, 30)))) for _ in range(100))
+    text = "".join(line + chance.choice(("\n", "\r\n")) for line in [HEADER.replace(",", "|"), *lines]) + "last"
+    contents = {"day=01/large": text, "day=02/small": text.split("\n")[0] + "\nd", "day=02/rejected": "x" + text[:900]}
+    root = write_tree(tmp_path, {name: text.replace("|", SEPARATORS[file_format]) for name, text in contents.items()})
+    whole = rows_of(landing.read_landing(spark, root, root, file_format))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        in_blocks = landing.read_landing(spark, root, root, file_format, large_file_bytes=500)
+        assert len(whole) > 60 and rows_of(in_blocks) == whole
+    assert "from_csv" in plan_of(in_blocks)
+
+
 def test_restored_files_cannot_leave_the_landing_folder_or_collide(spark, tmp_path):
     paths = ["../../escape.csv", "/etc/escape.csv", "drop_date=../drop_hour=../a.csv", "same.csv", "same.csv"]
     deliveries = builders.files(spark, *({"path": path, "content": "é\r\n"} for path in paths))
