@@ -6,53 +6,66 @@ import logging
 from pyspark.sql import DataFrame
 
 from quotelake import storage
-from quotelake.functions.clock import utc_date
-from quotelake.operators.layers import clean_quotes
+from quotelake.functions.clock import on_dates, utc_date
+from quotelake.operators.layers import type_quotes
 from quotelake.operators.merge import dates_in
 from quotelake.schemas import CLEAN
-from quotelake.sinks.files import write_folder
+from quotelake.sinks.files import overwrite_partitions
 from quotelake.sources.files import partition_name, read_folder
 from quotelake.stores.tables import Table
 
 BATCH_COLUMN = "load_date"
 FOLDER, TABLE = SINKS = ("folder", "table")
+DAYS_PER_SCAN = 31
 
 log = logging.getLogger(__name__)
 
 
-def load_clean_by_day(raw: DataFrame, folder: str, table: Table, max_writes: int | None = None) -> int:
+def load_clean_by_day(
+    raw: DataFrame, folder: str, table: Table, max_writes: int | None = None, days_per_scan: int = DAYS_PER_SCAN
+) -> int:
     """Clean each UTC landing day of ``raw``, oldest first, into the folder and then the table.
 
     A journal in the folder records each finished write, and a later call does only the others. A write that was cut
     short is simply done again, since it replaces its own day in either sink. Days must be complete when they are
-    loaded, as a finished one is not looked at again. ``max_writes`` ends the call early, for example to fit a
-    maintenance window. Returns the number of writes still to do.
+    loaded, as a finished one is not looked at again.
+
+    One scan of ``raw`` fills the folder for up to ``days_per_scan`` days, so a long backlog is not read once per day.
+    ``max_writes`` ends the call early, for example to fit a maintenance window. Returns the writes still to do.
     """
-    spark = raw.sparkSession
     journal = _journal(raw, folder)
     pending = pending_writes(raw, folder)
     due = pending[:max_writes]
-    for day, sink in due:
-        day_folder = f"{folder}/{partition_name(BATCH_COLUMN, day)}"
-        if sink == FOLDER:
-            write_folder(clean_quotes(_landed_on(raw, day)), day_folder)
-        else:
-            table.put_batch(read_folder(spark, day_folder, CLEAN), BATCH_COLUMN, datetime.date.fromisoformat(day))
-        journal.append({"day": day, "sink": sink})
-        log.info("The batch of %s has reached the %s", day, sink)
+    for start in range(0, len(due), days_per_scan * len(SINKS)):
+        writes = due[start : start + days_per_scan * len(SINKS)]
+        if days := [day for day, sink in writes if sink == FOLDER]:
+            overwrite_partitions(_clean_batches(raw, days), folder, [BATCH_COLUMN])
+            for day in days:
+                _record(journal, day, FOLDER)
+        for day in (day for day, sink in writes if sink == TABLE):
+            batch = read_folder(raw.sparkSession, f"{folder}/{partition_name(BATCH_COLUMN, day)}", CLEAN)
+            table.put_batch(batch, BATCH_COLUMN, datetime.date.fromisoformat(day))
+            _record(journal, day, TABLE)
     return len(pending) - len(due)
 
 
 def pending_writes(raw: DataFrame, folder: str) -> list[tuple[str, str]]:
-    """The (day, sink) pairs that are not in the journal yet, in the order in which they are due."""
+    """The (day, sink) pairs that are not in the journal yet, oldest day first."""
     done = {(record["day"], record["sink"]) for record in _journal(raw, folder).records()}
     days = sorted(dates_in(raw.select(utc_date("landed_at").alias("date"))))
     return [(day, sink) for day in days for sink in SINKS if (day, sink) not in done]
 
 
-def _landed_on(raw: DataFrame, day: str) -> DataFrame:
-    # A plain range reaches the scan, which then skips the files of other days.
-    return raw.where(f"landed_at BETWEEN TIMESTAMP'{day} 00:00:00Z' AND TIMESTAMP'{day} 23:59:59.999999Z'")
+def _clean_batches(raw: DataFrame, days: list[str]) -> DataFrame:
+    # Unlike the list of days, a plain range reaches the scan and can skip files.
+    in_range = raw.where(f"landed_at BETWEEN TIMESTAMP'{days[0]} 00:00:00Z' AND TIMESTAMP'{days[-1]} 23:59:59.999999Z'")
+    landed = in_range.withColumn(BATCH_COLUMN, utc_date("landed_at")).where(on_dates(days, BATCH_COLUMN))
+    return type_quotes(landed, [BATCH_COLUMN]).distinct()
+
+
+def _record(journal: storage.Journal, day: str, sink: str) -> None:
+    journal.append({"day": day, "sink": sink})
+    log.info("The batch of %s has reached the %s", day, sink)
 
 
 def _journal(raw: DataFrame, folder: str) -> storage.Journal:

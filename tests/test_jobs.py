@@ -199,7 +199,8 @@ def test_a_stopped_load_resumes_without_repeating_finished_writes(spark, tmp_pat
     assert_loaded_once(spark, folder, catalog_table)
 
 
-def test_a_write_that_was_not_recorded_is_not_doubled(spark, tmp_path, any_table, two_days, monkeypatch):
+@pytest.mark.parametrize("days_per_scan", [1, 31])
+def test_a_write_that_was_not_recorded_is_not_doubled(spark, tmp_path, any_table, two_days, monkeypatch, days_per_scan):
     append = Journal.append
 
     def die_after_table_write(journal, record):
@@ -209,6 +210,6 @@ def test_a_write_that_was_not_recorded_is_not_doubled(spark, tmp_path, any_table
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Journal, "append", die_after_table_write)
-        load_clean_by_day(two_days, f"{tmp_path}/clean", any_table)
+        load_clean_by_day(two_days, f"{tmp_path}/clean", any_table, days_per_scan=days_per_scan)
     load_clean_by_day(two_days, f"{tmp_path}/clean", any_table)
     assert_loaded_once(spark, tmp_path / "clean", any_table)
