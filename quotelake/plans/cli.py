@@ -3,6 +3,7 @@
 import argparse
 import logging
 import os
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -25,7 +26,8 @@ MONGO_URI = "QUOTELAKE_MONGO_URI"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments describe and return the number of rows it wrote."""
     parser = build_parser()
-    arguments = parser.parse_args(argv)
+    # Schedulers that fill in a template pass an unset flag as an empty argument.
+    arguments = parser.parse_args([word for word in (sys.argv[1:] if argv is None else argv) if word])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotelake").setLevel(logging.INFO)
     sizing = single_machine_sizing(arguments.sparkCpu, arguments.sparkRam)
@@ -51,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     flag("--header", type=_header, default=STANDARD_HEADER, help="expected columns with commas between, or 'any'")
     flag("--rejectedPath", help="folder for the list of files with another header")
     flag("--oneLineRecords", action="store_true", help="no field spans lines, which makes large files cheaper to read")
+    flag("--numberRows", action="store_true", help="give the clean table the row and load numbers that reports need")
     flag("--fractional", action="store_true", help="also curate trades of less than one contract")
     flag("--singleFile", action="store_true", help="write one Parquet file; for small outputs only")
     flag("--requireOutput", action="store_true", help="fail if no rows are written")
@@ -90,6 +93,7 @@ def request_from(spark: SparkSession, arguments: argparse.Namespace) -> JobReque
         header=arguments.header,
         rejected_path=arguments.rejectedPath,
         multi_line=not arguments.oneLineRecords,
+        number_rows=arguments.numberRows,
         fractional=arguments.fractional,
         single_file=arguments.singleFile,
         require_output=arguments.requireOutput,

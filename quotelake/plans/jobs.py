@@ -4,6 +4,7 @@ Folders are overwritten while the table and the collection are appended to, so r
 the latter. ``plans.resumable`` and the ``maintenance`` package have loads that can be repeated safely.
 """
 
+import functools
 import logging
 from collections.abc import Sequence
 
@@ -16,6 +17,7 @@ from quotelake.sources.files import read_files
 from quotelake.sources.headers import files_without_keys, records_by_header
 from quotelake.sources.landing import read_landing
 from quotelake.stores.collections import Collection
+from quotelake.stores.history import append_load
 from quotelake.stores.tables import Table
 
 CLEAN_TABLE = "clean_output"
@@ -62,11 +64,16 @@ def run_clean_job(
     output_path: str,
     table: Table,
     *,
+    number_rows: bool = False,
     single_file: bool = False,
 ) -> int:
-    """Type the raw layer and drop repeated rows; overwrite the clean folder, then append to the clean table."""
+    """Type the raw layer and drop repeated rows; overwrite the clean folder, then append to the clean table.
+
+    ``number_rows`` also stores the row and load numbers by which reports tell restatements apart.
+    """
     raw = read_files(spark, base_path, input_path, "Parquet")
-    return fan_out(clean_quotes(raw), output_path, table.append, single_file=single_file)
+    to_table = functools.partial(append_load, table) if number_rows else table.append
+    return fan_out(clean_quotes(raw), output_path, to_table, single_file=single_file)
 
 
 def run_curated_job(

@@ -45,6 +45,7 @@ class JobRequest:
     header: Sequence[str] | None = STANDARD_HEADER
     rejected_path: str | None = None
     multi_line: bool = True
+    number_rows: bool = False
     fractional: bool = False
     single_file: bool = False
     require_output: bool = False
@@ -101,6 +102,8 @@ def _run(spark: SparkSession, request: JobRequest) -> int:
             single_file=request.single_file,
         )
     if request.job_type == CLEAN_JOB:
-        return run_clean_job(spark, *paths, request.table, single_file=request.single_file)
+        return run_clean_job(
+            spark, *paths, request.table, number_rows=request.number_rows, single_file=request.single_file
+        )
     stores = request.table, request.output_path, request.collection
     return run_curated_job(*stores, fractional=request.fractional, single_file=request.single_file)

@@ -9,12 +9,15 @@ from types import SimpleNamespace
 import pytest
 
 from quotelake.errors import EmptyInputError, EmptyOutputError, InvalidRequestError, MissingColumnsError
+from quotelake.operators.latest import current_quotes
 from quotelake.plans import cli
 from quotelake.plans.jobs import run_clean_job, run_curated_job, run_raw_job
 from quotelake.plans.launcher import CLEAN_JOB, CURATED_JOB, RAW_JOB, JobRequest, launch
 from quotelake.plans.resumable import load_clean_by_day
 from quotelake.plans.status import Status, send_message, status_message
+from quotelake.quality.history import load_audit
 from quotelake.schemas import CURATED
+from quotelake.session import scoped_settings
 from quotelake.storage import Journal
 from quotelake.stores.collections import JsonCollection, MongoCollection
 from quotelake.stores.databases import JdbcTable
@@ -59,6 +62,19 @@ def test_the_three_jobs_chain_through_either_kind_of_table(spark, tmp_path, any_
     assert (document.date, document.hour, document.strike, document.price_diff) == ("2025-03-03", 7, 100.13, 2.0)
 
 
+def test_numbered_loads_give_the_history_that_reports_need(spark, tmp_path, any_table):
+    for mark in ("0.5", "0.75"):
+        quotes = builders.raw_quotes(spark, *({"symbol": symbol, "mark_iv": mark} for symbol in "ABCDEFGHIJKL"))
+        quotes.write.parquet(f"{tmp_path}/raw", "overwrite")
+        with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            run_clean_job(spark, None, f"{tmp_path}/raw", f"{tmp_path}/clean", any_table, number_rows=True)
+    history = any_table.read()
+    assert history.dtypes == builders.history(spark).dtypes and history.select("row_id").distinct().count() == 24
+    assert rows_of(current_quotes(history, "mark_iv").select("mark_iv")) == [(0.75,)] * 12
+    assert rows_of(load_audit(history).select("load_id", "new_rows", "restated_rows")) == [(1, 12, 0), (2, 0, 12)]
+    assert run_curated_job(any_table, f"{tmp_path}/curated", None) == 24
+
+
 def test_a_missing_column_fails_the_clean_job_before_it_writes(spark, tmp_path, catalog_table):
     builders.raw_quotes(spark, {}).drop("theta").write.parquet(f"{tmp_path}/raw")
     with pytest.raises(MissingColumnsError, match="theta"):
@@ -144,7 +160,7 @@ def test_the_command_line_runs_each_job(spark, tmp_path):
     steps = [(RAW_JOB, "*.csv", "raw", 3), (CLEAN_JOB, "raw", "clean", 2), (CURATED_JOB, "", "curated", 1)]
     for job_type, source, target, rows in steps:
         paths = ["--inputPath", f"{tmp_path}/{source}", "--outputPath", f"{tmp_path}/{target}"]
-        assert cli.main([*shared, "--jobType", job_type, *paths]) == rows
+        assert cli.main([*shared, "--jobType", job_type, "", *paths]) == rows
     assert len(replies(tmp_path)) == 6
     with pytest.raises(SystemExit, match="2"):
         cli.main([*shared, "--jobType", RAW_JOB, "--outputPath", "out"])
