@@ -108,6 +108,7 @@ def pain_strikes(history: DataFrame, listings: DataFrame) -> DataFrame:
 
     The calls below a price X pay X times their interest less the sum of interest times strike, and the puts above it
     the reverse. So running sums from both ends price every candidate, exactly, in whole steps of the strike.
+    They have 38 digits, which is enough for any listed strike up to an open interest of 10^20 contracts per expiry.
     """
     expiry = ("date", "underlying", "expires_at")
     last_interest = F.max_by("openinterest_contracts", "hour").cast("decimal(38,0)").alias("interest")

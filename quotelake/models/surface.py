@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.market import CALL, MARKET_HOUR, hours_to_expiry, is_call_or_put, listed_quotes, with_spot
 from quotelake.functions.clock import HOURS_PER_YEAR, first_hour_ending_from, hour_of
 from quotelake.functions.numbers import finite, interpolate
-from quotelake.functions.pricing import exercise_value, time_value
+from quotelake.functions.pricing import MAX_VOLATILITY, MIN_VOLATILITY, exercise_value, time_value
 from quotelake.operators.latest import current_quotes
 from quotelake.schemas import QUOTE_KEY
 
@@ -37,9 +37,10 @@ def fit_surfaces(history: DataFrame, listings: DataFrame, ticks: DataFrame) -> D
     input does not grow with the number of strikes. All surfaces of an Arrow batch are then fitted together.
     """
     marks = listed_quotes(history, listings, finite("mark_iv")).withColumn("years", hours_to_expiry() / HOURS_PER_YEAR)
+    plausible = marks.where(F.col("mark_iv").between(MIN_VOLATILITY, MAX_VOLATILITY))
     cell = F.expr(f"floor(k / sqrt(years) / {_CELL_SIZE})"), F.expr(f"floor(ln(mark_iv) / {_CELL_SIZE})")
     return (
-        with_spot(marks.where("mark_iv > 0 AND strike > 0 AND years > 0"), ticks)
+        with_spot(plausible.where("strike > 0 AND years > 0"), ticks)
         .where("spot IS NOT NULL")
         .withColumn("k", F.expr("ln(strike) - ln(spot)"))
         .groupBy(*MARKET_HOUR, "hour_no", "spot", "years", *cell)
