@@ -11,6 +11,7 @@ from quotelake.functions.numbers import finite, interpolate
 from quotelake.operators.components import connected_components
 from quotelake.operators.correlation import close_links, closest_peers, pack_series
 from quotelake.operators.latest import current_quotes
+from quotelake.operators.ranks import group_medians
 
 MIN_COMMON_HOURS = 10
 
@@ -97,5 +98,6 @@ def _marks(history: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _volatility_series(history: DataFrame, listings: DataFrame) -> DataFrame:
     marks = listed_quotes(history, listings, finite("mark_iv")).where("mark_iv > 0")
-    levels = marks.groupBy("underlying", "hour_no").agg(F.median("mark_iv").alias("level"))
-    return pack_series(levels, "underlying", "hour_no", "level")
+    most_contracts = listings.groupBy("underlying").count().agg(F.max("count")).first()[0] or 0
+    levels = group_medians(marks, ["underlying", "hour_no"], "mark_iv", most_contracts)
+    return pack_series(levels, "underlying", "hour_no", "mark_iv")

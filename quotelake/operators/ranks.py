@@ -58,6 +58,13 @@ def copies_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
 
+def group_medians(frame: DataFrame, keys: Sequence[str], value: str, largest_group: int) -> DataFrame:
+    """The exact median of ``value`` per group, by Spark's cheaper aggregate if a known bound on groups allows it."""
+    if largest_group <= VALUES_PER_TASK:
+        return frame.groupBy(*keys).agg(F.median(value).alias(value))
+    return rank_values(frame.select(*keys, value), keys, value).groupBy(*keys).agg(median(F.col(value)).alias(value))
+
+
 def running_total(frame: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
     """Add ``total_before``, the sum of a count over all earlier rows, and ``grand_total``; ``order`` is unique.
 

@@ -15,7 +15,7 @@ from quotelake.operators.components import connected_components
 from quotelake.operators.correlation import close_links, closest_peers, pack_series
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.merge import merge_rows, unseen_rows
-from quotelake.operators.ranks import median, nearest_rank, rank_values, running_total
+from quotelake.operators.ranks import group_medians, median, nearest_rank, rank_values, running_total
 from quotelake.operators.salting import SaltedFacts
 from quotelake.session import scoped_settings, small_frame
 from tests.builders import NAN
@@ -91,6 +91,13 @@ def test_quantiles_are_exact_with_and_without_bands(spark, max_per_task):
         assert found == [len(groups[key]), *expected]
 
 
+@pytest.mark.parametrize("largest_group", [4, 10**12])
+def test_group_medians_are_the_same_whatever_the_bound(spark, largest_group):
+    values = [("a", 1.0), ("a", 1.0), ("a", 2.0), ("a", 9.0), (None, -3.0), ("b", None)]
+    medians = group_medians(small_frame(spark, values, "key string, x double"), ["key"], "x", largest_group)
+    assert rows_of(medians) == [(None, -3.0), ("a", 1.5), ("b", None)]
+
+
 def test_running_totals_continue_across_ranges(spark):
     amounts = spark.range(1000).withColumn("amount", F.col("id") % 7)
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
