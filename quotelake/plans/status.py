@@ -45,8 +45,12 @@ def send_message(spark: SparkSession, reply_to: str, message: str) -> None:
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``body`` of every message in a reply folder."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).toDF("body")
+    """The messages in a reply folder, in the form that monitoring reads. A file's name begins with its id."""
+    return spark.read.text(folder, wholetext=True).selectExpr(
+        "try_cast(substring_index(_metadata.file_name, '-', 1) AS BIGINT) AS message_id",
+        "_metadata.file_modification_time AS received_at",
+        "value AS body",
+    )
 
 
 def _queue_client(endpoint: str):

@@ -9,12 +9,13 @@ from types import SimpleNamespace
 import pytest
 
 from quotelake.errors import EmptyInputError, EmptyOutputError, InvalidRequestError, MissingColumnsError
+from quotelake.monitoring.outcomes import job_outcomes, parse_reports, reported_statuses
 from quotelake.operators.latest import current_quotes
 from quotelake.plans import cli
 from quotelake.plans.jobs import run_clean_job, run_curated_job, run_raw_job
 from quotelake.plans.launcher import CLEAN_JOB, CURATED_JOB, RAW_JOB, JobRequest, launch
 from quotelake.plans.resumable import load_clean_by_day
-from quotelake.plans.status import Status, send_message, status_message
+from quotelake.plans.status import Status, read_messages, send_message, status_message
 from quotelake.quality.history import load_audit
 from quotelake.schemas import CURATED
 from quotelake.session import scoped_settings
@@ -103,6 +104,20 @@ def test_a_failed_launch_reports_why_and_passes_the_error_on(spark, tmp_path, ca
     assert not (tmp_path / "out").exists() and not (tmp_path / "documents").exists()
 
 
+def test_monitoring_understands_the_replies_of_a_retried_job(spark, tmp_path, catalog_table, request_for):
+    def reports():
+        return parse_reports(read_messages(spark, f"{tmp_path}/replies"))
+
+    with pytest.raises(EmptyInputError):
+        launch(spark, request_for())
+    assert rows_of(job_outcomes(reports()).select("outcome", "attempts")) == [("FAILED", 1)]
+    catalog_table.append(builders.history(spark, {}))
+    launch(spark, request_for())
+    assert rows_of(job_outcomes(reports()).select("outcome", "attempts")) == [("COMPLETED", 2)]
+    sent = ["RUNNING", "FAILED", "COMPLETED", "RUNNING", "COMPLETED"]
+    assert rows_of(reported_statuses(reports())) == [(JOB_ID, sent)]
+
+
 def test_an_empty_output_is_a_failure_only_on_request(spark, tmp_path, catalog_table, request_for):
     catalog_table.append(builders.history(spark, {"volume_contracts": "0"}))
     assert launch(spark, request_for()) == 0
