@@ -35,7 +35,7 @@ class WordMemo:
     It remembers the first ``capacity`` words, among which the frequent ones are. Later words are computed per call.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 500_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int):
         self._compute = compute
         self._capacity = capacity
         self._words = pa.array([], pa.string())
