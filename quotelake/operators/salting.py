@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import quoted
 
-MAX_HOT_KEYS = 256
 MIN_HOT_ROWS = 2_000
 SALTS_PER_TASK = 4
 
@@ -16,19 +15,22 @@ class SaltedFacts:
     """Facts whose most frequent keys are spread over all tasks in every join, by the hash of an id column.
 
     Adaptive execution finds skew by compressed bytes and can overlook a key that consists of near copies. Here a
-    narrow pass counts rows instead. A key is hot if it would fill half a task, and only its lookup rows are multiplied.
+    narrow pass counts rows instead, unless the caller passes stored ``counts``: the keys with a column ``count``. A key
+    is hot if it would fill half a task, so there are at most two per task, and only its lookup rows are multiplied.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], id_column: str):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], id_column: str, counts: DataFrame | None = None):
         self.facts = facts
         self.keys = list(keys)
         self.id_column = id_column
         self._key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
         self._tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = facts.groupBy(F.expr(self._key_hash)).count().where(F.col("count") >= MIN_HOT_ROWS)
-        frequent = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        half_a_task = facts.count() / self._tasks / 2 if frequent else 0
-        self._hot = [key_hash for key_hash, count in frequent if count > half_a_task]
+        counted = facts.withColumn("count", F.lit(1)) if counts is None else counts
+        per_key = counted.groupBy(F.expr(self._key_hash)).agg(F.sum("count").alias("rows"))
+        seen = Observation()
+        frequent = per_key.observe(seen, F.sum("rows").alias("rows")).orderBy(F.desc("rows")).take(2 * self._tasks)
+        half_a_task = seen.get["rows"] / self._tasks / 2 if frequent else 0
+        self._hot = [key_hash for key_hash, rows in frequent if rows >= MIN_HOT_ROWS and rows > half_a_task]
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The inner, left, semi or anti join with a frame whose keys have the same names and types."""
