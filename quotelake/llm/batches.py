@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
 
@@ -29,6 +31,21 @@ def lists_by_row(values: pa.Array, rows: np.ndarray, count: int) -> pa.ListArray
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32), values)
 
 
+def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that gives the result of ``build``, which each worker calls only once.
+
+    A worker keeps its copy of a broadcast from task to task, so the result lives there, with whatever it remembers.
+    """
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        if "result" not in shared.value:
+            shared.value["result"] = cloudpickle.loads(shared.value["recipe"])()
+        return shared.value["result"]
+
+    return built
+
+
 class WordMemo:
     """Computes a costly function of words once per distinct word.
 

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from quotelake.llm.batches import WordMemo, lists_by_row, slices, split_words
+from quotelake.llm.batches import WordMemo, lists_by_row, once_per_worker, slices, split_words
 from quotelake.llm.columns import column, text_of
 
 TOKEN_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 128
 REMEMBERED_WORDS = 1_000_000
 
+Encoder = Callable[[pa.Array], list[np.ndarray]]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -43,17 +45,12 @@ def cut_pieces(
     Set ``word_by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word is then
     tokenized only once, which gives the same ids several times faster.
     """
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_bytes()})
+    definition = Path(tokenizer_path).read_bytes()
+    encoder = once_per_worker(documents.sparkSession, lambda: _encoder(definition, word_by_word))
     texts = documents.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder remembers.
-        if "encoder" not in shared.value:
-            tokenizer = Tokenizer.from_buffer(shared.value["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            shared.value["encoder"] = _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
-        encode = shared.value["encoder"]
+        encode = encoder()
         for batch in batches:
             for rows in slices(batch["text"]):
                 yield _pieces_of(batch["id"][rows], encode(batch["text"][rows]), max_length, end_id)
@@ -62,14 +59,21 @@ def cut_pieces(
     return texts.mapInArrow(pieces, StructType([texts.schema["id"], *fields])).withColumnRenamed("id", id_column)
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[np.ndarray]]:
+def _encoder(definition: bytes, word_by_word: bool) -> Encoder:
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
+
+
+def _text_encoder(tokenizer: Tokenizer) -> Encoder:
     def encode(texts: pa.Array) -> list[np.ndarray]:
         return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE) for text in texts.to_pylist()]
 
     return encode
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[np.ndarray]]:
+def _word_encoder(tokenizer: Tokenizer) -> Encoder:
     def encode_words(words: tuple[str, ...]) -> pa.ListArray:
         encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return lists_by_row(pa.array(encoded.ids, pa.uint32()), np.array(encoded.word_ids), len(words))
