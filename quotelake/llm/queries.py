@@ -1,13 +1,18 @@
 """The training-data operators with their production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.columns import in_fold
+from quotelake.llm.embeddings import CosineLinks, group_similar_vectors
+from quotelake.llm.language_model import score_documents
 from quotelake.llm.mixing import Mix, cycled_weights, plan_mix
 from quotelake.llm.packing import pack_pieces
+from quotelake.llm.secrets import FORMATS, NOVEL, learn_identifiers, scan_secrets
 from quotelake.llm.sharding import assign_shards, even_layout, shard_of
 from quotelake.llm.simhash import SimHash, group_near_duplicates
 from quotelake.llm.tokens import cut_pieces, tokenizer_file
+from quotelake.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from quotelake.session import materialize
 
 MIX = Mix(share=1.5, max_epochs=2)
@@ -16,6 +21,7 @@ NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 4096
+TOXIC_FROM = 0.3
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
@@ -54,7 +60,50 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.withColumn("grown_shard", shard_of(F.col("doc_id"), even_layout(SHARDS + 1)))
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: the fixed formats counted and digested, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    documents = read_corpus_table(spark, data_dir, "documents")
+    digest = F.sha2(listed(F.filter("spans", lambda span: span["kind"] != NOVEL)), 256).alias("base_sha256")
+    scanned = scan_secrets(documents, learn_identifiers(documents))
+    return scanned.select("doc_id", *map(count, FORMATS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under models learnt from four fifths of the corpus."""
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 5, 1))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    return group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), CosineLinks(threshold=0.95))
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the data folder's toxicity labels, leaving out a quarter of them to judge it by."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return train_toxicity(documents, labels.where(~_label_is_held_out()))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether it is rejected."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity_score(spark, toxicity_model(spark, documents, data_dir))
+    scored = documents.select("doc_id", _label_is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 4-word shingles, and the least id that steps of at most 4 bits reach."""
     groups = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), NEAR_COPIES)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _label_is_held_out() -> Column:
+    return in_fold(F.col("doc_id"), 4, 2)
