@@ -27,6 +27,7 @@ from quotelake.llm.string_kernel import LandmarkKernel
 
 REMEMBERED_WORDS = 1_000_000
 LOOK_ALIKE_POOL = 32
+LETTERS_PER_INSERTION = 5
 RELABELLINGS = 2
 NEWTON_STEPS = 25
 SETTLED = 0.005
@@ -197,9 +198,15 @@ def _draw(documents: list[list[Sentence]], count: int, chance: random.Random) ->
 
 
 def _disguised(words: Sentence, insults: set[str], chance: random.Random) -> Sentence:
-    """A sentence with a letter slipped into each insult. Such examples make the margin wide enough for disguises."""
-    cuts = {word: chance.randrange(len(word)) + 1 for word in words if word in insults}
-    return [word[: cuts[word]] + chance.choice(ascii_lowercase) + word[cuts[word] :] if word in cuts else word for word in words]
+    """A sentence with letters slipped into its insults. Such examples make the margin wide enough for disguises."""
+
+    def padded(word: str) -> str:
+        letters = list(word)
+        for _ in range(max(1, len(word) // LETTERS_PER_INSERTION)):
+            letters.insert(chance.randint(1, len(letters)), chance.choice(ascii_lowercase))
+        return "".join(letters)
+
+    return [padded(word) if word in insults else word for word in words]
 
 
 def _sentence_sums(kernel: LandmarkKernel, sentences: list[Sentence], coefficients: np.ndarray) -> np.ndarray:
