@@ -4,6 +4,9 @@
 2. Within each bucket, confidence bounds from the codes pick the vectors that may have a link there.
 3. Only those are fetched. Their surviving pairs are recomputed exactly and reduced on the spot to link counts and a
    spanning forest. A pair counts in the first band that it shares, so once.
+
+A crowd of near copies would cost its size squared. But vectors within half the threshold's angle of one pivot all link
+with each other, so such a ball is counted without comparing its members, and only its outsiders are held against it.
 """
 
 import functools
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.binary_codes import Codes, encode, may_reach, padded_length, random_rotation
@@ -24,6 +27,7 @@ from quotelake.operators.salting import SaltedFacts
 from quotelake.session import materialize
 
 MIN_BAND_BITS = 6
+ROUNDING = 1e-9
 VECTORS_PER_STEP = 1024
 CODED = "node long, buckets array<long>, signs binary, factor float, levels binary, step float"
 
@@ -78,8 +82,9 @@ def group_similar_vectors(vectors: DataFrame, settings: CosineLinks = CosineLink
     found = materialize(_link(distinct, settings), "vector-links")
 
     edges = found.where("neighbour IS NOT NULL").select("node", "neighbour")
-    groups = with_leaders(distinct.drop("vector"), edges).join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    labelled = SaltedFacts(rows.select("digest", "candidate"), ["digest"], "candidate").join(groups.drop("candidate"), "left")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = with_leaders(distinct.drop("vector"), edges).drop("candidate").join(links, "node", "left")
+    labelled = SaltedFacts(rows.select("digest", "candidate"), ["digest"], "candidate").join(groups, "left")
     component = F.coalesce("leader.id", "candidate.id")
     return labelled.select(
         F.col("candidate.id").alias(settings.id_column),
@@ -95,8 +100,13 @@ def _link(distinct: DataFrame, settings: CosineLinks) -> DataFrame:
     coded = distinct.select("node", "vector").mapInArrow(functools.partial(_encode, settings.seed, bands, bits), CODED)
     members = materialize(coded, "vector-codes").select("*", F.posexplode("buckets").alias("band", "bucket"))
     members = members.withColumn("earlier", F.slice("buckets", 1, F.col("band"))).drop("buckets", "band")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    tiles = split_into_tiles(members, sizes.where(F.col("size") > settings.block_rows), settings.block_rows)
+    pivot = F.min_by("node", F.xxhash64("node")).alias("pivot")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), pivot)
+    crowded = materialize(sizes.where(F.col("size") > settings.block_rows), "crowded-buckets")
+    balls = materialize(_balls(members.join(crowded, "bucket"), distinct, settings.threshold), "balls")
+    members = members.join(balls.select("node", "ball"), "node", "left")
+    is_settled = F.col("ball") == F.col("largest_ball")
+    tiles = split_into_tiles(members, _with_largest_ball(crowded, members), settings.block_rows, is_settled)
 
     def screen(tile: pa.Table) -> pa.Table:
         first, second, unsure = _unsure_pairs(tile, settings)
@@ -110,7 +120,34 @@ def _link(distinct: DataFrame, settings: CosineLinks) -> DataFrame:
 
     suspects = tiles.groupBy("bucket", "tile").applyInArrow(screen, tiles.schema)
     fetched = suspects.join(distinct.select("node", "copies", "vector"), "node")
-    return fetched.groupBy("bucket", "tile").applyInArrow(confirm, "node long, links long, neighbour long")
+    confirmed = fetched.groupBy("bucket", "tile").applyInArrow(confirm, "node long, links long, neighbour long")
+    sized = SaltedFacts(balls, ["ball"], "node").join(balls.groupBy("ball").agg(F.sum("copies").alias("in_ball")))
+    return confirmed.union(sized.selectExpr("node", "in_ball - copies", "nullif(ball, node)"))
+
+
+def _balls(in_crowds: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` that lies close to a ``pivot`` of its buckets, with its ``copies`` and that pivot as ``ball``."""
+    own = in_crowds.select("node", "pivot").distinct().join(distinct.select("node", "copies", "vector"), "node")
+    pivots = in_crowds.select("pivot").distinct()
+    centres = distinct.selectExpr("node AS pivot", "vector AS centre").join(pivots, "pivot")
+
+    def product(left: str, right: str) -> Column:
+        return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)")
+
+    lengths = F.sqrt(product("vector", "vector") * product("centre", "centre"))
+    is_close = product("vector", "centre") > lengths * (math.cos(math.acos(threshold) / 2) + ROUNDING)
+    paired = SaltedFacts(own, ["pivot"], "node").join(centres).where(is_close & lengths.between(1e-100, 1e100))
+    # Pivots are chosen by one hash throughout, so most members of a crowd agree on theirs.
+    return paired.groupBy("node", "copies").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("ball"))
+
+
+def _with_largest_ball(crowded: DataFrame, members: DataFrame) -> DataFrame:
+    """Each crowded bucket's ``largest_ball``, the members ``settled`` in that, and the ``size`` of the rest."""
+    counts = members.where("ball IS NOT NULL").groupBy("bucket", "ball").count()
+    largest = counts.groupBy("bucket").agg(F.max(F.struct("count", "ball")).alias("largest"))
+    return crowded.join(largest, "bucket", "left").selectExpr(
+        "bucket", "largest.ball AS largest_ball", "coalesce(largest.count, 0) AS settled", "size - settled AS size"
+    )
 
 
 def _encode(seed: int, bands: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,12 +176,15 @@ def _encode(seed: int, bands: int, bits: int, batches: Iterator[pa.RecordBatch])
 
 
 def _unsure_pairs(tile: pa.Table, settings: CosineLinks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on a tile's two sides, and which of their pairs first meet here and are not ruled out by the bounds."""
+    """The rows on a tile's two sides, and which of their pairs first meet here, in no ball and within the bounds."""
     sides = tile["side"].to_numpy()
     first, second = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    codes = Codes(_from_binary(tile["signs"]), tile["factor"].to_numpy(), _from_binary(tile["levels"]), tile["step"].to_numpy())
+    signs, levels = _from_binary(tile["signs"]), _from_binary(tile["levels"])
+    codes = Codes(signs, tile["factor"].to_numpy(), levels, tile["step"].to_numpy())
     coded, others = (Codes(*(field[rows] for field in codes)) for rows in (first, second))
     unsure = may_reach(coded, others, settings.threshold, settings.deviations)
+    balls = pc.coalesce(tile["ball"], pc.bit_wise_not(tile["node"])).to_numpy()
+    unsure &= balls[first, None] != balls[second]
     if not sides.any():
         nodes = tile["node"].to_numpy()
         unsure &= nodes[:, None] < nodes[None, :]

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.components import connected_components
@@ -46,17 +46,33 @@ class Forest:
         self._edges, self._unmerged = [np.stack([nodes[below], nodes[roots[below]]])], 0
 
 
-def split_into_tiles(members: DataFrame, crowded: DataFrame, block_rows: int) -> DataFrame:
+def split_into_tiles(
+    members: DataFrame, crowded: DataFrame, block_rows: int, is_settled: Column | None = None
+) -> DataFrame:
     """Give the ``node`` rows of each ``bucket`` a ``tile`` and a ``side``, so that no task holds a crowded bucket.
 
     The buckets that ``crowded`` lists with their ``size`` are dealt into blocks of about ``block_rows``, and any two
     blocks meet in one tile. Other buckets are a single tile. Comparing the rows of a tile whose sides add up to zero
     compares every two members of a bucket exactly once.
+
+    Members that need not meet each other can be marked by ``is_settled`` and counted in ``settled`` instead of
+    ``size``. They get blocks of their own, which meet only the other blocks.
     """
-    blocks = materialize(crowded.select("bucket", F.ceil(F.col("size") / block_rows).alias("blocks")), "crowded")
-    counted = members.join(blocks, "bucket", "left").fillna({"blocks": 1})
-    dealt = counted.selectExpr("*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-    tile = "least(own, other) * blocks + greatest(own, other) AS tile"
+    if is_settled is None:
+        crowded, is_settled = crowded.withColumn("settled", F.lit(0)), F.lit(False)
+    counted = members.join(materialize(crowded, "crowded"), "bucket", "left").withColumns(
+        {
+            "open": F.expr(f"coalesce(ceil(size / {block_rows}), 1)"),
+            "closed": F.expr(f"coalesce(ceil(settled / {block_rows}), 0)"),
+            "is_settled": is_settled.eqNullSafe(True),
+        }
+    )
+    dealt = counted.where("open > 0").selectExpr(
+        "*",
+        "if(is_settled, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open)) AS own",
+        "explode(sequence(0, if(is_settled, open, open + closed) - 1)) AS other",
+    )
+    tile = "least(own, other) * (open + closed) + greatest(own, other) AS tile"
     return dealt.selectExpr(*members.columns, tile, "CAST(signum(own - other) AS TINYINT) AS side")
 
 

@@ -8,14 +8,15 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from quotelake.llm.graph import EDGES, with_leaders
+from quotelake.llm.graph import EDGES, split_into_tiles, with_leaders
 from quotelake.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from quotelake.session import small_frame
 from tests.compare import rows_of
 from tests.llm.brute_force import least_reachable
 from tests.llm.corpus import documents, odd_rows, prose
 
-ROWS = [(n, prose(n % 6, 400) + f" Edit {n}" * (n % 4), "a") for n in range(1, 40)] + odd_rows() + [(50, "Two words", "a")]
+ROWS = [(n, prose(n % 6, 400) + f" Edit {n}" * (n % 4), "a") for n in range(1, 40)]
+ROWS += [*odd_rows(), (50, "Two words", "a")]
 
 
 def plain_fingerprint(text):
@@ -68,3 +69,10 @@ def test_long_chains_get_one_leader_in_one_pass_or_in_many(spark, edges_per_task
     nodes = spark.range(25).select(F.col("id").alias("node"), (100 - F.col("id")).alias("candidate"))
     expected = {node: 100 - max(order[place % 2 :: 2]) for place, node in enumerate(order)} | {24: 76}
     assert dict(rows_of(with_leaders(nodes, edges, edges_per_task).select("node", "leader"))) == expected
+
+
+def test_settled_members_of_a_crowded_bucket_meet_only_the_others(spark):
+    members = spark.range(2000).selectExpr("id AS node", "0L AS bucket")
+    crowded = small_frame(spark, [(0, 10, 1990)], "bucket long, size long, settled long")
+    tiles = split_into_tiles(members, crowded, 100, F.col("node") >= 10).collect()
+    assert len(tiles) == 1990 + 10 * 21 and max(Counter(row.tile for row in tiles).values()) < 150
