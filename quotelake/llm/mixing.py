@@ -15,6 +15,8 @@ from quotelake.llm.prefix_sums import with_prefix_sum
 from quotelake.operators.salting import SaltedFacts
 from quotelake.session import materialize
 
+ROUNDING = 1e-14
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -34,9 +36,13 @@ class Mix:
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take the weights of ``cycle`` in turn."""
-    sources = documents.select(column(source_column).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.select("source", F.get(F.lit([float(weight) for weight in cycle]), place % len(cycle)).alias("weight"))
+    sources = documents.select(column(source_column).alias("source")).distinct().orderBy(F.asc_nulls_last("source"))
+    # The sort is spread over tasks. Each numbers its sources in the lower 33 bits and learns how many came before.
+    places = ("spark_partition_id() AS task", f"monotonically_increasing_id() % {1 << 33} AS place")
+    numbered = materialize(sources.selectExpr("source", *places), "sources")
+    before = (F.sum("count").over(Window.orderBy("task")) - F.col("count")).alias("before")
+    weight = F.get(F.lit(list(map(float, cycle))), F.expr(f"int((before + place) % {len(cycle)})")).alias("weight")
+    return numbered.join(numbered.groupBy("task").count().select("task", before), "task").select("source", weight)
 
 
 def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -83,28 +89,27 @@ def _placed_documents(documents: DataFrame, weights: DataFrame, mix: Mix) -> Dat
     size = word_count(text_of(mix.text_column)).alias("size")
     sized = documents.select(column(mix.id_column).alias("id"), _origin(mix.source_column), _random_key(mix), size)
     sized = materialize(sized, "mix-sizes")
-    budgets = materialize(_source_budgets(sized, weights, mix), "mix-budgets")
+    budgets = _source_budgets(sized, weights, mix)
     budgeted = SaltedFacts(sized, ["origin"], "key").join(budgets)
     placed = with_prefix_sum(budgeted, "before", F.col("size"), F.col("origin"), F.col("key"))
     return placed.withColumn("left", F.col("remainder") - F.col("before"))
 
 
 def _source_budgets(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Share the words out by weight, passing on what a source cannot supply. The windows see one row per source."""
+    """Share the words out by weight, passing on what a source cannot supply."""
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     usable = usable.groupBy(_origin("source")).agg(F.max("weight").cast("double").alias("weight"))
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).join(usable, "origin", "left")
-    weight = F.col("weight")
+    sources, weight = materialize(sources, "source-sizes"), F.col("weight")
     supply = F.when(weight.isNotNull(), F.col("source_size") * mix.max_epochs).otherwise(0)
 
-    # Sources run dry in the order of their supply per weight. Supposing that just those before a source do so never
-    # overstates the words per unit of weight that the others get, and is right for one source: take the largest.
-    by_scarcity = Window.orderBy(supply / weight, "origin")
-    everything = by_scarcity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_plenty = Window.orderBy((supply / weight).desc(), F.desc("origin"))
-    unspent = F.sum("source_size").over(everything) * float(mix.share) - (F.sum(supply).over(by_scarcity) - supply)
-    rated = sources.withColumn("rate", unspent / F.sum(weight).over(by_plenty))
-    targets = rated.withColumn("target", F.least(supply.cast("double"), weight * F.max("rate").over(everything)))
+    # The words per unit of weight rise each time the excess of the sources that run dry is shared among the others.
+    rate, reshared = -1.0, 0.0
+    while reshared is not None and reshared > rate * (1 + ROUNDING):
+        rate, is_dry = reshared, supply <= weight * reshared
+        unspent = F.sum("source_size") * float(mix.share) - F.sum(F.when(is_dry, supply).otherwise(0))
+        reshared = sources.agg(unspent / F.sum(F.when(~is_dry, weight))).first()[0]
+    targets = sources.withColumn("target", F.least(supply.cast("double"), weight * rate))
     return targets.selectExpr(
         "origin",
         "source_size",

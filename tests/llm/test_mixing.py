@@ -54,7 +54,8 @@ def test_the_mixed_rows_hold_exactly_the_budget_and_all_columns(spark):
     mixed = mix_documents(corpus, cycled_weights(corpus, (3, 1, 2)))
     words = Counter()
     for key, text, source, *extras in mixed.collect():
-        assert any(row[0] == key and (row[1] or "").startswith(text) for row in ROWS) and tuple(extras) == CLASHING_NAMES
+        assert any(row[0] == key and (row[1] or "").startswith(text) for row in ROWS)
+        assert tuple(extras) == CLASHING_NAMES
         words[source] += size_of(text)
     assert mixed.dtypes == corpus.dtypes
     assert all(abs(words[source] - target) <= 0.5 for source, target in reshared_targets(ROWS).items())
