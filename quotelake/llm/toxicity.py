@@ -11,7 +11,7 @@ Multiple-Instance Learning", 2002). A logistic fit turns a document's margins in
 import math
 import random
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from string import ascii_lowercase
 
@@ -28,12 +28,16 @@ from quotelake.llm.string_kernel import LandmarkKernel
 REMEMBERED_WORDS = 1_000_000
 LOOK_ALIKE_POOL = 32
 LETTERS_PER_INSERTION = 5
+STEM_LETTERS = range(4, 9)
+STEM_LIFT = 4
 RELABELLINGS = 2
 NEWTON_STEPS = 25
 SETTLED = 0.005
 WORDS_PER_SENTENCE = 12
 
 Sentence = list[str]
+# The drawn sentences of each drawn document.
+Sample = list[list[Sentence]]
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus, for each of its words, the kernel to the landmarks times ``coefficients``."""
+    """A sentence's margin is ``bias`` plus, for each word, its kernel to the landmarks times ``coefficients``."""
 
     landmarks: list[str]
     coefficients: np.ndarray
@@ -59,11 +63,12 @@ class ToxicityModel:
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to probabilities, which remembers the words that it has weighed."""
         kernel = LandmarkKernel(self.landmarks)
-        weigh = WordMemo(lambda words: pa.array(kernel.weighted(words.to_pylist(), self.coefficients)), REMEMBERED_WORDS)
+        weigh = WordMemo(lambda new: pa.array(kernel.weighted(new.to_pylist(), self.coefficients)), REMEMBERED_WORDS)
 
         def score(texts: pa.Array) -> np.ndarray:
             found = split_sentences(texts)
-            margins = self.bias + np.bincount(found.sentence, weigh(found.words).to_numpy()[found.word], len(found.text))
+            weights = weigh(found.words).to_numpy()
+            margins = self.bias + np.bincount(found.sentence, weights[found.word], len(found.text))
             sizes = np.bincount(found.text[found.sentence], minlength=len(texts))
             return _sigmoid(_evidence(margins, found.text, sizes) @ self.calibration)
 
@@ -110,8 +115,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float, tex
     return documents.where(toxicity_score(documents.sparkSession, model, text_column) < threshold)
 
 
-def fit_sample(clean: list[list[Sentence]], toxic: list[list[Sentence]], toxic_share: float, training: Training) -> ToxicityModel:
-    """Fit the sentences of some clean and some toxic documents, calibrated to a corpus with the given share of toxic."""
+def fit_sample(clean: Sample, toxic: Sample, toxic_share: float, training: Training) -> ToxicityModel:
+    """Fit the sentences of some clean and some toxic documents, calibrated to the given share of toxic ones."""
     chance = random.Random(0)
     suspicion = _suspicion(clean, toxic)
     landmarks = _landmarks(suspicion, clean, training.landmarks, chance)
@@ -134,24 +139,23 @@ def fit_sample(clean: list[list[Sentence]], toxic: list[list[Sentence]], toxic_s
         weights = _fit_svm(features, signs, training.cost, weights)
         witnesses = _witnesses(features[: len(candidates)] @ weights, bags, 0)
     model = ToxicityModel(landmarks, nystroem @ weights[:-1], float(weights[-1]), np.zeros(0))
-    return replace(model, calibration=_calibrate(model, kernel, clean, toxic, toxic_share))
+    return replace(model, calibration=_calibrate(model, clean, toxic, toxic_share))
 
 
-def _sample(texts: DataFrame, marked: DataFrame, training: Training) -> tuple[list, list]:
+def _sample(texts: DataFrame, marked: DataFrame, training: Training) -> tuple[Sample, ...]:
     """The sampled sentences of the sampled clean and toxic documents."""
 
-    def per_label(rows: DataFrame, order: Column) -> DataFrame:
-        clean, toxic = (rows.where(F.col("label") == label).orderBy(order).limit(training.documents) for label in (0, 1))
-        return clean.union(toxic)
+    def drawn_ids(label: int) -> DataFrame:
+        return marked.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(training.documents)
 
     @F.arrow_udf("array<array<string>>")
     def sentences_of(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([_sentence_lists(batch[rows]) for rows in slices(batch)])
 
-    chosen = texts.join(F.broadcast(per_label(marked, F.xxhash64("id"))), "id")
-    worded = F.filter(sentences_of("text"), lambda words: F.size(words) > 0)
-    hashed = F.transform(worded, lambda words: F.struct(F.xxhash64(F.sort_array(words)).alias("hash"), F.sort_array(words).alias("words")))
-    drawn = chosen.select("id", "label", F.slice(F.sort_array(hashed), 1, training.sentences_per_document).alias("drawn"))
+    chosen = texts.join(F.broadcast(drawn_ids(0).union(drawn_ids(1))), "id")
+    worded = F.transform(F.filter(sentences_of("text"), lambda it: F.size(it) > 0), lambda it: F.sort_array(it))
+    hashed = F.transform(worded, lambda words: F.struct(F.xxhash64(words).alias("hash"), words.alias("words")))
+    drawn = chosen.withColumn("drawn", F.slice(F.sort_array(hashed), 1, training.sentences_per_document))
     sample = drawn.groupBy("id", "label").agg(F.min("drawn").alias("drawn")).where("size(drawn) > 0")
     rows = sorted(sample.select("drawn.hash", "label", "drawn.words").collect())
     # Near copies nearly always share their least or their greatest sentence hash.
@@ -162,24 +166,47 @@ def _sample(texts: DataFrame, marked: DataFrame, training: Training) -> tuple[li
 
 def _sentence_lists(texts: pa.Array) -> pa.Array:
     found = split_sentences(texts)
-    return lists_by_row(lists_by_row(found.words.take(found.word), found.sentence, len(found.text)), found.text, len(texts))
+    sentences = lists_by_row(found.words.take(found.word), found.sentence, len(found.text))
+    return lists_by_row(sentences, found.text, len(texts))
 
 
-def _document_counts(documents: list[list[Sentence]]) -> Counter:
+def _document_counts(documents: Sample) -> Counter:
     return Counter(word for document in documents for word in sorted({word for words in document for word in words}))
 
 
-def _suspicion(clean: list[list[Sentence]], toxic: list[list[Sentence]]) -> dict[str, float]:
-    """For each word of the toxic documents, the log likelihood ratio of its leaning towards them."""
+def _suspicion(clean: Sample, toxic: Sample) -> dict[str, float]:
+    """For each word of the toxic documents, the evidence that it leans towards them, or a stem of it strongly.
+
+    Stems pool the inflected forms of an insult, each of which may be too rare to stand out.
+    """
     in_clean, in_toxic = _document_counts(clean), _document_counts(toxic)
-    expected = in_toxic.total() / (in_toxic.total() + in_clean.total())
-    hits, others = np.array(list(in_toxic.values())), np.array([in_clean[word] for word in in_toxic])
-    share = hits / (hits + others)
+    odds = in_toxic.total() / in_clean.total()
+    of_words = _leaning(in_clean, in_toxic, odds)
+    of_stems = _leaning(_stem_counts(in_clean), _stem_counts(in_toxic), STEM_LIFT * odds)
+    return {word: ratio and max([ratio, *map(of_stems.get, _stems(word))]) for word, ratio in of_words.items()}
+
+
+def _stems(word: str) -> list[str]:
+    return [word[:length] for length in STEM_LETTERS if length <= len(word)]
+
+
+def _stem_counts(words: Counter) -> Counter:
+    stems = Counter()
+    for word, count in words.items():
+        for stem in _stems(word):
+            stems[stem] += count
+    return stems
+
+
+def _leaning(in_clean: Counter, in_toxic: Counter, odds: float) -> dict[str, float]:
+    """The log likelihood ratio by which each item is in toxic documents at more than the given odds."""
+    hits, others = np.array(list(in_toxic.values())), np.array([in_clean[item] for item in in_toxic])
+    share, expected = hits / (hits + others), odds / (1 + odds)
     ratios = hits * np.log(share / expected) + others * np.log((1 - share).clip(1e-12) / (1 - expected))
     return dict(zip(in_toxic, np.where(share > expected, ratios, 0).tolist(), strict=True))
 
 
-def _landmarks(suspicion: dict[str, float], clean: list[list[Sentence]], count: int, chance: random.Random) -> list[str]:
+def _landmarks(suspicion: dict[str, float], clean: Sample, count: int, chance: random.Random) -> list[str]:
     """The most suspect words, and an eighth each of frequent clean words, random ones and ones that look suspect."""
     ordinary, eighth = _document_counts(clean), count // 8
     suspects = sorted(suspicion, key=lambda word: (-suspicion[word], chance.random()))[: count - 3 * eighth]
@@ -190,7 +217,7 @@ def _landmarks(suspicion: dict[str, float], clean: list[list[Sentence]], count:
     return list(dict.fromkeys([*suspects, *common[:eighth], *look_alikes, *others]))
 
 
-def _draw(documents: list[list[Sentence]], count: int, chance: random.Random) -> tuple[np.ndarray, list[Sentence]]:
+def _draw(documents: Sample, count: int, chance: random.Random) -> tuple[np.ndarray, list[Sentence]]:
     """Up to ``count`` distinct sentences, and the document that each is from."""
     owners = {tuple(words): number for number, document in enumerate(documents) for words in document}
     drawn = chance.sample(list(owners), min(count, len(owners)))
@@ -247,10 +274,11 @@ def _evidence(margins: np.ndarray, texts: np.ndarray, sizes: np.ndarray) -> np.n
     return np.stack([highest, density, density * np.log1p(toxic), np.ones(len(sizes))], axis=1)
 
 
-def _calibrate(model: ToxicityModel, kernel: LandmarkKernel, clean: list, toxic: list, toxic_share: float) -> np.ndarray:
+def _calibrate(model: ToxicityModel, clean: Sample, toxic: Sample, toxic_share: float) -> np.ndarray:
     """Logistic regression with Platt's softened targets, in which no kind of evidence may count in a text's favour."""
     documents = clean + toxic
-    margins = model.bias + _sentence_sums(kernel, [words for document in documents for words in document], model.coefficients)
+    sentences = [words for document in documents for words in document]
+    margins = model.bias + _sentence_sums(LandmarkKernel(model.landmarks), sentences, model.coefficients)
     owners = np.repeat(np.arange(len(documents)), [len(document) for document in documents])
     evidence = _evidence(margins, owners, np.array([sum(map(len, document)) for document in documents]))
     counts = np.array([len(clean), len(toxic)])
