@@ -1,7 +1,7 @@
 """Formatting conversations for fine-tuning, with every rendered text proven by parsing it back."""
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -27,7 +27,7 @@ def format_chats(
     turns_per_part: int = 256,
     id_column: str = "conv_id",
 ) -> DataFrame:
-    """Render rows of ``turn``, ``role`` and ``text`` as ``formatted`` text, with the ``loss_spans`` of the trained roles.
+    """Render rows of ``turn``, ``role`` and ``text`` as ``formatted`` text, with the trained roles' ``loss_spans``.
 
     A conversation usually gives one row. A very long one is spread over tasks in sections of ``turns_per_part`` turn
     numbers, and no row holds more turns than that; its rows, by ``section`` (null last) and ``part``, concatenate to
@@ -35,12 +35,12 @@ def format_chats(
     are repeated turns, rows with a null id form one conversation, and an empty table gives no rows.
     """
     section = F.expr(f"turn DIV {int(turns_per_part)}").alias("section")
-    rows = turns.select(column(id_column).alias("id"), section, text_of("role").alias("role"), text_of("text").alias("text"), "turn")
+    said = (text_of(name).alias(name) for name in Turn._fields)
+    rows = turns.select(column(id_column).alias("id"), section, *said, "turn")
     ordered = rows.repartition("id", "section").sortWithinPartitions("id", "section", "turn", "role", "text")
-    schema = StructType([rows.schema["id"], *StructType.fromDDL(PARTS)])
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, members in groupby(_tuples(batches), itemgetter(0, 1)):
+    def parts(stream: Iterator[tuple]) -> Iterator[tuple]:
+        for key, members in groupby(stream, itemgetter(0, 1)):
             for part, source in enumerate(batched((Turn(*row[2:4]) for row in members), turns_per_part)):
                 formatted = "".join(map(template.render, source))
                 parsed = template.parse(formatted)
@@ -48,22 +48,23 @@ def format_chats(
                     raise ChatSyntaxError("The template's marks run into each other between turns")
                 yield *key, part, formatted, [span for turn, span in parsed if turn.role in trained_roles]
 
-    return ordered.mapInArrow(lambda batches: _batches(parts(batches), schema), schema).withColumnRenamed("id", id_column)
+    return _map_in_order(ordered, parts, PARTS).withColumnRenamed("id", id_column)
 
 
-def digest_chats(parts: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, id_column: str = "conv_id") -> DataFrame:
+def digest_chats(
+    parts: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, id_column: str = "conv_id"
+) -> DataFrame:
     """Read the output of ``format_chats`` back, as one row per conversation, to audit it against its source.
 
     ``turns_sha256`` covers role, newline, text, newline for each of ``n_turns``. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the loss spans. A SHA-256 cannot be computed in pieces, so the parts of a conversation
-    stream through one task, which holds only a few at a time.
+    cover the unescaped text under the loss spans. A SHA-256 cannot be computed in pieces, so the parts of a
+    conversation stream through one task, which holds only a few at a time.
     """
     rows = parts.select(column(id_column).alias("id"), "formatted", "loss_spans", "section", "part")
     ordered = rows.repartition("id").sortWithinPartitions("id", F.asc_nulls_last("section"), "part")
-    schema = StructType([rows.schema["id"], *StructType.fromDDL(DIGESTS)])
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, members in groupby(_tuples(batches), itemgetter(0)):
+    def digests(stream: Iterator[tuple]) -> Iterator[tuple]:
+        for key, members in groupby(stream, itemgetter(0)):
             all_turns, under_loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
             for _, formatted, spans, *_ in members:
@@ -76,15 +77,21 @@ def digest_chats(parts: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
                 formatted_chars += len(formatted)
             yield key, n_turns, all_turns.hexdigest(), loss_chars, under_loss.hexdigest(), formatted_chars
 
-    return ordered.mapInArrow(lambda batches: _batches(digests(batches), schema), schema).withColumnRenamed("id", id_column)
+    return _map_in_order(ordered, digests, DIGESTS).withColumnRenamed("id", id_column)
+
 
+def _map_in_order(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], fields: str) -> DataFrame:
+    """Stream each partition through ``transform`` as tuples, which become tuples of the ``id`` and ``fields``."""
+    schema = StructType([rows.schema["id"], *StructType.fromDDL(fields)])
 
-def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_PER_BATCH):
-            yield from zip(*(values.to_pylist() for values in batch.slice(start, ROWS_PER_BATCH).columns), strict=True)
+    def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_PER_BATCH):
+                some = batch.slice(start, ROWS_PER_BATCH)
+                yield from zip(*(values.to_pylist() for values in some.columns), strict=True)
 
+    def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(transform(tuples(batches)), ROWS_PER_BATCH):
+            yield pa.record_batch([list(values) for values in zip(*some, strict=True)], schema=to_arrow_schema(schema))
 
-def _batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch([list(values) for values in zip(*some, strict=True)], schema=to_arrow_schema(schema))
+    return rows.mapInArrow(transformed, schema)

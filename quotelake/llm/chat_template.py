@@ -28,8 +28,9 @@ class ChatTemplate:
         self._marks = dict(marks)
         self._named = named
         self._roles = {opening: role for role, (opening, _) in marks.items()}
-        self.controls = sorted({*named, *(mark for pair in marks.values() for mark in pair)}, key=lambda m: (-len(m), m))
-        if len({*self._roles, named[0]}) <= len(marks) or not all(re.match(r"[^&#;\d]", mark) for mark in self.controls):
+        controls = set(named).union(*marks.values())
+        self.controls = sorted(controls, key=lambda mark: (-len(mark), mark))
+        if len({*self._roles, named[0]}) <= len(marks) or not all(re.match(r"[^&#;\d]", mark) for mark in controls):
             raise ValueError("Openings must differ, and no mark may be empty or start like part of a reference")
         self._control = re.compile("|".join(map(re.escape, self.controls)))
         escapable = sorted({ord("&"), *(ord(mark[0]) for mark in self.controls)})

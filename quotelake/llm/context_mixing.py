@@ -1,9 +1,9 @@
 """A byte-level language model by online logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-With A-Z lower-cased, each bit is predicted from the 2, 3 and 5 bytes before it, through counts over all training
-texts in one hashed table. A mixer adds up the predicted log odds, with weights gated by the bit's place and by how many of the
-contexts are well known. A last stage refines the result by its confidence. Mixer and refiner learn online, after each
-block of bytes. They start afresh in every document, so a score does not depend on what else is in a partition.
+With A-Z lower-cased, each bit is predicted from the 2, 3 and 5 bytes before it, through counts over all training texts
+in one hashed table. A mixer adds up the predicted log odds, with weights gated by the bit's place and by how many of
+the contexts are well known. A last stage refines the result by its confidence. Mixer and refiner learn online, after
+each block of bytes. They start afresh in every document, so a score does not depend on what else is in a partition.
 
 The table has a row of 16 counts per context and half byte, from which the four bits of that half byte are predicted.
 """

@@ -1,8 +1,8 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup tables of paragraphs, as column expressions.
 
-Each paragraph's digest is added to three hashed cells. In the difference of two tables, shared paragraphs cancel. A cell
-that is left with one digest gives it away, and taking that digest out of its other cells frees more (Eppstein et al.,
-"What's the Difference?", 2011). So a fingerprint of fixed size names the paragraphs in which two versions differ,
+Each paragraph's digest is added to three hashed cells. In the difference of two tables, shared paragraphs cancel.
+A cell that is left with one digest gives it away, and taking that digest out of its other cells frees more (Eppstein et
+al., "What's the Difference?", 2011). So a fingerprint of fixed size names the paragraphs in which two versions differ,
 however long the documents are. If too many differ, peeling gets stuck and is retried with larger tables.
 
 A table is an array of its non-empty cells in order. Everything happens within the row, in O(n log n) per pass.
@@ -29,7 +29,7 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
-    """The table of some digests, with ``width`` cells per hash. Equal texts get equal tables, empty texts an empty one."""
+    """The table of some digests, with ``width`` cells per hash. Equal texts get equal tables, empty ones no cells."""
     return _summed(_entries(digests, 1, F.lit(width)))
 
 
@@ -48,7 +48,7 @@ def parse_sketch(text: Column) -> Column:
 
 
 def peel(old_table: Column, new_table: Column, width: Column | int = WIDTH) -> Column:
-    """What two tables of one width alone tell: the digests ``removed`` and ``added``, and whether that is ``complete``."""
+    """What two tables of one width tell: the digests ``removed`` and ``added``, and whether that is ``complete``."""
     negated = F.transform(new_table, lambda cell: _cell(cell["cell"], -cell["count"], cell["digests"], cell["checks"]))
     nothing = F.array().cast("array<long>")
     start = _peeling(_summed(F.concat(old_table, negated)), nothing, nothing, F.lit(False))
@@ -67,7 +67,7 @@ def peel(old_table: Column, new_table: Column, width: Column | int = WIDTH) -> C
 
 def fingerprinted(text: Column) -> Column:
     """A text's ``table``, with the ``digests`` from which larger tables can be made."""
-    return let(paragraph_digests(text), lambda digests: F.struct(digests.alias("digests"), sketch(digests).alias("table")))
+    return let(paragraph_digests(text), lambda found: F.struct(found.alias("digests"), sketch(found).alias("table")))
 
 
 def compare(old: Column, new: Column) -> Column:
@@ -137,7 +137,7 @@ def _summed(entries: Column) -> Column:
 
         places = F.transform(ordered, lambda _, place: place)
         firsts = F.filter(places, lambda place: (place == 0) | (ordered[place]["cell"] != ordered[place - 1]["cell"]))
-        return let(firsts, lambda starts: F.transform(starts, lambda start, run: run_sum(start, F.get(starts, run + 1))))
+        return let(firsts, lambda starts: F.transform(starts, lambda at, run: run_sum(at, F.get(starts, run + 1))))
 
     return F.filter(let(F.sort_array(entries), per_cell), lambda cell: (cell["digests"] != 0) | (cell["count"] != 0))
 
@@ -160,6 +160,6 @@ def _peel_once(state: Column, width: Column) -> Column:
         cells = _summed(F.concat(state["cells"], _entries(found[0], -1, width), _entries(found[1], 1, width)))
         removed, added = F.concat(state["removed"], found[0]), F.concat(state["added"], found[1])
         stuck = _peeling(state["cells"], state["removed"], state["added"], F.lit(True))
-        return F.when(F.size(found[0]) + F.size(found[1]) == 0, stuck).otherwise(_peeling(cells, removed, added, F.lit(False)))
+        return F.when(F.size(F.flatten(found)) == 0, stuck).otherwise(_peeling(cells, removed, added, F.lit(False)))
 
     return let(F.array(alone(1), alone(-1)), take_out)

@@ -20,7 +20,8 @@ SMOOTHING = 0.5
 # No word is empty, so the empty string can stand for the end of a text.
 END_TOKEN = ""
 WORDS_PER_FLUSH = 1_000_000
-PARTLY_SCORED = "held_out boolean, n_bytes long, bits double, n_tokens long, n_known long, logs double, rare array<string>"
+PARTLY_SCORED = """held_out boolean, n_bytes long, bits double,
+                   n_tokens long, n_known long, logs double, rare array<string>"""
 
 
 def score_documents(
@@ -35,8 +36,8 @@ def score_documents(
     """Learn from all documents that are not ``held_out``, and score every document, with A-Z lower-cased.
 
     ``score`` is the log10 probability that context mixing gives the text and its end, and ``bits_per_byte`` the same
-    per symbol. ``base_score`` is the log10 probability of its ``n_tokens`` words and end under the unigram counts of the
-    ``train_tokens`` training tokens, each plus a half; ``n_known`` of them occur there.
+    per symbol. ``base_score`` is the log10 probability of its ``n_tokens`` words and end under the unigram counts of
+    the ``train_tokens`` training tokens, each plus a half; ``n_known`` of them occur there.
 
     The counts of at most ``common_words`` words are sent to every task, and all other words are looked up by a join, so
     the bound changes no result. A null or empty text is just its end, repeated rows are learnt and scored again, a null
@@ -45,8 +46,8 @@ def score_documents(
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = documents.select(column(id_column).alias("id"), held, text_of(text_column).alias("text"))
     training = texts.where("NOT held_out").select("text")
-    counts = training.mapInArrow(_count_tokens, "token string, count long").groupBy("token").agg(F.sum("count").alias("count"))
-    vocabulary = materialize(counts, "vocabulary")
+    counts = training.mapInArrow(_count_tokens, "token string, count long")
+    vocabulary = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     total, distinct, least_common = _summary(vocabulary, common_words)
     common = vocabulary.where(F.col("count") >= least_common).toArrow()
     partly = _score_in_tasks(texts, train_context_model(training, slot_bits), common)
@@ -55,7 +56,8 @@ def score_documents(
 
     rare_words = SaltedFacts(partly.select("row", F.explode("rare").alias("token")), ["token"], "row")
     known = rare_words.join(vocabulary.where(F.col("count") < least_common)).groupBy("row")
-    rest = known.agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_logs"))
+    gain = F.log10(1 + F.col("count") / SMOOTHING)
+    rest = known.agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_logs"))
     unseen = math.log10(SMOOTHING / (total + SMOOTHING * (distinct + 1)))
     return partly.drop("rare").join(rest, "row", "left").select(
         F.col("id").alias(id_column),

@@ -49,7 +49,8 @@ IDENTIFIER_WORDS = """
 
 # zstandard stores very short inputs as they are and seeks no matches in the last bytes, so texts are padded. The plain
 # words also teach its entropy coder that letters are cheap.
-_LEAD_IN = bytes(64) + b"the quick brown fox jumps over a lazy dog, and then it rests in its nest under an old alder tree\n"
+_PLAIN_WORDS = b"the quick brown fox jumps over a lazy dog, and then it rests in its nest under an old alder tree\n"
+_LEAD_IN = bytes(64) + _PLAIN_WORDS
 _LEAD_OUT = bytes(16)
 
 

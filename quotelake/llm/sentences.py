@@ -27,8 +27,8 @@ class Sentences(NamedTuple):
 def split_sentences(texts: pa.Array) -> Sentences:
     """Sentences end with a line, at ``.``, ``!`` or ``?`` before a space, or after ``SENTENCE_WORDS`` words.
 
-    Words are lower-cased and reduced to their letters, and a run of single letters counts as one word. So ``I.D.I.O.T``,
-    ``id*iot`` and ``i d i o t`` all read ``idiot``. Overlong words are cut into several.
+    Words are lower-cased and reduced to their letters, and a run of single letters counts as one word. So
+    ``I.D.I.O.T``, ``id*iot`` and ``i d i o t`` all read ``idiot``. Overlong words are cut into several.
     """
     lines = pc.split_pattern(texts, "\n")
     tokens, line = split_words(lines.flatten())
@@ -71,4 +71,5 @@ def _plain_words(spellings: pa.Array) -> pa.Array:
     # Punctuation between two longer pieces separates words; anywhere else it is noise inside one.
     separated = pc.replace_substring_regex(lowered.filter(untidy), r"(\pL{3})\PL+(\pL{4})", r"\1 \2")
     letters = pc.replace_substring_regex(separated, r"[^\pL ]+", "")
-    return pc.replace_with_mask(lowered, untidy, pc.replace_substring_regex(letters, f"([^ ]{{{WORD_LETTERS}}})", r"\1 "))
+    shortened = pc.replace_substring_regex(letters, f"([^ ]{{{WORD_LETTERS}}})", r"\1 ")
+    return pc.replace_with_mask(lowered, untidy, shortened)

@@ -34,7 +34,7 @@ class Shard:
 
 
 def even_layout(shards: int, shards_per_rack: int = 4, racks_per_region: int = 4) -> list[Shard]:
-    """Shards 0 to ``shards - 1`` of equal weight, filling racks and regions in order; the last region ends in spares."""
+    """Equal shards 0 to ``shards - 1``, filling racks and regions in order; the last region ends in spares."""
     per_region = shards_per_rack * racks_per_region
     return [
         Shard(number, f"region-{number // per_region}", f"rack-{number // shards_per_rack}", spare=number >= shards)

@@ -27,7 +27,8 @@ class LandmarkKernel:
         owners, features, weights = subsequences(landmarks)
         by_feature = np.argsort(features, kind="stable")
         self._owners, self._weights = owners[by_feature], weights[by_feature]
-        self._starts = np.cumulative_sum(np.bincount(features, minlength=1 << FEATURE_BITS), dtype=np.int32, include_initial=True)
+        postings = np.bincount(features, minlength=1 << FEATURE_BITS)
+        self._starts = np.cumulative_sum(postings, dtype=np.int32, include_initial=True)
 
     def __call__(self, words: Sequence[str]) -> np.ndarray:
         """One row per word and one column per landmark."""

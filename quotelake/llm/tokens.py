@@ -36,7 +36,7 @@ def cut_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Tokenize every document, append ``end_id``, and cut what is longer than ``max_length`` into pieces of that length.
+    """Tokenize every document, append ``end_id``, and cut longer ones into pieces of ``max_length``.
 
     Returns the id, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``token_ids``, as
     little-endian unsigned 32-bit integers. A null or empty text gives one piece that holds only ``end_id``; repeated
@@ -68,7 +68,7 @@ def _encoder(definition: bytes, word_by_word: bool) -> Encoder:
 
 def _text_encoder(tokenizer: Tokenizer) -> Encoder:
     def encode(texts: pa.Array) -> list[np.ndarray]:
-        return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE) for text in texts.to_pylist()]
+        return [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN_TYPE) for text in texts]
 
     return encode
 

@@ -40,11 +40,13 @@ def novel_texts(text, scanner=SCANNER):
 def test_fixed_formats_equal_a_plain_reading_of_their_patterns():
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    parts = ["Token", "API_KEY", "toKen", "passwd", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "0123456789", "abcdef", "Z9"]
+    parts = ["Token", "API_KEY", "toKen", "passwd", "=", ": ", '"', " ", "\n", "😀é"]
+    parts += ["AKIA", "0123456789", "abcdef", "Z9"]
     chance, found = random.Random(0), set()
     for _ in range(1500):
         text = "".join(chance.choices(parts, k=30))
-        spans = [(kind, *it.span(1)) for kind, form, least in patterns for it in re.finditer(form, text) if len(it[1]) >= least]
+        matches = [(kind, least, match) for kind, form, least in patterns for match in re.finditer(form, text)]
+        spans = [(kind, *match.span(1)) for kind, least, match in matches if len(match[1]) >= least]
         assert [span[:3] for span in SCANNER.spans(text) if span.kind != NOVEL] == sorted(spans, key=lambda s: s[1])
         found |= {kind for kind, _, _ in spans}
     assert len(found) == 3
@@ -78,4 +80,5 @@ def test_whole_texts_are_scanned_and_redacted(spark):
     corpus = documents(spark, [*odd_rows(), (1, f"{start}{digits}' end", "a")])
     spans = [(row.doc_id, *span[:3]) for row in scan_secrets(corpus).collect() for span in row.spans]
     assert spans == [(1, kind, len(start), len(start) + 40) for kind in ("assign", "hex", NOVEL)]
-    assert rows_of(redact_secrets(corpus)) == rows_of(documents(spark, [*odd_rows(), (1, f"{start}[SECRET]' end", "a")]))
+    redacted = documents(spark, [*odd_rows(), (1, f"{start}[SECRET]' end", "a")])
+    assert rows_of(redact_secrets(corpus)) == rows_of(redacted)
