@@ -118,6 +118,27 @@ class Journal:
         return json.loads(read_text(self.spark, f"{self.folder}/{name}"))
 
 
+class MovableFolder:
+    """Where a table lies that is now and then rewritten: at first at its root, later in a hidden subfolder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self._moves = Journal(spark, f"{root}/_moves")
+
+    def current(self) -> str:
+        """The folder to read and append to."""
+        last = self._moves.last()
+        return self.root + last["folder"] if last else self.root
+
+    def fresh(self) -> str:
+        """A new folder to write the next content to."""
+        return f"{self.root}/_rewrites/{uuid.uuid4().hex}"
+
+    def move_to(self, folder: str) -> None:
+        """Let a fresh folder take over. The old files stay, for readers that are still at work."""
+        self._moves.append({"folder": folder.removeprefix(self.root)})
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,5 @@
 """New, empty stores for the ready-made queries, which never write to a production target."""
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,6 @@ from quotelake.stores.databases import EmbeddedTable, JdbcTable
 from quotelake.stores.tables import CatalogTable, Table
 
 SCRATCH_DATABASE_SETTING = "spark.quotelake.scratch.jdbcUrl"
-MAX_EMBEDDED_ROWS = 500_000
-
-log = logging.getLogger(__name__)
 
 
 def scratch_table(spark: SparkSession, name: str, split: Split | None = None) -> Table:
@@ -25,19 +21,18 @@ def scratch_table(spark: SparkSession, name: str, split: Split | None = None) ->
 
 
 def loaded_jdbc_table(rows: DataFrame, name: str, split: Split) -> Table:
-    """A scratch table that holds ``rows``, behind JDBC wherever that is possible.
+    """A table that holds ``rows`` in the scratch database that the session names.
 
-    A session that names no database gets an embedded one, provided that it runs in one process and the rows are few
-    enough for one process. Otherwise the table is in Spark's catalog.
+    A session in one process that names none gets an embedded database. No other process could reach that.
     """
     spark = rows.sparkSession
-    folder = storage.qualified(spark, scratch_folder(spark, "database"))
-    can_embed = runs_in_one_process(spark) and folder.startswith("file:")
-    if can_embed and not spark.conf.get(SCRATCH_DATABASE_SETTING, None) and rows.count() <= MAX_EMBEDDED_ROWS:
-        table = EmbeddedTable(spark, folder.removeprefix("file:"), name, rows.schema, split)
-    else:
+    if spark.conf.get(SCRATCH_DATABASE_SETTING, None):
         table = scratch_table(spark, name, split)
-    log.info("Loading %s as a %s", table.name, type(table).__name__)
+    else:
+        folder = storage.qualified(spark, scratch_folder(spark, "database"))
+        if not (runs_in_one_process(spark) and folder.startswith("file:")):
+            raise RuntimeError(f"Set {SCRATCH_DATABASE_SETTING} to a database that all executors can reach")
+        table = EmbeddedTable(spark, folder.removeprefix("file:"), name, rows.schema, split)
     table.append(rows)
     return table
 

@@ -11,6 +11,7 @@ from quotelake import storage
 from quotelake.errors import EmptyInputError
 from quotelake.functions.casts import quoted
 from quotelake.operators.audit import require_rows
+from quotelake.sinks.files import write_folder
 
 BatchKey = int | datetime.date
 
@@ -45,6 +46,10 @@ class Table(ABC):
     def append(self, frame: DataFrame) -> None:
         """Add rows, matching columns by name."""
 
+    @abstractmethod
+    def replace(self, frame: DataFrame) -> None:
+        """Make ``frame``, which may derive from the present rows, the whole content, all at once."""
+
     @abstractmethod
     def put_batch(self, frame: DataFrame, column: str, key: BatchKey) -> None:
         """Add rows marked with ``key`` in a further ``column``, in place of any that an earlier attempt left."""
@@ -61,14 +66,14 @@ class CatalogTable(Table):
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         super().__init__(spark, name)
-        self.location = location and storage.qualified(spark, location)
+        self._location = location and storage.MovableFolder(spark, storage.qualified(spark, location))
 
     def exists(self) -> bool:
         if self.spark.catalog.tableExists(self.name):
             return True
-        stored = storage.list_names(self.spark, self.location) if self.location else []
+        stored = storage.list_names(self.spark, self._location.current()) if self._location else []
         if stored:
-            self.spark.catalog.createTable(self.name, self.location, "parquet")
+            self.spark.catalog.createTable(self.name, self._location.current(), "parquet")
             if "=" in stored[0]:
                 self.spark.catalog.recoverPartitions(self.name)
         return bool(stored)
@@ -83,8 +88,19 @@ class CatalogTable(Table):
         self._create(frame.schema)
         frame.sparkSession.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=frame)
 
+    def replace(self, frame: DataFrame) -> None:
+        if not self._location:
+            raise ValueError(f"Table {self.name} needs a location to be replaced safely")
+        columns = self.spark.catalog.listColumns(self.name) if self.exists() else []
+        partition_by, folder = [column.name for column in columns if column.isPartition], self._location.fresh()
+        write_folder(frame, folder, "error", partition_by=partition_by)
+        # Dropping a table with a location only forgets it, and it is found again wherever the folder then is.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._location.move_to(folder)
+        self._create(frame.schema, *partition_by)
+
     def put_batch(self, frame: DataFrame, column: str, key: BatchKey) -> None:
-        self._create(frame.withColumn(column, F.lit(key)).schema, f"PARTITIONED BY ({quoted(column)})")
+        self._create(frame.withColumn(column, F.lit(key)).schema, column)
         partition = f"PARTITION ({quoted(column)} = {batch_literal(key)})"
         frame.sparkSession.sql(f"INSERT OVERWRITE {self.name} {partition} BY NAME SELECT * FROM {{rows}}", rows=frame)
 
@@ -93,14 +109,16 @@ class CatalogTable(Table):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.sql(f"SELECT * FROM {source}")
 
-    def _create(self, schema: T.StructType, partitioning: str = "") -> None:
+    def _create(self, schema: T.StructType, *partition_by: str) -> None:
         if self.exists():
             return
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         location = ""
-        if self.location:
-            storage.make_folder(self.spark, self.location)
-            location = f"LOCATION {self.location!r}"
+        if self._location:
+            folder = self._location.current()
+            storage.make_folder(self.spark, folder)
+            location = f"LOCATION {folder!r}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} {location}")
 
 
