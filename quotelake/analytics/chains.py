@@ -1,6 +1,6 @@
 """Reports across the strikes of one expiry. They sort a chain once instead of comparing every pair of strikes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.market import (
@@ -8,17 +8,17 @@ from quotelake.analytics.market import (
     CHAIN,
     MARKET_HOUR,
     PUT,
-    STEPS_PER_UNIT,
     is_call_or_put,
     listed_quotes,
     strike_place,
-    strike_steps,
     with_terms,
 )
 from quotelake.functions.clock import has_clock_hour, hour_start, quote_hour
 from quotelake.functions.numbers import finite
 from quotelake.operators.latest import current_quotes, latest_per_key
+from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import QUOTE_KEY
+from quotelake.session import materialize
 
 GREEKS = ("delta", "gamma", "vega", "theta")
 SNAPSHOT_FIELDS = {
@@ -28,20 +28,26 @@ SNAPSHOT_FIELDS = {
     "interest": "openinterest_contracts",
 }
 
+# Every whole single-precision number has at most four digits in this base.
+_DIGIT = 2.0**32
+_FLOAT_DIGITS = 4
+
 
 def current_chains(history: DataFrame, listings: DataFrame) -> DataFrame:
     """The latest call and put quote at every strike that is still open at its underlying's last quoted hour."""
     quotes = history.where(has_clock_hour()).select(
         "symbol", quote_hour().alias("hour_no"), "row_id", *SNAPSHOT_FIELDS.values()
     )
-    contracts = with_terms(latest_per_key(quotes, ["symbol"], F.struct("hour_no", "row_id")), listings)
+    latest = latest_per_key(quotes, ["symbol"], F.struct("hour_no", "row_id"))
+    contracts = materialize(with_terms(latest, listings), "contracts")
     clocks = contracts.groupBy("underlying").agg(hour_start(F.max("hour_no") + 1).alias("as_of"))
     sides = (
         F.expr(f"max(if(type = '{option_type}', {column}, NULL)) AS {side}_{field}")
         for side, option_type in (("call", CALL), ("put", PUT))
         for field, column in SNAPSHOT_FIELDS.items()
     )
-    open_contracts = contracts.join(clocks, "underlying").where(F.expr("expires_at > as_of") & is_call_or_put())
+    clocked = SaltedFacts(contracts, ["underlying"], "symbol").join(clocks)
+    open_contracts = clocked.where(F.expr("expires_at > as_of") & is_call_or_put())
     return open_contracts.groupBy("underlying", "expires_at", "strike", "as_of").agg(*sides)
 
 
@@ -106,12 +112,12 @@ def vertical_arbitrage(history: DataFrame, listings: DataFrame) -> DataFrame:
 def pain_strikes(history: DataFrame, listings: DataFrame) -> DataFrame:
     """Per date and expiry, the strike at which the open options would pay out least if the underlying settled there.
 
-    The calls below a price X pay X times their interest less the sum of interest times strike, and the puts above it
-    the reverse. So running sums from both ends price every candidate, exactly, in whole steps of the strike.
-    They have 38 digits, which is enough for any listed strike up to an open interest of 10^20 contracts per expiry.
+    Past a strike, the payout rises by the interest of the calls up to it and falls by that of the puts above it. So
+    it is least at the first strike up to which the interest of all contracts reaches that of all puts. That comparison
+    is exact for any finite interest, because the sums are kept in digits of 32 bits.
     """
     expiry = ("date", "underlying", "expires_at")
-    last_interest = F.max_by("openinterest_contracts", "hour").cast("decimal(38,0)").alias("interest")
+    last_interest = F.round(F.max_by("openinterest_contracts", "hour")).alias("interest")
     positions = (
         current_quotes(history, finite("openinterest_contracts"))
         .where("openinterest_contracts IS NOT NULL")
@@ -119,20 +125,19 @@ def pain_strikes(history: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(last_interest)
         .where("interest > 0")
     )
-
-    def distance_times_interest(option_type: str, order: Column) -> Column:
-        passed = Window.partitionBy(*expiry).orderBy(order)
-        interest = F.when(F.col("type") == option_type, F.col("interest")).otherwise(0)
-        return strike_steps() * F.sum(interest).over(passed) - F.sum(interest * strike_steps()).over(passed)
-
-    payout = distance_times_interest(CALL, F.asc("strike")) - distance_times_interest(PUT, F.desc("strike"))
+    chain, slope = Window.partitionBy(*expiry), F.lit(0.0)
+    for place in reversed(range(_FLOAT_DIGITS)):
+        digit = F.floor(F.col("interest") / _DIGIT**place % _DIGIT)
+        so_far = F.sum(F.when(is_call_or_put(), digit).otherwise(0)).over(chain.orderBy("strike"))
+        slope = slope * _DIGIT + (so_far - F.sum(F.when(F.col("type") == PUT, digit).otherwise(0)).over(chain))
+    gain = F.expr(f"CASE type WHEN '{CALL}' THEN pain_strike - strike WHEN '{PUT}' THEN strike - pain_strike END")
     return (
         with_terms(positions, listings)
-        .withColumn("payout", payout)
-        .groupBy(*expiry)
+        .withColumn("slope", slope)
+        .withColumn("pain_strike", F.min(F.expr("if(slope >= 0, strike, NULL)")).over(chain))
+        .groupBy(*expiry, "pain_strike")
         .agg(
-            F.min_by("strike", F.struct("payout", "strike")).alias("pain_strike"),
-            (F.min("payout").cast("double") / STEPS_PER_UNIT).alias("payout"),
+            F.sum(F.col("interest") * F.greatest(gain, F.lit(0))).alias("payout"),
             F.count_distinct("strike").alias("strikes"),
         )
     )
