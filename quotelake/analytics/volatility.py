@@ -12,6 +12,8 @@ from quotelake.operators.components import connected_components
 from quotelake.operators.correlation import close_links, closest_peers, pack_series
 from quotelake.operators.latest import current_quotes
 from quotelake.operators.ranks import group_medians
+from quotelake.operators.salting import SaltedFacts
+from quotelake.session import materialize
 
 MIN_COMMON_HOURS = 10
 
@@ -86,9 +88,11 @@ def correlated_peers(history: DataFrame, listings: DataFrame, count: int = 3) ->
 def correlated_groups(history: DataFrame, listings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """The groups of underlyings that chains of correlations of at least ``threshold`` hold together."""
     series = _volatility_series(history, listings)
-    members = connected_components(series.selectExpr("name AS node"), close_links(series, threshold, MIN_COMMON_HOURS))
+    links = close_links(series, threshold, MIN_COMMON_HOURS)
+    members = materialize(connected_components(series.selectExpr("name AS node"), links), "members")
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "component").selectExpr("node AS underlying", "component AS group_name", "group_size")
+    sized = SaltedFacts(members, ["component"], "node").join(sizes)
+    return sized.selectExpr("node AS underlying", "component AS group_name", "group_size")
 
 
 def _marks(history: DataFrame, listings: DataFrame) -> DataFrame:

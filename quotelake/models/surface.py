@@ -17,30 +17,36 @@ from pyspark.sql import functions as F
 from quotelake.analytics.market import CALL, MARKET_HOUR, hours_to_expiry, is_call_or_put, listed_quotes, with_spot
 from quotelake.functions.clock import HOURS_PER_YEAR, first_hour_ending_from, hour_of
 from quotelake.functions.numbers import finite, interpolate
-from quotelake.functions.pricing import MAX_VOLATILITY, MIN_VOLATILITY, exercise_value, time_value
+from quotelake.functions.pricing import exercise_value, time_value
 from quotelake.operators.latest import current_quotes
+from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import QUOTE_KEY
 
 _CELL_SIZE = 0.02
-_FIT_STEPS = 12
+_MOST_STEPS = 100
+_SETTLED = 1e-4
 _MAX_RHO = 0.99
 # A mark that misses the surface by this much in log variance counts half, and a spike next to nothing.
 _HALF_WEIGHT_MISS = 0.1
+# The regression for the shape divides by a mark's variance, which no weight could make up for beyond this miss.
+_OUTLYING_MISS = 3.0
 
-_FIT = "struct<rho: double, eta: double, term: array<struct<x: double, y: double>>>"
+_FIT = "struct<rho: double, eta: double, term: array<struct<x: double, y: double>>, outliers: long, converged: boolean>"
 
 
 def fit_surfaces(history: DataFrame, listings: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per underlying and hour: ``spot``, ``rho``, ``eta`` and the ``term`` structure as (x = years, y = theta) points.
 
+    Every positive mark takes part; ``outliers`` counts those that the fit found too far off to shape it. A surface is
+    refined until it has ``converged``, and is free of arbitrage even if it has not.
+
     Marks of nearly the same moneyness and volatility are first averaged into one weighted point, so a surface's
     input does not grow with the number of strikes. All surfaces of an Arrow batch are then fitted together.
     """
     marks = listed_quotes(history, listings, finite("mark_iv")).withColumn("years", hours_to_expiry() / HOURS_PER_YEAR)
-    plausible = marks.where(F.col("mark_iv").between(MIN_VOLATILITY, MAX_VOLATILITY))
     cell = F.expr(f"floor(k / sqrt(years) / {_CELL_SIZE})"), F.expr(f"floor(ln(mark_iv) / {_CELL_SIZE})")
     return (
-        with_spot(plausible.where("strike > 0 AND years > 0"), ticks)
+        with_spot(marks.where("mark_iv > 0 AND strike > 0 AND years > 0"), ticks)
         .where("spot IS NOT NULL")
         .withColumn("k", F.expr("ln(strike) - ln(spot)"))
         .groupBy(*MARKET_HOUR, "hour_no", "spot", "years", *cell)
@@ -60,9 +66,10 @@ def value_contracts(surfaces: DataFrame, listings: DataFrame) -> DataFrame:
     spans = surfaces.groupBy("underlying").agg(F.min("hour_no").alias("since"), F.max("hour_no").alias("until"))
     first, last = F.greatest("since", hour_of("listed_at")), F.least("until", first_hour_ending_from("expires_at") - 1)
     contract_hours = (
-        listings.where(is_call_or_put() & (F.col("strike") > 0))
-        .join(spans, "underlying")
+        SaltedFacts(listings.where(is_call_or_put() & (F.col("strike") > 0)), ["underlying"], "symbol")
+        .join(spans)
         .where(first <= last)
+        .repartition("symbol")
         .withColumn("hour_no", F.explode(F.sequence(first, last)))
         .repartition("underlying", "hour_no")
     )
@@ -94,21 +101,31 @@ def _fit(surfaces: pa.Array) -> pa.Array:
     surface_of = np.repeat(np.arange(len(surfaces)), surfaces.value_lengths().to_numpy())
     opens_expiry = (np.diff(surface_of, prepend=-1) != 0) | (np.diff(years, prepend=0) != 0)
     expiry_of = np.cumsum(opens_expiry) - 1
-    theta, smile = pd.Series(variance).groupby(expiry_of).median().to_numpy(), np.ones(len(k))
-    for _ in range(_FIT_STEPS):
-        miss = np.log(variance / (theta[expiry_of] * smile))
+    theta = pd.Series(variance).groupby(expiry_of).median().to_numpy()
+    owners = surface_of[opens_expiry]
+    rho, eta, moving = np.zeros(len(surfaces)), np.zeros(len(surfaces)), np.ones(len(surfaces), bool)
+    miss = np.log(variance / theta[expiry_of])
+    for _ in range(_MOST_STEPS):
         weight = marks / (1 + np.square(np.square(miss / _HALF_WEIGHT_MISS)))
-        theta = theta * np.exp(np.bincount(expiry_of, weight * miss) / np.bincount(expiry_of, weight))
+        # A surface that has settled stays as it is, so it does not depend on the others in its batch.
+        theta = theta * np.exp(moving[owners] * np.bincount(expiry_of, weight * miss) / np.bincount(expiry_of, weight))
         scaled_k = k / np.sqrt(theta * (1 + theta))[expiry_of]
-        rho, eta = _fit_shape(surface_of, scaled_k, variance / theta[expiry_of], weight)
+        used = moving[surface_of] & (np.abs(miss) <= _OUTLYING_MISS)
+        shape = _fit_shape(surface_of, scaled_k, np.where(used, variance / theta[expiry_of], 1), weight * used)
+        rho, eta = np.where(moving, shape, (rho, eta))
         z, skew = eta[surface_of] * scaled_k, rho[surface_of]
         smile = (1 + skew * z + np.sqrt(z * z + 2 * skew * z + 1)) / 2
+        earlier, miss = miss, np.log(variance / (theta[expiry_of] * smile))
+        moving = np.bincount(surface_of, np.abs(miss - earlier) > _SETTLED) > 0
+        if not moving.any():
+            break
 
-    owners = surface_of[opens_expiry]
+    outliers = np.bincount(surface_of, marks * (np.abs(miss) > _OUTLYING_MISS)).astype(np.int64)
     never_falling = pd.Series(theta).groupby(owners).cummax().to_numpy()
     points = pa.StructArray.from_arrays([years[opens_expiry], never_falling], ["x", "y"])
     terms = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(surfaces) + 1)), points)
-    return pa.StructArray.from_arrays([rho, eta, terms], ["rho", "eta", "term"])
+    fields = {"rho": rho, "eta": eta, "term": terms, "outliers": outliers, "converged": ~moving}
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _fit_shape(group: np.ndarray, s: np.ndarray, u: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

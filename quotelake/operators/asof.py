@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.session import materialize
+
 
 def asof_join(facts: DataFrame, series: DataFrame, key: str, time: str) -> DataFrame:
     """Give each fact the other columns of its key's last ``series`` row at or before its ``time``, however old.
 
     ``series`` has at most one row per key and time, and ``time`` is coarse, such as an hour number. Only the distinct
-    (key, time) pairs are sorted together, so the calendar bounds a key's share, not its number of facts.
+    (key, time) pairs are sorted together, so the calendar bounds a key's share, not its number of facts. The facts
+    are needed for those pairs and for the result, so they are computed once and stored.
     """
+    facts = materialize(facts, "facts")
     values = [name for name in series.columns if name not in (key, time)]
     known = series.select(key, time, F.struct(*values).alias("_known"))
     timeline = known.unionByName(facts.select(key, time).distinct(), allowMissingColumns=True)

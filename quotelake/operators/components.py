@@ -1,10 +1,12 @@
 """Connected components by alternating large and small stars (Kiveris et al., "Connected Components in MapReduce
-and Beyond", 2014). The passes needed grow with the logarithm of a chain's length, and edges never multiply.
+and Beyond", 2014). The passes needed grow with the logarithm of a chain's length, edges never multiply, and
+those of a hub are spread over all tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.salting import SaltedFacts
 from quotelake.session import materialize
 
 
@@ -12,7 +14,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every ``node`` its ``component``: the least node that the (``node``, ``neighbour``) edges connect it to."""
     edges = materialize(_downward(edges), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)), "edges")
+        edges = materialize(_small_stars(materialize(_large_stars(edges), "edges")), "edges")
     return nodes.join(edges, "node", "left").select("node", F.coalesce("neighbour", "node").alias("component"))
 
 
@@ -26,7 +28,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_nearby(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("least")), "node")
+    least = edges.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("least"))
+    return SaltedFacts(edges, ["node"], "neighbour").join(least)
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from quotelake.operators.ranks import first_rows
 from quotelake.session import materialize
 
-SERIES_PER_BLOCK = 256
+# Blocks are as large as a task's memory allows, because every series is sent once to each block.
+VALUES_PER_BLOCK = 4_000_000
+MOST_SERIES_PER_BLOCK = 1536
 
 # Correlations are rounded, so that equal ones stay equal whichever tile's summation order produced them.
 _DIGITS = 12
@@ -40,7 +42,7 @@ def pack_series(points: DataFrame, key: str, time: str, value: str) -> DataFrame
     return materialize(packed.selectExpr("name", f"points.{time} AS times", f"points.{value} AS values"), "series")
 
 
-def closest_peers(series: DataFrame, count: int, min_common: int, block_size: int = SERIES_PER_BLOCK) -> DataFrame:
+def closest_peers(series: DataFrame, count: int, min_common: int, block_size: int | None = None) -> DataFrame:
     """For each packed series, the ``count`` others with the highest correlation, ties in the order of their names."""
 
     def best_per_row(tile: Tile) -> pd.DataFrame:
@@ -59,7 +61,7 @@ def closest_peers(series: DataFrame, count: int, min_common: int, block_size: in
     return first_rows(peers, ["name"], [F.desc("correlation"), "peer"], count)
 
 
-def close_links(series: DataFrame, threshold: float, min_common: int, block_size: int = SERIES_PER_BLOCK) -> DataFrame:
+def close_links(series: DataFrame, threshold: float, min_common: int, block_size: int | None = None) -> DataFrame:
     """Edges (``node``, ``neighbour``) that connect the same series as all correlations of ``threshold`` or more do.
 
     A tile gives one edge per series, to the first one it is connected to there, so a tight cluster stays small.
@@ -81,9 +83,11 @@ def close_links(series: DataFrame, threshold: float, min_common: int, block_size
 
 
 def _map_tiles(
-    series: DataFrame, reduce: Callable[[Tile], pd.DataFrame], schema: str, min_common: int, block_size: int
+    series: DataFrame, reduce: Callable[[Tile], pd.DataFrame], schema: str, min_common: int, block_size: int | None
 ) -> DataFrame:
-    blocks = max(1, math.ceil(series.count() / block_size))
+    count, longest = series.agg(F.count("*"), F.max(F.size("times"))).first()
+    block_size = block_size or min(MOST_SERIES_PER_BLOCK, VALUES_PER_BLOCK // (longest or 1) + 1)
+    blocks = max(1, math.ceil(count / block_size))
 
     def per_tile(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         members = members.sort_values("name")
@@ -125,7 +129,16 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_common: int) -> tuple[np
     possible = (common >= min_common) & (squares_x > 0) & (squares_y > 0)
     correlation[~possible] = np.nan
     imprecise = possible & ((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y))
-    for row, column in zip(*np.nonzero(imprecise)):
-        pair = np.stack([left[row], right[column]])[:, has_x[row] * has_y[column] > 0]
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    rows, columns = np.nonzero(imprecise)
+    for some in np.array_split(np.arange(len(rows)), len(rows) * left.shape[1] // VALUES_PER_BLOCK + 1):
+        correlation[rows[some], columns[some]] = _correlate_pairs(left[rows[some]], right[columns[some]])
     return correlation.round(_DIGITS), common
+
+
+def _correlate_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row, centred on the mean of just the common times."""
+    pairs = np.where(np.isnan(left + right), np.nan, [left, right])
+    varies = (np.nanmax(pairs, axis=2) > np.nanmin(pairs, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    spread = np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+    return np.divide(np.vecdot(x, y), spread, out=np.full(len(x), np.nan), where=varies)

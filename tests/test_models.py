@@ -135,13 +135,22 @@ def test_a_surface_values_unquoted_contracts_and_ignores_a_spike(spark):
     terms = {f"{k}-{h}": (k, h) for k in range(80, 125, 5) for h in (100, 400, 900, 2000, 4000)}
     listed = ({"symbol": name, "strike": Decimal(k), "expires_at": at(8 + h)} for name, (k, h) in terms.items())
     marks = {name: true_iv(k, h) for name, (k, h) in terms.items() if k != 105 and h in (400, 2000)} | {"90-400": 4.0}
+    marks |= {"85-2000": 3e38, "115-2000": 1e-40}
     history = builders.history(spark, *({"symbol": name, "mark_iv": iv} for name, iv in marks.items()))
     listings = builders.listings(spark, *listed, {"symbol": "not yet", "listed_at": at(8)}, {"expires_at": at(8)})
     surfaces = surface.fit_surfaces(history, listings, builders.ticks(spark, {}))
+    assert rows_of(surfaces.select("outliers", "converged")) == [(3, True)]
     found = dict(rows_of(surface.value_contracts(surfaces, listings).select("symbol", "model_iv")))
     assert found == pytest.approx({name: true_iv(k, h) for name, (k, h) in terms.items()}, rel=0.005)
 
 
+@pytest.mark.parametrize("mark", [2.0**-10, 64.0])
+def test_an_hour_with_only_extreme_marks_has_a_surface(spark, mark):
+    listings = builders.listings(spark, {})
+    surfaces = surface.fit_surfaces(builders.history(spark, {"mark_iv": mark}), listings, builders.ticks(spark, {}))
+    assert surface.value_contracts(surfaces, listings).first().model_iv == pytest.approx(mark)
+
+
 def test_garch_beats_the_grid_and_reports_its_own_loss(spark, folder):
     def run(squares, alpha, beta):
         level = variance = sum(squares) / len(squares)
