@@ -18,7 +18,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def reading_expression(name: str, data_type: T.DataType) -> str:
+def reading_expression(name: str, data_type: T.DataType, lenient: bool = False) -> str:
     """The SQL expression that reads a text column as ``data_type``.
 
     - A date is ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``; a time of day after it is dropped.
@@ -26,15 +26,20 @@ def reading_expression(name: str, data_type: T.DataType) -> str:
     - A float is in decimal or exponent notation, or is NaN or an infinity.
     - A decimal is rounded half away from zero.
     - A list, map or struct is JSON.
+
+    ``lenient`` also reads what Spark's casts read outside ANSI mode: years with a sign or up to seven digits, integers
+    without digits before the point, and hexadecimal floats.
     """
     text, target = quoted(name), data_type.simpleString()
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         return f"from_json({text}, '{target}')"
-    if isinstance(data_type, T.DateType):
+    if isinstance(data_type, T.DateType) and not lenient:
         text = rf"CASE WHEN {text} RLIKE r'^\s*\d{{4}}(-|\s*\z)' THEN {text} END"
     elif isinstance(data_type, T.IntegralType):
-        text = rf"CASE WHEN {text} RLIKE r'^\s*+[+-]?\d++\.?\d*+\s*+\z' THEN substring_index({text}, '.', 1) END"
-    elif isinstance(data_type, (T.FloatType, T.DoubleType)):
+        whole_part = rf"WHEN {text} RLIKE r'^\s*+[+-]?\d++\.?\d*+\s*+\z' THEN substring_index({text}, '.', 1)"
+        only_fraction = rf"WHEN {text} RLIKE r'^\s*+[+-]?\.\d*+\s*+\z' THEN '0'" if lenient else ""
+        text = f"CASE {whole_part} {only_fraction} END"
+    elif isinstance(data_type, (T.FloatType, T.DoubleType)) and not lenient:
         # The plain cast would also accept hexadecimal notation.
         text = f"CASE WHEN NOT (contains({text}, 'x') OR contains({text}, 'X')) THEN {text} END"
     return f"try_cast({text} AS {target})"

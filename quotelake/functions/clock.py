@@ -11,6 +11,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 SECONDS_PER_DAY = 24 * 3600
 HOURS_PER_YEAR = 365 * 24
+# Dates reach further than timestamps, which end a year after this hour, as they do before its negative.
+LAST_HOUR = 2**63 // MICROS_PER_HOUR - HOURS_PER_YEAR
 
 # Dates outside Spark are ISO text, as in partition folder names; None stands for rows without a date.
 Dates = Collection[str | None]

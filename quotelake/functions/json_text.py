@@ -1,12 +1,14 @@
 """Reading JSON objects whose fields are neither fixed nor consistently typed."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import quoted
 
+_LAST = f"last_{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep the regex engine's stack flat however long a text is.
@@ -18,8 +20,8 @@ _NEXT_STRING_VALUE = rf'\G((?:{_STRING}(?=\s*+:)|[^"]++)*+){_STRING}'
 
 def object_fields(body: Column | str, names: Sequence[str]) -> Column:
     """A struct with the text of each named top-level field, or null if the body is not one JSON object."""
-    fields = ", ".join(f"{quoted(name)}: string" for name in names)
-    return _only_object(body, f"struct<{fields}>")
+    fields = ", ".join(f"{quoted(name)}: string" for name in (*names, _LAST))
+    return _only_object(body, f"struct<{fields}>", lambda found: found.dropFields(_LAST))
 
 
 def is_object(body: Column | str) -> Column:
@@ -37,17 +39,41 @@ def field_kinds(body: Column | str) -> Column:
 
     String values are blanked first. After that the first character of a value's text tells its kind.
     """
-    members = _only_object(F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""'), "map<string, string>")
+    blanked = F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""')
+    members = _only_object(blanked, "map<string, string>", F.map_entries)
     return F.transform(
-        F.map_entries(members),
+        members,
         lambda member: F.struct(member["key"].alias("field_name"), _kind(member["value"]).alias("json_kind")),
     )
 
 
-def _only_object(body: Column | str, object_type: str) -> Column:
-    # The parser would ignore whatever trails the first value. In a list of two it has to read past it.
-    values = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), f"array<{object_type}>", _STRICT)
-    return F.get(F.flatten(F.filter(F.array(values), lambda parsed: F.array_size(parsed) == 2)), 0)
+def is_json_number(text: Column) -> Column:
+    """Whether a text is spelled exactly as a JSON number."""
+    return text.rlike(rf"^{_NUMBER}\z")
+
+
+def with_fields(body: Column | str, values: Column) -> Column:
+    """A JSON object with a struct's fields added at its end, nulls included. Its own fields keep their spelling."""
+    members = F.regexp_extract(body, r"(?s)^\s*+\{\s*+(.*)\}\s*+\z", 1)
+    added = F.substr(F.to_json(values, {"ignoreNullFields": "false"}), F.lit(2))
+    return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(members, F.lit("")), added))
+
+
+def without_fields(body: Column | str, names: Sequence[str]) -> Column:
+    """A JSON object without some top-level fields. The others keep their values, however deeply nested."""
+    members = F.from_json(body, "map<string, variant>")
+    return F.to_json(F.map_filter(members, lambda name, _: ~name.isin(list(names))))
+
+
+def _only_object(body: Column | str, object_type: str, finish: Callable[[Column], Column]) -> Column:
+    # The parser would ignore whatever trails the first value. So the body goes first in a list, and counts only if the
+    # very next element is an object that no body can imitate.
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_LAST}":""}}]')), f"array<{object_type}>", _STRICT)
+
+    def first(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)[_LAST].isNotNull(), finish(F.get(parsed, 0)))
+
+    return F.get(F.flatten(F.transform(F.array(values), lambda parsed: F.array(first(parsed)))), 0)
 
 
 def _kind(text: Column) -> Column:

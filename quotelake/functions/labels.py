@@ -1,6 +1,6 @@
 """Lists of names that say which of several conditions hold for a row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,3 +18,14 @@ def names_where(conditions: Mapping[str, str]) -> Column:
 def differing_fields(left: str, right: str, names: Sequence[str]) -> Column:
     """Which of ``names`` differ between two struct columns. Nulls match, NaNs match and -0.0 matches 0.0."""
     return names_where({name: f"NOT ({left}.{quoted(name)} <=> {right}.{quoted(name)})" for name in names})
+
+
+def distinct_names(names: Iterable[str | None]) -> list[str]:
+    """Names that can be columns side by side: one that is empty, or was seen in any case, gets its place added."""
+    chosen: dict[str, str] = {}
+    for place, given in enumerate(names):
+        name = given or f"_c{place}"
+        while name.lower() in chosen:
+            name = f"{name}_{place}"
+        chosen[name.lower()] = name
+    return list(chosen.values())

@@ -32,6 +32,27 @@ def as_float(text: str, sql_type: str = "FLOAT") -> str:
     return rf"try_cast(regexp_replace({text}, {form}, '\1\4') AS {sql_type})"
 
 
+def as_lenient_date(text: str) -> str:
+    """Text read as a date whose year may have a sign and up to seven digits."""
+    form = r"'(?s)^\s*([+-]?\d{4,7})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*$'"
+    year, month, day = (f"try_cast(regexp_extract({text}, {form}, {group}) AS INTEGER)" for group in (1, 2, 3))
+    return f"try(make_date({year}, coalesce({month}, 1), coalesce({day}, 1)))"
+
+
+def as_lenient_int(text: str) -> str:
+    """Text read as a 32-bit integer that may lack the digits before its point."""
+    return rf"if(regexp_full_match({text}, '\s*[+-]?\.\d*\s*'), 0, {as_int(text)})"
+
+
+def as_lenient_float(text: str) -> str:
+    """Text read as a float that may be hexadecimal."""
+    form = r"'(?i)^\s*([+-]?)0x([0-9a-f]*)\.?([0-9a-f]*)p([+-]?\d+)[fd]?\s*$'"
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, {form}, {group})" for group in (1, 2, 3, 4))
+    digits = f"try_cast('0x' || {whole} || {fraction} AS UBIGINT)"
+    value = f"({sign} || '1')::DOUBLE * {digits} * 2 ** (try_cast({exponent} AS INTEGER) - 4 * len({fraction}))"
+    return f"coalesce({as_float(text)}, try_cast({value} AS FLOAT))"
+
+
 def as_amount(text: str) -> str:
     """Text read as a decimal with two places."""
     return rf"try_cast(regexp_extract({text}, '^\s*({_NUMBER})\s*$', 1) AS DECIMAL(18, 2))"

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.json_text import with_fields
 from quotelake.operators.layers import price_range, volatility_spread
 from quotelake.schemas import FLOAT, schema_of
 from quotelake.sources.documents import parse_documents, set_aside_malformed
@@ -19,6 +20,8 @@ from quotelake.stores.versioned import VersionedFolder
 SPREADS = ("price_diff", "iv_spread")
 
 _INPUTS = schema_of(high=FLOAT, low=FLOAT, best_sell_iv=FLOAT, best_buy_iv=FLOAT)
+# How a document ends after a backfill. Inside a string, these quotes would have to be escaped.
+_CLOSING_SPREADS = r'(?:,|(?<=\{))"price_diff":[\w".+-]++,"iv_spread":[\w".+-]++\}\z'
 _SPACE = re.compile(r"\s*")
 
 
@@ -32,20 +35,17 @@ def backfill_spreads(collection: VersionedFolder, malformed_path: str) -> None:
 def with_spreads(documents: DataFrame) -> DataFrame:
     """Each JSON object's ``doc_id`` and ``body``, now ending in freshly computed spreads."""
     parsed = parse_documents(documents, _INPUTS, keep=["doc_id", "body"])
+    parsed = parsed.withColumn("body", F.regexp_replace("body", _CLOSING_SPREADS, "}"))
     has_old_spreads = F.arrays_overlap(F.json_object_keys("body"), F.lit(list(SPREADS)))
 
     @F.pandas_udf("string")
     def without_spreads(bodies: pd.Series) -> pd.Series:
         return bodies.map(_without_spreads, na_action="ignore")
 
-    # Only the bodies that have old values to cut out are sent to Python.
+    # Only the bodies that have old values somewhere else are sent to Python.
     others = F.coalesce(without_spreads(F.when(has_old_spreads, F.col("body"))), "body")
-    members = F.regexp_extract(F.btrim(others, F.lit(" \t\r\n")), r"(?s)^\{\s*(.*)\}\z", 1)
     spreads = F.struct(price_range().alias("price_diff"), volatility_spread().alias("iv_spread"))
-    parts = parsed.select(
-        "doc_id", members.alias("members"), F.to_json(spreads, {"ignoreNullFields": "false"}).alias("spreads")
-    )
-    return parts.selectExpr("doc_id", "concat('{', members, if(members = '', '', ','), substr(spreads, 2)) AS body")
+    return parsed.select("doc_id", with_fields(others, spreads).alias("body"))
 
 
 def _without_spreads(body: str) -> str:

@@ -1,16 +1,21 @@
 """Keeping the ever-growing clean table small."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake import storage
 from quotelake.errors import RowCountError
 from quotelake.functions.clock import on_dates, utc_date
+from quotelake.operators.latest import latest_per_key
 from quotelake.operators.merge import dates_in
 from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import DATE, LONG, QUOTE_COLUMNS, QUOTE_HISTORY, schema_of
+from quotelake.session import materialize
 from quotelake.sinks.files import MAX_ROWS_PER_FILE, write_folder
 from quotelake.sources.files import read_folder
+from quotelake.stores.tables import Table
 from quotelake.stores.versioned import VersionedFolder
 
 COMPACTED = schema_of(QUOTE_HISTORY, copies=LONG)
@@ -34,35 +39,54 @@ def without_copies(history: DataFrame) -> DataFrame:
 def compact(table: VersionedFolder, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Rewrite a table without the copies that reruns appended, as few files sorted by hour and symbol.
 
-    The new files take over only if their ``copies`` account for every old row.
+    Only the dates that have been added to since the last compaction are rewritten, and the new files take over only
+    if their ``copies`` account for every old row.
     """
-    history = table.read()
+    stored = table.read()
+    dates = dates_in(stored.where("copies IS NULL")) if "copies" in stored.columns else None
+    if dates == []:
+        return
+    history = table.read(dates)
 
     def check(rewritten: DataFrame) -> None:
         before, after = (frame.agg(_rows_represented(frame)).first()[0] for frame in (history, rewritten))
         if before != after:
             raise RowCountError(f"The compacted files stand for {after} rows instead of {before}")
 
-    table.publish(without_copies(history), check=check, sort_by=["hour", "symbol"], max_rows_per_file=max_rows_per_file)
+    table.publish(without_copies(history), dates, check, ["hour", "symbol"], max_rows_per_file)
 
 
 def archive_expired(live: VersionedFolder, listings: DataFrame, archive_path: str) -> None:
     """Move the rows of contracts that had expired by the last load to an archive partitioned by expiry date.
 
     The live table changes only after the archive is written. If a run dies in between, the next one skips the rows
-    that the archive already has.
+    that the archive already has. A narrow pass finds the dates that lose rows, and only those are joined and rewritten.
     """
     history = live.read()
-    cutoff = history.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-    expired = expiry_dates(listings.where(F.col("expires_at") <= F.timestamp_micros(F.lit(cutoff).cast("long"))))
-    by_symbol = SaltedFacts(history, ["symbol"], "row_id")
-    moving = by_symbol.join(expired)
-    if storage.list_names(live.spark, archive_path):
-        archived = read_folder(live.spark, archive_path, ARCHIVED)
-        same_expiries = archived.where(on_dates(dates_in(moving, "expiry_date"), "expiry_date"))
-        moving = moving.join(same_expiries, "row_id", "left_anti")
-    write_folder(moving.select(*history.columns, "expiry_date"), archive_path, "append", partition_by=["expiry_date"])
-    live.publish(by_symbol.join(expired, "left_anti").select(*history.columns))
+    summary = history.groupBy("symbol", "date").agg(F.count("*").alias("count"), F.max("loaded_at").alias("loaded_at"))
+    summary = materialize(summary, "contract-days")
+    expired = _expired_by(listings, summary.agg(F.unix_micros(F.max("loaded_at"))).first()[0])
+    if dates := dates_in(summary.join(expired, "symbol")):
+        by_symbol = SaltedFacts(live.read(dates), ["symbol"], "row_id", summary)
+        rows = materialize(by_symbol.join(expired, "left").select(*history.columns, "expiry_date"), "expiring")
+        live.publish(_archive(rows, archive_path), dates)
+
+
+def compact_and_archive(table: Table, listings: DataFrame, cutoff_micros: int | None, archive_path: str) -> None:
+    """Leave each distinct quote once: in the archive if its contract had expired by the cutoff, else in the table.
+
+    This is for the table that the clean job appends to, with or without row numbers, and it keeps its columns. It
+    changes only after the archive is written, so the run can be repeated or interrupted at any point.
+    """
+    history = table.read(allow_empty=True)
+    if "row_id" in history.columns:
+        distinct = latest_per_key(history, QUOTE_COLUMNS, F.bitwise_not("row_id"))
+    else:
+        distinct = history.dropDuplicates(list(QUOTE_COLUMNS))
+    counts = history.groupBy("symbol").count()
+    by_symbol = SaltedFacts(distinct.withColumn("_quote", F.xxhash64(*QUOTE_COLUMNS)), ["symbol"], "_quote", counts)
+    rows = by_symbol.join(_expired_by(listings, cutoff_micros), "left").select(*history.columns, "expiry_date")
+    table.replace(_archive(materialize(rows, "expiring"), archive_path, QUOTE_COLUMNS))
 
 
 def expiry_dates(listings: DataFrame) -> DataFrame:
@@ -70,5 +94,21 @@ def expiry_dates(listings: DataFrame) -> DataFrame:
     return listings.select("symbol", utc_date("expires_at").alias("expiry_date"))
 
 
+def _expired_by(listings: DataFrame, cutoff_micros: int | None) -> DataFrame:
+    return expiry_dates(listings.where(F.unix_micros("expires_at") <= F.lit(cutoff_micros)))
+
+
+def _archive(rows: DataFrame, archive_path: str, identity: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Add the rows that have an ``expiry_date`` to the archive, unless it holds them already; return the others."""
+    spark, moving = rows.sparkSession, rows.where("expiry_date IS NOT NULL")
+    if storage.list_names(spark, archive_path):
+        same_expiries = on_dates(dates_in(moving, "expiry_date"), "expiry_date")
+        archived = read_folder(spark, archive_path, rows.schema).where(same_expiries)
+        known = archived.select(F.struct(*identity).alias("_known"))
+        moving = moving.join(known, F.struct(*identity) == F.col("_known"), "left_anti")
+    write_folder(moving, archive_path, "append", partition_by=["expiry_date"])
+    return rows.where("expiry_date IS NULL").drop("expiry_date")
+
+
 def _rows_represented(history: DataFrame) -> Column:
     return F.sum(F.coalesce("copies", F.lit(1)) if "copies" in history.columns else F.lit(1))

@@ -13,7 +13,8 @@ from quotelake.operators.layers import curate_quotes, type_quotes
 from quotelake.operators.merge import dates_in, merge_rows, unseen_rows
 from quotelake.schemas import QUOTE_KEY
 from quotelake.session import materialize
-from quotelake.sinks.files import write_folder
+from quotelake.sinks.files import add_unseen
+from quotelake.stores.collections import Collection
 from quotelake.stores.dated import DatedFolder
 from quotelake.stores.tables import Table
 from quotelake.stores.versioned import VersionedFolder
@@ -48,10 +49,10 @@ def append_unseen(raw: DataFrame, table: Table) -> AppendResult:
 def upsert_quotes(raw: DataFrame, target: VersionedFolder, quarantine_path: str) -> DataFrame:
     """Apply late and restated raw quotes to a table with one row per key; return its rows, each with an ``action``.
 
-    Records without a complete key cannot be placed and are added to ``quarantine_path`` as they came.
+    Records without a complete key cannot be placed and are added to ``quarantine_path`` as they came, once.
     """
     typed = type_quotes(raw.withColumn("record", F.struct("*")), ["record_id", "record"])
-    if keyless := write_folder(typed.where(~has_full_key()).select("record.*"), quarantine_path, "append"):
+    if keyless := add_unseen(typed.where(~has_full_key()).select("record.*"), quarantine_path):
         log.warning("%d records lack a date, hour or symbol; see %s", keyless, quarantine_path)
     batch, stored, dates = latest_quotes(typed, "record_id"), target.read(), dates_in(typed)
     merged = merge_rows(stored.where(on_dates(dates)), batch, QUOTE_KEY, tell_unchanged=True)
@@ -64,14 +65,18 @@ def merge_curated(history: DataFrame, collection: VersionedFolder) -> DataFrame:
 
     Returns the collection's documents, each with an ``action``.
     """
-    curated = curate_quotes(history, keep=["row_id"])
-    batch = latest_per_key(curated, QUOTE_KEY, "row_id").drop("row_id")
-    stored, dates = collection.read(), dates_in(curated)
-    merged = materialize(merge_rows(stored.where(on_dates(dates)), batch, QUOTE_KEY), "merged")
+    batch = materialize(_newest_trades(history, "row_id"), "batch")
+    stored, dates = collection.read(), dates_in(batch)
+    merged = merge_rows(stored.where(on_dates(dates)), batch, QUOTE_KEY)
     collection.publish(merged.drop("action"), dates)
     return _with_other_dates(merged, stored, dates)
 
 
+def merge_late_quotes(raw: DataFrame, collection: Collection) -> None:
+    """Merge the newest traded version of each raw quote into the collection that the curated job appends to."""
+    collection.merge(_newest_trades(type_quotes(raw, ["record_id"]), "record_id"), QUOTE_KEY)
+
+
 def refresh_curated(history: DataFrame, layer: DatedFolder) -> list[str]:
     """Rebuild the dates of the curated layer that have been loaded to since the last refresh, and return them.
 
@@ -91,5 +96,9 @@ def refresh_curated(history: DataFrame, layer: DatedFolder) -> list[str]:
     return dates
 
 
+def _newest_trades(quotes: DataFrame, order: str) -> DataFrame:
+    return latest_per_key(curate_quotes(quotes, keep=[order]), QUOTE_KEY, order).drop(order)
+
+
 def _with_other_dates(merged: DataFrame, stored: DataFrame, dates: Dates) -> DataFrame:
     return merged.unionByName(stored.where(off_dates(dates)).withColumn("action", F.lit("kept")))

@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.clock import on_dates
 from quotelake.maintenance.backfill import SPREADS, backfill_spreads
-from quotelake.maintenance.housekeeping import ARCHIVED, COMPACTED, archive_expired, compact, expiry_dates
-from quotelake.maintenance.loads import append_unseen, merge_curated, refresh_curated, upsert_quotes
+from quotelake.maintenance.housekeeping import (
+    ARCHIVED,
+    COMPACTED,
+    archive_expired,
+    compact,
+    compact_and_archive,
+    expiry_dates,
+)
+from quotelake.maintenance.loads import append_unseen, merge_curated, merge_late_quotes, refresh_curated, upsert_quotes
+from quotelake.maintenance.rollback import take_back_loads
 from quotelake.maintenance.terms import TERMS, with_listed_terms
 from quotelake.maintenance.versions import version_history
 from quotelake.operators.latest import latest_per_key, latest_quotes
 from quotelake.operators.salting import SaltedFacts
-from quotelake.plans.jobs import CLEAN_TABLE
+from quotelake.plans.jobs import CLEAN_TABLE, CURATED_COLLECTION, run_clean_job, run_curated_job
+from quotelake.quality.history import load_audit
 from quotelake.schemas import (
     CLEAN,
     CURATED,
@@ -26,10 +35,12 @@ from quotelake.schemas import (
 )
 from quotelake.session import scratch_folder
 from quotelake.sources.documents import parse_documents
-from quotelake.sources.exports import read_export, read_exports
+from quotelake.sources.exports import export_path, read_export, read_exports
 from quotelake.sources.files import read_folder
+from quotelake.sources.queries import restored_collection
+from quotelake.stores.collections import JsonCollection
 from quotelake.stores.dated import DatedFolder
-from quotelake.stores.scratch import scratch_table
+from quotelake.stores.scratch import scratch_table, table_view
 from quotelake.stores.versioned import VersionedFolder
 
 
@@ -45,7 +56,7 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row per key after the raw quotes are applied to the history, with what happened to each."""
     raw, history = read_exports(spark, data_dir, "raw_quotes", "quote_history")
     folder = scratch_folder(spark, "upsert")
-    target = VersionedFolder(spark, f"{folder}/current", CLEAN, by_date=True)
+    target = VersionedFolder(spark, f"{folder}/current", CLEAN, partition_by="date")
     target.publish(latest_quotes(history, "row_id"))
     return upsert_quotes(raw, target, f"{folder}/keyless")
 
@@ -54,11 +65,45 @@ def merge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the curated history is merged into the stored documents, with what happened to each."""
     documents, history = read_exports(spark, data_dir, "quote_docs", "quote_history")
     folder = scratch_folder(spark, "collection")
-    collection = VersionedFolder(spark, folder, CURATED_DOCUMENT, by_date=True, file_format="json")
+    collection = VersionedFolder(spark, folder, CURATED_DOCUMENT, partition_by="date", file_format="json")
     collection.publish(latest_per_key(parse_documents(documents), QUOTE_KEY, "doc_id").drop("doc_id"))
     return merge_curated(history, collection)
 
 
+def merge_into_curated_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents after the curated job has added the history and the raw quotes are merged in by key."""
+    raw, history = read_exports(spark, data_dir, "raw_quotes", "quote_history")
+    collection = restored_collection(spark, data_dir)
+    run_curated_job(table_view(history, CLEAN_TABLE), scratch_folder(spark, "curated"), collection)
+    merge_late_quotes(raw, collection)
+    return parse_documents(collection.bodies(allow_empty=True), CURATED_DOCUMENT, keep=(), far_years=True)
+
+
+def maintain_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table and archive, after the clean job has added to the history and that table is compacted and archived."""
+    raw, history = export_path(data_dir, "raw_quotes"), read_export(spark, data_dir, "quote_history")
+    folder, table = scratch_folder(spark, "upkeep"), scratch_table(spark, CLEAN_TABLE)
+    table.append(history.select(*QUOTE_COLUMNS))
+    run_clean_job(spark, None, raw, f"{folder}/clean", table)
+    last_load = history.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    compact_and_archive(table, read_export(spark, data_dir, "option_listings"), last_load, f"{folder}/archive")
+    stores = {"live": table.read(allow_empty=True), "archive": read_folder(spark, f"{folder}/archive", CLEAN)}
+    live, archived = (rows.select(F.lit(name).alias("store"), *QUOTE_COLUMNS) for name, rows in stores.items())
+    return live.union(archived)
+
+
+def roll_back_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated documents after the last load, and every load that was a rerun, have been taken back."""
+    history, folder = read_export(spark, data_dir, "quote_history"), scratch_folder(spark, "rollback")
+    table, collection = scratch_table(spark, CLEAN_TABLE), JsonCollection(spark, f"{folder}/{CURATED_COLLECTION}")
+    table.append(history)
+    run_curated_job(table, f"{folder}/curated", collection)
+    reruns = load_audit(history).where("is_rerun").select("load_id")
+    load_ids = [load_id for (load_id,) in reruns.union(history.agg(F.max_by("load_id", "row_id"))).collect()]
+    take_back_loads(table, f"{folder}/curated", collection, load_ids)
+    return collection.read(CURATED, allow_empty=True)
+
+
 def refresh_curated_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated layer, built without the last load and then refreshed; ``refreshed`` marks the rebuilt dates."""
     history = read_export(spark, data_dir, "quote_history")
@@ -72,7 +117,7 @@ def refresh_curated_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as it reads after compaction."""
     history = read_export(spark, data_dir, "quote_history")
-    table = VersionedFolder(spark, scratch_folder(spark, "history"), COMPACTED, by_date=True, initial=history)
+    table = VersionedFolder(spark, scratch_folder(spark, "history"), COMPACTED, partition_by="date", initial=history)
     compact(table)
     return table.read()
 
@@ -81,7 +126,7 @@ def archive_expired_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``store`` in which each history row is found after expired contracts are archived."""
     history, listings = read_exports(spark, data_dir, "quote_history", "option_listings")
     folder = scratch_folder(spark, "history")
-    live = VersionedFolder(spark, f"{folder}/live", QUOTE_HISTORY, initial=history)
+    live = VersionedFolder(spark, f"{folder}/live", QUOTE_HISTORY, partition_by="date", initial=history)
     archive_expired(live, listings, f"{folder}/archive")
     archived = read_folder(spark, f"{folder}/archive", ARCHIVED).withColumn("store", F.lit("archive"))
     remaining = SaltedFacts(live.read(), ["symbol"], "row_id").join(expiry_dates(listings), "left")

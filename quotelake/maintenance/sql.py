@@ -4,9 +4,10 @@ import string
 
 from quotelake.functions.sql import as_float, columns, differing, utc
 from quotelake.maintenance.terms import TERMS
-from quotelake.operators.sql import CLEAN_LAYER, HAS_KEY, QUOTE, TYPED_RAW, curated, newest
+from quotelake.operators.sql import CLEAN_LAYER, CURATED_LAYER, HAS_KEY, QUOTE, TYPED_RAW, curated, newest
+from quotelake.quality.sql import LOAD_AUDIT
 from quotelake.schemas import QUOTE_KEY, VALUE_COLUMNS
-from quotelake.sources.sql import JSON_OBJECTS, TYPED_DOCUMENTS
+from quotelake.sources.sql import DOCUMENTS_WITH_SPREADS, JSON_OBJECTS, TYPED_DOCUMENTS
 
 _SAME_KEY = " AND ".join(f"batch.{name} IS NOT DISTINCT FROM target.{name}" for name in QUOTE_KEY)
 
@@ -81,3 +82,26 @@ fixed AS (
 SELECT fixed.*, {differing("fixed", "quotes", TERMS)} AS repaired
 FROM fixed JOIN quotes USING (row_id) WHERE len(repaired) > 0
 """
+
+_LATE_TRADES = newest(curated(TYPED_RAW), "record_id", "true")
+_EQUAL_KEYS = " AND ".join(f"d.{name} IS NOT DISTINCT FROM b.{name}" for name in QUOTE_KEY)
+
+MERGED_CURATED_COLLECTION = f"""
+WITH d AS (SELECT * EXCLUDE (doc_id) FROM {DOCUMENTS_WITH_SPREADS} UNION ALL BY NAME {CURATED_LAYER}),
+b AS (SELECT {QUOTE}, price_diff, iv_spread FROM {_LATE_TRADES})
+SELECT d.* FROM d ANTI JOIN b ON {_EQUAL_KEYS}
+UNION ALL SELECT b.*, d.desk_note, d.reviewed, d.tags FROM b LEFT JOIN d ON {_EQUAL_KEYS}
+"""
+
+MAINTAINED_STORES = f"""
+SELECT if(expires_at <= (SELECT max(loaded_at) FROM quote_history), 'archive', 'live') AS store, quotes.*
+FROM (SELECT {QUOTE} FROM quote_history UNION {CLEAN_LAYER}) AS quotes LEFT JOIN option_listings USING (symbol)
+"""
+
+CURATED_WITHOUT_BAD_LOADS = f"""
+WITH remaining AS (
+  SELECT {QUOTE} FROM quote_history
+  WHERE load_id != (SELECT arg_max(load_id, row_id) FROM quote_history)
+    AND load_id NOT IN (SELECT load_id FROM ({LOAD_AUDIT}) WHERE is_rerun))
+SELECT * FROM {curated("remaining")}
+"""

@@ -27,20 +27,25 @@ def version_history(history: DataFrame, block_size: int | None = None) -> DataFr
     """
     keyed = history.where(has_full_key())
     keys = keyed.groupBy(*QUOTE_KEY).agg(
-        F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.min("loaded_at").alias("valid_from")
+        F.count("*").alias("count"),
+        F.min("row_id").alias("row_id"),
+        F.max("row_id").alias("last_row_id"),
+        F.min("loaded_at").alias("valid_from"),
     )
+    keys = materialize(keys, "quote-keys")
     # Most quotes are appended once. They need no comparison, so their values are never sorted.
-    untouched = keys.where("rows = 1").selectExpr(
+    untouched = keys.where("count = 1").selectExpr(
         *QUOTE_KEY, "1 AS version_no", "row_id", "valid_from", "NULL AS valid_to", "array() AS changed_columns"
     )
-    repeated = SaltedFacts(keyed, QUOTE_KEY, "row_id").join(keys.where("rows > 1"), "left_semi")
-    return untouched.union(_compared_versions(repeated, block_size or _block_size(history)))
+    repeated = SaltedFacts(keyed, QUOTE_KEY, "row_id", keys).join(keys.where("count > 1"), "left_semi")
+    return untouched.union(_compared_versions(repeated, block_size or _block_size(keys)))
 
 
-def _block_size(history: DataFrame) -> int:
+def _block_size(keys: DataFrame) -> int:
     # Ids may be sparse, and a few stray ones must not stretch the blocks.
-    low, high = history.agg(F.percentile_approx("row_id", [0.01, 0.99], 1000)).first()[0] or (0, 0)
-    return max(MIN_BLOCK_SIZE, (high - low) // MAX_BLOCKS)
+    ends = F.percentile_approx("row_id", 0.01, 1000), F.percentile_approx("last_row_id", 0.99, 1000)
+    low, high = keys.agg(*ends).first()
+    return max(MIN_BLOCK_SIZE, ((high or 0) - (low or 0)) // MAX_BLOCKS)
 
 
 def _compared_versions(history: DataFrame, block_size: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The true outcome of each job, from its status messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.json_text import object_fields
@@ -34,29 +34,36 @@ def parse_reports(messages: DataFrame) -> DataFrame:
 
 
 def job_outcomes(reports: DataFrame) -> DataFrame:
-    """One row per ``task_id`` with the ``outcome`` of its latest attempt, from a batch or a stream of parsed reports.
+    """One row per ``task_id`` with the ``outcome`` of its latest attempt, from parsed reports.
 
     Only the newest report of each status matters, so the order of arrival does not, and a job's state is a few
     values however many messages it sends. ``attempts`` counts every RUNNING message that it is given.
     """
+    jobs = with_outcome(newest_reports(reports, F.expr(f"count_if(status = '{Status.RUNNING}') AS attempts")))
+    return jobs.select("task_id", "outcome", "attempts", "started_at", "completed_at", "last_report_at", "fail_reason")
+
+
+def newest_reports(reports: DataFrame, *totals: Column) -> DataFrame:
+    """Per job: any ``totals``, its ``last_report_at``, and its newest report of each status, named after it."""
     newest = (
         F.expr(f"max(if(status = '{status}', struct(end_time, message_id, fail_reason), NULL)) AS {status}")
         for status in Status
     )
-    totals = F.expr(f"count_if(status = '{Status.RUNNING}') AS attempts"), F.max("end_time").alias("last_report_at")
-    jobs = reports.where("is_report").groupBy("task_id").agg(*totals, *newest)
+    last_report_at = F.max("end_time").alias("last_report_at")
+    return reports.where("is_report").groupBy("task_id").agg(*totals, last_report_at, *newest)
+
+
+def with_outcome(jobs: DataFrame) -> DataFrame:
+    """Add to ``newest_reports`` each job's ``outcome``, ``started_at``, ``completed_at`` and ``fail_reason``."""
     in_latest_attempt = (
         f"WHEN {status}.end_time >= coalesce({Status.RUNNING}.end_time, {status}.end_time) THEN '{status}'"
         for status in GRAVEST_FIRST
     )
     reasons = (f"WHEN '{status}' THEN {status}.fail_reason" for status in FAILURES)
     return jobs.withColumn("outcome", F.expr(f"CASE {' '.join(in_latest_attempt)} END")).selectExpr(
-        "task_id",
-        "outcome",
-        "attempts",
+        "*",
         f"{Status.RUNNING}.end_time AS started_at",
         f"{Status.COMPLETED}.end_time AS completed_at",
-        "last_report_at",
         f"CASE outcome {' '.join(reasons)} END AS fail_reason",
     )
 

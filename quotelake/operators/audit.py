@@ -29,15 +29,13 @@ def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def log_preview(stored: DataFrame, path: str) -> None:
-    """Log a few rows of what was written. Nothing is read unless the log would show them."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("Preview of %s:\n%s", path, "\n".join(map(str, stored.take(PREVIEW_ROWS))))
+    """Log a few rows of what was written."""
+    log.info("Preview of %s:\n%s", path, "\n".join(map(str, stored.take(PREVIEW_ROWS))))
 
 
 def log_counts(labels: DataFrame, title: str) -> None:
-    """Log how often each of a fixed set of labels occurs in a frame of one column, if the log would show it."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", title, dict(sorted(labels.groupBy(*labels.columns).count().collect())))
+    """Log how often each of a fixed set of labels occurs in a frame of one column."""
+    log.info("%s: %s", title, dict(sorted(labels.groupBy(*labels.columns).count().collect())))
 
 
 def null_counts(frame: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ def project(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*map(quoted, names))
 
 
-def conform(frame: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+def conform(frame: DataFrame, schema: T.StructType, keep: Sequence[str] = (), lenient: bool = False) -> DataFrame:
     """Give a frame the columns and types of ``schema``, after the columns in ``keep``.
 
     A value that cannot be read as its type becomes null and its row stays. A missing column is an error.
     """
     _require_columns(frame, [*keep, *schema.names])
     types = {field.name.lower(): field.dataType for field in frame.schema}
-    columns = (f"{_converted(field, types[field.name.lower()])} AS {quoted(field.name)}" for field in schema)
+    columns = (f"{_converted(field, types[field.name.lower()], lenient)} AS {quoted(field.name)}" for field in schema)
     return frame.selectExpr(*map(quoted, keep), *columns)
 
 
@@ -32,11 +32,11 @@ def computed_once(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("inline(array(struct(*)))")
 
 
-def _converted(field: T.StructField, found: T.DataType) -> str:
+def _converted(field: T.StructField, found: T.DataType, lenient: bool) -> str:
     if found == field.dataType:
         return quoted(field.name)
     if found == TEXT:
-        return reading_expression(field.name, field.dataType)
+        return reading_expression(field.name, field.dataType, lenient)
     return f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()})"
 
 

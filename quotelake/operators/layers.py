@@ -13,7 +13,7 @@ from quotelake.schemas import CLEAN, QUOTE_COLUMNS
 
 def type_quotes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The quote columns of all-text rows with their clean types, after the columns in ``keep``."""
-    return conform(raw, CLEAN, keep)
+    return conform(raw, CLEAN, keep, lenient=True)
 
 
 def clean_quotes(raw: DataFrame) -> DataFrame:
@@ -26,8 +26,12 @@ def clean_quotes(raw: DataFrame) -> DataFrame:
 
 def curate_quotes(clean: DataFrame, fractional: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The traded quotes, with a decimal strike and the two spreads, after the columns in ``keep``."""
-    traded = project(clean, [*keep, *QUOTE_COLUMNS]).where(is_traded(fractional))
-    return traded.withColumns(
+    return with_curated_values(project(clean, [*keep, *QUOTE_COLUMNS]).where(is_traded(fractional)))
+
+
+def with_curated_values(clean: DataFrame) -> DataFrame:
+    """Make the strike a decimal and add the two spreads."""
+    return clean.withColumns(
         {"strike": read_amount("strike"), "price_diff": price_range(), "iv_spread": volatility_spread()}
     )
 

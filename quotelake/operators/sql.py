@@ -1,6 +1,15 @@
 """The steps between the layers, as DuckDB SQL."""
 
-from quotelake.functions.sql import as_amount, as_date, as_float, as_int, columns
+from quotelake.functions.sql import (
+    as_amount,
+    as_date,
+    as_float,
+    as_int,
+    as_lenient_date,
+    as_lenient_float,
+    as_lenient_int,
+    columns,
+)
 from quotelake.schemas import MEASURES, QUOTE_COLUMNS
 
 QUOTE = columns(QUOTE_COLUMNS)
@@ -11,10 +20,12 @@ HAS_KEY = "date IS NOT NULL AND hour IS NOT NULL AND symbol IS NOT NULL"
 HAS_HOUR = "date IS NOT NULL AND hour BETWEEN 0 AND 23"
 
 
-def typed(source: str) -> str:
+def typed(source: str, lenient: bool = True) -> str:
     """All-text quotes with their clean types; other columns stay."""
-    measures = ", ".join(f'{as_float(columns([name]))} AS "{name}"' for name in MEASURES)
-    return f"(SELECT * REPLACE ({as_date('date')} AS date, {as_int('hour')} AS hour, {measures}) FROM {source})"
+    readings = (as_lenient_date, as_lenient_int, as_lenient_float) if lenient else (as_date, as_int, as_float)
+    date, whole, measure = readings
+    measures = ", ".join(f'{measure(columns([name]))} AS "{name}"' for name in MEASURES)
+    return f"(SELECT * REPLACE ({date('date')} AS date, {whole('hour')} AS hour, {measures}) FROM {source})"
 
 
 def curated(source: str, condition: str = IS_TRADED) -> str:

@@ -13,7 +13,7 @@ from quotelake.plans.jobs import CLEAN_TABLE, CURATED_COLLECTION
 from quotelake.plans.launcher import JOB_TYPES, JobRequest, launch
 from quotelake.schemas import STANDARD_HEADER
 from quotelake.sources.files import FILE_FORMATS
-from quotelake.sources.jdbc import BY_HOUR
+from quotelake.sources.jdbc import BY_HOUR, Split
 from quotelake.stores.collections import Collection, JsonCollection, MongoCollection
 from quotelake.stores.databases import JdbcTable
 from quotelake.stores.tables import CatalogTable, Table
@@ -50,16 +50,18 @@ def build_parser() -> argparse.ArgumentParser:
     flag("--basePath", help="root of the input tree; key=value folders below it become columns")
     flag("--format", default="CSV", choices=FILE_FORMATS, help="format of the raw job's input")
     flag("--pattern", help="land only files with such a name, for example *.csv")
-    flag("--header", type=_header, default=STANDARD_HEADER, help="expected columns with commas between, or 'any'")
+    flag("--header", type=_header, help="expected columns with commas between, or 'standard'; else most files' own")
     flag("--rejectedPath", help="folder for the list of files with another header")
     flag("--oneLineRecords", action="store_true", help="no field spans lines, which makes large files cheaper to read")
-    flag("--numberRows", action="store_true", help="give the clean table the row and load numbers that reports need")
+    flag("--numberRows", action="store_true", help="add the raw delivery order, or the clean row and load numbers")
     flag("--fractional", action="store_true", help="also curate trades of less than one contract")
     flag("--singleFile", action="store_true", help="write one Parquet file; for small outputs only")
-    flag("--requireOutput", action="store_true", help="fail if no rows are written")
+    flag("--requireOutput", action="store_true", help="fail, and overwrite nothing, if there are no rows")
     flag("--table", default=CLEAN_TABLE, help="name of the clean table")
     flag("--jdbcUrl", help=f"database of the clean table; credentials in {' and '.join(JDBC_CREDENTIALS.values())}")
     flag("--jdbcClass", help="JDBC class to connect with, needed if its jar comes with --jars or --packages")
+    flag("--splitColumn", help="indexed number or date column by which connections share a read; by default the hour")
+    flag("--splitParts", type=int, default=BY_HOUR.parts, help="with --splitColumn, the number of connections")
     flag("--tablePath", help="without --jdbcUrl, the folder of the clean table in Spark's catalog")
     flag("--mongoDb", help=f"MongoDB database of the curated collection; its address in {MONGO_URI}")
     flag("--mongoCollection", default=CURATED_COLLECTION, help="name of the curated collection")
@@ -96,12 +98,13 @@ def request_from(spark: SparkSession, arguments: argparse.Namespace) -> JobReque
         number_rows=arguments.numberRows,
         fractional=arguments.fractional,
         single_file=arguments.singleFile,
+        require_files=True,
         require_output=arguments.requireOutput,
     )
 
 
 def _header(text: str) -> list[str] | None:
-    return None if text == "any" else text.split(",")
+    return {"any": None, "standard": list(STANDARD_HEADER)}.get(text, text.split(","))
 
 
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> Table | None:
@@ -109,7 +112,8 @@ def _table(spark: SparkSession, arguments: argparse.Namespace) -> Table | None:
         properties = {name: os.environ[key] for name, key in JDBC_CREDENTIALS.items() if key in os.environ}
         if arguments.jdbcClass:
             properties["driver"] = arguments.jdbcClass
-        return JdbcTable(spark, arguments.jdbcUrl, arguments.table, properties, BY_HOUR)
+        split = Split(arguments.splitColumn, arguments.splitParts) if arguments.splitColumn else BY_HOUR
+        return JdbcTable(spark, arguments.jdbcUrl, arguments.table, properties, split)
     return CatalogTable(spark, arguments.table, arguments.tablePath) if arguments.tablePath else None
 
 

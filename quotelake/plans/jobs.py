@@ -1,4 +1,4 @@
-"""The raw, clean and curated jobs. Each returns the number of rows that it wrote.
+"""The raw, clean and curated jobs. Each takes the ``writing`` options of ``fan_out`` and returns the rows it wrote.
 
 Folders are overwritten while the table and the collection are appended to, so running a job twice repeats rows in
 the latter. ``plans.resumable`` and the ``maintenance`` package have loads that can be repeated safely.
@@ -8,14 +8,19 @@ import functools
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from quotelake.functions.labels import distinct_names
+from quotelake.operators.audit import require_rows
 from quotelake.operators.layers import clean_quotes, curate_quotes
-from quotelake.schemas import STANDARD_HEADER
+from quotelake.schemas import DROP_FOLDERS, STANDARD_HEADER
+from quotelake.session import materialize, scratch_folder
 from quotelake.sinks.files import fan_out, write_folder
-from quotelake.sources.files import read_files
-from quotelake.sources.headers import files_without_keys, records_by_header
-from quotelake.sources.landing import read_landing
+from quotelake.sources.deliveries import header_lines
+from quotelake.sources.files import SEPARATORS, read_files, read_folder
+from quotelake.sources.headers import file_layouts, files_without_keys, records_by_feed, records_by_header
+from quotelake.sources.landing import ORIGIN, header_names, read_landing, with_delivery_order
 from quotelake.stores.collections import Collection
 from quotelake.stores.history import append_load
 from quotelake.stores.tables import Table
@@ -37,24 +42,59 @@ def run_raw_job(
     header: Sequence[str] | None = STANDARD_HEADER,
     rejected_path: str | None = None,
     multi_line: bool = True,
-    single_file: bool = False,
+    number_rows: bool = False,
+    require_files: bool = False,
+    **writing: bool,
 ) -> int:
     """Land delivered files as Parquet with every value still text, so that later jobs can be rerun from it.
 
-    Files with another header than ``header`` are reported rather than misread; see ``read_landing``.
+    Files with another header than ``header`` are reported rather than misread; with ``require_files``, the old layer
+    stays and the job fails if that leaves none. ``number_rows`` adds the delivery order that the curated stream needs.
     """
-    records = read_landing(spark, base_path, input_path, file_format, pattern, header, rejected_path, multi_line)
-    return fan_out(records, output_path, single_file=single_file)
+    source = base_path, input_path, file_format, pattern, header, rejected_path, multi_line
+    records = read_landing(spark, *source, require_files=require_files, keep_origin=number_rows)
+    return fan_out(with_delivery_order(records).drop(ORIGIN) if number_rows else records, output_path, **writing)
 
 
-def run_raw_job_by_header(files: DataFrame, output_path: str, rejected_path: str) -> int:
-    """Land CSV and TSV files of any layout in one raw folder, matching their columns by name.
+def run_raw_job_by_header(spark: SparkSession, input_path: str, output_path: str, rejected_path: str) -> int:
+    """Land the CSV and TSV files at a path in one raw folder, whatever their layout, matching columns by name.
 
     This rescues files that ``run_raw_job`` rejects. Only those without the key columns go to ``rejected_path``.
     """
-    if rejected := write_folder(files_without_keys(files), rejected_path):
+    layouts = file_layouts(spark, input_path)
+    if rejected := write_folder(files_without_keys(layouts), rejected_path):
         log.warning("%d files lack a key column and were left out; see %s", rejected, rejected_path)
-    return fan_out(records_by_header(files), output_path)
+    return fan_out(records_by_header(input_path, layouts), output_path)
+
+
+def run_raw_job_per_feed(
+    spark: SparkSession,
+    base_path: str | None,
+    input_path: str,
+    output_path: str,
+    pattern: str = "*.csv",
+    file_id: Column | None = None,
+) -> dict[int, str]:
+    """Land each header layout as a feed of its own, with its own columns and then the drop folders; return the folders.
+
+    A feed is known by a hash of its header, or by the least ``file_id`` if that tells a number from a ``source_file``.
+    The files are parsed once, however many feeds there are. Nothing is written if no file matches the pattern.
+    """
+    files = materialize(header_lines(spark, [input_path], pattern, with_empty=True), "headers")
+    headed = require_rows(files, f"The list of {pattern} files at {input_path}").dropna(subset="header")
+    feed_id = F.min(F.xxhash64("header") if file_id is None else file_id).alias("feed_id")
+    feeds = materialize(headed.groupBy("header").agg(feed_id), "feeds")
+    records = records_by_feed(base_path, input_path, pattern, headed.join(feeds, "header"))
+    sorted_path, folders = scratch_folder(spark, "records"), {}
+    write_folder(records, sorted_path, partition_by=["feed_id"])
+    by_feed = read_folder(spark, sorted_path, records.schema)
+    for header, feed in feeds.toLocalIterator():
+        names = header_names(spark, header, SEPARATORS["CSV"])
+        fields = (f"get(fields, {place})" for place in range(len(names)))
+        own = by_feed.where(F.col("feed_id") == feed).selectExpr(*fields, *DROP_FOLDERS)
+        folders[feed] = f"{output_path}/feed-{feed}"
+        fan_out(own.toDF(*distinct_names([*names, *DROP_FOLDERS])), folders[feed])
+    return folders
 
 
 def run_clean_job(
@@ -65,7 +105,7 @@ def run_clean_job(
     table: Table,
     *,
     number_rows: bool = False,
-    single_file: bool = False,
+    **writing: bool,
 ) -> int:
     """Type the raw layer and drop repeated rows; overwrite the clean folder, then append to the clean table.
 
@@ -73,7 +113,7 @@ def run_clean_job(
     """
     raw = read_files(spark, base_path, input_path, "Parquet")
     to_table = functools.partial(append_load, table) if number_rows else table.append
-    return fan_out(clean_quotes(raw), output_path, to_table, single_file=single_file)
+    return fan_out(clean_quotes(raw), output_path, to_table, **writing)
 
 
 def run_curated_job(
@@ -82,11 +122,11 @@ def run_curated_job(
     collection: Collection | None,
     *,
     fractional: bool = False,
-    single_file: bool = False,
+    **writing: bool,
 ) -> int:
     """Curate the whole clean table; overwrite the curated folder, then append to the collection if there is one.
 
     An empty table fails the job before anything is written. ``fractional`` also keeps trades of less than a contract.
     """
     sinks = [collection.append] if collection else []
-    return fan_out(curate_quotes(table.read(), fractional), output_path, *sinks, single_file=single_file)
+    return fan_out(curate_quotes(table.read(), fractional), output_path, *sinks, **writing)

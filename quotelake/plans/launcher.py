@@ -28,7 +28,7 @@ class JobRequest:
     """One launch of a job.
 
     The raw job needs ``input_path``, the clean job also ``table``, and the curated job ``table`` and ``collection``.
-    ``reply_to`` is a folder or a queue URL. With ``require_output``, writing no rows counts as a failure.
+    ``reply_to`` is a folder or a queue URL. With ``require_output``, having no rows to write is a failure.
     The other options are those of the functions in ``plans.jobs``.
     """
 
@@ -48,6 +48,7 @@ class JobRequest:
     number_rows: bool = False
     fractional: bool = False
     single_file: bool = False
+    require_files: bool = False
     require_output: bool = False
 
     def check(self) -> None:
@@ -77,10 +78,7 @@ def launch(spark: SparkSession, request: JobRequest) -> int:
 
     report(Status.RUNNING)
     try:
-        rows = _run(spark, request)
-        if request.require_output and not rows:
-            raise EmptyOutputError(f"No rows were written to {request.output_path}")
-        return rows
+        return _run(spark, request)
     except BaseException as error:
         report(Status.FAILED_OUTPUT_EMPTY if isinstance(error, EmptyOutputError) else Status.FAILED, error)
         raise
@@ -90,6 +88,7 @@ def launch(spark: SparkSession, request: JobRequest) -> int:
 
 def _run(spark: SparkSession, request: JobRequest) -> int:
     paths = request.base_path, request.input_path, request.output_path
+    writing = {"single_file": request.single_file, "require_output": request.require_output}
     if request.job_type == RAW_JOB:
         return run_raw_job(
             spark,
@@ -99,11 +98,11 @@ def _run(spark: SparkSession, request: JobRequest) -> int:
             header=request.header,
             rejected_path=request.rejected_path,
             multi_line=request.multi_line,
-            single_file=request.single_file,
+            number_rows=request.number_rows,
+            require_files=request.require_files,
+            **writing,
         )
     if request.job_type == CLEAN_JOB:
-        return run_clean_job(
-            spark, *paths, request.table, number_rows=request.number_rows, single_file=request.single_file
-        )
+        return run_clean_job(spark, *paths, request.table, number_rows=request.number_rows, **writing)
     stores = request.table, request.output_path, request.collection
-    return run_curated_job(*stores, fractional=request.fractional, single_file=request.single_file)
+    return run_curated_job(*stores, fractional=request.fractional, **writing)

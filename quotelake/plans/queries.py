@@ -1,7 +1,10 @@
 """The layer jobs, run on the exports in a data folder with new targets. Every query returns what it reads back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from quotelake.functions.casts import quoted
 from quotelake.operators.audit import rows_per_date
 from quotelake.operators.layers import is_traded
 from quotelake.plans.jobs import (
@@ -11,10 +14,12 @@ from quotelake.plans.jobs import (
     run_curated_job,
     run_raw_job,
     run_raw_job_by_header,
+    run_raw_job_per_feed,
 )
 from quotelake.plans.resumable import BATCH_COLUMN, load_clean_by_day, pending_writes
-from quotelake.schemas import CLEAN, CURATED, DATE, DELIVERED, LONG, RAW, schema_of
+from quotelake.schemas import CLEAN, CURATED, DATE, DELIVERED, DROP_FOLDERS, LONG, RAW, TEXT, schema_of
 from quotelake.session import scratch_folder
+from quotelake.sources.deliveries import SOURCE_FILE, archived_file_id
 from quotelake.sources.exports import export_path, read_export
 from quotelake.sources.files import no_rows, read_folder
 from quotelake.sources.queries import restored_landing
@@ -32,8 +37,23 @@ def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer that results when all CSV and TSV deliveries are read by their own headers."""
     folder = scratch_folder(spark, "by-header")
-    run_raw_job_by_header(read_export(spark, data_dir, "quote_files"), f"{folder}/raw", f"{folder}/rejected")
-    return read_folder(spark, f"{folder}/raw", schema_of(schema_of(file_id=LONG), DELIVERED))
+    run_raw_job_by_header(spark, restored_landing(spark, data_dir), f"{folder}/raw", f"{folder}/rejected")
+    landed = read_folder(spark, f"{folder}/raw", schema_of(DELIVERED, **{SOURCE_FILE: TEXT}))
+    return landed.select(archived_file_id().alias("file_id"), *DELIVERED.names)
+
+
+def land_feeds_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every CSV feed, after each header layout has landed with exactly its own columns."""
+    landing, raw = restored_landing(spark, data_dir), scratch_folder(spark, "feeds")
+    texts = T.ArrayType(TEXT)
+    shown = schema_of(feed_id=LONG, column_names=texts, field_values=texts, **dict.fromkeys(DROP_FOLDERS, TEXT))
+    records = no_rows(spark, shown)
+    for feed, folder in run_raw_job_per_feed(spark, landing, landing, raw, file_id=archived_file_id()).items():
+        landed = spark.read.parquet(folder)
+        *fields, drop_date, drop_hour = map(quoted, landed.columns)
+        names = F.lit(landed.columns[: len(fields)])
+        records = records.union(landed.select(F.lit(feed), names, F.array(*fields), drop_date, drop_hour))
+    return records
 
 
 def ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,42 +1,61 @@
 """Checking deliveries before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.delimited import record_fields, records_after_header
+from quotelake.functions.delimited import record_fields
 from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import STANDARD_HEADER
 from quotelake.session import materialize
-from quotelake.sources.headers import delimited_files
+from quotelake.sources.deliveries import SOURCE_FILE, content_digest
+from quotelake.sources.files import SEPARATORS
+from quotelake.sources.headers import SUFFIXES, file_layouts
+from quotelake.sources.landing import ORIGIN, scan_records
 
 
-def audit_files(files: DataFrame) -> DataFrame:
+def audit_files(spark: SparkSession, input_path: str, file_id: Column | str = SOURCE_FILE) -> DataFrame:
     """Per CSV or TSV file: the state of its header, its records, the ragged ones among them, and what it is a copy of.
 
-    Contents are read once and never shuffled; copies are found by their SHA-256 digest.
+    ``file_id`` names a file by its ``source_file``. Contents are streamed and never shuffled; copies are found by their
+    SHA-256 digest, and that with the least id is the original.
     """
-    content, separator, header = F.col("content"), F.col("separator"), F.col("header")
-    standard = F.lit(list(STANDARD_HEADER))
+    layouts = file_layouts(spark, input_path)
+    widest = layouts.agg(F.max(F.size("names"))).first()[0] or 0
+    commas, tabs = (_record_widths(input_path, layouts, file_format, widest + 1) for file_format in SUFFIXES)
+    widths = commas.union(tabs).groupBy(SOURCE_FILE, "width").count()
+
+    names, standard = F.col("names"), F.lit(list(STANDARD_HEADER))
     state = (
-        F.when(content == "", "empty")
-        .when(header == standard, "standard")
-        .when(F.sort_array(header) == F.sort_array(standard), "reordered")
+        F.when(F.isnull("lead_in"), "empty")
+        .when(names == standard, "standard")
+        .when(F.sort_array(names) == F.sort_array(standard), "reordered")
         .otherwise("different")
     )
-    widths = F.transform(
-        records_after_header(content, separator), lambda record: F.size(record_fields(record, separator))
-    )
-    measured = delimited_files(files).withColumn("widths", widths)
-    summaries = measured.select(
-        "file_id",
+    conditions = {"records": "true", "short_records": "width < size(names)", "long_records": "width > size(names)"}
+    totals = (F.expr(f"coalesce(sum(count) FILTER (WHERE {test}), 0) AS {name}") for name, test in conditions.items())
+    counted = layouts.join(widths, SOURCE_FILE, "left").groupBy(*layouts.columns).agg(*totals)
+    summaries = counted.repartition(spark.sparkContext.defaultParallelism).select(
+        (F.col(file_id) if isinstance(file_id, str) else file_id).alias("file_id"),
         state.alias("header_state"),
-        F.array_except(standard, header).alias("missing_columns"),
-        F.expr("bigint(size(widths)) AS records"),
-        F.expr("bigint(size(filter(widths, width -> width < size(header)))) AS short_records"),
-        F.expr("bigint(size(filter(widths, width -> width > size(header)))) AS long_records"),
-        F.sha2(content, 256).alias("digest"),
+        F.array_except(standard, names).alias("missing_columns"),
+        *conditions,
+        content_digest(F.col(SOURCE_FILE)).alias("digest"),
     )
     summaries = materialize(summaries, "file-summaries")
     originals = summaries.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
     matched = SaltedFacts(summaries, ["digest"], "file_id").join(originals)
     return matched.withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")
+
+
+def _record_widths(input_path: str, layouts: DataFrame, file_format: str, most: int) -> DataFrame:
+    """The number of fields in each record, where ``most`` may stand for more. Text without quotes is simply split."""
+    spark, separator, suffix, text = layouts.sparkSession, SEPARATORS[file_format], SUFFIXES[file_format], F.col("text")
+    # With one field less than the standard asked for, only the ragged records come with their text.
+    names = STANDARD_HEADER[:-1]
+    scan = scan_records(spark, None, [input_path], file_format, f"*{suffix}", names, recursiveFileLookup=True)
+    # After an empty first line, what the parser skips as the header is a record.
+    skipped = layouts.where(F.col(SOURCE_FILE).endswith(suffix) & (F.col("lead_in") == "\n")).dropna(subset="header")
+    records = scan.select(f"{ORIGIN}.{SOURCE_FILE}", f"{ORIGIN}.text").union(skipped.select(SOURCE_FILE, "header"))
+    fields = F.when(text.contains('"'), record_fields(text, separator, most)).otherwise(F.split(text, separator))
+    width = F.when(text.isNull(), len(STANDARD_HEADER)).otherwise(F.size(fields))
+    return records.select(SOURCE_FILE, width.alias("width"))

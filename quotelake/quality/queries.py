@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from quotelake.quality import documents, files, history, raw, series
 from quotelake.session import scratch_folder
+from quotelake.sources.deliveries import archived_file_id
 from quotelake.sources.exports import read_export, read_exports
+from quotelake.sources.queries import restored_landing
 
 
 def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header drift, ragged records and resent copies among the delivered files."""
-    return files.audit_files(read_export(spark, data_dir, "quote_files"))
+    return files.audit_files(spark, restored_landing(spark, data_dir), archived_file_id())
 
 
 def quarantine_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:

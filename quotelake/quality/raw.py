@@ -8,7 +8,7 @@ from quotelake.functions.clock import has_clock_hour, quote_hour, utc_date
 from quotelake.functions.labels import names_where
 from quotelake.functions.numbers import finite
 from quotelake.operators.audit import log_counts
-from quotelake.operators.conform import computed_once
+from quotelake.operators.conform import computed_once, conform
 from quotelake.operators.layers import is_traded, type_quotes
 from quotelake.operators.ranks import copies_where, nearest_rank, rank_values
 from quotelake.schemas import AMOUNT, CLEAN, DATE, DOUBLE, FLOAT, INT, MEASURES, QUOTE_COLUMNS, TEXT
@@ -25,13 +25,14 @@ def quarantine_unreadable(raw: DataFrame, accepted_path: str, quarantine_path: s
     """Keep records out of the clean layer if one of their values would silently turn into null there.
 
     Such records go to the quarantine folder untouched, with their ``reasons``; all others go to the accepted folder,
-    typed. Returns one row per quarantined record and reason, with the offending text.
+    typed. A record that comes twice is stored once. Returns one row per quarantined record and reason, with the
+    offending text.
     """
     unreadable = {
         name: f"{quoted(name)} IS NOT NULL AND {reading_expression(name, data_type)} IS NULL"
         for name, data_type in READ_AS.items()
     }
-    write_folder(_fully_readable(raw), accepted_path)
+    write_folder(_fully_readable(raw).distinct(), accepted_path)
     checked = raw.withColumn("reasons", names_where(unreadable))
     quarantined = save_and_read(checked.where("size(reasons) > 0").distinct(), quarantine_path)
     texts = " ".join(f"WHEN '{name}' THEN {quoted(name)}" for name in READ_AS)
@@ -120,5 +121,5 @@ def _fully_readable(raw: DataFrame) -> DataFrame:
         f"int({reading_expression(name, data_type) if CLEAN[name].dataType == TEXT else quoted(name)} IS NULL)"
         for name, data_type in READ_AS.items()
     )
-    typed = type_quotes(raw.withColumn("_nulls", F.expr(nulls_before)), ["record_id", "landed_at", "_nulls"])
+    typed = conform(raw.withColumn("_nulls", F.expr(nulls_before)), CLEAN, ["record_id", "landed_at", "_nulls"])
     return computed_once(typed).where(f"_nulls = {nulls_after}").drop("_nulls")

@@ -54,6 +54,9 @@ DROP_FOLDERS = ("drop_date", "drop_hour")
 
 DELIVERED = schema_of(**dict.fromkeys(STANDARD_HEADER, TEXT))
 RAW = schema_of(DELIVERED, **dict.fromkeys(DROP_FOLDERS, TEXT))
+# What orders delivered records, most significant first; greater is newer.
+DELIVERY_ORDER = schema_of(landed_at=TIMESTAMP, file_id=LONG, record_id=LONG)
+ORDERED_RAW = schema_of(RAW, DELIVERY_ORDER)
 CURATED = schema_of(CLEAN, strike=AMOUNT, price_diff=FLOAT, iv_spread=FLOAT)
 
 # Fields that people add to stored documents by hand.

@@ -6,8 +6,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from quotelake import storage
+from quotelake.errors import EmptyOutputError
 from quotelake.operators.audit import counted, log_preview
-from quotelake.sources.files import STORAGE_OPTIONS, read_folder
+from quotelake.operators.merge import unseen_rows
+from quotelake.sources.files import STORAGE_OPTIONS, read_folder, read_parts
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -44,6 +47,13 @@ def write_folder(
     return rows
 
 
+def add_unseen(frame: DataFrame, path: str) -> int:
+    """Add the distinct rows that a Parquet folder does not hold yet, and return how many; a rerun adds none."""
+    spark = frame.sparkSession
+    stored = read_parts(spark, path, [path] if storage.exists(spark, path) else [], frame.schema)
+    return write_folder(unseen_rows(frame, stored), path, "append")
+
+
 def save_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet folder and go on from the stored rows, so that nothing is computed twice."""
     write_folder(frame, path)
@@ -66,12 +76,21 @@ def overwrite_partitions(
     return [value for (value,) in written.get["values"]]
 
 
-def fan_out(frame: DataFrame, path: str, *sinks: Callable[[DataFrame], None], single_file: bool = False) -> int:
+def fan_out(
+    frame: DataFrame,
+    path: str,
+    *sinks: Callable[[DataFrame], None],
+    single_file: bool = False,
+    require_output: bool = False,
+) -> int:
     """Overwrite a Parquet folder, then hand the same rows to each further sink in turn; return how many there are.
 
     The sinks read the folder rather than a cache: the rows are computed once and need not fit the executors'
-    memory or outlive them. If a sink fails, those before it keep what they got.
+    memory or outlive them. If a sink fails, those before it keep what they got. With ``require_output``, an empty
+    frame fails before anything is overwritten.
     """
+    if require_output and frame.isEmpty():
+        raise EmptyOutputError(f"There are no rows to write to {path}")
     rows = write_folder(frame, path, single_file=single_file)
     stored = read_folder(frame.sparkSession, path, frame.schema)
     log_preview(stored, path)

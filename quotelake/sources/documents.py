@@ -7,33 +7,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.json_text import is_object, numbers_as_strings, object_fields
+from quotelake.functions.casts import quoted, read_as
+from quotelake.functions.json_text import is_json_number, is_object, numbers_as_strings, object_fields
 from quotelake.operators.conform import conform
-from quotelake.schemas import QUOTE_DOCUMENT
-from quotelake.sinks.files import write_folder
+from quotelake.schemas import DATE, DOUBLE, QUOTE_DOCUMENT, TEXT, schema_of
+from quotelake.sinks.files import add_unseen
+
+_KINDS = {T.StringType: "string", T.BooleanType: "boolean", T.ArrayType: "array", T.StructType: "object"}
+_VALUE = schema_of(
+    field_name=TEXT, column_kind=TEXT, number_value=DOUBLE, text_value=TEXT, list_value=T.ArrayType(TEXT)
+)
 
 log = logging.getLogger(__name__)
 
 
 def parse_documents(
-    documents: DataFrame, schema: T.StructType = QUOTE_DOCUMENT, keep: Sequence[str] = ("doc_id",)
+    documents: DataFrame,
+    schema: T.StructType = QUOTE_DOCUMENT,
+    keep: Sequence[str] = ("doc_id",),
+    far_years: bool = False,
 ) -> DataFrame:
     """One row with the fields of ``schema`` for each body that is a JSON object, after the columns in ``keep``.
 
-    A number may be stored as a number or as a string. Absent and unreadable fields are null.
+    A number may be stored as a number or as a string. Absent and unreadable fields are null. ``far_years`` also
+    reads the signed form in which this library writes the dates that four digits cannot hold.
     """
     fields = unless_null(object_fields(numbers_as_strings("body"), schema.names))
-    return conform(documents.select(*keep, fields.alias("_fields")).select(*keep, "_fields.*"), schema, keep)
+    texts = documents.select(*keep, fields.alias("_fields")).select(*keep, "_fields.*")
+    for name in (field.name for field in schema if far_years and field.dataType == DATE):
+        is_far = F.col(name).rlike(r"^(-\d{4}|\+[1-9]\d{4})\d*-\d\d-\d\d\z")
+        texts = texts.withColumn(name, F.when(is_far, F.col(name).try_cast(DATE)).otherwise(read_as(name, DATE)))
+    return conform(texts, schema, keep)
 
 
 def set_aside_malformed(documents: DataFrame, path: str) -> int:
-    """Add the documents whose body is not a JSON object to a folder, and return how many there are."""
-    count = write_folder(documents.where(~is_object("body")), path, "append")
+    """Add the documents whose body is not a JSON object to a folder, once, and return how many were new."""
+    count = add_unseen(documents.where(~is_object("body")), path)
     if count:
         log.warning("%d documents are not JSON objects and were set aside in %s", count, path)
     return count
 
 
+def exported_values(exported: DataFrame, id_column: str) -> DataFrame:
+    """One row per value in a frame with a column per document field, for looking at columns of any type side by side.
+
+    Numbers, also those spelled in a string, show as ``number_value``, lists of strings as ``list_value``, and all else
+    as ``text_value``.
+    """
+
+    def described(field: T.StructField) -> Column:
+        value, kind = F.col(quoted(field.name)), _KINDS.get(type(field.dataType), "number")
+        if kind == "string":
+            is_number = is_json_number(value)
+            shown = {"number_value": F.when(is_number, value), "text_value": F.when(~is_number, value)}
+        elif kind == "array" and field.dataType.elementType == TEXT:
+            shown = {"list_value": value}
+        elif kind in ("array", "object"):
+            shown = {"text_value": F.to_json(value)}
+        else:
+            shown = {"number_value" if kind == "number" else "text_value": value}
+        shown |= {"field_name": F.lit(field.name), "column_kind": F.lit(kind)}
+        row = F.struct(*(shown.get(name, F.lit(None)) for name in _VALUE.names))
+        return F.when(value.isNotNull(), row.cast(_VALUE))
+
+    values = F.array(*(described(field) for field in exported.schema if field.name != id_column))
+    return exported.select(id_column, F.inline(F.array_compact(values.cast(T.ArrayType(_VALUE)))))
+
+
 def unless_null(parsed: Column) -> Column:
     """Select a value and drop the rows where it is null. A filter would make Spark parse every body twice."""
     return F.explode(F.array_compact(F.array(parsed)))

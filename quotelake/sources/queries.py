@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import SECONDS_PER_DAY
-from quotelake.schemas import QUOTE_COLUMNS, QUOTE_DOCS, RAW, STANDARD_HEADER
+from quotelake.functions.json_text import is_object, with_fields
+from quotelake.schemas import LONG, QUOTE_COLUMNS, QUOTE_DOCUMENT, RAW, STANDARD_HEADER, schema_of
 from quotelake.session import scratch_folder
-from quotelake.sources.documents import parse_documents, set_aside_malformed
+from quotelake.sinks.files import save_and_read
+from quotelake.sources.deliveries import drop_folder, restore_files
+from quotelake.sources.documents import exported_values, parse_documents, set_aside_malformed
 from quotelake.sources.exports import export_path, read_export
 from quotelake.sources.files import no_rows, read_files
-from quotelake.sources.headers import delimited_files
 from quotelake.sources.jdbc import BY_HOUR, Split
-from quotelake.sources.landing import drop_folder, read_landing, restore_files, with_drop_folders
+from quotelake.sources.landing import read_landing, with_drop_folders
 from quotelake.stores.collections import JsonCollection
 from quotelake.stores.scratch import loaded_jdbc_table
 
+DOCUMENT_ID = "_doc_id"
+
 
 def restored_landing(spark: SparkSession, data_dir: str) -> str:
     """Lay the archived deliveries out in a new landing folder, and return its path."""
@@ -66,20 +70,32 @@ def scan_table_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(f"(SELECT * FROM {table.name} WHERE {loaded_at} >= {midnight}) AS newest_day")
 
 
-def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quote documents as typed rows, with malformed ones set aside."""
-    folder = scratch_folder(spark, "documents")
+def restored_collection(spark: SparkSession, data_dir: str) -> JsonCollection:
+    """A new collection whose documents are the exported bodies, each with its id; malformed ones are set aside."""
+    folder, documents = scratch_folder(spark, "documents"), read_export(spark, data_dir, "quote_docs")
     collection = JsonCollection(spark, f"{folder}/quotes")
-    collection.append(read_export(spark, data_dir, "quote_docs"))
-    documents = collection.read(QUOTE_DOCS)
     set_aside_malformed(documents, f"{folder}/malformed")
-    return parse_documents(documents)
+    identified = with_fields("body", F.struct(F.col("doc_id").alias(DOCUMENT_ID))).alias("body")
+    collection.append_bodies(documents.where(is_object("body")).select(identified))
+    return collection
+
+
+def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quote documents as typed rows, with malformed ones set aside."""
+    bodies = restored_collection(spark, data_dir).bodies()
+    typed = parse_documents(bodies, schema_of(schema_of(**{DOCUMENT_ID: LONG}), QUOTE_DOCUMENT), keep=())
+    return typed.withColumnRenamed(DOCUMENT_ID, "doc_id")
+
+
+def export_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in a Parquet export of the collection, whose columns and types are inferred from all documents."""
+    exported = save_and_read(restored_collection(spark, data_dir).read(), scratch_folder(spark, "export"))
+    return exported_values(exported, DOCUMENT_ID).withColumnRenamed(DOCUMENT_ID, "doc_id")
 
 
 def _busiest_drop_date(files: DataFrame) -> str | None:
-    usable = delimited_files(files).where(
-        F.col("path").rlike(r"(^|/)drop_hour=[^/]+/.*\.csv\z") & (F.col("header") == F.lit(list(STANDARD_HEADER)))
-    )
+    is_standard = F.col("content").rlike(rf"^{','.join(STANDARD_HEADER)}(\r?\n|\z)")
+    usable = files.where(F.col("path").rlike(r"(^|/)drop_hour=[^/]+/.*\.csv\z") & is_standard)
     days = usable.groupBy(F.regexp_extract("path", "(?:^|/)drop_date=([^/]+)/", 1).alias("day")).count()
     busiest = days.where("day != ''").orderBy(F.desc("count"), F.desc("day")).first()
     return busiest and busiest["day"]

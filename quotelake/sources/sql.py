@@ -1,6 +1,6 @@
 """What the sources return, as DuckDB SQL."""
 
-from quotelake.functions.sql import as_amount, utc
+from quotelake.functions.sql import as_amount, as_float, utc
 from quotelake.operators.sql import QUOTE, typed
 from quotelake.schemas import QUOTE_COLUMNS, STANDARD_HEADER
 
@@ -15,25 +15,40 @@ FROM quote_files WHERE path LIKE '%.csv' OR path LIKE '%.tsv')"""
 
 _QUOTED = r'"(?:[^"\\]|\\.)*"'
 
-FILE_RECORDS = rf"""(
+_SPLIT_LINES = rf"""(
 SELECT * EXCLUDE (record), list_transform(
          if(separator = ',', regexp_extract_all(',' || record, '(?s),({_QUOTED}|[^,]*)', 1),
                              regexp_extract_all(chr(9) || record, '(?s)\t({_QUOTED}|[^\t]*)', 1)),
-         lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '\"', '"'), field), '')) AS fields
-FROM (SELECT * EXCLUDE (content),
-             unnest(regexp_extract_all(regexp_extract(content, '(?s)\n(.*)', 1),
-                                       '(?s)(?:{_QUOTED}|[^\r\n])+')) AS record
-      FROM {DELIMITED_FILES}))"""
+         lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '\"', '"'), field), '')) AS fields,
+       first(record) OVER (PARTITION BY file_id ORDER BY line_no) AS header_line
+FROM (SELECT * EXCLUDE (content, lines), unnest(lines) AS record, generate_subscripts(lines, 1) AS line_no
+      FROM (SELECT *, list_filter(regexp_extract_all(content, '(?s)((?:{_QUOTED}|[^\n])*?)(?:\r?\n|$)', 1),
+                                  lambda line: line != '') AS lines
+            FROM {DELIMITED_FILES})))"""
 
+FILE_RECORDS = f"(SELECT * FROM {_SPLIT_LINES} WHERE line_no > 1 OR header = [''])"
 
-def _standard_records(suffix: str) -> str:
+
+def standard_records(suffix: str, others: str = "drop_date, drop_hour") -> str:
+    """The records of the files with a suffix and the standard header, followed by some columns of their files."""
     fields = ", ".join(f'fields[{place}] AS "{name}"' for place, name in enumerate(STANDARD_HEADER, start=1))
-    return f"""SELECT {fields}, drop_date, drop_hour FROM {FILE_RECORDS}
-               WHERE path LIKE '%{suffix}' AND header = {STANDARD_NAMES}"""
+    return f"SELECT {fields}, {others} FROM {FILE_RECORDS} WHERE path LIKE '%{suffix}' AND header = {STANDARD_NAMES}"
+
 
+FEED_RECORDS = f"""
+WITH lines AS (SELECT * FROM {_SPLIT_LINES} WHERE separator = ','),
+feeds AS (
+  SELECT header_line, min(file_id) AS feed_id, any_value(fields) AS names FROM lines WHERE line_no = 1 GROUP BY ALL)
+SELECT feed_id,
+       list_transform(names, lambda name, place: CASE WHEN name IS NULL THEN '_c' || (place - 1)
+         WHEN list_position(list_transform(names, lambda other: lower(other)), lower(name)) < place
+         THEN name || '_' || (place - 1) ELSE name END) AS column_names,
+       list_resize(fields, len(names)) AS field_values, drop_date, drop_hour
+FROM lines JOIN feeds USING (header_line) WHERE line_no > 1
+"""
 
-CSV_RECORDS = _standard_records(".csv")
-TSV_RECORDS = _standard_records(".tsv")
+CSV_RECORDS = standard_records(".csv")
+TSV_RECORDS = standard_records(".tsv")
 RAW_LAYER = "SELECT * FROM raw_quotes"
 
 BUSIEST_DAY_RECORDS = f"""
@@ -51,9 +66,31 @@ SELECT * FROM quote_history WHERE {utc("loaded_at")}::DATE = (SELECT max({utc("l
 
 JSON_OBJECTS = "(SELECT * FROM quote_docs WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END)"
 
+_FIELD_NAMES = (*QUOTE_COLUMNS, "price_diff", "iv_spread", "desk_note")
 _FIELD_TEXTS = f"""(
-SELECT doc_id, {", ".join(f'''body ->> '{name}' AS "{name}"''' for name in (*QUOTE_COLUMNS, "desk_note"))},
+SELECT doc_id, {", ".join(f'''body ->> '{name}' AS "{name}"''' for name in _FIELD_NAMES)},
        try_cast(body -> 'reviewed' AS BOOLEAN) AS reviewed, try_cast(body -> 'tags' AS VARCHAR[]) AS tags
 FROM {JSON_OBJECTS})"""
 
-TYPED_DOCUMENTS = f"SELECT * REPLACE ({as_amount('strike')} AS strike) FROM {typed(_FIELD_TEXTS)}"
+DOCUMENTS_WITH_SPREADS = f"""(
+SELECT * REPLACE ({as_amount("strike")} AS strike, {as_float("price_diff")} AS price_diff,
+                  {as_float("iv_spread")} AS iv_spread)
+FROM {typed(_FIELD_TEXTS, lenient=False)})"""
+
+TYPED_DOCUMENTS = f"SELECT * EXCLUDE (price_diff, iv_spread) FROM {DOCUMENTS_WITH_SPREADS}"
+
+EXPORTED_VALUES = rf"""
+WITH members AS (
+  SELECT doc_id, key AS field_name, value, value ->> '$' AS spelled,
+         CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(type)
+              ELSE 'number' END AS kind
+  FROM {JSON_OBJECTS}, json_each(body) WHERE type != 'NULL'),
+described AS (
+  SELECT *, if(count(DISTINCT kind) OVER (PARTITION BY field_name) = 1, kind, 'string') AS column_kind,
+         regexp_full_match(spelled, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') AS is_number
+  FROM members)
+SELECT doc_id, field_name, column_kind, if(is_number, try_cast(spelled AS DOUBLE), NULL) AS number_value,
+       if(is_number OR column_kind = 'array', NULL, spelled) AS text_value,
+       if(column_kind = 'array', try_cast(value AS VARCHAR[]), NULL) AS list_value
+FROM described
+"""

@@ -11,10 +11,15 @@ from pyspark.sql import types as T
 
 from quotelake import storage
 from quotelake.errors import EmptyInputError
+from quotelake.functions.json_text import with_fields, without_fields
+from quotelake.functions.labels import distinct_names
 from quotelake.operators.audit import require_rows
-from quotelake.schemas import QUOTE_KEY
+from quotelake.operators.salting import SaltedFacts
+from quotelake.schemas import QUOTE_KEY, TEXT, schema_of
+from quotelake.session import materialize, scoped_settings
 from quotelake.sinks.files import write_folder
-from quotelake.sources.files import read_folder
+from quotelake.sources.documents import parse_documents
+from quotelake.sources.files import no_rows, read_folder
 
 DOCUMENTS_PER_REQUEST = 25_000
 
@@ -35,20 +40,69 @@ class Collection(ABC):
     def append(self, frame: DataFrame) -> None:
         """Add one document per row."""
 
+    @abstractmethod
+    def merge(self, frame: DataFrame, keys: Sequence[str]) -> None:
+        """Update the documents that have a row's key, keeping their other fields, and add the rows that match none.
+
+        ``frame`` has one row per key, and null keys match each other.
+        """
+
     @abstractmethod
     def _load(self, schema: T.StructType | None) -> DataFrame: ...
 
 
 class JsonCollection(Collection):
-    """A collection kept as a folder of JSON Lines files; its name is the folder's path."""
+    """A collection kept as JSON Lines files; its name is their folder's path.
+
+    A rewrite goes to a new subfolder, which takes over all at once, so the old documents stay readable until then.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        super().__init__(spark, name)
+        self._location = storage.MovableFolder(spark, name)
 
     def append(self, frame: DataFrame) -> None:
-        write_folder(frame, self.name, "append", file_format="json")
+        write_folder(frame, self._location.current(), "append", file_format="json")
+
+    def merge(self, frame: DataFrame, keys: Sequence[str]) -> None:
+        key = F.struct(*keys).alias("key")
+        stored = parse_documents(self.bodies(allow_empty=True), frame.select(*keys).schema, ["body"], far_years=True)
+        numbered = materialize(stored.select(key, "body", F.monotonically_increasing_id().alias("number")), "documents")
+        batch = materialize(frame.select(key, F.struct("*").alias("values")), "batch")
+        updated = with_fields(without_fields("body", frame.columns), F.col("values"))
+        matched = SaltedFacts(numbered, ["key"], "number").join(batch, "left")
+        known = matched.select(F.when(F.isnull("values"), F.col("body")).otherwise(updated).alias("body"))
+        unknown = batch.join(numbered.select("key").distinct(), "key", "left_anti")
+        self.replace_bodies(known.union(unknown.select(with_fields(F.lit("{}"), F.col("values")))))
+
+    def bodies(self, allow_empty: bool = False) -> DataFrame:
+        """Each document's JSON text as ``body``; fail if there are none."""
+        folder = self._location.current()
+        exists = storage.exists(self.spark, folder)
+        lines = self.spark.read.text(folder).toDF("body") if exists else no_rows(self.spark, schema_of(body=TEXT))
+        return lines if allow_empty else require_rows(lines, f"Collection {self.name}")
+
+    def append_bodies(self, bodies: DataFrame) -> None:
+        """Add each ``body``, a JSON object, as a document."""
+        _write_lines(bodies, self._location.current())
+
+    def replace_bodies(self, bodies: DataFrame) -> None:
+        """Make the given JSON objects, which may derive from the present ones, the only documents."""
+        folder = self._location.fresh()
+        _write_lines(bodies, folder)
+        self._location.move_to(folder)
 
     def _load(self, schema: T.StructType | None) -> DataFrame:
-        if not storage.exists(self.spark, self.name):
+        folder = self._location.current()
+        if not storage.exists(self.spark, folder):
             raise EmptyInputError(f"Collection {self.name} does not exist")
-        return read_folder(self.spark, self.name, schema, "json") if schema else self.spark.read.json(self.name)
+        if schema:
+            return read_folder(self.spark, folder, schema, "json")
+        with scoped_settings(self.spark, {"spark.sql.caseSensitive": "true"}):
+            inferred = self.spark.read.json(folder)
+            names = distinct_names(inferred.columns)
+            # Fields that differ only in case can be told apart only while this setting holds.
+            return inferred if names == inferred.columns else materialize(inferred.toDF(*names), "documents")
 
 
 class MongoCollection(Collection):
@@ -73,12 +127,25 @@ class MongoCollection(Collection):
         # The connector upserts by id, so a task that is repeated after its executor was lost adds nothing twice.
         document_id = F.concat_ws("-", F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
         documents = frame if "_id" in frame.columns else frame.withColumn("_id", document_id)
+        self._write(documents)
+
+    def merge(self, frame: DataFrame, keys: Sequence[str]) -> None:
+        # The connector updates one document per key, so repeated keys should be removed from the collection first.
+        self._write(frame, idFieldList=",".join(keys), operationType="update", upsertDocument="true")
+
+    def _load(self, schema: T.StructType | None) -> DataFrame:
+        return self.spark.read.load(format="mongodb", schema=schema, **self.address)
+
+    def _write(self, documents: DataFrame, **options: str) -> None:
         documents.write.format("mongodb").mode("append").options(
             **self.address,
+            **options,
             shardKey=json.dumps(dict.fromkeys(self.shard_key, 1)),
             replaceDocument=False,
             maxBatchSize=DOCUMENTS_PER_REQUEST,
         ).save()
 
-    def _load(self, schema: T.StructType | None) -> DataFrame:
-        return self.spark.read.load(format="mongodb", schema=schema, **self.address)
+
+def _write_lines(bodies: DataFrame, folder: str) -> None:
+    # In JSON a raw line break can only stand between tokens.
+    bodies.select(F.regexp_replace("body", r"[\r\n]", " ")).write.mode("append").text(folder)

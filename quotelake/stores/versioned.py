@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quotelake import storage
-from quotelake.functions.clock import Dates, off_dates
+from quotelake.functions.clock import Dates, off_dates, on_dates
 from quotelake.sinks.files import MAX_ROWS_PER_FILE, write_folder
 from quotelake.sources.files import partition_value, read_parts
 
@@ -15,8 +15,8 @@ from quotelake.sources.files import partition_value, read_parts
 class VersionedFolder:
     """A table whose new content is written next to the old and takes over with one small journal entry.
 
-    Readers see the old content until then, and a job that dies halfway changes nothing. A folder that is
-    partitioned ``by_date`` can replace some dates and go on using the files of the others. ``initial`` is the
+    Readers see the old content until then, and a job that dies halfway changes nothing. A folder with a
+    ``partition_by`` column can replace some partitions and go on using the files of the others. ``initial`` is the
     content until something is published, so an existing table can be taken over without copying it first.
     """
 
@@ -25,40 +25,43 @@ class VersionedFolder:
         spark: SparkSession,
         path: str,
         schema: T.StructType,
-        by_date: bool = False,
+        partition_by: str | None = None,
         file_format: str = "parquet",
         initial: DataFrame | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.by_date = by_date
+        self.partition_by = partition_by
         self.file_format = file_format
         self.initial = initial
         self._journal = storage.Journal(spark, f"{path}/_journal")
 
-    def read(self) -> DataFrame:
-        """The current content."""
+    def read(self, partitions: Dates | None = None) -> DataFrame:
+        """The current content of the given partitions, or of the whole table."""
         parts = self._current_parts()
-        return self.initial if parts is None and self.initial is not None else self._read(parts or [], self.schema)
+        if parts is not None and partitions is not None and self.partition_by:
+            return self._read([part for part in parts if partition_value(part) in partitions], self.schema)
+        rows = self.initial if parts is None and self.initial is not None else self._read(parts or [], self.schema)
+        return rows if partitions is None or not self._is_mixed(parts) else rows.where(on_dates(partitions))
 
-    def dates(self) -> list[str | None]:
-        """The dates that have been published and not emptied since."""
+    def partitions(self) -> list[str | None]:
+        """The partitions that have been published and not emptied since."""
         return [partition_value(part) for part in self._current_parts() or []]
 
     def publish(
         self,
         frame: DataFrame,
-        dates: Dates | None = None,
+        partitions: Dates | None = None,
         check: Callable[[DataFrame], None] | None = None,
         sort_by: Sequence[str] = (),
         max_rows_per_file: int = MAX_ROWS_PER_FILE,
     ) -> DataFrame:
-        """Make ``frame`` the content of ``dates``, or of the whole table, and return its rows as stored.
+        """Make ``frame`` the content of ``partitions``, or of the whole table, and return its rows as stored.
 
         ``check`` sees those rows first, and can stop the change by raising an error.
         """
-        kept = [] if dates is None else self._parts_without(dates)
+        kept = [] if partitions is None else self._parts_without(partitions)
         written = self._write(frame, sort_by, max_rows_per_file)
         stored = self._read(written, frame.schema)
         if check:
@@ -75,11 +78,15 @@ class VersionedFolder:
         entry = self._journal.last()
         return entry and entry["parts"]
 
-    def _parts_without(self, dates: Dates) -> list[str]:
+    def _is_mixed(self, parts: list[str] | None) -> bool:
+        """Whether the rows do not lie apart by partition. Partitions are then taken to be values of ``date``."""
+        return not self.partition_by or (parts is None and self.initial is not None)
+
+    def _parts_without(self, partitions: Dates) -> list[str]:
         parts = self._current_parts()
-        if not self.by_date or (parts is None and self.initial is not None):
-            return self._write(self.read().where(off_dates(dates)), (), MAX_ROWS_PER_FILE)
-        return [part for part in parts or [] if partition_value(part) not in dates]
+        if self._is_mixed(parts):
+            return self._write(self.read().where(off_dates(partitions)), (), MAX_ROWS_PER_FILE)
+        return [part for part in parts or [] if partition_value(part) not in partitions]
 
     def _write(self, frame: DataFrame, sort_by: Sequence[str], max_rows_per_file: int) -> list[str]:
         version = f"version=v{uuid.uuid4().hex}"
@@ -87,12 +94,12 @@ class VersionedFolder:
             frame,
             f"{self.path}/{version}",
             "error",
-            partition_by=["date"] if self.by_date else [],
+            partition_by=[self.partition_by] if self.partition_by else [],
             sort_by=sort_by,
             max_rows_per_file=max_rows_per_file,
             file_format=self.file_format,
         )
-        if not self.by_date:
+        if not self.partition_by:
             return [version]
         return [f"{version}/{name}" for name in storage.list_names(self.spark, f"{self.path}/{version}")]
 

@@ -1,6 +1,6 @@
 """The jobs as Structured Streaming queries.
 
-Quotes can be restated days later and must still count, so no watermark drops them. Where the state would be as
-large as the data, it is kept in folders partitioned by date, of which a batch opens only its own dates. Where it is
-a few values per key, it is kept in Spark's state store. Every write can be replayed without doubling anything.
+Quotes can be restated days later and must still count, so no watermark drops them and no state could ever expire.
+Instead, each batch is merged by key into the stored result, of which it opens only the parts that its own rows belong
+in. Every write can be replayed without doubling anything.
 """

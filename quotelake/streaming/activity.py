@@ -1,21 +1,21 @@
 """Live views of trading: hourly volume, bursts of activity and the underlying's range around each quote."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.casts import read_amount
-from quotelake.functions.clock import date_of_hour, has_clock_hour, hour_of, hour_start, on_dates, quote_hour, utc_date
+from quotelake.functions.clock import LAST_HOUR, has_clock_hour, hour_of, hour_start, quote_hour
 from quotelake.functions.numbers import is_positive_finite, total_amount
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.layers import type_quotes
 from quotelake.operators.salting import SaltedFacts
-from quotelake.schemas import AMOUNT, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
+from quotelake.schemas import AMOUNT, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
+from quotelake.session import materialize
 from quotelake.sinks.files import write_folder
-from quotelake.stores.dated import DatedFolder
-from quotelake.stores.versioned import VersionedFolder
-from quotelake.streaming.runner import refresh_dates, start_batches
+from quotelake.stores.keyed import HOURS_PER_PART, KeyedFolder, by_hours
+from quotelake.streaming.runner import start_batches
 
 HOURS_UNTIL_CLOSED = 24
 MAX_SESSION_STEP = 2
@@ -23,62 +23,83 @@ MAX_SESSION_STEP = 2
 _TOTAL = T.DecimalType(28, 2)
 
 HOURLY_VOLUME = schema_of(
-    date=DATE,
-    hour_start=TIMESTAMP,
-    underlying=TEXT,
-    quotes=LONG,
-    traded_quotes=LONG,
-    volume_contracts=_TOTAL,
-    volume_usdt=_TOTAL,
+    hour_start=TIMESTAMP, underlying=TEXT, quotes=LONG, traded_quotes=LONG, volume_contracts=_TOTAL, volume_usdt=_TOTAL
 )
-SESSIONS = schema_of(date=DATE, symbol=TEXT, hours=T.ArrayType(LONG), peak_volume=AMOUNT)
+SESSIONS = schema_of(symbol=TEXT, hours=T.ArrayType(LONG), peak_volume=AMOUNT)
 QUOTE_RANGES = schema_of(
-    date=DATE, record_id=LONG, symbol=TEXT, hour_start=TIMESTAMP, ticks=LONG, index_low=DOUBLE, index_high=DOUBLE
+    record_id=LONG, symbol=TEXT, hour_start=TIMESTAMP, ticks=LONG, index_low=DOUBLE, index_high=DOUBLE, underlying=TEXT
 )
 
+_VOLUMES = schema_of(
+    hour_start=TIMESTAMP, symbol=TEXT, record_id=LONG, underlying=TEXT, volume_contracts=AMOUNT, volume_usdt=AMOUNT
+)
+_PRICES = schema_of(hour_start=TIMESTAMP, underlying=TEXT, tick_id=LONG, price=DOUBLE)
+
+
+def hourly_folder(
+    spark: SparkSession, path: str, schema: T.StructType, hours_per_part: int = HOURS_PER_PART
+) -> KeyedFolder:
+    """A folder for ``HOURLY_VOLUME`` or ``QUOTE_RANGES``, in parts by ``hour_start``."""
+    return KeyedFolder(spark, path, schema, by_hours(hour_of("hour_start"), hours_per_part))
+
+
+def session_folder(spark: SparkSession, path: str) -> KeyedFolder:
+    """A folder for ``SESSIONS``, in parts by the day on which they end."""
+    return KeyedFolder(spark, path, SESSIONS, _day_of(F.array_max("hours")))
+
 
 def hourly_records(raw: DataFrame, *keep: str) -> DataFrame:
-    """The typed raw records that name a real hour, with its ``hour_no`` and the columns in ``keep``."""
-    return type_quotes(raw, ["record_id", *keep]).where(has_clock_hour()).withColumn("hour_no", quote_hour())
+    """The typed raw records that name a real hour, with its ``hour_no``, ``hour_start`` and the columns in ``keep``."""
+    records = type_quotes(raw, ["record_id", *keep]).where(has_clock_hour()).withColumn("hour_no", quote_hour())
+    return records.where(F.abs("hour_no") < LAST_HOUR).withColumn("hour_start", hour_start(F.col("hour_no")))
 
 
 def start_hourly_volume(
-    raw: DataFrame, totals: DatedFolder, late_path: str, checkpoint_path: str, interval: str | None = None
+    raw: DataFrame, totals: KeyedFolder, late_path: str, checkpoint_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep volume totals per hour and underlying, in which a restatement replaces its quote's share.
 
     An hour closes a day after its end. Records that land later go to ``late_path`` as they came; since their own
-    landing time decides that, and not the stream's progress, a replay gives the same totals.
+    landing time decides that, and not the stream's progress, a replay gives the same totals. The newest volumes of
+    each quote are kept beside the checkpoint, and a batch totals them anew for its own hours.
     """
     is_late = F.col("record.landed_at") > hour_start(F.col("hour_no") + 1 + HOURS_UNTIL_CLOSED)
     volumes = read_amount("volume_contracts"), read_amount("volume_usdt")
-    refresh_totals = refresh_dates(totals, _volume_totals, checkpoint_path)
+    quotes = totals.companion(f"{checkpoint_path}/quotes", _VOLUMES)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         records = hourly_records(batch.withColumn("record", F.struct("*")), "record").where("symbol IS NOT NULL")
         write_folder(records.where(is_late).select("record.*"), f"{late_path}/batch_id={batch_id}")
-        in_time = records.where(~is_late).select("date", "hour_no", "symbol", "record_id", "underlying", *volumes)
-        refresh_totals(in_time, batch_id)
+        in_time = records.where(~is_late).select("hour_start", "symbol", "record_id", "underlying", *volumes)
+        newest = quotes.merge(in_time, lambda rows: latest_per_key(rows, ["hour_start", "symbol"], "record_id"))
+        totals.replace(totals.parts_of(newest), _volume_totals(newest))
 
     return start_batches(raw, take_batch, checkpoint_path, interval)
 
 
 def start_trading_sessions(
-    raw: DataFrame, sessions: VersionedFolder, checkpoint_path: str, interval: str | None = None
+    raw: DataFrame, sessions: KeyedFolder, checkpoint_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each contract's bursts of traded hours; a late trade can extend a session or join two.
 
-    Sessions are stored under the date on which they end, with their hours. A batch reopens only those that end
-    late enough to reach its own first hour, and seeing an hour twice changes nothing.
+    Sessions are stored with their hours. A batch reopens only those that one of its trades falls in or next to, and
+    seeing an hour twice changes nothing.
     """
     records = hourly_records(raw).select("symbol", "hour_no", read_amount("volume_contracts").alias("peak_volume"))
 
     def take_batch(batch: DataFrame, _: int) -> None:
-        reach = batch.agg(date_of_hour(F.min("hour_no") - MAX_SESSION_STEP).cast("string")).first()[0]
-        if reach is not None:
-            dates = [day for day in sessions.dates() if day >= reach]
-            reopened = sessions.read().where(on_dates(dates)).select("symbol", F.explode("hours"), "peak_volume")
-            sessions.publish(_sessions(reopened.toDF(*batch.columns).union(batch)), dates)
+        trades = materialize(_peak_per_hour(batch), "trades")
+        reach = trades.agg(_day_of(F.min("hour_no") - MAX_SESSION_STEP)).first()[0]
+        if reach is None:
+            return
+        traded = trades.selectExpr("symbol AS traded", "hour_no")
+        first, last = F.array_min("hours") - MAX_SESSION_STEP, F.array_max("hours") + MAX_SESSION_STEP
+        is_near = (F.col("symbol") == F.col("traded")) & F.col("hour_no").between(first, last)
+        reopened = sessions.read([day for day in sessions.parts() if day >= reach]).join(traded, is_near, "left_semi")
+        hours = reopened.select("symbol", F.explode("hours").alias("hour_no"), "peak_volume")
+        renewed = materialize(_sessions(hours.union(trades)), "sessions")
+        days = sessions.parts_of(renewed.union(reopened))
+        sessions.replace(days, sessions.read(days).join(traded, is_near, "left_anti").union(renewed))
 
     return start_batches(records.where("symbol IS NOT NULL AND peak_volume > 0"), take_batch, checkpoint_path, interval)
 
@@ -95,57 +116,59 @@ def session_report(sessions: DataFrame) -> DataFrame:
 
 
 def start_quote_ranges(
-    raw: DataFrame, ticks: DataFrame, ranges: DatedFolder, checkpoint_path: str, interval: str | None = None
+    raw: DataFrame, ticks: DataFrame, ranges: KeyedFolder, checkpoint_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Give each record the number and the price range of its underlying's ticks in its hour.
 
     Either stream may be ahead by any amount. An outer join of two streams would need a watermark and lose late
-    rows, so both go into one log and the dates that either touches are joined again.
+    rows, so the distinct ticks are kept beside the checkpoint, and the hours that a batch touches are joined again.
     """
-    quotes = hourly_records(raw).select("date", "hour_no", "underlying", "record_id", "symbol")
-    prices = ticks.where(is_positive_finite("price")).select(
-        utc_date("ticked_at").alias("date"), hour_of("ticked_at").alias("hour_no"), "underlying", "tick_id", "price"
-    )
-    both = quotes.unionByName(prices, allowMissingColumns=True)
-    return start_batches(both, refresh_dates(ranges, _quote_ranges, checkpoint_path), checkpoint_path, interval)
+    prices = ranges.companion(f"{checkpoint_path}/prices", _PRICES)
+    quotes = hourly_records(raw).select("hour_start", "underlying", "record_id", "symbol")
+    usable = ticks.where(is_positive_finite("price")).withColumn("hour_start", hour_start(hour_of("ticked_at")))
 
+    def take_batch(batch: DataFrame, _: int) -> None:
+        prices.merge(batch.where("tick_id IS NOT NULL").select(*_PRICES.names), DataFrame.distinct)
+        parts = ranges.parts_of(batch)
+        stored, new = (rows.select(quotes.columns) for rows in (ranges.read(parts), batch.where("tick_id IS NULL")))
+        ranges.replace(parts, _quote_ranges(stored.union(new).distinct(), prices.read(parts)))
 
-def _volume_totals(records: DataFrame) -> DataFrame:
+    both = quotes.unionByName(usable.select(*_PRICES.names), allowMissingColumns=True)
+    return start_batches(both, take_batch, checkpoint_path, interval)
+
+
+def _day_of(hour_no: Column) -> Column:
+    return by_hours(hour_no, 24)
+
+
+def _volume_totals(quotes: DataFrame) -> DataFrame:
     is_traded = F.col("volume_contracts") > 0
-    return (
-        latest_per_key(records, ["date", "hour_no", "symbol"], "record_id")
-        .groupBy("date", hour_start(F.col("hour_no")).alias("hour_start"), "underlying")
-        .agg(
-            F.count("*").alias("quotes"),
-            F.count_if(is_traded).alias("traded_quotes"),
-            *(total_amount(F.when(is_traded, F.col(name))).alias(name) for name in ("volume_contracts", "volume_usdt")),
-        )
+    return quotes.groupBy("hour_start", "underlying").agg(
+        F.count("*").alias("quotes"),
+        F.count_if(is_traded).alias("traded_quotes"),
+        *(total_amount(F.when(is_traded, F.col(name))).alias(name) for name in ("volume_contracts", "volume_usdt")),
     )
 
 
+def _peak_per_hour(trades: DataFrame) -> DataFrame:
+    return trades.groupBy("symbol", "hour_no").agg(F.max("peak_volume").alias("peak_volume"))
+
+
 def _sessions(trades: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("symbol").orderBy("hour_no")
     return (
-        trades.groupBy("symbol", "hour_no")
-        .agg(F.max("peak_volume").alias("peak_volume"))
+        _peak_per_hour(trades)
         .withColumn("after_pause", F.col("hour_no") - F.lag("hour_no").over(in_time) > MAX_SESSION_STEP)
         .withColumn("session_no", F.count_if("after_pause").over(in_time))
         .groupBy("symbol", "session_no")
-        .agg(
-            date_of_hour(F.max("hour_no")).alias("date"),
-            F.sort_array(F.collect_list("hour_no")).alias("hours"),
-            F.max("peak_volume").alias("peak_volume"),
-        )
+        .agg(F.sort_array(F.collect_list("hour_no")).alias("hours"), F.max("peak_volume").alias("peak_volume"))
         .drop("session_no")
     )
 
 
-def _quote_ranges(rows: DataFrame) -> DataFrame:
-    hour = ["underlying", "hour_no"]
-    quotes = rows.where("record_id IS NOT NULL").select(*hour, "date", "record_id", "symbol").distinct()
-    ticks = rows.where("tick_id IS NOT NULL").select(*hour, "tick_id", "price").distinct()
-    ranges = ticks.groupBy(*hour).agg(
+def _quote_ranges(quotes: DataFrame, prices: DataFrame) -> DataFrame:
+    hour = ["underlying", "hour_start"]
+    ranges = prices.groupBy(*hour).agg(
         F.count("*").alias("ticks"), F.min("price").alias("index_low"), F.max("price").alias("index_high")
     )
-    joined = SaltedFacts(quotes, hour, "record_id").join(ranges, "left").fillna({"ticks": 0})
-    return joined.withColumn("hour_start", hour_start(F.col("hour_no"))).select(*QUOTE_RANGES.names)
+    return SaltedFacts(quotes, hour, "record_id").join(ranges, "left").fillna({"ticks": 0})

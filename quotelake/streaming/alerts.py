@@ -1,64 +1,58 @@
 """Alerts on sudden jumps in a contract's mark volatility."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotelake.functions.clock import hour_start
 from quotelake.functions.numbers import is_positive_finite
 from quotelake.schemas import FLOAT, LONG, TEXT, TIMESTAMP, schema_of
+from quotelake.sinks.files import write_folder
+from quotelake.stores.keyed import KeyedFolder, by_hash
 from quotelake.streaming.activity import hourly_records
-from quotelake.streaming.runner import stream_writer
+from quotelake.streaming.runner import start_batches
 
 JUMP_FACTOR = 1.5
 
 ALERTS = schema_of(record_id=LONG, symbol=TEXT, hour_start=TIMESTAMP, previous_iv=FLOAT, mark_iv=FLOAT)
 
-_JUMPS = schema_of(record_id=LONG, symbol=TEXT, hour_no=LONG, previous_iv=FLOAT, mark_iv=FLOAT)
-_LAST_MARK = schema_of(hour_no=LONG, mark_iv=FLOAT)
+_MARK = schema_of(hour_no=LONG, mark_iv=FLOAT)
+_LAST_MARKS = schema_of(symbol=TEXT, batch_id=LONG, before=_MARK, after=_MARK)
 
 
 def start_volatility_alerts(
     raw: DataFrame, alerts_path: str, checkpoint_path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append an alert, exactly once, when a contract's volatility moves by ``JUMP_FACTOR`` from one mark to the next.
+    """Add an alert, exactly once, when a contract's volatility moves by ``JUMP_FACTOR`` from one mark to the next.
 
     Records count in the order of their ids, and only if they are for a later hour than any before them, so repeats,
-    restatements and stragglers raise nothing. Batches must arrive in id order. The state is one mark per contract.
+    restatements and stragglers raise nothing. Batches must arrive in id order. Each contract's last mark is stored as
+    it was before and after the last batch, so a replayed batch raises the same alerts into the same subfolder.
     """
+    last_marks = KeyedFolder(raw.sparkSession, f"{checkpoint_path}/marks", _LAST_MARKS, by_hash("symbol"))
     usable = hourly_records(raw).where(F.col("symbol").isNotNull() & is_positive_finite("mark_iv"))
-    marks = usable.select("symbol", "hour_no", "record_id", "mark_iv")
-    jumps = (
-        marks.mapInPandas(_first_per_hour, marks.schema)
-        .groupBy("symbol")
-        .applyInPandasWithState(_follow_contract, _JUMPS, _LAST_MARK, "append", GroupStateTimeout.NoTimeout)
-    )
-    alerts = jumps.withColumn("hour_start", hour_start(F.col("hour_no"))).select(*ALERTS.names)
-    return stream_writer(alerts, checkpoint_path, interval).start(alerts_path, "parquet")
-
-
-def _first_per_hour(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Only a contract's first record of an hour can count, so a flood of copies is dropped before the shuffle."""
-    for chunk in chunks:
-        yield chunk.sort_values("record_id").drop_duplicates(["symbol", "hour_no"])
-
 
-def _follow_contract(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first_of_hour = {}
-    for chunk in chunks:
-        for mark in zip(*(chunk[name].tolist() for name in ("record_id", "hour_no", "mark_iv"))):
-            first_of_hour[mark[1]] = min(mark, first_of_hour.get(mark[1], mark))
-    last_hour, last_iv = state.get if state.exists else (None, None)
-    jumps = []
-    for record_id, hour_no, mark_iv in sorted(first_of_hour.values()):
-        if last_hour is None or hour_no > last_hour:
-            if last_hour is not None and max(mark_iv, last_iv) >= JUMP_FACTOR * min(mark_iv, last_iv):
-                jumps.append((record_id, key[0], hour_no, last_iv, mark_iv))
-            last_hour, last_iv = hour_no, mark_iv
-    state.update((last_hour, last_iv))
-    if jumps:
-        yield pd.DataFrame(jumps, columns=_JUMPS.names)
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        parts = last_marks.parts_of(batch)
+        before_this_batch = f"if(batch_id = {batch_id}, before, after) AS mark"
+        known = last_marks.read(parts).selectExpr("symbol", before_this_batch).dropna()
+        first_per_hour = batch.groupBy("symbol", "hour_no").agg(
+            F.min("record_id").alias("record_id"), F.min_by("mark_iv", "record_id").alias("mark_iv")
+        )
+        marks = first_per_hour.unionByName(known.select("symbol", "mark.*"), allowMissingColumns=True)
+        write_folder(_jumps(marks), f"{alerts_path}/batch_id={batch_id}")
+        mark = F.struct(*_MARK.names)
+        ends = F.max(F.when(F.isnull("record_id"), mark)).alias("before"), F.max(mark).alias("after")
+        last_marks.replace(parts, marks.groupBy("symbol").agg(F.lit(batch_id).cast(LONG).alias("batch_id"), *ends))
+
+    return start_batches(usable.select("symbol", "record_id", *_MARK.names), take_batch, checkpoint_path, interval)
+
+
+def _jumps(marks: DataFrame) -> DataFrame:
+    """The alerts among the new marks, at most one per contract and hour, after the known mark, which has no id."""
+    in_order = Window.partitionBy("symbol").orderBy(F.asc_nulls_first("record_id"))
+    reached = F.max("hour_no").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    accepted = marks.withColumn("reached", reached).where("reached IS NULL OR hour_no > reached")
+    is_jump = f"mark_iv >= {JUMP_FACTOR}D * previous_iv OR previous_iv >= {JUMP_FACTOR}D * mark_iv"
+    jumps = accepted.withColumn("previous_iv", F.lag("mark_iv").over(in_order)).where(is_jump)
+    return jumps.withColumn("hour_start", hour_start(F.col("hour_no"))).select(*ALERTS.names)

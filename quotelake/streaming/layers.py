@@ -1,31 +1,41 @@
 """The raw, clean and curated jobs, run continuously."""
 
-from urllib.parse import unquote
+import re
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.operators.latest import has_full_key, latest_quotes
-from quotelake.operators.layers import curate_quotes, type_quotes
-from quotelake.operators.merge import dates_in, unseen_rows
-from quotelake.schemas import DELIVERED, DROP_FOLDERS, STANDARD_HEADER
+from quotelake import storage
+from quotelake.operators.latest import has_full_key, latest_per_key
+from quotelake.operators.layers import is_traded, type_quotes, with_curated_values
+from quotelake.operators.merge import unseen_rows
+from quotelake.schemas import (
+    BOOLEAN,
+    CURATED_DOCUMENT,
+    DELIVERY_ORDER,
+    DROP_FOLDERS,
+    ORDERED_RAW,
+    QUOTE_KEY,
+    USER_FIELDS,
+    schema_of,
+)
+from quotelake.session import materialize
 from quotelake.sinks.files import write_folder
+from quotelake.sources.deliveries import SOURCE_FILE
 from quotelake.sources.files import NULL_PARTITION
-from quotelake.sources.landing import (
-    SOURCE_FILE,
-    files_with_other_header,
-    landing_options,
-    set_aside,
-    with_source_file,
-    without_line_ends,
-)
-from quotelake.stores.dated import BatchLog, DatedFolder
+from quotelake.sources.landing import ORIGIN, read_landing, with_delivery_order
+from quotelake.stores.dated import BatchLog
+from quotelake.stores.keyed import HOURS_PER_PART, KeyedFolder, by_hours
 from quotelake.stores.tables import Table
-from quotelake.streaming.runner import FILE_SOURCE_OPTIONS, refresh_dates, start_batches
+from quotelake.streaming.runner import FILE_SOURCE_OPTIONS, start_batches
 
 MAX_FILES_PER_BATCH = 10_000
 
+_FILE_STATUS = "path string, modificationTime timestamp, length long, content binary"
+_VERSIONED_DOCUMENT = schema_of(CURATED_DOCUMENT, _version=DELIVERY_ORDER, _deleted=BOOLEAN)
+
 
 def start_raw_stream(
     spark: SparkSession,
@@ -34,25 +44,26 @@ def start_raw_stream(
     rejected_path: str,
     checkpoint_path: str,
     interval: str | None = None,
+    numbered: Callable[[DataFrame], DataFrame] = with_delivery_order,
 ) -> StreamingQuery:
     """Land each new CSV file once, in a subfolder per batch; list files with another header in ``rejected_path``.
 
-    With many small files, give the session the ``listing_settings`` for as long as the stream runs.
+    The stream only finds the files, and the raw job's reader reads them. ``numbered`` adds their delivery order. With
+    many small files, give the session the ``listing_settings`` for as long as the stream runs.
     """
-    reader = spark.readStream.schema(DELIVERED).options(**landing_options("CSV"), **FILE_SOURCE_OPTIONS)
-    reader = reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-    records = without_line_ends(with_source_file(reader.csv(landing_path)), STANDARD_HEADER)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_STATUS).options(**FILE_SOURCE_OPTIONS)
+    arrivals = reader.load(landing_path, pathGlobFilter="*.csv", maxFilesPerTrigger=MAX_FILES_PER_BATCH)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch has at most MAX_FILES_PER_BATCH files.
-        files = [unquote(path) for (path,) in batch.select(SOURCE_FILE).distinct().collect()]
-        if files:
-            rejected = files_with_other_header(spark, files, None, ",".join(STANDARD_HEADER))
-            accepted = set_aside(batch, rejected, f"{rejected_path}/batch_id={batch_id}")
-            landed = accepted.withColumns({name: _folder_value(name) for name in DROP_FOLDERS}).drop(SOURCE_FILE)
-            write_folder(landed, f"{output_path}/batch_id={batch_id}")
+        output, rejected = (f"{path}/batch_id={batch_id}" for path in (output_path, rejected_path))
+        # A batch has at most MAX_FILES_PER_BATCH files. Once written, its own files may be in use by a later stream.
+        files = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
+        if files and not storage.exists(spark, f"{output}/_SUCCESS"):
+            records = read_landing(spark, None, files, rejected_path=rejected, keep_origin=True)
+            landed = numbered(records).withColumns({name: _folder_value(name) for name in DROP_FOLDERS})
+            write_folder(landed.select(*ORDERED_RAW.names), output)
 
-    return start_batches(records, take_batch, checkpoint_path, interval)
+    return start_batches(arrivals.select("path"), take_batch, checkpoint_path, interval)
 
 
 def start_clean_stream(
@@ -60,37 +71,73 @@ def start_clean_stream(
 ) -> StreamingQuery:
     """Add each distinct typed row once to the clean folder and then to the clean table, however late it repeats.
 
-    The folder itself is the memory of what has been seen: a repeat has the same date as its original.
+    The folder itself is the memory of what has been seen. A repeat has the key of its original, so only the batch's
+    dates are opened, and of those only the rows with one of its keys are shuffled and compared.
     """
+    key = F.xxhash64(*QUOTE_KEY)
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = type_quotes(batch)
-        earlier = folder.read(dates_in(typed)).where(F.col("batch_id") < batch_id)
+        seen = Observation()
+        days = F.collect_set(F.struct(F.col("date").cast("string"))).alias("days")
+        typed = materialize(type_quotes(batch).observe(seen, days), "typed")
+        stored = folder.read([day for (day,) in seen.get["days"]]).where(F.col("batch_id") < batch_id)
+        earlier = stored.join(typed.select(key.alias("_key")), key == F.col("_key"), "left_semi")
         dates = folder.put_batch(unseen_rows(typed, earlier), batch_id)
         table.put_batch(folder.read(dates).where(F.col("batch_id") == batch_id).drop("batch_id"), "batch_id", batch_id)
 
     return start_batches(raw, take_batch, checkpoint_path, interval)
 
 
+def live_collection(spark: SparkSession, path: str, hours_per_part: int = HOURS_PER_PART) -> KeyedFolder:
+    """The JSON documents that the curated stream keeps, each with the ``_version`` of its record.
+
+    A cancelled quote leaves a tombstone of its key, marked ``_deleted``; see ``live_documents``.
+    """
+    hour_no = F.expr("unix_date(date) * 24L + pmod(hour, 24)")
+    return KeyedFolder(spark, path, _VERSIONED_DOCUMENT, by_hours(hour_no, hours_per_part), "json")
+
+
+def live_documents(collection: KeyedFolder) -> DataFrame:
+    """The documents of a live collection, without its tombstones."""
+    return collection.read().where("_deleted IS NOT TRUE").drop("_deleted")
+
+
 def start_curated_stream(
-    raw: DataFrame, collection: DatedFolder, checkpoint_path: str, interval: str | None = None
+    raw: DataFrame, collection: KeyedFolder, checkpoint_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one document for each key whose newest record is a trade: insert, update and delete as records arrive.
 
-    Cancellations stay in the stream's log, so an older record that arrives after one cannot bring a document back.
+    Records with a ``file_id``, as the raw job and stream number them, go by their whole delivery order, and others by
+    ``record_id`` alone. One without a ``record_id`` fails the stream. An older record cannot displace a tombstone, and
+    documents that no record names stay, as do the fields that people add.
     """
-    records = type_quotes(raw, ["record_id"]).where(has_full_key())
+    order = DELIVERY_ORDER.names if "file_id" in raw.columns else ["record_id"]
+    parts = ((F.col(it.name) if it.name in order else F.lit(None)) for it in DELIVERY_ORDER)
+    unnumbered = F.raise_error("A raw record has no record_id; land the files with their delivery order")
+    version = F.when(F.isnull("record_id"), unnumbered).otherwise(F.struct(*parts).cast(DELIVERY_ORDER))
+    keyed = type_quotes(raw, order).where(has_full_key())
+    marked = keyed.withColumns({"_version": version, "_deleted": ~is_traded().eqNullSafe(True)})
+    changes = with_curated_values(marked).drop(*order)
+
+    def take_batch(batch: DataFrame, _: int) -> None:
+        collection.merge(batch, _newest_documents)
+
+    return start_batches(changes, take_batch, checkpoint_path, interval)
 
-    def documents(seen: DataFrame) -> DataFrame:
-        return curate_quotes(latest_quotes(seen, "record_id"))
 
-    return start_batches(records, refresh_dates(collection, documents, checkpoint_path), checkpoint_path, interval)
+def _newest_documents(rows: DataFrame) -> DataFrame:
+    added = {name: F.max(name) for name in USER_FIELDS.names}
+    # Inside a struct, the missing version of a document that came from elsewhere is the oldest instead of no version.
+    newest = latest_per_key(rows, QUOTE_KEY, F.struct("_version"), _added=F.struct(*added.values()).cast(USER_FIELDS))
+    values = {name: F.col(f"_added.{name}" if name in added else name) for name in CURATED_DOCUMENT.names}
+    is_live = F.expr("_deleted IS NOT TRUE")
+    return newest.withColumns({name: F.when(is_live, value) for name, value in values.items() if name not in QUOTE_KEY})
 
 
 def _folder_value(name: str) -> Column:
-    # A stream cannot discover partitions that do not exist yet, so the value is cut out of the file's URI. It is
-    # escaped twice there: once as a folder name and once as part of the URI.
-    value = F.regexp_extract(SOURCE_FILE, f"/{name}=([^/]*)/", 1)
+    # Drop folders may lie at any depth or be missing, so the value is cut out of the file's URI. It is escaped twice
+    # there: once as a folder name and once as part of the URI.
+    value = F.regexp_extract(f"{ORIGIN}.{SOURCE_FILE}", f"/{name}=([^/]*)/", 1)
     for _ in range(2):
         value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
     return F.when(~value.isin("", NULL_PARTITION), value)

@@ -1,41 +1,55 @@
 """A live table of job outcomes, from the stream of status messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.monitoring.outcomes import job_outcomes, parse_reports
-from quotelake.operators.latest import latest_per_key
-from quotelake.schemas import LONG, TEXT, TIMESTAMP, schema_of
-from quotelake.sinks.files import write_folder
-from quotelake.sources.files import read_folder
-from quotelake.streaming.runner import start_batches, stream_writer
+from quotelake.functions.clock import hour_of
+from quotelake.monitoring.outcomes import newest_reports, parse_reports, with_outcome
+from quotelake.plans.status import Status
+from quotelake.schemas import JOB_REPORTS, LONG, TEXT, TIMESTAMP, schema_of
+from quotelake.session import materialize
+from quotelake.stores.keyed import HASHED_PARTS, KeyedFolder, by_hash, by_hours
+from quotelake.streaming.runner import start_batches
 
 OUTCOMES = schema_of(
     task_id=TEXT, outcome=TEXT, attempts=LONG, started_at=TIMESTAMP, last_report_at=TIMESTAMP, fail_reason=TEXT
 )
 
+_HOURS_PER_WEEK = 7 * 24
+_NEWEST = {status.value: schema_of(end_time=TIMESTAMP, message_id=LONG, fail_reason=TEXT) for status in Status}
 
-def start_job_outcomes(
-    messages: DataFrame, status_path: str, checkpoint_path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Follow every job's outcome. Each batch stores just the jobs that it changed; see ``read_job_outcomes``."""
-    reports = parse_reports(messages).where("is_report").drop("body").dropDuplicates(["message_id"])
 
-    def take_batch(changed: DataFrame, batch_id: int) -> None:
-        write_folder(changed, f"{status_path}/batch_id={batch_id}")
+def status_table(spark: SparkSession, path: str, parts: int = HASHED_PARTS) -> KeyedFolder:
+    """One row per job: the ``OUTCOMES``, its newest report of each status and the ids of its RUNNING ones."""
+    return KeyedFolder(spark, path, schema_of(OUTCOMES, starts=T.ArrayType(LONG), **_NEWEST), by_hash("task_id", parts))
+
 
-    return start_batches(job_outcomes(reports).select(*OUTCOMES.names), take_batch, checkpoint_path, interval)
+def dead_letter_folder(spark: SparkSession, path: str) -> KeyedFolder:
+    """One copy of every message that is no readable report, for someone to look at."""
+    return KeyedFolder(spark, path, JOB_REPORTS, by_hours(hour_of("received_at"), _HOURS_PER_WEEK))
 
 
-def start_dead_letters(
-    messages: DataFrame, dead_letter_path: str, checkpoint_path: str, interval: str | None = None
+def start_job_outcomes(
+    messages: DataFrame,
+    status: KeyedFolder,
+    dead_letters: KeyedFolder,
+    checkpoint_path: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep one copy of every message that is no readable report, for someone to look at."""
-    unreadable = parse_reports(messages).where("NOT is_report").select(*messages.columns).dropDuplicates(["message_id"])
-    return stream_writer(unreadable, checkpoint_path, interval).start(dead_letter_path, "parquet")
+    """Parse each message once, and merge it into its job's row of the status table or into the dead letters."""
+    starts = F.collect_set(F.when(F.col("status") == Status.RUNNING.value, F.col("message_id"))).alias("starts")
+
+    def take_batch(batch: DataFrame, _: int) -> None:
+        parsed = materialize(parse_reports(batch).withColumn("body", F.expr("if(is_report, NULL, body)")), "reports")
+        dead_letters.merge(parsed.where("NOT is_report").select(*JOB_REPORTS.names), DataFrame.distinct)
+        status.merge(newest_reports(parsed, starts), _one_row_per_job)
+
+    return start_batches(messages, take_batch, checkpoint_path, interval)
 
 
-def read_job_outcomes(spark: SparkSession, status_path: str) -> DataFrame:
-    """The status table: each job as of the last batch that changed it."""
-    changes = read_folder(spark, status_path, schema_of(OUTCOMES, batch_id=LONG))
-    return latest_per_key(changes, ["task_id"], "batch_id").drop("batch_id")
+def _one_row_per_job(rows: DataFrame) -> DataFrame:
+    starts = F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")
+    jobs = rows.groupBy("task_id").agg(starts, *(F.max(name).alias(name) for name in ("last_report_at", *_NEWEST)))
+    return with_outcome(jobs).withColumn("attempts", F.size("starts").cast(LONG))

@@ -10,30 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.plans.jobs import CLEAN_TABLE, CURATED_COLLECTION
-from quotelake.schemas import CLEAN, CURATED, RAW
+from quotelake.schemas import CLEAN, CURATED, ORDERED_RAW, RAW
 from quotelake.session import scoped_settings, scratch_folder
+from quotelake.sources.deliveries import SOURCE_FILE, archived_file_id, archived_landing_time, restore_files
 from quotelake.sources.exports import read_export
 from quotelake.sources.files import listing_settings, read_folder
-from quotelake.sources.landing import restore_files
+from quotelake.sources.landing import ORIGIN, with_delivery_order
 from quotelake.storage import make_folder
-from quotelake.stores.dated import BatchLog, DatedFolder
+from quotelake.stores.dated import BatchLog
 from quotelake.stores.scratch import scratch_table
-from quotelake.stores.versioned import VersionedFolder
 from quotelake.streaming import activity, alerts, layers, outcomes
 from quotelake.streaming.replay import in_waves, replay
-from quotelake.streaming.runner import state_settings
+from quotelake.streaming.runner import read_stream
 
 
 def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer, after the delivered files have appeared in a landing folder in the order they landed."""
     folder = scratch_folder(spark, "raw-stream")
-    landing, raw, rejected = f"{folder}/landing", f"{folder}/raw", f"{folder}/rejected"
-    make_folder(spark, raw)
-    with scoped_settings(spark, listing_settings(spark)):
-        for wave in in_waves(read_export(spark, data_dir, "quote_files"), F.unix_micros("landed_at")):
-            restore_files(wave, landing)
-            layers.start_raw_stream(spark, landing, raw, rejected, f"{folder}/checkpoint").awaitTermination()
-    return read_folder(spark, raw, RAW)
+    for wave in _file_waves(spark, data_dir):
+        _land(wave, folder)
+    return read_folder(spark, f"{folder}/raw", RAW)
+
+
+def stream_files_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated documents, each with its file, after the deliveries have streamed through the raw layer."""
+    folder = scratch_folder(spark, "feed-stream")
+    collection = layers.live_collection(spark, f"{folder}/{CURATED_COLLECTION}")
+    for wave in _file_waves(spark, data_dir):
+        _land(wave, folder)
+        raw = read_stream(spark, f"{folder}/raw", ORDERED_RAW)
+        layers.start_curated_stream(raw, collection, f"{folder}/curated-checkpoint").awaitTermination()
+    return layers.live_documents(collection).select(*CURATED.names, "_version.file_id")
 
 
 def stream_clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,25 +55,25 @@ def stream_clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_curated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated documents, after the raw quotes have streamed in."""
     folder = scratch_folder(spark, "curated-stream")
-    collection = DatedFolder(spark, f"{folder}/{CURATED_COLLECTION}", CURATED, "json")
+    collection = layers.live_collection(spark, f"{folder}/{CURATED_COLLECTION}")
     for raw in _replay_raw(spark, data_dir, folder):
         layers.start_curated_stream(raw, collection, f"{folder}/checkpoint").awaitTermination()
-    return collection.read()
+    return layers.live_documents(collection).select(*CURATED.names)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly volume per underlying, after the raw quotes have streamed in."""
     folder = scratch_folder(spark, "volume-stream")
-    totals = DatedFolder(spark, f"{folder}/totals", activity.HOURLY_VOLUME)
+    totals = activity.hourly_folder(spark, f"{folder}/totals", activity.HOURLY_VOLUME)
     for raw in _replay_raw(spark, data_dir, folder):
         activity.start_hourly_volume(raw, totals, f"{folder}/late", f"{folder}/checkpoint").awaitTermination()
-    return totals.read().drop("date")
+    return totals.read()
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's bursts of trading, after the raw quotes have streamed in."""
     folder = scratch_folder(spark, "session-stream")
-    sessions = VersionedFolder(spark, f"{folder}/sessions", activity.SESSIONS, by_date=True)
+    sessions = activity.session_folder(spark, f"{folder}/sessions")
     for raw in _replay_raw(spark, data_dir, folder):
         activity.start_trading_sessions(raw, sessions, f"{folder}/checkpoint").awaitTermination()
     return activity.session_report(sessions.read())
@@ -76,33 +83,47 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while the raw quotes streamed in."""
     folder = scratch_folder(spark, "alert-stream")
     for raw in _replay_raw(spark, data_dir, folder):
-        with scoped_settings(spark, state_settings(spark)):
-            alerts.start_volatility_alerts(raw, f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
+        alerts.start_volatility_alerts(raw, f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
     return read_folder(spark, f"{folder}/alerts", alerts.ALERTS)
 
 
 def stream_quotes_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record with its underlying's range in its hour, after quotes and ticks have streamed in."""
     folder = scratch_folder(spark, "range-stream")
-    ranges = DatedFolder(spark, f"{folder}/ranges", activity.QUOTE_RANGES)
+    ranges = activity.hourly_folder(spark, f"{folder}/ranges", activity.QUOTE_RANGES)
     tick_waves = replay(read_export(spark, data_dir, "index_ticks"), "tick_id", f"{folder}/ticks")
     for raw, ticks in zip(_replay_raw(spark, data_dir, folder), tick_waves, strict=True):
         activity.start_quote_ranges(raw, ticks, ranges, f"{folder}/checkpoint").awaitTermination()
-    return ranges.read().drop("date")
+    return ranges.read().drop("underlying")
 
 
 def stream_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's outcome, after the status messages have streamed in."""
     folder = scratch_folder(spark, "outcome-stream")
+    status = outcomes.status_table(spark, f"{folder}/status")
+    dead_letters = outcomes.dead_letter_folder(spark, f"{folder}/dead-letters")
     for messages in replay(read_export(spark, data_dir, "job_reports"), "message_id", f"{folder}/messages"):
-        with scoped_settings(spark, state_settings(spark)):
-            running = [
-                outcomes.start_job_outcomes(messages, f"{folder}/status", f"{folder}/status-checkpoint"),
-                outcomes.start_dead_letters(messages, f"{folder}/dead-letters", f"{folder}/dead-letter-checkpoint"),
-            ]
-        for query in running:
-            query.awaitTermination()
-    return outcomes.read_job_outcomes(spark, f"{folder}/status")
+        outcomes.start_job_outcomes(messages, status, dead_letters, f"{folder}/checkpoint").awaitTermination()
+    return status.read().select(*outcomes.OUTCOMES.names)
+
+
+def _file_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return in_waves(read_export(spark, data_dir, "quote_files"), F.unix_micros("landed_at"))
+
+
+def _land(wave: DataFrame, folder: str) -> None:
+    """Let files appear in the folder's ``landing`` and stream them into its ``raw``, with their archived order."""
+    spark, source_file = wave.sparkSession, f"{ORIGIN}.{SOURCE_FILE}"
+    archived = {"landed_at": archived_landing_time(source_file), "file_id": archived_file_id(source_file)}
+    landing, raw, *others = (f"{folder}/{name}" for name in ("landing", "raw", "rejected", "checkpoint"))
+
+    def numbered(records: DataFrame) -> DataFrame:
+        return with_delivery_order(records).withColumns(archived)
+
+    restore_files(wave, landing)
+    make_folder(spark, raw)
+    with scoped_settings(spark, listing_settings(spark)):
+        layers.start_raw_stream(spark, landing, raw, *others, numbered=numbered).awaitTermination()
 
 
 def _replay_raw(spark: SparkSession, data_dir: str, folder: str) -> Iterator[DataFrame]:

@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.stores.dated import BatchLog, DatedFolder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 # By default Spark silently skips a file whose timestamp is a week older than the newest one, as a copied file's can be.
-FILE_SOURCE_OPTIONS = {"maxFileAge": "3650d", "recursiveFileLookup": "true"}
+# A million years reach past any timestamp.
+FILE_SOURCE_OPTIONS = {"maxFileAge": "365000000d", "recursiveFileLookup": "true"}
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -20,37 +20,13 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS, **limits).parquet(path)
 
 
-def stream_writer(stream: DataFrame, checkpoint_path: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every ``interval``, or without one works through what has arrived and then stops."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint_path).trigger(**trigger)
-
-
-def state_settings(spark: SparkSession) -> dict[str, str]:
-    """At most one state partition per core, for the first start of a stateful stream.
-
-    Adaptive execution never merges these partitions, and each of them writes files in every batch.
-    """
-    key = "spark.sql.shuffle.partitions"
-    return {key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
-
-
 def start_batches(
     stream: DataFrame, take_batch: BatchHandler, checkpoint_path: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch and its id to a function, which sees the same batch again if it is interrupted."""
-    return stream_writer(stream, checkpoint_path, interval).outputMode("update").foreachBatch(take_batch).start()
-
-
-def refresh_dates(result: DatedFolder, derive: Callable[[DataFrame], DataFrame], checkpoint_path: str) -> BatchHandler:
-    """A batch handler that keeps ``result`` equal to ``derive`` of all rows so far, where dates are independent.
+    """Hand each batch and its id to a function, which sees the same batch again if it is interrupted.
 
-    It logs each batch next to the stream's checkpoint and derives the batch's dates anew from that log.
+    The stream runs every ``interval``, or without one works through what has arrived and then stops.
     """
-
-    def take_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = BatchLog(result.spark, f"{checkpoint_path}/rows", batch.schema)
-        if dates := seen.put_batch(batch, batch_id):
-            result.rebuild(derive(seen.read(dates)), dates)
-
-    return take_batch
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).trigger(**trigger)
+    return writer.foreachBatch(take_batch).start()

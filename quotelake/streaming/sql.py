@@ -3,7 +3,8 @@
 from quotelake.analytics.sql import USABLE_TICKS
 from quotelake.functions.sql import as_amount, utc
 from quotelake.monitoring.sql import JOB_OUTCOMES
-from quotelake.operators.sql import HAS_HOUR, HAS_KEY, QUOTE, TYPED_RAW, curated, newest
+from quotelake.operators.sql import HAS_HOUR, HAS_KEY, QUOTE, TYPED_RAW, curated, newest, typed
+from quotelake.sources.sql import standard_records
 
 _RECORDS = f"""(
 SELECT DISTINCT *, date + to_hours(hour) AS hour_start,
@@ -49,3 +50,10 @@ GROUP BY record_id, symbol, hour_start
 """
 
 FINAL_JOB_OUTCOMES = f"SELECT * EXCLUDE (completed_at) FROM {JOB_OUTCOMES}"
+
+_DELIVERED_QUOTES = typed(f"({standard_records('.csv', 'landed_at, file_id, line_no')})")
+
+DOCUMENTS_OF_NEWEST_DELIVERIES = f"""
+SELECT {QUOTE}, price_diff, iv_spread, file_id
+FROM {curated(newest(_DELIVERED_QUOTES, "(landed_at, file_id, line_no)"))}
+"""

@@ -24,7 +24,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Sorted tuples, with instants as naive UTC times and NaN as the text ``NaN`` so that it equals itself."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table]
-    rows = zip(*([_plain(value) for value in column.to_pylist()] for column in columns))
+    rows = zip(*([_plain(value) for value in _values(column)] for column in columns))
     exact_first = sorted(range(len(columns)), key=lambda place: pa.types.is_float64(columns[place].type))
     return sorted(rows, key=lambda row: [_sort_key(row[place]) for place in exact_first])
 
@@ -60,6 +60,15 @@ def _typed_names(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """A column's values, with dates and times beyond Python's calendar as plain numbers."""
+    try:
+        return column.to_pylist()
+    except OverflowError:
+        half = len(column) // 2
+        return _values(column[:half]) + _values(column[half:]) if half else [column[0].value]
+
+
 def _plain(value):
     return "NaN" if isinstance(value, float) and math.isnan(value) else value
 

@@ -29,6 +29,7 @@ STATED_QUERIES = [
     (sources.scan_jdbc, sources_sql.CLEAN_TABLE_ROWS),
     (sources.scan_table_subquery, sources_sql.NEWEST_DAY_LOADS),
     (sources.scan_documents, sources_sql.TYPED_DOCUMENTS),
+    (sources.export_collection, sources_sql.EXPORTED_VALUES),
     (sinks.sink_parquet, operators_sql.CLEAN_LAYER),
     (sinks.sink_save_modes, sinks_sql.ROWS_PER_SAVE_MODE),
     (sinks.sink_partition_overwrite, sinks_sql.HISTORY_WITH_DATES_REPLACED),
@@ -50,15 +51,19 @@ STATED_QUERIES = [
     (plans.ingest_curated, operators_sql.CURATED_LAYER),
     (plans.ingest_all_layers, plans_sql.DOCUMENTS_FROM_FILES),
     (plans.ingest_files_by_header, plans_sql.RECORDS_BY_HEADER),
+    (plans.land_feeds_as_delivered, sources_sql.FEED_RECORDS),
     (plans.curate_fractional_volume, plans_sql.CURATED_WITH_FRACTIONS),
     (plans.rerun_clean_and_curated, plans_sql.ROWS_AFTER_RERUN),
     (plans.resume_clean_load, plans_sql.CLEAN_ROWS_PER_LANDING_DAY),
     (maintenance.append_new_quotes, maintenance_sql.UNSEEN_QUOTES),
     (maintenance.upsert_latest_quotes, maintenance_sql.UPSERTED_QUOTES),
     (maintenance.merge_by_key, maintenance_sql.MERGED_DOCUMENTS),
+    (maintenance.merge_into_curated_collection, maintenance_sql.MERGED_CURATED_COLLECTION),
     (maintenance.refresh_curated_dates, maintenance_sql.REFRESHED_CURATED_LAYER),
     (maintenance.compact_history, maintenance_sql.COMPACTED_HISTORY),
     (maintenance.archive_expired_quotes, maintenance_sql.STORE_OF_EACH_ROW),
+    (maintenance.maintain_clean_table, maintenance_sql.MAINTAINED_STORES),
+    (maintenance.roll_back_loads, maintenance_sql.CURATED_WITHOUT_BAD_LOADS),
     (maintenance.repair_quote_terms, maintenance_sql.REPAIRED_TERMS),
     (maintenance.quote_versions, maintenance_sql.VERSION_HISTORY),
     (maintenance.backfill_document_spreads, maintenance_sql.BACKFILLED_DOCUMENTS),
@@ -103,6 +108,7 @@ STATED_QUERIES = [
     (streaming.stream_land_files, sources_sql.CSV_RECORDS),
     (streaming.stream_clean_quotes, operators_sql.CLEAN_LAYER),
     (streaming.stream_curated_documents, streaming_sql.CURRENT_DOCUMENTS),
+    (streaming.stream_files_to_documents, streaming_sql.DOCUMENTS_OF_NEWEST_DELIVERIES),
     (streaming.stream_hourly_volume, streaming_sql.HOURLY_VOLUME_TOTALS),
     (streaming.stream_trading_sessions, streaming_sql.TRADING_SESSIONS),
     (streaming.stream_volatility_alerts, streaming_sql.VOLATILITY_ALERTS),

@@ -86,6 +86,13 @@ def test_readings_equal_sparks_lenient_casts(spark, data_type, form, data):
     assert read_all(spark, texts, read_as("text", data_type), "true") == lenient
 
 
+def test_the_clean_job_also_reads_signed_years_bare_fractions_and_hexadecimals(spark):
+    forms = [("+2025-03-04", ".5", "0x1p3"), ("02025-03-04", " -. ", "-0X1.8P1f"), ("9999999", "..", "0x1")]
+    raw = builders.raw_quotes(spark, *({"date": date, "hour": hour, "open": price} for date, hour, price in forms))
+    expected = [(None, None, None), (builders.NEXT_DAY, 0, -3.0), (builders.NEXT_DAY, 0, 8.0)]
+    assert rows_of(clean_quotes(raw).select("date", "hour", "open")) == expected
+
+
 def test_repeats_are_dropped_after_typing(spark):
     spellings = [{"open": "1"}, {"open": "1.0", "note": "resent"}, {"open": "0.0"}, {"open": "-0.0"}]
     unreadable = [{"open": "NaN"}, {"open": "nan"}, {"open": "n/a"}, {}]

@@ -181,15 +181,19 @@ def test_the_command_line_runs_each_job(spark, tmp_path):
         cli.main([*shared, "--jobType", RAW_JOB, "--outputPath", "out"])
 
 
-@pytest.mark.parametrize(("header", "rows"), [([], 0), (["--header", "a,b"], 1), (["--header", "any"], 1)])
-def test_the_raw_job_lands_other_layouts_on_request(spark, tmp_path, header, rows):
+@pytest.mark.parametrize("header", [[], ["--header", "a,b"], ["--header", "any"]], ids=str)
+def test_the_raw_job_lands_any_layout_and_a_rejected_delivery_leaves_the_layer(spark, tmp_path, header):
     (tmp_path / "other.tsv").write_text("a\tb\n1\t2\n")
-    flags = ["--jobId", JOB_ID, "--jobType", RAW_JOB, "--format", "TSV", "--oneLineRecords", *header]
+    flags = ["--jobId", JOB_ID, "--jobType", RAW_JOB, "--format", "TSV", "--oneLineRecords"]
     paths = {"--inputPath": "*.tsv", "--outputPath": "raw", "--rejectedPath": "bad", "--replyTo": "replies"}
     for flag, name in paths.items():
         flags += [flag, f"{tmp_path}/{name}"]
-    assert cli.main(flags) == rows
-    assert rows or spark.read.parquet(f"{tmp_path}/bad").count() == 1
+    assert cli.main([*flags, *header]) == 1
+    with pytest.raises(EmptyInputError, match="expected header"):
+        cli.main([*flags, "--header", "standard"])
+    assert [message["status"] for message in replies(tmp_path)][2:] == ["RUNNING", "FAILED", "COMPLETED"]
+    assert spark.read.parquet(f"{tmp_path}/bad").count() == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/raw")) == [("1", "2")]
 
 
 def test_command_line_flags_choose_the_stores_and_the_size(spark, monkeypatch):

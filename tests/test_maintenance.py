@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from quotelake.errors import RowCountError
 from quotelake.maintenance import housekeeping
 from quotelake.maintenance.backfill import backfill_spreads
-from quotelake.maintenance.housekeeping import COMPACTED, archive_expired, compact
-from quotelake.maintenance.loads import append_unseen, merge_curated, refresh_curated, upsert_quotes
+from quotelake.maintenance.housekeeping import COMPACTED, archive_expired, compact, compact_and_archive
+from quotelake.maintenance.loads import append_unseen, merge_curated, merge_late_quotes, refresh_curated, upsert_quotes
+from quotelake.maintenance.rollback import take_back_loads
 from quotelake.maintenance.sql import VERSION_HISTORY
 from quotelake.maintenance.versions import version_history
+from quotelake.plans.jobs import run_clean_job, run_curated_job
 from quotelake.schemas import CLEAN, CURATED, CURATED_DOCUMENT, QUOTE_DOCS, QUOTE_HISTORY
 from quotelake.sources.exports import read_export
+from quotelake.stores.collections import JsonCollection
 from quotelake.stores.dated import DatedFolder
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
@@ -37,7 +40,7 @@ def test_a_second_append_adds_nothing(spark, any_table):
 def test_an_upsert_in_pieces_stores_the_same_and_spares_other_dates(spark, tmp_path):
     records = [{"open": "1"}, {"date": "2025-03-04"}, {"open": "2"}, {"hour": "x", "note": "keyless"}, {"symbol": "B"}]
     raw = builders.raw_quotes(spark, *records)
-    whole, pieces = (VersionedFolder(spark, f"{tmp_path}/{name}", CLEAN, by_date=True) for name in ("whole", "pieces"))
+    whole, pieces = (VersionedFolder(spark, f"{tmp_path}/{name}", CLEAN, "date") for name in ("whole", "pieces"))
     upsert_quotes(raw, whole, f"{tmp_path}/keyless")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/keyless"), raw.where("record_id = 4"))
     upsert_quotes(raw.where("record_id <= 2"), pieces, f"{tmp_path}/keyless")
@@ -47,10 +50,11 @@ def test_an_upsert_in_pieces_stores_the_same_and_spares_other_dates(spark, tmp_p
     assert len(list((tmp_path / "pieces").glob(f"*/date={NEXT_DAY}"))) == 1
     assert {row.action for row in upsert_quotes(raw, whole, f"{tmp_path}/keyless").collect()} == {"unchanged"}
     assert_same_rows(pieces.read(), whole.read())
+    assert spark.read.parquet(f"{tmp_path}/keyless").count() == 1
 
 
 def test_merging_again_changes_no_document(spark, tmp_path):
-    collection = VersionedFolder(spark, str(tmp_path), CURATED_DOCUMENT, by_date=True, file_format="json")
+    collection = VersionedFolder(spark, str(tmp_path), CURATED_DOCUMENT, partition_by="date", file_format="json")
     noted = {"date": DAY, "hour": 7, "symbol": "A", "open": 1.0, "desk_note": "checked", "tags": ["desk"]}
     collection.publish(builders.frame(spark, CURATED_DOCUMENT, [noted]))
     history = builders.history(spark, {"close": 2.0}, {"symbol": None}, {"volume_contracts": "0"})
@@ -79,22 +83,24 @@ def test_a_refresh_rebuilds_only_touched_dates_and_survives_a_failed_write(spark
 
 def test_compaction_writes_sorted_bounded_files_and_can_be_repeated(spark, tmp_path, small_dir):
     history = read_export(spark, small_dir, "quote_history")
-    table = VersionedFolder(spark, str(tmp_path), COMPACTED, by_date=True, initial=history)
+    table = VersionedFolder(spark, str(tmp_path), COMPACTED, partition_by="date", initial=history)
     compact(table, max_rows_per_file=200)
     for path in data_files(tmp_path):
         keys = pq.ParquetFile(path).read(["hour", "symbol"])
         assert keys.num_rows <= 200
         assert keys == keys.sort_by([("hour", "ascending"), ("symbol", "ascending")], null_placement="at_start")
     once = table.read()
-    assert len(data_files(tmp_path)) <= len(table.dates()) + once.count() // 200
+    assert len(data_files(tmp_path)) <= len(table.partitions()) + once.count() // 200
     assert once.agg(F.sum("copies")).first()[0] == history.count() > once.count()
+    files = data_files(tmp_path)
     compact(table)
     assert_same_rows(table.read(), once)
+    assert data_files(tmp_path) == files
 
 
 def test_compaction_that_loses_rows_does_not_take_over(spark, tmp_path, monkeypatch):
     history = builders.history(spark, {}, {}, {"symbol": "B"})
-    table = VersionedFolder(spark, str(tmp_path), COMPACTED, by_date=True, initial=history)
+    table = VersionedFolder(spark, str(tmp_path), COMPACTED, partition_by="date", initial=history)
     lossy = housekeeping.without_copies(history).where("symbol = 'A'")
     monkeypatch.setattr(housekeeping, "without_copies", lambda _: lossy)
     with pytest.raises(RowCountError, match="2 rows instead of 3"):
@@ -116,6 +122,57 @@ def test_an_interrupted_archive_run_neither_loses_nor_doubles_rows(spark, tmp_pa
         assert_same_rows(spark.read.parquet(f"{archive}/expiry_date={DAY}"), history.where("row_id <= 2"))
 
 
+def test_dates_that_lose_no_rows_keep_their_files(spark, tmp_path):
+    live = VersionedFolder(spark, f"{tmp_path}/live", QUOTE_HISTORY, "date")
+    live.publish(builders.history(spark, {}, {"symbol": "open"}, {"symbol": "open", "date": NEXT_DAY}))
+    archive_expired(live, builders.listings(spark, {"expires_at": at(12)}), f"{tmp_path}/archive")
+    assert rows_of(live.read().select("row_id")) == [(2,), (3,)]
+    assert len(list(tmp_path.glob(f"live/*/date={NEXT_DAY}"))) == 1
+
+
+def test_the_clean_jobs_own_table_is_compacted_and_archived_load_after_load(spark, tmp_path, any_table):
+    builders.raw_quotes(spark, {"open": "NaN"}, {"symbol": "open"}, {"symbol": None}).write.parquet(f"{tmp_path}/raw")
+    listings = builders.listings(spark, {"expires_at": at(12)}, {"symbol": "open", "expires_at": at(13)})
+    for _ in range(2):
+        run_clean_job(spark, None, f"{tmp_path}/raw", f"{tmp_path}/clean", any_table, number_rows=True)
+        compact_and_archive(any_table, listings, int(at(12).timestamp()) * 10**6, f"{tmp_path}/archive")
+        assert rows_of(any_table.read().select("symbol", "load_id")) == [(None, 1), ("open", 1)]
+        assert rows_of(spark.read.parquet(f"{tmp_path}/archive").select("symbol", "expiry_date")) == [("A", DAY)]
+    assert run_curated_job(any_table, f"{tmp_path}/curated", None) == 2
+
+
+def test_late_quotes_merge_into_the_collection_that_the_curated_job_appends_to(spark, tmp_path, catalog_table):
+    collection, unknown = JsonCollection(spark, f"{tmp_path}/documents"), {"seen": [1, {"by": "é\n"}], "close": None}
+    by_hand = json.dumps({"date": "2025-3-3", "hour": "7", "symbol": "A", "open": 9, "review": unknown})
+    collection.append_bodies(builders.documents(spark, by_hand, '{"other": 1.50}'))
+    catalog_table.append(builders.history(spark, {"open": 1.0}))
+    run_curated_job(catalog_table, f"{tmp_path}/curated", collection)
+    stored = []
+    for _ in range(2):
+        merge_late_quotes(builders.raw_quotes(spark, {"close": "1"}, {"close": "inf"}, {"symbol": None}), collection)
+        stored.append(rows_of(collection.bodies()))
+    documents = [json.loads(body) for (body,) in stored[1]]
+    assert stored[0] == stored[1] and len(documents) == 4 and ('{"other": 1.50}',) in stored[1]
+    assert [(it["open"], it["close"]) for it in documents if it.get("symbol")] == [(None, "Infinity")] * 2
+    assert [it["review"] for it in documents if "review" in it] == [unknown]
+    run_curated_job(catalog_table, f"{tmp_path}/curated", collection)
+    assert JsonCollection(spark, collection.name).read(CURATED).count() == 5
+
+
+def test_a_load_is_taken_back_exactly_once_also_after_an_interruption(spark, tmp_path, catalog_table, monkeypatch):
+    history = builders.history(spark, {"open": 0.0}, {"open": 0.0}, {"open": -0.0, "load_id": 2}, {"load_id": 2})
+    collection, folder = JsonCollection(spark, f"{tmp_path}/documents"), f"{tmp_path}/curated"
+    catalog_table.append(history)
+    run_curated_job(catalog_table, folder, collection)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(catalog_table, "replace", interrupt)
+        take_back_loads(catalog_table, folder, collection, [2, 99])
+    for _ in range(2):
+        take_back_loads(catalog_table, folder, collection, [2, 99])
+    for store in (catalog_table.read(), spark.read.parquet(folder), collection.read(CURATED)):
+        assert rows_of(store.select("open")) == [(0.0,), (0.0,)]
+
+
 @pytest.mark.parametrize("block_size", [1, 200_000, 2**62])
 def test_versions_do_not_depend_on_the_block_size(spark, awkward_dir, block_size):
     versions = version_history(read_export(spark, awkward_dir, "quote_history"), block_size)

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics import queries as analytics
 from quotelake.functions.clock import on_dates
+from quotelake.maintenance.loads import merge_curated
+from quotelake.maintenance.versions import version_history
 from quotelake.models import queries as models
+from quotelake.models.smile import quadratic_smiles
 from quotelake.operators import queries as operators
 from quotelake.operators.latest import current_quotes, latest_quotes
 from quotelake.operators.layers import curate_quotes
 from quotelake.operators.merge import unseen_rows
+from quotelake.operators.salting import MIN_HOT_ROWS, SaltedFacts
 from quotelake.quality import queries as quality
 from quotelake.quality.history import load_audit, load_previews, with_broken_rules
-from quotelake.schemas import QUOTE_COLUMNS, QUOTE_HISTORY
+from quotelake.schemas import CURATED_DOCUMENT, QUOTE_COLUMNS, QUOTE_HISTORY
 from quotelake.session import scoped_settings
 from quotelake.sinks.files import write_folder
-from quotelake.sources.exports import read_export
+from quotelake.sources.exports import read_export, read_exports
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
 from tests.compare import data_files, plan_of
@@ -43,7 +47,7 @@ MOST_SHUFFLES = {
     analytics.strike_arbitrage: 4,
     analytics.max_pain: 5,
     analytics.atm_term_structure: 5,
-    models.fit_volatility_smile: 12,
+    models.fit_volatility_smile: 6,
 }
 
 
@@ -78,6 +82,39 @@ def test_reports_stay_in_the_jvm_with_few_shuffles(spark, small_dir, query):
     assert plan.count("Exchange") <= MOST_SHUFFLES[query]
 
 
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (lambda history, *_: version_history(history), 2),
+        (lambda history, *_: load_audit(history), 2),
+        (lambda history, listings, ticks, _: quadratic_smiles(history, listings, ticks), 1),
+        (lambda history, _, __, store: merge_curated(history, store(CURATED_DOCUMENT)), 1),
+    ],
+    ids=["versions", "audit", "smiles", "merge"],
+)
+def test_the_history_is_read_no_more_often_than_needed(spark, small_dir, tmp_path, job, passes):
+    history, *others = read_exports(spark, small_dir, "quote_history", "option_listings", "index_ticks")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tallied = history.limit(1).union(history.mapInArrow(tally, history.schema))
+    job(tallied, *others, lambda schema: VersionedFolder(spark, str(tmp_path), schema, "date")).collect()
+    assert 0 < rows_read.value <= passes * history.count()
+
+
+def test_every_hot_key_is_spread_however_many_there_are(spark):
+    facts = spark.range(300 * MIN_HOT_ROWS).selectExpr("id", "id % 300 AS key")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        salted = SaltedFacts(facts, ["key"], "id")
+    with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted.join(spark.range(300).toDF("key")).select("key", F.spark_partition_id()).distinct()
+        assert joined.count() == 300 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_curation_needs_no_shuffle(spark, small_dir):
     assert "Exchange" not in plan_of(curate_quotes(read_export(spark, small_dir, "quote_history")))
 
@@ -90,7 +127,7 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
 
 
 def test_a_filter_on_dates_prunes_a_versioned_folder(spark, tmp_path):
-    table = VersionedFolder(spark, str(tmp_path), QUOTE_HISTORY, by_date=True)
+    table = VersionedFolder(spark, str(tmp_path), QUOTE_HISTORY, partition_by="date")
     table.publish(builders.history(spark, {}))
     assert re.search(r"PartitionFilters: \[\S*date", plan_of(table.read().where(on_dates(["2025-03-03", None]))))
 

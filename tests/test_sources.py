@@ -2,19 +2,22 @@
 
 import gzip
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from quotelake.schemas import AMOUNT, FLOAT, INT, schema_of
+from quotelake.quality.files import audit_files
+from quotelake.schemas import AMOUNT, FLOAT, INT, STANDARD_HEADER, schema_of
 from quotelake.session import scoped_settings
-from quotelake.sources import landing
+from quotelake.sources import deliveries, landing
 from quotelake.sources.documents import parse_documents, set_aside_malformed
 from quotelake.sources.files import SEPARATORS, read_files
-from quotelake.sources.headers import files_without_keys, records_by_header
+from quotelake.sources.headers import file_layouts, files_without_keys, records_by_header
+from quotelake.streaming.layers import start_raw_stream
 from tests import builders
 from tests.builders import HEADER
-from tests.compare import plan_of, rows_of
+from tests.compare import rows_of
 
 
 def write_tree(root, contents):
@@ -61,7 +64,7 @@ def test_folder_values_stay_text_and_the_session_is_left_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("arrow_can_reach", [True, False])
 def test_files_with_another_header_are_reported(spark, tmp_path, monkeypatch, caplog, arrow_can_reach):
-    monkeypatch.setattr(landing, "arrow_can_reach", lambda uri: arrow_can_reach)
+    monkeypatch.setattr(deliveries, "arrow_can_reach", lambda uri: arrow_can_reach)
     contents = {
         "day=1/good one.csv": f"{HEADER}\r\nd1\r\n\r\n{HEADER}\nd2,\r\n",
         "day=1/packed.csv.gz": gzip.compress(f"{HEADER}\nd3".encode()),
@@ -86,46 +89,77 @@ def test_a_large_file_without_line_breaks_in_fields_is_shared_by_tasks(spark, tm
         assert sorted(row.hour for row in records.collect()) == sorted(map(str, range(5000)))
 
 
-@pytest.mark.parametrize(("file_format", "block_bytes"), [("CSV", "64"), ("TSV", "701"), ("CSV", "1000000")])
-def test_a_large_file_read_in_blocks_equals_the_same_file_read_whole(spark, tmp_path, file_format, block_bytes):
-    chance = random.Random(block_bytes)
-    plain = ["", '""', "é ", '5" disk', "back\\", '"a|b"', '"\\""', '"\\\\"']
-    spanning = ['"\n"', '"a\r\n\r\nb"', '"|\n|"', '"\n\\"|\\"\n"', '"' + "long\n" * 60 + '"']
-    lines = ("|".join(chance.choices(plain * 3 + spanning, k=chance.choice((0, 1, 3, 3, 30)))) for _ in range(100))
-    text = "".join(line + chance.choice(("\n", "\r\n")) for line in [HEADER.replace(",", "|"), *lines]) + "last"
-    contents = {"day=01/large": text, "day=02/small": text.split("\n")[0] + "\nd", "day=02/rejected": "x" + text[:900]}
-    root = write_tree(tmp_path, {name: text.replace("|", SEPARATORS[file_format]) for name, text in contents.items()})
-    whole = rows_of(landing.read_landing(spark, root, root, file_format))
+def read_every_way(spark, tmp_path, file_format, body):
+    """A delivery's records as the batch reader, the reader by header and, for CSV, the stream give them."""
+    content = f"{HEADER.replace(',', '|')}\r\n{body}".replace("|", SEPARATORS[file_format])
+    root = write_tree(tmp_path / "landing", {f"day=01/delivery.{file_format.lower()}": content})
+    results = [landing.read_landing(spark, root, root, file_format), records_by_header(root, file_layouts(spark, root))]
+    if file_format == "CSV":
+        start_raw_stream(spark, root, *(f"{tmp_path}/{name}" for name in ("raw", "bad", "progress"))).awaitTermination()
+        results.append(spark.read.parquet(f"{tmp_path}/raw"))
+    return [Counter(rows_of(result.select(*STANDARD_HEADER))) for result in results]
+
+
+def padded(records):
+    return Counter((*fields, *[None] * len(STANDARD_HEADER))[: len(STANDARD_HEADER)] for fields in records)
+
+
+def test_only_a_carriage_return_before_a_line_feed_ends_a_record(spark, tmp_path):
+    body = '\rb|1\nk|"note\r"\r\n\r\nx\ry|z\r\r\n \n#c|2\nlast|"cut\noff'
+    expected = [("\rb", "1"), ("k", "note\r"), ("x\ry", "z\r"), (" ",), ("#c", "2"), ("last", "cut\noff")]
+    assert read_every_way(spark, tmp_path, "CSV", body) == [padded(expected)] * 3
+
+
+@pytest.mark.parametrize(("file_format", "block_bytes"), [("CSV", "4k"), ("TSV", "128m")])
+def test_all_readers_give_back_what_was_written_at_any_size(spark, tmp_path, file_format, block_bytes):
+    chance, separator, long = random.Random(block_bytes), SEPARATORS[file_format], "long\n" * 60
+    plain = {"": None, '""': None, "é ": "é ", '5" disk': '5" disk', "back\\": "back\\", "\rx": "\rx", '"\\""': '"'}
+    in_quotes = ("a|b", "\n", "a\r\n\r\nb", "|\n|", "\r", long)
+    values = plain | {f'"{text}"': text.replace("|", separator) for text in in_quotes}
+    records = [chance.choices(list(values), k=chance.choice((0, 1, 3, 26, 27, 28, 30))) for _ in range(1500)]
+    body = "".join("|".join(fields) + chance.choice(("\n", "\r\n")) for fields in records)
+    records = [[values[field] for field in fields] for fields in records if "|".join(fields)]
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        in_blocks = landing.read_landing(spark, root, root, file_format, large_file_bytes=500)
-        assert len(whole) > 60 and rows_of(in_blocks) == whole
-    assert "from_csv" in plan_of(in_blocks)
+        assert all(found == padded(records) for found in read_every_way(spark, tmp_path, file_format, body))
+        audit = audit_files(spark, f"{tmp_path}/landing").select("records", "short_records", "long_records")
+    assert rows_of(audit) == [(len(records), sum(len(it) < 27 for it in records), sum(len(it) > 27 for it in records))]
+
+
+@pytest.mark.parametrize("arrow_can_reach", [True, False])
+def test_without_a_declared_header_that_of_most_files_counts(spark, tmp_path, monkeypatch, arrow_can_reach):
+    monkeypatch.setattr(deliveries, "arrow_can_reach", lambda uri: arrow_can_reach)
+    root = write_tree(tmp_path, {"1": '\n"a,b",,A,a\n1,2,3,4', "2": '\n\r\n\r\n"a,b",,A,a\r\n5', "3": "other\n6"})
+    records = landing.read_landing(spark, root, root, header=None)
+    assert records.columns == ["a,b", "_c1", "A", "a_3"]
+    assert rows_of(records) == [("1", "2", "3", "4"), ("5", None, None, None)]
 
 
 def test_restored_files_cannot_leave_the_landing_folder_or_collide(spark, tmp_path):
     paths = ["../../escape.csv", "/etc/escape.csv", "drop_date=../drop_hour=../a.csv", "same.csv", "same.csv"]
-    deliveries = builders.files(spark, *({"path": path, "content": "é\r\n"} for path in paths))
-    landing.restore_files(deliveries, f"{tmp_path}/deep/landing")
+    archived = builders.files(spark, *({"path": path, "content": "é\r\n"} for path in paths))
+    deliveries.restore_files(archived, f"{tmp_path}/deep/landing")
     restored = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert len(restored) == 5
     assert all(path.parents[2].name == "landing" and path.read_bytes() == "é\r\n".encode() for path in restored)
 
 
-def test_columns_are_matched_by_name(spark):
+def test_columns_are_matched_by_name(spark, tmp_path):
     long_note = 'x\\"' * 100_000
-    deliveries = builders.files(
+    archived = builders.files(
         spark,
         {"content": f'SYMBOL, hour ,date,hour,note,venue\r\nA,1,d,9,"{long_note}",v\r\nB 5" disk,2\n'},
         {"path": "b.tsv", "content": 'date\thour\tsymbol\n1,5\t""\t"C\tD"'},
         {"content": "date,symbol\nd,E"},
         {"path": "c.csv.tmp", "content": "date,hour,symbol\nd,1,F"},
     )
-    assert rows_of(records_by_header(deliveries).select("file_id", "symbol", "date", "hour", "note")) == [
+    deliveries.restore_files(archived, str(tmp_path))
+    layouts, file_id = file_layouts(spark, str(tmp_path)), deliveries.archived_file_id()
+    assert rows_of(records_by_header(str(tmp_path), layouts).select(file_id, "symbol", "date", "hour", "note")) == [
         (1, "A", "d", "1", 'x"' * 100_000),
         (1, 'B 5" disk', None, "2", None),
         (2, "C\tD", "1,5", None, None),
     ]
-    assert rows_of(files_without_keys(deliveries).drop("path")) == [(3, ["hour"])]
+    assert rows_of(files_without_keys(layouts).select(file_id, "missing_keys")) == [(3, ["hour"])]
 
 
 def test_json_numbers_are_read_from_their_own_spelling(spark):
@@ -142,8 +176,9 @@ def test_each_body_is_either_parsed_or_set_aside(spark, tmp_path):
     objects = ["{}", ' {"date": null}\n', '{"a": 1, "a": 2}', '{"tags": 5, "reviewed": "perhaps", "date": {"x": []}}']
     others = ["", "null", "7", '"{}"', "[{}]", "{},{}", "{} x", "{}]", "{}] [", "{1: 2}", '{"a": NaN}', '{"a": 1,}']
     others += ['{"a": [1,,2]}', '{"date": {"a" 1}}', '{"a": "\\q"}', '{"date": "line\nbreak"}']
-    others += ['{"a": tru}', '{"a": -}']
+    others += ['{"a": tru}', '{"a": -}', '{"hour":1},{"hour":2}]', '{"hour":1},null] junk']
     documents = builders.documents(spark, *objects, *others)
     assert rows_of(parse_documents(documents).select("doc_id")) == [(1,), (2,), (3,), (4,)]
     assert set_aside_malformed(documents, f"{tmp_path}/malformed") == len(others)
+    assert set_aside_malformed(documents, f"{tmp_path}/malformed") == 0
     assert {row.body for row in spark.read.parquet(f"{tmp_path}/malformed").collect()} == set(others)

@@ -1,19 +1,19 @@
 """Tables, collections and managed folders."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from quotelake.errors import EmptyInputError, RowCountError
 from quotelake.schemas import QUOTE_HISTORY
 from quotelake.session import scoped_settings
 from quotelake.sources.jdbc import Split, read_jdbc
 from quotelake.sources.queries import scan_table_subquery
-from quotelake.sources.sql import NEWEST_DAY_LOADS
 from quotelake.stores import scratch
 from quotelake.stores.collections import JsonCollection, MongoCollection
 from quotelake.stores.databases import JdbcTable
@@ -23,7 +23,7 @@ from quotelake.stores.tables import CatalogTable
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
 from tests.builders import DAY, INF, NAN, NEXT_DAY
-from tests.compare import assert_same_rows, data_files, rows_of, run_sql
+from tests.compare import assert_same_rows, data_files, plan_of, rows_of
 
 ODD_ROWS = (
     {"open": NAN, "high": INF, "low": -INF, "close": -0.0, "delta": 0.1, "vega": 1e-45, "symbol": " é\n"},
@@ -119,11 +119,48 @@ def test_scratch_tables_go_to_the_database_that_the_session_names(spark, embedde
     assert read_jdbc(spark, embedded_table.url, table.name).count() == 3
 
 
-@pytest.mark.parametrize("obstacle", [{"MAX_EMBEDDED_ROWS": 10}, {"runs_in_one_process": lambda _: False}], ids=min)
-def test_the_catalog_stands_in_where_no_database_can_be_embedded(spark, small_dir, monkeypatch, obstacle):
-    for name, value in {**obstacle, "EmbeddedTable": None}.items():
-        monkeypatch.setattr(scratch, name, value)
-    assert_same_rows(scan_table_subquery(spark, small_dir), run_sql(NEWEST_DAY_LOADS, small_dir))
+def test_a_database_scan_goes_over_several_connections_and_a_cluster_must_name_one(spark, small_dir, monkeypatch):
+    plan = plan_of(scan_table_subquery(spark, small_dir))
+    assert re.search(r"Scan JDBCRelation\(\(SELECT .* \[numPartitions=8\]", plan)
+    monkeypatch.setattr(scratch, "runs_in_one_process", lambda _: False)
+    with pytest.raises(RuntimeError, match=SCRATCH_DATABASE_SETTING):
+        scan_table_subquery(spark, small_dir)
+
+
+def test_a_refused_read_is_not_mistaken_for_a_missing_table(embedded_table, monkeypatch):
+    permission_denied = "42501"
+    monkeypatch.setattr(embedded_table, "_sql_state", lambda _: permission_denied)
+    with pytest.raises(Py4JJavaError):
+        embedded_table.exists()
+
+
+def test_a_failed_write_leaves_no_staging_table(spark, embedded_table, monkeypatch):
+    write, staged = DataFrameWriter.jdbc, []
+
+    def write_and_fail(writer, url, table, mode, properties):
+        staged.append(table)
+        write(writer, url, table, mode, properties)
+        raise ConnectionError
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_fail)
+    with pytest.raises(ConnectionError):
+        embedded_table.append(builders.history(spark, {}))
+    assert not JdbcTable(spark, embedded_table.url, staged[0]).exists()
+
+
+def test_a_table_of_batches_is_replaced_by_some_or_none_of_its_own_rows(spark, any_table):
+    any_table.put_batch(builders.history(spark, {}, {}), "batch", 1)
+    any_table.replace(any_table.read().where("row_id = 2"))
+    any_table.put_batch(builders.history(spark, {"row_id": 3}), "batch", 2)
+    assert rows_of(any_table.read().select("row_id", "batch")) == [(2, 1), (3, 2)]
+    any_table.replace(any_table.read().limit(0))
+    assert any_table.read(allow_empty=True).count() == 0
+
+
+def test_a_schema_is_inferred_also_from_fields_that_differ_only_in_case(spark, tmp_path):
+    collection = JsonCollection(spark, str(tmp_path))
+    collection.append_bodies(builders.documents(spark, '{"a": 1,\n"in": {"b": [true]}}', '{"A": "x", "a": 2.5}'))
+    assert collection.read().dtypes == [("A", "string"), ("a_1", "double"), ("in", "struct<b:array<boolean>>")]
 
 
 def test_a_json_collection_keeps_types_and_grows_with_each_append(spark, tmp_path):
@@ -148,21 +185,39 @@ def test_a_mongo_collection_hands_rows_and_options_to_the_connector(spark, tmp_p
             Path(self.options["connection.uri"]).write_text(json.dumps([self.options, len(document_ids)]))
             return WriterCommitMessage()
 
+    class Teller(DataSourceReader):
+        def __init__(self, options):
+            self.options = dict(options)
+
+        def read(self, partition):
+            yield self.options["database"], self.options["collection"]
+
     class StandInConnector(DataSource):
         @classmethod
         def name(cls):
             return "mongodb"
 
+        def schema(self):
+            return "database string, collection string"
+
+        def reader(self, schema):
+            return Teller(self.options)
+
         def writer(self, schema, overwrite):
             assert not overwrite
             return Recorder(self.options)
 
     spark.dataSource.register(StandInConnector)
-    MongoCollection(spark, "market", "curated", f"{tmp_path}/call.json").append(spark.range(0, 3, numPartitions=1))
+    collection = MongoCollection(spark, "market", "curated", f"{tmp_path}/call.json")
+    assert collection.read().first().asDict() == {"database": "market", "collection": "curated"}
+    collection.append(spark.range(0, 3, numPartitions=1))
     options, rows = json.loads((tmp_path / "call.json").read_text())
     assert rows == 3 and json.loads(options["shardkey"]) == {"date": 1, "hour": 1, "symbol": 1}
     expected = {"database": "market", "collection": "curated", "maxbatchsize": "25000", "replacedocument": "false"}
     assert expected.items() <= options.items()
+    collection.merge(spark.range(0, 2, numPartitions=1).toDF("_id"), ["_id"])
+    options, _ = json.loads((tmp_path / "call.json").read_text())
+    assert (options["idfieldlist"], options["operationtype"]) == ("_id", "update")
 
 
 def test_a_dated_folder_rebuilds_and_empties_only_the_given_dates(spark, tmp_path):
@@ -181,16 +236,16 @@ def test_a_batch_log_takes_a_replayed_batch_once(spark, tmp_path):
     assert rows_of(batches.read([None]).select("row_id", "batch_id")) == [(2, 0), (2, 1)]
 
 
-@pytest.mark.parametrize("by_date", [True, False])
-def test_a_versioned_folder_replaces_dates_while_old_readers_go_on(spark, tmp_path, by_date):
+@pytest.mark.parametrize("partition_by", ["date", None])
+def test_a_versioned_folder_replaces_dates_while_old_readers_go_on(spark, tmp_path, partition_by):
     initial = builders.history(spark, {}, {"date": NEXT_DAY}, {"date": None})
-    table = VersionedFolder(spark, str(tmp_path), QUOTE_HISTORY, by_date, initial=initial)
+    table = VersionedFolder(spark, str(tmp_path), QUOTE_HISTORY, partition_by, initial=initial)
     table.publish(builders.history(spark, {"row_id": 8}), ["2025-03-03"])
     earlier_reader, earlier_files = table.read(), data_files(tmp_path)
     table.publish(builders.history(spark, {"row_id": 9}), ["2025-03-03", None])
-    assert row_ids(VersionedFolder(spark, str(tmp_path), QUOTE_HISTORY, by_date).read()) == [2, 9]
+    assert row_ids(VersionedFolder(spark, str(tmp_path), QUOTE_HISTORY, partition_by).read()) == [2, 9]
     assert row_ids(earlier_reader) == [2, 3, 8] and earlier_files < data_files(tmp_path)
-    assert len(table.superseded()) == (1 if by_date else 2)
+    assert len(table.superseded()) == (1 if partition_by else 2)
 
 
 def test_a_failed_write_leaves_a_versioned_folder_as_it_was(spark, tmp_path):

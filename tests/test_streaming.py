@@ -1,22 +1,24 @@
 """Streams under disorder: rows arrive out of order, and batches are replayed as after a crash."""
 
 import json
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotelake.operators.sql import CLEAN_LAYER
-from quotelake.schemas import CLEAN, CURATED, JOB_REPORTS, RAW, RAW_QUOTES
+from quotelake.plans.jobs import run_raw_job
+from quotelake.schemas import CLEAN, CURATED_DOCUMENT, JOB_REPORTS, ORDERED_RAW, RAW, RAW_QUOTES
 from quotelake.sources.exports import read_export
 from quotelake.sources.files import read_folder
-from quotelake.stores.dated import BatchLog, DatedFolder
-from quotelake.stores.versioned import VersionedFolder
+from quotelake.stores.dated import BatchLog
 from quotelake.streaming import activity, alerts, layers, outcomes, sql
 from quotelake.streaming.runner import read_stream
 from tests import builders
 from tests.builders import HEADER, at
-from tests.compare import assert_same_rows, rows_of, run_sql, utc
+from tests.compare import assert_same_rows, data_files, rows_of, run_sql, utc
 
 
 def run_with_a_crash(start, checkpoint):
@@ -54,7 +56,7 @@ def scrambled(table):
     return [table.where(lot < 6), table.where(lot >= 4)]
 
 
-def test_files_land_once_also_when_they_arrive_during_a_stop(spark, tmp_path):
+def test_files_land_once_also_if_they_arrive_during_a_stop_or_are_dated_1970(spark, tmp_path):
     def start():
         paths = (f"{tmp_path}/{name}" for name in ("landing", "raw", "rejected", "checkpoint"))
         return layers.start_raw_stream(spark, *paths)
@@ -62,12 +64,14 @@ def test_files_land_once_also_when_they_arrive_during_a_stop(spark, tmp_path):
     folder = tmp_path / "landing" / "drop_date=2025-03-03" / "drop_hour=07"
     folder.mkdir(parents=True)
     start().awaitTermination()
-    for wave in ({"a.csv": HEADER, "b.csv.tmp": HEADER}, {"b.csv": HEADER, "c.csv": HEADER.upper()}):
+    for wave in ({"a.csv": HEADER, "b.csv.tmp": HEADER}, {"b [1].csv": HEADER, "c.csv": HEADER.upper()}):
         for name, header in wave.items():
             (folder / name).write_text(f"{header}\n{name}\n")
+            if name == "b [1].csv":
+                os.utime(folder / name, (0, 0))
         run_with_a_crash(start, tmp_path / "checkpoint")
     landed = read_folder(spark, f"{tmp_path}/raw", RAW)
-    assert rows_of(landed.select("date", "drop_hour")) == [("a.csv", "07"), ("b.csv", "07")]
+    assert rows_of(landed.select("date", "drop_hour")) == [("a.csv", "07"), ("b [1].csv", "07")]
     assert [row.source_file[-5:] for row in spark.read.parquet(f"{tmp_path}/rejected").collect()] == ["c.csv"]
 
 
@@ -79,7 +83,7 @@ def test_folder_and_table_get_each_distinct_row_once(spark, tmp_path, awkward_di
 
 
 def test_an_older_record_does_not_bring_back_a_cancelled_document(spark, tmp_path, feed):
-    collection = DatedFolder(spark, f"{tmp_path}/documents", CURATED, "json")
+    collection = layers.live_collection(spark, f"{tmp_path}/documents")
     other_day = {"date": "2025-03-04"}
     waves = [
         builders.raw_quotes(spark, {"record_id": 1}, other_day | {"record_id": 2}),
@@ -87,21 +91,49 @@ def test_an_older_record_does_not_bring_back_a_cancelled_document(spark, tmp_pat
         builders.raw_quotes(spark, {"record_id": 5}, other_day | {"record_id": 6, "volume_contracts": "3"}),
     ]
     feed(waves, layers.start_curated_stream, collection)
-    assert rows_of(collection.read().select("date", "volume_contracts")) == [(builders.NEXT_DAY, "3")]
+    assert rows_of(layers.live_documents(collection).select("date", "volume_contracts")) == [(builders.NEXT_DAY, "3")]
+
+
+def test_a_batch_spares_unrelated_documents_notes_and_the_other_hours_of_its_date(spark, tmp_path, feed):
+    collection = layers.live_collection(spark, f"{tmp_path}/documents", hours_per_part=1)
+    stored = [{"hour": 7, "symbol": "OLD"}, {"hour": 7, "symbol": "A", "desk_note": "mine"}, {"hour": 8, "symbol": "A"}]
+    collection.merge(builders.frame(spark, CURATED_DOCUMENT, stored, date=builders.DAY), lambda rows: rows)
+    feed([builders.raw_quotes(spark, {}, {"symbol": "NEW"})], layers.start_curated_stream, collection)
+    documents = layers.live_documents(collection).select("hour", "symbol", "volume_contracts", "desk_note")
+    spared = [(7, "OLD", None, None), (8, "A", None, None)]
+    assert rows_of(documents) == [(7, "A", "1", "mine"), (7, "NEW", "1", None), *spared]
+    assert sum('"hour":8' in path.read_text() for path in data_files(tmp_path / "documents")) == 1
+
+
+def test_the_raw_jobs_output_feeds_the_curated_stream_only_with_its_delivery_order(spark, tmp_path):
+    for name, age, volumes in (("a.csv", 2000, "34"), ("b.csv", 1000, "9")):
+        (tmp_path / name).write_text("\n".join([HEADER, *(f"2025-03-03,7,A,,,,,,,,{volume}" for volume in volumes)]))
+        os.utime(tmp_path / name, (age, age))
+    collection = layers.live_collection(spark, f"{tmp_path}/documents")
+
+    def land_and_curate(name, number_rows):
+        run_raw_job(spark, None, f"{tmp_path}/*.csv", f"{tmp_path}/{name}", number_rows=number_rows)
+        raw = read_stream(spark, f"{tmp_path}/{name}", ORDERED_RAW)
+        layers.start_curated_stream(raw, collection, f"{tmp_path}/{name}-checkpoint").awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="no record_id"):
+        land_and_curate("plain", number_rows=False)
+    land_and_curate("numbered", number_rows=True)
+    assert rows_of(layers.live_documents(collection).select("volume_contracts")) == [("4",)]
 
 
 def test_volume_totals_follow_restatements_until_the_hour_closes(spark, tmp_path, feed):
-    totals = DatedFolder(spark, f"{tmp_path}/totals", activity.HOURLY_VOLUME)
+    totals = activity.hourly_folder(spark, f"{tmp_path}/totals", activity.HOURLY_VOLUME)
     restated = {"record_id": 5, "underlying": "U", "volume_contracts": "2.5", "landed_at": at(32)}
     too_late = restated | {"record_id": 6, "volume_contracts": "9", "landed_at": at(32.001)}
     waves = [builders.raw_quotes(spark, {"underlying": "mistyped"}), builders.raw_quotes(spark, restated, too_late)]
     feed(waves, activity.start_hourly_volume, totals, f"{tmp_path}/late")
-    assert rows_of(totals.read().drop("date")) == [(utc("2025-03-03 07:00"), "U", 1, 1, Decimal("2.5"), 0)]
+    assert rows_of(totals.read()) == [(utc("2025-03-03 07:00"), "U", 1, 1, Decimal("2.5"), 0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/late").select("record_id")) == [(6,)]
 
 
 def test_a_late_trade_joins_two_sessions_across_midnight(spark, tmp_path, feed):
-    sessions = VersionedFolder(spark, f"{tmp_path}/sessions", activity.SESSIONS, by_date=True)
+    sessions = activity.session_folder(spark, f"{tmp_path}/sessions")
     apart = [{"date": "2025-03-01"}, {"hour": "22", "volume_contracts": "8"}, {"date": "2025-03-04", "hour": "2"}]
     waves = [builders.raw_quotes(spark, *apart), builders.raw_quotes(spark, {"date": "2025-03-04", "hour": "0"})]
     feed(waves, activity.start_trading_sessions, sessions)
@@ -112,7 +144,7 @@ def test_a_late_trade_joins_two_sessions_across_midnight(spark, tmp_path, feed):
 
 
 def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp_path, data_dir, feed):
-    sessions = VersionedFolder(spark, f"{tmp_path}/sessions", activity.SESSIONS, by_date=True)
+    sessions = activity.session_folder(spark, f"{tmp_path}/sessions")
     feed(scrambled(read_export(spark, data_dir, "raw_quotes")), activity.start_trading_sessions, sessions)
     assert_same_rows(activity.session_report(sessions.read()), run_sql(sql.TRADING_SESSIONS, data_dir))
 
@@ -121,12 +153,13 @@ def test_an_alert_is_raised_once_and_remembers_marks_across_restarts(spark, tmp_
     marks = [("7", "0.5"), ("7", "5"), ("6", "5"), ("8", "NaN"), ("8", "0.75"), ("9", "0.51")]
     raw = builders.raw_quotes(spark, *({"hour": hour, "mark_iv": iv} for hour, iv in marks))
     feed([raw.where("record_id = 1"), raw], alerts.start_volatility_alerts, f"{tmp_path}/alerts")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/alerts")) == [(5, "A", utc("2025-03-03 08:00"), 0.5, 0.75)]
+    raised = read_folder(spark, f"{tmp_path}/alerts", alerts.ALERTS)
+    assert rows_of(raised) == [(5, "A", utc("2025-03-03 08:00"), 0.5, 0.75)]
 
 
 @pytest.mark.parametrize("ahead", ["raw_quotes", "index_ticks"])
 def test_either_stream_may_be_ahead(spark, tmp_path, awkward_dir, ahead):
-    ranges = DatedFolder(spark, f"{tmp_path}/ranges", activity.QUOTE_RANGES)
+    ranges = activity.hourly_folder(spark, f"{tmp_path}/ranges", activity.QUOTE_RANGES)
     tables = {name: read_export(spark, awkward_dir, name) for name in ("raw_quotes", "index_ticks")}
     for name in tables:
         (tmp_path / name).mkdir()
@@ -134,27 +167,32 @@ def test_either_stream_may_be_ahead(spark, tmp_path, awkward_dir, ahead):
         tables[name].write.parquet(f"{tmp_path}/{name}", "append")
         streams = (read_stream(spark, f"{tmp_path}/{name}", table.schema) for name, table in tables.items())
         activity.start_quote_ranges(*streams, ranges, f"{tmp_path}/checkpoint").awaitTermination()
-    assert_same_rows(ranges.read().drop("date"), run_sql(sql.QUOTES_WITH_TICK_RANGES, awkward_dir))
+    assert_same_rows(ranges.read().drop("underlying"), run_sql(sql.QUOTES_WITH_TICK_RANGES, awkward_dir))
+
+
+@pytest.fixture
+def job_stores(spark, tmp_path):
+    return outcomes.status_table(spark, f"{tmp_path}/status"), outcomes.dead_letter_folder(spark, f"{tmp_path}/dead")
 
 
-def test_outcomes_do_not_depend_on_the_order_of_messages(spark, tmp_path, awkward_dir, feed):
-    feed(scrambled(read_export(spark, awkward_dir, "job_reports")), outcomes.start_job_outcomes, f"{tmp_path}/status")
-    stored = outcomes.read_job_outcomes(spark, f"{tmp_path}/status")
+def test_the_status_table_holds_one_row_per_job_in_any_order_of_messages(spark, awkward_dir, feed, job_stores):
+    feed(scrambled(read_export(spark, awkward_dir, "job_reports")), outcomes.start_job_outcomes, *job_stores)
+    stored = spark.read.parquet(*job_stores[0].read().inputFiles()).select(*outcomes.OUTCOMES.names)
     assert_same_rows(stored, run_sql(sql.FINAL_JOB_OUTCOMES, awkward_dir))
 
 
-def test_messages_that_are_no_report_become_dead_letters_once(spark, tmp_path, feed):
+def test_messages_that_are_no_report_become_dead_letters_once(spark, feed, job_stores):
     # The broken messages are made up for the test.
     report = {"taskId": "job", "status": "RUNNING", "endTime": "2025-03-03T00:00:00.000000"}
     faults = [{}, {"taskId": None}, {"status": "running"}, {"endTime": "2025-03-03"}]
     bodies = [*(json.dumps(report | fault) for fault in faults), "ping"]
     messages = builders.frame(spark, JOB_REPORTS, [{"body": body} for body in bodies], received_at=at(0))
-    feed([messages, messages.limit(5)], outcomes.start_dead_letters, f"{tmp_path}/dead")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/dead").select("message_id")) == [(2,), (3,), (4,), (5,)]
+    feed([messages, messages.limit(5)], outcomes.start_job_outcomes, *job_stores)
+    assert rows_of(job_stores[1].read().select("message_id")) == [(2,), (3,), (4,), (5,)]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
-    collection = DatedFolder(spark, f"{tmp_path}/documents", CURATED)
+    collection = layers.live_collection(spark, f"{tmp_path}/documents")
     (tmp_path / "inbox").mkdir()
     raw = read_stream(spark, f"{tmp_path}/inbox", RAW_QUOTES, max_files=100)
     query = layers.start_curated_stream(raw, collection, f"{tmp_path}/checkpoint", "100 milliseconds")
@@ -162,6 +200,6 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         for count, symbol in enumerate("AB", start=1):
             builders.raw_quotes(spark, {"symbol": symbol}).write.parquet(f"{tmp_path}/inbox", "append")
             query.processAllAvailable()
-            assert collection.read().count() == count
+            assert layers.live_documents(collection).count() == count
     finally:
         query.stop()
