@@ -3,7 +3,7 @@
     conversation = turn*
     turn         = opening text closing | named-opening role separator text named-closing
 
-Text holds no control string. To escape one, its first character becomes a numeric reference, as in ``&#91;INST]``, so
+Text holds no control string. To escape one, its first character becomes a numeric entity, as in ``&#91;INST]``, so
 that no tokenizer can take it for the real thing either.
 """
 
@@ -31,15 +31,15 @@ class ChatTemplate:
         controls = set(named).union(*marks.values())
         self.controls = sorted(controls, key=lambda mark: (-len(mark), mark))
         if len({*self._roles, named[0]}) <= len(marks) or not all(re.match(r"[^&#;\d]", mark) for mark in controls):
-            raise ValueError("Openings must differ, and no mark may be empty or start like part of a reference")
+            raise ValueError("Openings must differ, and no mark may be empty or start like part of an entity")
         self._control = re.compile("|".join(map(re.escape, self.controls)))
         escapable = sorted({ord("&"), *(ord(mark[0]) for mark in self.controls)})
-        self._reference = re.compile(f"&#({'|'.join(map(str, escapable))});")
+        self._entity = re.compile(f"&#({'|'.join(map(str, escapable))});")
         # What may conflict, from the least to the most: control strings, text that looks like an escape, and every
         # character that could begin either together with a neighbouring mark.
         self._conflicts = [
             re.compile(f"(?s)(?={self._control.pattern})."),
-            re.compile(f"(?s)(?={self._control.pattern}|{self._reference.pattern})."),
+            re.compile(f"(?s)(?={self._control.pattern}|{self._entity.pattern})."),
             re.compile("|".join(re.escape(chr(code)) for code in escapable)),
         ]
 
@@ -79,7 +79,7 @@ class ChatTemplate:
         return turns
 
     def unescape(self, text: str) -> str:
-        return self._reference.sub(lambda found: chr(int(found[1])), text)
+        return self._entity.sub(lambda found: chr(int(found[1])), text)
 
     def _marked(self, turn: Turn) -> str:
         if turn.role in self._marks:
