@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from quotelake.session import materialize
 
 VALUES_PER_TASK = 1_000_000
-BANDS_PER_DOUBLING = 64
-
-_SMALLEST_EXPONENT = -1100
 
 
 def rank_values(frame: DataFrame, keys: Sequence[str], value: str, max_per_task: int = VALUES_PER_TASK) -> DataFrame:
@@ -21,8 +18,8 @@ def rank_values(frame: DataFrame, keys: Sequence[str], value: str, max_per_task:
     result by ``keys`` and aggregate with ``median``, ``nearest_rank`` and ``copies_where``.
 
     Spark's own exact percentile holds a whole group in one task's memory. Here equal values are counted first. If a
-    group still has more than ``max_per_task``, the values are cut into bands about 1% wide, which are ranked apart;
-    only the sizes of the bands meet in one place.
+    group still has more than ``max_per_task``, the rows are cut into bands of about equal size, however close their
+    values lie. These are ranked apart, and only their sizes meet in one place.
     """
     tally = materialize(frame.groupBy(*frame.columns).agg(F.count("*").alias("copies")), "tally")
     weight = F.when(F.col(value).isNotNull(), F.col("copies")).otherwise(0)
@@ -30,10 +27,9 @@ def rank_values(frame: DataFrame, keys: Sequence[str], value: str, max_per_task:
         so_far, total = _cumulative(weight, keys, [value])
         return tally.withColumns({"value_count": total, "last_rank": so_far})
 
-    size = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * BANDS_PER_DOUBLING)
-    band = F.when(F.col(value) > 0, size).when(F.col(value) < 0, -size).otherwise(0)
+    ranges = materialize(tally.repartitionByRange(*keys, value).withColumn("_band", F.spark_partition_id()), "bands")
     # Inside a struct, null keys match each other in the join.
-    banded = tally.withColumns({"_band": band, "_group": F.struct(*keys)})
+    banded = ranges.withColumn("_group", F.struct(*keys))
     so_far, total = _cumulative(F.col("_size"), ["_group"], ["_band"])
     bands = banded.groupBy("_band", "_group").agg(F.sum(weight).alias("_size"))
     offsets = bands.select("_band", "_group", (so_far - F.col("_size")).alias("_before"), total.alias("value_count"))
