@@ -57,6 +57,12 @@ def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return both.groupBy(*names).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may share a key with the batch. While the batch is small, no stored row is shuffled."""
+    key = F.xxhash64(*map(quoted, keys))
+    return stored.join(batch.select(key.alias("_key")).distinct(), key == F.col("_key"), "left_semi")
+
+
 def dates_in(frame: DataFrame, name: str = "date") -> list[str | None]:
     """The distinct values of a date column, to prune reads with. The calendar bounds how many there are."""
     return [day for (day,) in frame.select(name).distinct().select(F.col(name).cast("string")).collect()]

@@ -4,6 +4,7 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 
 from quotelake import storage
 from quotelake.errors import EmptyInputError
+from quotelake.functions.casts import quoted
 from quotelake.functions.json_text import with_fields, without_fields
 from quotelake.functions.labels import distinct_names
 from quotelake.operators.audit import require_rows
@@ -99,11 +101,21 @@ class JsonCollection(Collection):
         if schema:
             return read_folder(self.spark, folder, schema, "json")
         with scoped_settings(self.spark, {"spark.sql.caseSensitive": "true"}):
-            inferred = self.spark.read.json(folder)
+            inferred = self.spark.read.json(folder, self._inferred_schema(folder))
             names = distinct_names(inferred.columns)
             # Fields that differ only in case can be told apart only while this setting holds.
             return inferred if names == inferred.columns else materialize(inferred.toDF(*names), "documents")
 
+    def _inferred_schema(self, folder: str) -> T.StructType:
+        """The types that fit all documents. Spark overlooks empty strings, which another type would lose."""
+        schema = self.spark.read.json(folder).schema
+        typed = [field.name for field in schema if field.dataType != TEXT]
+        if not typed:
+            return schema
+        texts = self.spark.read.json(folder, schema_of(**dict.fromkeys(typed, TEXT)))
+        has_empty = texts.selectExpr(*(f"bool_or({quoted(name)} = '')" for name in typed)).first()
+        return schema_of(schema, **dict.fromkeys(compress(typed, has_empty), TEXT))
+
 
 class MongoCollection(Collection):
     """A MongoDB collection, reached through version 10 or later of the MongoDB connector for Spark.

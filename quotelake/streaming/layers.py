@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake import storage
 from quotelake.operators.latest import has_full_key, latest_per_key
 from quotelake.operators.layers import is_traded, type_quotes, with_curated_values
-from quotelake.operators.merge import unseen_rows
+from quotelake.operators.merge import unseen_rows, with_keys_of
 from quotelake.schemas import (
     BOOLEAN,
     CURATED_DOCUMENT,
@@ -72,16 +72,18 @@ def start_clean_stream(
     """Add each distinct typed row once to the clean folder and then to the clean table, however late it repeats.
 
     The folder itself is the memory of what has been seen. A repeat has the key of its original, so only the batch's
-    dates are opened, and of those only the rows with one of its keys are shuffled and compared.
+    dates are opened, and of those only the rows with its hours and keys are shuffled and compared.
     """
-    key = F.xxhash64(*QUOTE_KEY)
+    hour = "xxhash64(date, pmod(hour, 24))"
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         seen = Observation()
         days = F.collect_set(F.struct(F.col("date").cast("string"))).alias("days")
-        typed = materialize(type_quotes(batch).observe(seen, days), "typed")
+        hours = F.expr(f"collect_set({hour}) AS hours")
+        typed = materialize(type_quotes(batch).observe(seen, days, hours), "typed")
         stored = folder.read([day for (day,) in seen.get["days"]]).where(F.col("batch_id") < batch_id)
-        earlier = stored.join(typed.select(key.alias("_key")), key == F.col("_key"), "left_semi")
+        same_hours = stored.where(f"{hour} IN ({', '.join(map(str, seen.get['hours'])) or 'NULL'})")
+        earlier = with_keys_of(same_hours, typed, QUOTE_KEY)
         dates = folder.put_batch(unseen_rows(typed, earlier), batch_id)
         table.put_batch(folder.read(dates).where(F.col("batch_id") == batch_id).drop("batch_id"), "batch_id", batch_id)
 

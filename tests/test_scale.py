@@ -14,12 +14,12 @@ from quotelake.models.smile import quadratic_smiles
 from quotelake.operators import queries as operators
 from quotelake.operators.latest import current_quotes, latest_quotes
 from quotelake.operators.layers import curate_quotes
-from quotelake.operators.merge import unseen_rows
+from quotelake.operators.merge import unseen_rows, with_keys_of
 from quotelake.operators.salting import MIN_HOT_ROWS, SaltedFacts
 from quotelake.quality import queries as quality
 from quotelake.quality.history import load_audit, load_previews, with_broken_rules
-from quotelake.schemas import CURATED_DOCUMENT, QUOTE_COLUMNS, QUOTE_HISTORY
-from quotelake.session import scoped_settings
+from quotelake.schemas import CURATED_DOCUMENT, QUOTE_COLUMNS, QUOTE_HISTORY, QUOTE_KEY
+from quotelake.session import materialize, scoped_settings
 from quotelake.sinks.files import write_folder
 from quotelake.sources.exports import read_export, read_exports
 from quotelake.stores.versioned import VersionedFolder
@@ -101,6 +101,7 @@ def test_the_history_is_read_no_more_often_than_needed(spark, small_dir, tmp_pat
             rows_read.add(len(batch))
             yield batch
 
+    # The extra first row answers any check for emptiness, which would otherwise count as a pass.
     tallied = history.limit(1).union(history.mapInArrow(tally, history.schema))
     job(tallied, *others, lambda schema: VersionedFolder(spark, str(tmp_path), schema, "date")).collect()
     assert 0 < rows_read.value <= passes * history.count()
@@ -147,6 +148,12 @@ def test_a_hot_key_collapses_before_the_shuffle(one_hot_quote, operation):
     assert 0 < rows_shuffled(operation(one_hot_quote)) < 100
 
 
+def test_a_batch_of_one_row_does_not_shuffle_the_rest_of_its_date(spark, small_dir):
+    stored = read_export(spark, small_dir, "quote_history").select(*QUOTE_COLUMNS)
+    batch = materialize(stored.dropna().limit(1), "batch")
+    assert 0 < rows_shuffled(unseen_rows(batch, with_keys_of(stored, batch, QUOTE_KEY))) < 10
+
+
 def test_a_hot_symbol_is_spread_when_joined_with_its_listing(spark, one_hot_quote):
     with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
         checked = with_broken_rules(one_hot_quote, builders.listings(spark, {}))

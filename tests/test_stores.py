@@ -157,10 +157,13 @@ def test_a_table_of_batches_is_replaced_by_some_or_none_of_its_own_rows(spark, a
     assert any_table.read(allow_empty=True).count() == 0
 
 
-def test_a_schema_is_inferred_also_from_fields_that_differ_only_in_case(spark, tmp_path):
+def test_a_schema_is_inferred_also_from_empty_strings_and_names_that_differ_in_case(spark, tmp_path):
     collection = JsonCollection(spark, str(tmp_path))
-    collection.append_bodies(builders.documents(spark, '{"a": 1,\n"in": {"b": [true]}}', '{"A": "x", "a": 2.5}'))
-    assert collection.read().dtypes == [("A", "string"), ("a_1", "double"), ("in", "struct<b:array<boolean>>")]
+    bodies = '{"a": 1,\n"in": {"b": [true]}, "n": 1}', '{"A": "x", "a": 2.5, "n": ""}'
+    collection.append_bodies(builders.documents(spark, *bodies))
+    inferred = collection.read()
+    assert inferred.dtypes == [("A", "string"), ("a_1", "double"), ("in", "struct<b:array<boolean>>"), ("n", "string")]
+    assert rows_of(inferred.select("n")) == [("",), ("1",)]
 
 
 def test_a_json_collection_keeps_types_and_grows_with_each_append(spark, tmp_path):
