@@ -1,6 +1,6 @@
 """Checks on the clean table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import quoted, reading_expression
@@ -60,25 +60,27 @@ def sort_by_validity(history: DataFrame, listings: DataFrame, output_path: str)
 def load_audit(history: DataFrame) -> DataFrame:
     """Per load, how many rows repeated an earlier row, lacked a key, restated a known key or were new.
 
-    One pass counts the rows of each load. Another finds the first of each set of equal rows, among which the first of
-    each key is, and the other classes follow by subtraction.
+    "Earlier" needs no sorting. One pass finds the first of each set of equal rows. A narrow one sizes up each load and
+    finds the first row of each key. The other classes follow by subtraction.
     """
     require_rows(history, "The clean table")
-    first_row = F.min("row_id").alias("row_id")
-    originals = history.groupBy(*QUOTE_COLUMNS).agg(first_row, F.min_by("load_id", "row_id").alias("load_id"))
-    # A key has one row per load here, however often it was appended.
-    versions = originals.groupBy(*QUOTE_KEY, "load_id").agg(first_row, F.count("*").alias("rows"))
-    is_new = has_full_key() & (F.col("row_id") == F.min("row_id").over(Window.partitionBy(*QUOTE_KEY)))
-    findings = versions.withColumn("is_new", is_new).groupBy("load_id")
-    classes = findings.agg(
-        F.sum(F.when(has_full_key(), F.col("rows")).otherwise(0)).alias("keyed_count"),
-        F.sum(F.when(has_full_key(), 0).otherwise(F.col("rows"))).alias("keyless_count"),
-        F.count_if("is_new").alias("new_count"),
+    originals = history.groupBy(*QUOTE_COLUMNS).agg(F.min_by("load_id", "row_id").alias("load"))
+    narrow = history.selectExpr(*QUOTE_KEY, "load_id", "row_id", "load_id AS load", "date AS day")
+    keys_and_loads = narrow.groupingSets([QUOTE_KEY, ["load_id"]], *QUOTE_KEY, "load_id").agg(
+        F.min_by("load", "row_id").alias("load"),
+        F.when(F.grouping("load_id") == 0, F.count("*")).alias("rows"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
     )
-    sizes = history.groupBy("load_id").agg(
-        F.count("*").alias("row_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    findings = keys_and_loads.withColumn("finding", F.when(has_full_key(), "new")).unionByName(
+        originals.select("load", F.when(has_full_key(), "keyed").otherwise("keyless").alias("finding")), True
+    )
+    loads = findings.groupBy(F.col("load").alias("load_id")).agg(
+        F.sum("rows").alias("row_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *(F.expr(f"count_if(finding = '{name}') AS {name}_count") for name in ("keyed", "keyless", "new")),
     )
-    loads = sizes.join(classes, "load_id", "left").fillna(0, classes.columns)
     return loads.selectExpr(
         "load_id",
         "row_count",
