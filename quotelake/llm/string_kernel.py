@@ -41,9 +41,11 @@ class LandmarkKernel:
         return math.prod([products.astype(np.float32).reshape(len(words), self._count)] * DEGREE)
 
     def weighted(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """Each word's kernel row times ``coefficients``, without holding all rows at once."""
+        """Each word's kernel row times ``coefficients``, without holding all rows at once.
+
+        Rounded from double-precision coefficients, a word's result does not depend on the words that come with it.
+        """
         sums = np.zeros((len(words), *coefficients.shape[1:]), np.float32)
-        coefficients = coefficients.astype(np.float32)
         by_length = np.argsort([len(word) for word in words], kind="stable")
         for start in range(0, len(words), WORDS_PER_STEP):
             rows = by_length[start : start + WORDS_PER_STEP]

@@ -1,5 +1,6 @@
 """The ready-made corpus queries: against SQL where it can state them, on held-out rows, and on empty tables."""
 
+import zlib
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,15 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_shard_records_describe_their_texts_and_move_only_to_the_new_shard(spark, data_dir):
+    texts = dict(queries.read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    for row in queries.shard_documents(spark, data_dir).collect():
+        stored = texts.pop(row.doc_id).encode()
+        assert (row.size, row.text_crc32) == (len(stored) + 16, zlib.crc32(stored))
+        assert 0 <= row.shard < queries.SHARDS and row.grown_shard in (row.shard, queries.SHARDS)
+    assert not texts
+
+
 def test_packing_wastes_under_two_percent(spark, data_dir):
     packed = queries.pack_sequences(spark, data_dir)
     tokens, sequences = packed.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
