@@ -10,9 +10,11 @@ Multiple-Instance Learning", 2002). A logistic fit turns a document's margins in
 
 import math
 import random
+import sys
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import batched
 from string import ascii_lowercase
 
 import numpy as np
@@ -31,6 +33,7 @@ LETTERS_PER_INSERTION = 5
 STEM_LETTERS = range(4, 9)
 STEM_LIFT = 4
 RELABELLINGS = 2
+SUMS_PER_STEP = 1 << 20
 NEWTON_STEPS = 25
 SETTLED = 0.005
 WORDS_PER_SENTENCE = 12
@@ -157,11 +160,16 @@ def _sample(texts: DataFrame, marked: DataFrame, training: Training) -> tuple[Sa
     hashed = F.transform(worded, lambda words: F.struct(F.xxhash64(words).alias("hash"), words.alias("words")))
     drawn = chosen.withColumn("drawn", F.slice(F.sort_array(hashed), 1, training.sentences_per_document))
     sample = drawn.groupBy("id", "label").agg(F.min("drawn").alias("drawn")).where("size(drawn) > 0")
-    rows = sorted(sample.select("drawn.hash", "label", "drawn.words").collect())
+    sentences = F.transform("drawn.words", lambda words: F.array_join(words, " ")).alias("sentences")
+    ends = F.array_min("drawn.hash").alias("least"), F.array_max("drawn.hash").alias("greatest")
+    rows = sorted(sample.select(*ends, "label", sentences).collect())
     # Near copies nearly always share their least or their greatest sentence hash.
-    for end in (0, -1):
-        rows = list({(row.label, row.hash[end]): row for row in rows}.values())
-    return tuple([row.words for row in rows if row.label == label] for label in (0, 1))
+    for end in ("least", "greatest"):
+        rows = list({(row.label, row[end]): row for row in rows}.values())
+    samples = [], []
+    for row in rows:
+        samples[row.label].append([list(map(sys.intern, sentence.split())) for sentence in row.sentences])
+    return samples
 
 
 def _sentence_lists(texts: pa.Array) -> pa.Array:
@@ -237,11 +245,13 @@ def _disguised(words: Sentence, insults: set[str], chance: random.Random) -> Sen
 
 
 def _sentence_sums(kernel: LandmarkKernel, sentences: list[Sentence], coefficients: np.ndarray) -> np.ndarray:
-    places = {word: place for place, word in enumerate(dict.fromkeys(word for words in sentences for word in words))}
-    per_word = kernel.weighted(list(places), coefficients)
+    """The sum over each sentence's words of their kernel times ``coefficients``, for a bounded number at a time."""
     sums = np.empty((len(sentences), *coefficients.shape[1:]), np.float32)
-    for row, words in enumerate(sentences):
-        sums[row] = per_word[[places[word] for word in words]].sum(axis=0)
+    for some in batched(enumerate(sentences), SUMS_PER_STEP // math.prod(coefficients.shape[1:]) + 1):
+        places = {word: place for place, word in enumerate(dict.fromkeys(word for _, words in some for word in words))}
+        per_word = kernel.weighted(list(places), coefficients)
+        for row, words in some:
+            sums[row] = per_word[[places[word] for word in words]].sum(axis=0)
     return sums
 
 
