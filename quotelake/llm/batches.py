@@ -8,14 +8,16 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between rows into runs of about ``limit`` bytes, which bounds the working memory for each."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    # Arrow would keep what the batch needed, even while the worker sits idle.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
