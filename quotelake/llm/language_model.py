@@ -19,6 +19,7 @@ from quotelake.session import materialize
 SMOOTHING = 0.5
 # No word is empty, so the empty string can stand for the end of a text.
 END_TOKEN = ""
+SLICE_BYTES = 4 << 20
 WORDS_PER_FLUSH = 1_000_000
 PARTLY_SCORED = """held_out boolean, n_bytes long, bits double,
                    n_tokens long, n_known long, logs double, rare array<string>"""
@@ -86,7 +87,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     tokens, counts = [], []
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], SLICE_BYTES):
             found, _ = _tokens(pc.ascii_lower(batch["text"][rows]))
             tokens.append(found.dictionary)
             counts.append(np.bincount(found.indices))
@@ -116,7 +117,7 @@ def _score_in_tasks(texts: DataFrame, odds: np.ndarray, common: pa.Table) -> Dat
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared_odds, common_tokens, common_gains = shared.value
         for batch in batches:
-            for some in slices(batch["text"]):
+            for some in slices(batch["text"], SLICE_BYTES):
                 lowered = pc.ascii_lower(batch["text"][some])
                 tokens, rows = _tokens(lowered)
                 places = pc.index_in(common_tokens, value_set=tokens.dictionary).fill_null(-1).to_numpy()
