@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics import queries as analytics
 from quotelake.functions.clock import on_dates
+from quotelake.maintenance.housekeeping import archive_expired
 from quotelake.maintenance.loads import merge_curated
 from quotelake.maintenance.versions import version_history
 from quotelake.models import queries as models
@@ -65,6 +66,17 @@ def rows_shuffled(frame):
     return below(frame._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def tallied(frame, rows_read):
+    """The same rows, which add to an accumulator each time they are read."""
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(tally, frame.schema)
+
+
 @pytest.fixture(scope="module")
 def one_hot_quote(spark, tmp_path_factory):
     """One quote, appended over and over, in eight files."""
@@ -95,18 +107,22 @@ def test_reports_stay_in_the_jvm_with_few_shuffles(spark, small_dir, query):
 def test_the_history_is_read_no_more_often_than_needed(spark, small_dir, tmp_path, job, passes):
     history, *others = read_exports(spark, small_dir, "quote_history", "option_listings", "index_ticks")
     rows_read = spark.sparkContext.accumulator(0)
-
-    def tally(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
     # The extra first row answers any check for emptiness, which would otherwise count as a pass.
-    tallied = history.limit(1).union(history.mapInArrow(tally, history.schema))
-    job(tallied, *others, lambda schema: VersionedFolder(spark, str(tmp_path), schema, "date")).collect()
+    watched = history.limit(1).union(tallied(history, rows_read))
+    job(watched, *others, lambda schema: VersionedFolder(spark, str(tmp_path), schema, "date")).collect()
     assert 0 < rows_read.value <= passes * history.count()
 
 
+def test_archiving_reads_the_live_table_at_most_twice(spark, small_dir, tmp_path, monkeypatch):
+    history, listings = read_exports(spark, small_dir, "quote_history", "option_listings")
+    live = VersionedFolder(spark, f"{tmp_path}/live", QUOTE_HISTORY, "date")
+    live.publish(history)
+    read, rows_read = live.read, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(live, "read", lambda *dates: tallied(read(*dates), rows_read))
+    archive_expired(live, listings, f"{tmp_path}/archive")
+    assert read().count() < history.count() < rows_read.value <= 2 * history.count()
+
+
 def test_every_hot_key_is_spread_however_many_there_are(spark):
     facts = spark.range(300 * MIN_HOT_ROWS).selectExpr("id", "id % 300 AS key")
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
