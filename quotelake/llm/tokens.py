@@ -15,7 +15,8 @@ from quotelake.llm.batches import WordMemo, lists_by_row, once_per_worker, slice
 from quotelake.llm.columns import column, text_of
 
 TOKEN_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 128
+WORD_MARKER = "^"
+WORDS_PER_CALL = 256
 REMEMBERED_WORDS = 1_000_000
 
 Encoder = Callable[[pa.Array], list[np.ndarray]]
@@ -74,7 +75,16 @@ def _text_encoder(tokenizer: Tokenizer) -> Encoder:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Encoder:
+    marker = tokenizer.encode(WORD_MARKER, add_special_tokens=False).ids
+
     def encode_words(words: tuple[str, ...]) -> pa.ListArray:
+        # One text with a marker after each word is tokenized much faster than a list of words. It serves unless a word
+        # yields the marker's id too.
+        marked = f" {WORD_MARKER} ".join([*words, ""])
+        ids = np.array(tokenizer.encode_batch_fast([marked], add_special_tokens=False)[0].ids, np.uint32)
+        is_marker = ids == marker[0]
+        if len(marker) == 1 and is_marker.sum() == len(words):
+            return lists_by_row(pa.array(ids[~is_marker]), np.cumsum(is_marker)[~is_marker], len(words))
         encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return lists_by_row(pa.array(encoded.ids, pa.uint32()), np.array(encoded.word_ids), len(words))
 

@@ -27,6 +27,7 @@ from quotelake.llm.columns import column, text_of
 from quotelake.llm.sentences import split_sentences
 from quotelake.llm.string_kernel import LandmarkKernel
 
+SLICE_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 LOOK_ALIKE_POOL = 32
 LETTERS_PER_INSERTION = 5
@@ -108,7 +109,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text_column: str =
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([scorer()(texts[rows]) for rows in slices(texts)]))
+        return pa.array(np.concatenate([scorer()(texts[rows]) for rows in slices(texts, SLICE_BYTES)]))
 
     return toxicity(text_of(text_column))
 
@@ -153,7 +154,7 @@ def _sample(texts: DataFrame, marked: DataFrame, training: Training) -> tuple[Sa
 
     @F.arrow_udf("array<array<string>>")
     def sentences_of(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_sentence_lists(batch[rows]) for rows in slices(batch)])
+        return pa.concat_arrays([_sentence_lists(batch[rows]) for rows in slices(batch, SLICE_BYTES)])
 
     chosen = texts.join(F.broadcast(drawn_ids(0).union(drawn_ids(1))), "id")
     worded = F.transform(F.filter(sentences_of("text"), lambda it: F.size(it) > 0), lambda it: F.sort_array(it))

@@ -38,7 +38,7 @@ def test_an_overlong_piece_is_refused():
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_every_token_of_every_document(spark, name, word_by_word):
     rows = [(n, prose(n, n), "a") for n in range(150)] + odd_rows() + [(800, "a " * 255, "a"), (801, "a " * 256, "a")]
-    rows.append((802, "  ́x ΟΔΟΣ. 's 12 a<|endoftext|>b  ", "a"))
+    rows.append((802, "  ́x ΟΔΟΣ. 's 12 ^ x^2 a<|endoftext|>b  ", "a"))
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), Counter()
     for key, text, _ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
