@@ -6,14 +6,17 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotelake.functions.casts import quoted
 from quotelake.llm.chat_template import INSTRUCTION_TEMPLATE, ChatSyntaxError, ChatTemplate, Turn
 from quotelake.llm.columns import column, text_of
+from quotelake.session import materialize
 
+TURNS_PER_PART = 256
 ROWS_PER_BATCH = 256
 PARTS = "section long, part long, formatted string, loss_spans array<struct<start: long, end: long>>"
 DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -24,7 +27,7 @@ def format_chats(
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
     *,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 256,
+    turns_per_part: int = TURNS_PER_PART,
     id_column: str = "conv_id",
 ) -> DataFrame:
     """Render rows of ``turn``, ``role`` and ``text`` as ``formatted`` text, with the trained roles' ``loss_spans``.
@@ -34,9 +37,8 @@ def format_chats(
     the whole. Null turn numbers come last, and ties go by role and text. A null role or text is empty, repeated rows
     are repeated turns, rows with a null id form one conversation, and an empty table gives no rows.
     """
-    section = F.expr(f"turn DIV {int(turns_per_part)}").alias("section")
     said = (text_of(name).alias(name) for name in Turn._fields)
-    rows = turns.select(column(id_column).alias("id"), section, *said, "turn")
+    rows = turns.select(column(id_column).alias("id"), _section(turns_per_part), *said, "turn")
     ordered = rows.repartition("id", "section").sortWithinPartitions("id", "section", "turn", "role", "text")
 
     def parts(stream: Iterator[tuple]) -> Iterator[tuple]:
@@ -60,14 +62,45 @@ def digest_chats(
     cover the unescaped text under the loss spans. A SHA-256 cannot be computed in pieces, so the parts of a
     conversation stream through one task, which holds only a few at a time.
     """
-    rows = parts.select(column(id_column).alias("id"), "formatted", "loss_spans", "section", "part")
-    ordered = rows.repartition("id").sortWithinPartitions("id", F.asc_nulls_last("section"), "part")
+    in_order = column(id_column), F.asc_nulls_last("section"), "part"
+    return _digest_runs(parts.repartition(column(id_column)).sortWithinPartitions(*in_order), template, id_column)
+
+
+def audit_chats(
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    *,
+    turns_per_part: int = TURNS_PER_PART,
+    id_column: str = "conv_id",
+) -> DataFrame:
+    """``digest_chats`` of ``format_chats``, in which only conversations of several sections are shuffled twice."""
+    sections = turns.select(column(id_column).alias("id"), _section(turns_per_part)).distinct()
+    spread = materialize(sections.groupBy("id").count().where("count > 1").select("id"), "long-conversations")
+    short, long = (
+        format_chats(
+            turns.join(spread, turns[quoted(id_column)].eqNullSafe(spread["id"]), how),
+            template,
+            turns_per_part=turns_per_part,
+            id_column=id_column,
+        )
+        for how in ("left_anti", "left_semi")
+    )
+    return _digest_runs(short, template, id_column).union(digest_chats(long, template, id_column))
+
+
+def _section(turns_per_part: int) -> Column:
+    return F.expr(f"turn DIV {int(turns_per_part)}").alias("section")
+
+
+def _digest_runs(parts: DataFrame, template: ChatTemplate, id_column: str) -> DataFrame:
+    """The digests of conversations whose parts follow each other, in order, within a partition."""
+    ordered = parts.select(column(id_column).alias("id"), "formatted", "loss_spans")
 
     def digests(stream: Iterator[tuple]) -> Iterator[tuple]:
         for key, members in groupby(stream, itemgetter(0)):
             all_turns, under_loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
-            for _, formatted, spans, *_ in members:
+            for _, formatted, spans in members:
                 turns = [turn for turn, _ in template.parse(formatted)]
                 trained = "".join(template.unescape(formatted[span["start"] : span["end"]]) for span in spans)
                 all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())

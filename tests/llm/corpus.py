@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id long, text string, source string"
 SYLLABLES = "ba ke li mo nu ra se ti vo wu an en or ul th".split()
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING_NAMES = ("row", "key", "KEY_RANGE", "range_start", "identity", "copy", "origin", "order", "_salt", "a.b")
+CLASHING_NAMES = ("id", "row", "key", "KEY_RANGE", "range_start", "identity", "copy", "origin", "order", "_salt", "a.b")
 
 
 def prose(seed: int, words: int) -> str:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.llm.chat import digest_chats, format_chats
+from quotelake.llm.chat import audit_chats, digest_chats, format_chats
 from quotelake.llm.chat_template import INSTRUCTION_TEMPLATE, ChatSyntaxError, ChatTemplate, Turn
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose
@@ -56,8 +56,9 @@ def test_conversations_read_back_as_their_source_in_any_number_of_parts(spark, t
     rows = [(key, *turn) for key, turns in conversations.items() for turn in reversed(turns)]
     parts = format_chats(documents(spark, rows, TURNS), turns_per_part=turns_per_part)
     assert rows_of(digest_chats(parts).drop("formatted_chars")) == expected
+    assert rows_of(audit_chats(documents(spark, rows, TURNS), turns_per_part=2)) == rows_of(digest_chats(parts))
     assert parts.where("conv_id = 3").count() == -(-600 // turns_per_part)
 
 
 def test_no_turns_give_no_rows(spark):
-    assert digest_chats(format_chats(documents(spark, [], TURNS))).collect() == []
+    assert audit_chats(documents(spark, [], TURNS)).collect() == []
