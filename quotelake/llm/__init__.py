@@ -2,7 +2,7 @@
 
 The rest of the library does not depend on this package. Its operators share these conventions:
 
-- Ids may be null or repeated. Every input row counts as a document of its own.
+- Ids may be null or repeated. Every input row counts as a document of its own, except where ids pair up versions.
 - A null text counts as an empty one, and texts are always processed whole.
 - Operators that report on documents return the id and their own columns. Operators that hand rows on keep every
   column, whatever its name, and replace only those that they are documented to add.
