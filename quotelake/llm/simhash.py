@@ -3,11 +3,14 @@
 Two fingerprints within ``d`` bits, cut into ``d // 2 + 1`` segments, differ by at most one bit in some segment. Each
 segment is indexed once per bit with that bit left open, so the two share a signature (Zhang et al., "HmSearch", 2013).
 Segments are longer than those of a plain pigeonhole index, and far fewer strangers meet.
+
+Among billions of fingerprints even these signatures fill up by chance. They then also take in an anchor: some bits
+outside the segment, from a set of choices of which one is sure to be free of differences.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from quotelake.session import materialize
 BITS = 64
 HASH_SEED = 42
 SHINGLES_PER_COUNT = 1 << 15
+MOST_ANCHOR_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -85,11 +89,12 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int) -> D
     This is a sort-merge self-join on the signature whose matches are verified and thinned to a forest as they arise,
     so a dense group of near copies never turns into all its pairs.
     """
-    segments = _segment_masks(max_distance)
-    parts = nodes.select("node", F.explode(F.lit(segments).cast("array<long>")).alias("mask"))
-    parts = parts.withColumn("segment", F.expr("node & mask"))
+    layout = np.array(signature_layout(nodes.count(), max_distance, block_rows), np.uint64).view(np.int64)
+    masks, anchors = (F.lit(bits).cast("array<long>") for bits in layout.T.tolist())
+    parts = nodes.select("node", F.inline(F.arrays_zip(masks, anchors)).alias("mask", "anchor"))
+    parts = parts.withColumn("segment", F.expr("node & (mask | anchor)"))
     # A signature covers two values of a segment, so a crowded one shows in their counts, on far fewer rows.
-    frequent = parts.groupBy("mask", "segment").count().where(F.col("count") > block_rows // 2)
+    frequent = parts.groupBy("mask", "anchor", "segment").count().where(F.col("count") > block_rows // 2)
     crowded = _with_signatures(frequent).groupBy("bucket").agg(F.sum("count").alias("size"))
     tiles = split_into_tiles(_with_signatures(parts).select("bucket", "node"), crowded, block_rows)
     keyed = tiles.select(F.xxhash64("bucket", "tile").alias("key"), "side", "node")
@@ -101,6 +106,24 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int) -> D
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(join, EDGES).distinct()
 
 
+def signature_layout(fingerprints: int, max_distance: int, block_rows: int) -> list[tuple[int, int]]:
+    """The bit masks of each segment and anchor to index. Every layout finds the same links.
+
+    The bits outside a segment are dealt into ``max_distance + k`` blocks, so some ``k`` of them hold no difference, and
+    every ``k`` of them form an anchor. ``k`` rises from 0 while chance alone would put over ``block_rows`` in a bucket.
+    """
+    for chosen in range(MOST_ANCHOR_BLOCKS + 1):
+        layout, count = set(), max_distance + chosen
+        for mask in _segment_masks(max_distance):
+            outside = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
+            blocks = [sum(outside[first::count]) for first in range(count)]
+            layout.update((mask, sum(anchor)) for anchor in combinations(blocks, chosen))
+        fixed_bits = min((mask | anchor).bit_count() for mask, anchor in layout) - 1
+        if fingerprints >> fixed_bits <= block_rows:
+            break
+    return sorted(layout)
+
+
 def _fingerprint_of(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))), strict=False)
@@ -131,15 +154,14 @@ def _group(documents: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFram
 
 def _segment_masks(max_distance: int) -> list[int]:
     count = max_distance // 2 + 1
-    masks = [(1 << end) - (1 << start) for start, end in pairwise(BITS * cut // count for cut in range(count + 1))]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return [(1 << end) - (1 << start) for start, end in pairwise(BITS * cut // count for cut in range(count + 1))]
 
 
 def _with_signatures(segments: DataFrame) -> DataFrame:
-    """One row per bit of a segment. Its ``bucket`` stands for that bit's place and the segment's other bits."""
+    """One row per bit of a segment. Its ``bucket`` stands for that bit's place, the other bits and the anchor."""
     first_bit = "bit_count(~mask & (mask - 1))"
     opened = segments.selectExpr("*", f"explode(sequence({first_bit}, {first_bit} + bit_count(mask) - 1)) AS wildcard")
-    return opened.withColumn("bucket", F.expr("xxhash64(wildcard, segment | shiftleft(1L, wildcard))"))
+    return opened.withColumn("bucket", F.expr("xxhash64(wildcard, anchor, segment | shiftleft(1L, wildcard))"))
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
