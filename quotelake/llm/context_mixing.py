@@ -25,6 +25,8 @@ GATES = len(ORDERS) + 1
 # Two bytes that UTF-8 never uses: one stands before and between texts, the other is predicted as a text's end.
 PADDING, END = b"\xfe", b"\xff"
 
+FEWEST_SLOT_BITS, MOST_SLOT_BITS = 19, 21
+SLOTS_PER_ROOT_TOKEN = 128
 STRIPES = 256
 COUNTED_BYTES = 1 << 18
 PSEUDO_COUNT = 0.3
@@ -48,7 +50,16 @@ def code_lengths(odds: np.ndarray, texts: list[bytes]) -> np.ndarray:
     return bits
 
 
-def train_context_model(texts: DataFrame, slot_bits: int = 19) -> np.ndarray:
+def slot_bits_for(tokens: int) -> int:
+    """The table size for a corpus, whose distinct contexts grow about as the square root of its tokens (Heaps' law).
+
+    Every worker holds the table, so it grows from 32 MB to at most 128 MB.
+    """
+    wanted = round(math.log2(SLOTS_PER_ROOT_TOKEN * math.sqrt(max(tokens, 1))))
+    return min(max(wanted, FEWEST_SLOT_BITS), MOST_SLOT_BITS)
+
+
+def train_context_model(texts: DataFrame, slot_bits: int = FEWEST_SLOT_BITS) -> np.ndarray:
     """Count every context in a frame of one text column, and return the table of odds: ``64 << slot_bits`` bytes.
 
     A cell packs the log odds of a half byte's four bits as signed bytes. Each task counts into its own table and sends

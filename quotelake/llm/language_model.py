@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quotelake.llm.batches import lists_by_row, slices, split_words
 from quotelake.llm.columns import column, text_of
-from quotelake.llm.context_mixing import code_lengths, train_context_model
+from quotelake.llm.context_mixing import code_lengths, slot_bits_for, train_context_model
 from quotelake.operators.salting import SaltedFacts
 from quotelake.session import materialize
 
@@ -28,7 +28,7 @@ def score_documents(
     documents: DataFrame,
     held_out: Column,
     *,
-    slot_bits: int = 19,
+    slot_bits: int | None = None,
     common_words: int = 500_000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -37,7 +37,8 @@ def score_documents(
 
     ``score`` is the log10 probability that context mixing gives the text and its end, and ``bits_per_byte`` the same
     per symbol. ``base_score`` is the log10 probability of its ``n_tokens`` words and end under the unigram counts of
-    the ``train_tokens`` training tokens, each plus a half; ``n_known`` of them occur there.
+    the ``train_tokens`` training tokens, each plus a half; ``n_known`` of them occur there. The table of contexts
+    is sized by the training tokens, unless ``slot_bits`` sets its size, which large executors can raise to 1 GB.
 
     The counts of at most ``common_words`` words are sent to every task, and all other words are looked up by a join, so
     the bound changes no result. A null or empty text is just its end, repeated rows are learnt and scored again, a null
@@ -50,7 +51,8 @@ def score_documents(
     vocabulary = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     total, distinct, least_common = _summary(vocabulary, common_words)
     common = vocabulary.where(F.col("count") >= least_common).toArrow()
-    partly = _score_in_tasks(texts, train_context_model(training, slot_bits), common)
+    odds = train_context_model(training, slot_bits_for(total) if slot_bits is None else slot_bits)
+    partly = _score_in_tasks(texts, odds, common)
     # The numbers are drawn in the task that writes them, so a retry cannot hand one out twice or change it later.
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
 
