@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake import storage
 from quotelake.operators.layers import curate_quotes
 from quotelake.schemas import CURATED
 from quotelake.session import materialize
@@ -22,6 +23,7 @@ def take_back_loads(table: Table, curated_path: str, collection: JsonCollection,
 
     Curated rows do not say which load they are from, so they are matched by value and count. Neither store is left
     with fewer than the remaining loads account for, and the table changes last, so an interrupted run can be repeated.
+    A folder that such a run left half written is curated anew from the remaining loads.
     """
     history, is_bad = table.read(allow_empty=True), F.col("load_id").isin(list(load_ids))
     if history.where(is_bad).isEmpty():
@@ -31,8 +33,12 @@ def take_back_loads(table: Table, curated_path: str, collection: JsonCollection,
     per_quote = curate_quotes(history, keep=["load_id"]).groupBy(quote).agg(*counts)
     losses = materialize(per_quote.where("bad > 0"), "losses")
 
-    in_folder = read_folder(table.spark, curated_path, CURATED).select(quote, quote.alias("stored"))
-    write_folder(materialize(_without(in_folder, losses).select("stored.*"), "curated"), curated_path)
+    if storage.exists(table.spark, f"{curated_path}/_SUCCESS"):
+        in_folder = read_folder(table.spark, curated_path, CURATED).select(quote, quote.alias("stored"))
+        remaining = materialize(_without(in_folder, losses).select("stored.*"), "curated")
+    else:
+        remaining = curate_quotes(history.where(~is_bad)).select(*CURATED.names)
+    write_folder(remaining, curated_path)
     documents = parse_documents(collection.bodies(allow_empty=True), CURATED, keep=["body"], far_years=True)
     collection.replace_bodies(_without(documents.select(quote, F.col("body").alias("stored")), losses).toDF("body"))
     table.replace(history.where(~is_bad))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.errors import RowCountError
-from quotelake.maintenance import housekeeping
+from quotelake.maintenance import housekeeping, rollback
 from quotelake.maintenance.backfill import backfill_spreads
 from quotelake.maintenance.housekeeping import COMPACTED, archive_expired, compact, compact_and_archive
 from quotelake.maintenance.loads import append_unseen, merge_curated, merge_late_quotes, refresh_curated, upsert_quotes
@@ -173,6 +173,29 @@ def test_a_load_is_taken_back_exactly_once_also_after_an_interruption(spark, tmp
         assert rows_of(store.select("open")) == [(0.0,), (0.0,)]
 
 
+def test_a_rollback_that_dies_while_overwriting_the_folder_can_be_repeated(
+    spark, small_dir, catalog_table, tmp_path, monkeypatch
+):
+    def fail_midway(frame, path):
+        frame.withColumn("symbol", F.raise_error("disk full").cast("string")).write.parquet(path, "overwrite")
+
+    history = read_export(spark, small_dir, "quote_history")
+    folder, collection = f"{tmp_path}/curated", JsonCollection(spark, f"{tmp_path}/documents")
+    catalog_table.append(history)
+    run_curated_job(catalog_table, folder, collection)
+    before = spark.read.parquet(folder).count()
+    bad_loads = [load_id for (load_id,) in history.select("load_id").where("load_id % 2 = 0").distinct().collect()]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(rollback, "write_folder", fail_midway)
+        take_back_loads(catalog_table, folder, collection, bad_loads)
+    take_back_loads(catalog_table, folder, collection, bad_loads)
+
+    run_curated_job(catalog_table, f"{tmp_path}/expected", JsonCollection(spark, f"{tmp_path}/other"))
+    found, expected = spark.read.parquet(folder), spark.read.parquet(f"{tmp_path}/expected")
+    assert 0 < found.count() == expected.count() == collection.bodies().count() < before
+    assert found.exceptAll(expected).isEmpty()
+
+
 @pytest.mark.parametrize("block_size", [1, 200_000, 2**62])
 def test_versions_do_not_depend_on_the_block_size(spark, awkward_dir, block_size):
     versions = version_history(read_export(spark, awkward_dir, "quote_history"), block_size)
