@@ -1,21 +1,22 @@
 """A byte-level language model by online logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-With A-Z lower-cased, each bit is predicted from the 2, 3 and 5 bytes before it, through counts over all training texts
-in one hashed table. A mixer adds up the predicted log odds, with weights gated by the bit's place and by how many of
-the contexts are well known. A last stage refines the result by its confidence. Mixer and refiner learn online, after
-each block of bytes. They start afresh in every document, so a score does not depend on what else is in a partition.
+With A-Z lower-cased, each bit is predicted from the 2, 3 and 5 bytes before it, through exact counts over all training
+texts. A mixer adds up the predicted log odds, with weights gated by the bit's place and by how many of the contexts are
+well known. A last stage refines the result by its confidence. Mixer and refiner learn online, after each block of
+bytes. They start afresh in every document, so a score does not depend on what else is in a partition.
 
-The table has a row of 16 counts per context and half byte, from which the four bits of that half byte are predicted.
+The model is a Spark table with a row per context and half byte, from which the four bits of that half are predicted.
+A key spells out its order and context, so no two contexts share a row. A gram is a context and the byte after it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.llm.batches import slices
 
@@ -25,10 +26,9 @@ GATES = len(ORDERS) + 1
 # Two bytes that UTF-8 never uses: one stands before and between texts, the other is predicted as a text's end.
 PADDING, END = b"\xfe", b"\xff"
 
-FEWEST_SLOT_BITS, MOST_SLOT_BITS = 19, 21
-SLOTS_PER_ROOT_TOKEN = 128
-STRIPES = 256
-COUNTED_BYTES = 1 << 18
+ORDER_SHIFT = 8 * (HISTORY + 1)
+COUNTED_BYTES = 1 << 20
+GRAMS_PER_FLUSH = 1_500_000
 PSEUDO_COUNT = 0.3
 WELL_KNOWN = 12
 ODDS_STEPS = 12
@@ -41,62 +41,129 @@ LARGEST_STEP = 0.1
 UNSURE = 2
 MOST_CERTAIN = 15
 
+# Per half byte and bit: where a row keeps the log odds of a one after the earlier bits, and the sign for this bit.
+_NODES = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
+_SIGNS = (2 * (np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1) - 1).astype(np.int8)
 
-def code_lengths(odds: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """The bits that each text costs, its end included. Texts of like length are stepped through side by side."""
+
+class ContextOdds:
+    """Some rows of the model, in memory. A context that is not among them has even odds and is not well known."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.select(["key", "odds"]).sort_by("key")
+        odds = pa.concat_arrays([*rows["odds"].cast(pa.binary(16)).chunks, pa.array([bytes(16)], pa.binary(16))])
+        self._keys = np.append(rows["key"].to_numpy(), np.iinfo(np.int64).max)
+        self._odds = np.frombuffer(odds.buffers()[1], np.int8)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """The log odds of the eight bits that end each gram, which is marked with its order."""
+        halves = []
+        for keys, half in _halves(grams):
+            rows = np.searchsorted(self._keys, keys)
+            rows[self._keys[rows] != keys] = len(self._keys) - 1
+            halves.append(self._odds.take(16 * rows[:, None] + _NODES.take(half, axis=0)) * _SIGNS.take(half, axis=0))
+        return np.hstack(halves)
+
+    def lacking(self, keys: np.ndarray) -> np.ndarray:
+        """Those of the keys that have no row here."""
+        return keys[self._keys[np.searchsorted(self._keys, keys)] != keys]
+
+
+def code_lengths(model: Sequence[ContextOdds], texts: list[bytes]) -> np.ndarray:
+    """The bits that each text costs, its end included, under a model given as disjoint sets of rows.
+
+    Texts of like length are stepped through side by side.
+    """
+    odds = _odds_lookup(model, _distinct_grams(texts))
     bits = np.zeros(len(texts))
     for rows in batched(sorted(range(len(texts)), key=lambda row: -len(texts[row])), LANES):
         bits[list(rows)] = _mix(odds, [_framed(texts[row]) for row in rows])
     return bits
 
 
-def slot_bits_for(tokens: int) -> int:
-    """The table size for a corpus, whose distinct contexts grow about as the square root of its tokens (Heaps' law).
+def missing_keys(known: ContextOdds, texts: list[bytes]) -> np.ndarray:
+    """The keys of the rows that scoring the texts asks for and ``known`` lacks, each once."""
+    grams = _distinct_grams(texts)
+    marked = np.concatenate([_distinct(_of_order(grams, order)) for order in ORDERS])
+    return np.concatenate([known.lacking(_distinct(keys)) for keys, _ in _halves(marked)])
 
-    Every worker holds the table, so it grows from 32 MB to at most 128 MB.
+
+def train_context_model(texts: DataFrame) -> DataFrame:
+    """Count every context in a frame of one text column: a row's ``key``, its ``count`` and its 16 bytes of ``odds``.
+
+    Each task counts its own grams. Other tasks add them up as they stream in, sorted by context.
     """
-    wanted = round(math.log2(SLOTS_PER_ROOT_TOKEN * math.sqrt(max(tokens, 1))))
-    return min(max(wanted, FEWEST_SLOT_BITS), MOST_SLOT_BITS)
+    partial = texts.mapInArrow(_count_grams, "gram long, count long")
+    by_context = partial.repartition(F.shiftright("gram", 8)).sortWithinPartitions("gram")
+    return by_context.mapInArrow(_add_up, "key long, count long, odds binary")
 
 
-def train_context_model(texts: DataFrame, slot_bits: int = FEWEST_SLOT_BITS) -> np.ndarray:
-    """Count every context in a frame of one text column, and return the table of odds: ``64 << slot_bits`` bytes.
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def flushed() -> Iterator[pa.RecordBatch]:
+        grams, counts = _totals(tallies)
+        for order in ORDERS:
+            yield pa.record_batch(list(_totals([(_of_order(grams, order), counts)])), ["gram", "count"])
 
-    A cell packs the log odds of a half byte's four bits as signed bytes. Each task counts into its own table and sends
-    it off in stripes, which other tasks add up as they stream in.
-    """
-    if not 8 <= slot_bits <= 24:
-        raise ValueError("The table needs from 8 to 24 slot bits")
-    slots = 1 << slot_bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(16 * slots, np.uint32), 0
-        for window in _windows(batches):
-            real = np.repeat(window[0, HISTORY:] != PADDING[0], 2).astype(np.uint32)
-            for cells in _cells(window, len(counts)):
-                np.add.at(counts, cells.ravel(), real)
-            counted += len(ORDERS) * len(real)
-            if counted > np.iinfo(np.int32).max:
-                yield _stripes(counts)
-                counts[:], counted = 0, 0
-        if counted:
-            yield _stripes(counts)
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((slots // STRIPES, 16))
-        for batch in batches:
-            for packed in batch["counts"]:
-                totals += np.frombuffer(zstandard.decompress(packed.as_py()), np.uint32).reshape(-1, 16)
-        yield pa.record_batch({"stripe": [key[0].as_py()], "odds": [_bit_odds(totals).tobytes()]})
-
-    partial = texts.mapInArrow(count, "stripe long, counts binary")
-    odds = np.zeros((STRIPES, 16 * slots // STRIPES), "<u4")
-    for row in partial.groupBy("stripe").applyInArrow(add_up, "stripe long, odds binary").collect():
-        odds[row.stripe] = np.frombuffer(row.odds, "<u4")
-    return odds.ravel()
-
-
-def _mix(odds: np.ndarray, streams: list[bytes]) -> np.ndarray:
+    tallies = []
+    for batch in batches:
+        for rows in slices(batch[0]):
+            for grams in _gram_runs(batch[0][rows].cast(pa.binary()).to_pylist()):
+                tallies.append(np.unique(grams, return_counts=True))
+                if sum(len(counts) for _, counts in tallies[1:]) > GRAMS_PER_FLUSH // 2:
+                    tallies = [_totals(tallies)]
+                if len(tallies[0][0]) > GRAMS_PER_FLUSH:
+                    yield from flushed()
+                    tallies = []
+    if tallies:
+        yield from flushed()
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams = counts = np.zeros(0, np.int64)
+    for batch in batches:
+        grams, counts = _totals([(grams, counts), (batch["gram"].to_numpy(), batch["count"].to_numpy())])
+        # The last context may go on in the next batch.
+        if whole := np.searchsorted(grams, grams[-1] >> 8 << 8):
+            yield from _model_rows(grams[:whole], counts[:whole])
+            grams, counts = grams[whole:], counts[whole:]
+    if len(grams):
+        yield from _model_rows(grams, counts)
+
+
+def _model_rows(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for keys, half in _halves(grams):
+        firsts = _firsts(keys)
+        table = np.bincount(16 * (np.cumsum(firsts) - 1) + half, counts, 16 * firsts.sum()).reshape(-1, 16)
+        odds = pa.Array.from_buffers(pa.binary(16), len(table), [None, pa.py_buffer(_bit_odds(table).tobytes())])
+        totals = table.sum(axis=1).astype(np.int64)
+        yield pa.record_batch({"key": keys[firsts], "count": totals, "odds": odds.cast(pa.binary())})
+
+
+def _odds_lookup(model: Sequence[ContextOdds], grams: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from any of the sorted grams to, per order and half byte, four log odds packed as signed bytes."""
+    packed = np.empty((len(grams), len(ORDERS)), "<u8")
+    for place, order in enumerate(ORDERS):
+        marked, inverse = np.unique(_of_order(grams, order), return_inverse=True)
+        packed[:, place] = sum(rows.of(marked) for rows in model).view("<u8").take(inverse)
+    bits = len(grams).bit_length() + 2
+
+    def slots(asked: np.ndarray) -> np.ndarray:
+        return (asked.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - bits).view(np.int64)
+
+    guesses = np.zeros(1 << bits, np.int32)
+    guesses[slots(grams)] = np.arange(len(grams))
+
+    def odds(asked: np.ndarray) -> np.ndarray:
+        # A hash finds most grams at once; those that lost their slot are searched for. Padding is never scored.
+        places = guesses.take(slots(asked))
+        wrong = (grams.take(places) != asked) & (asked.astype(np.uint8) != PADDING[0])
+        places[wrong] = np.searchsorted(grams, asked[wrong])
+        return np.ascontiguousarray(np.moveaxis(packed.take(places, axis=0), -1, 0))[..., None].view("<u4")
+
+    return odds
+
+
+def _mix(odds: Callable[[np.ndarray], np.ndarray], streams: list[bytes]) -> np.ndarray:
     weights = np.repeat(_first_weights()[:, None], len(streams), axis=1)
     slopes = np.tile(np.array([[1, 0]], np.float32), (len(streams), 1, 1))
     nats = np.zeros(len(streams))
@@ -105,17 +172,16 @@ def _mix(odds: np.ndarray, streams: list[bytes]) -> np.ndarray:
         padded = b"".join([block.ljust(HISTORY + BLOCK, PADDING) for block in blocks])
         lanes = len(blocks)
         window = np.frombuffer(padded, np.uint8).reshape(lanes, -1)
-        nats[:lanes] += _predict_and_learn(odds, window, weights[:, :lanes], slopes[:lanes])
+        nats[:lanes] += _predict_and_learn(odds(_grams(window)), window, weights[:, :lanes], slopes[:lanes])
     return nats / math.log(2)
 
 
-def _predict_and_learn(odds: np.ndarray, window: np.ndarray, weights: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+def _predict_and_learn(packed: np.ndarray, window: np.ndarray, weights: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     """The loss on one block per lane; then a gradient step, in place, on each lane's mixer and refiner.
 
     Log odds are those of the bit that occurs. Both stages are odd functions, so the other bit gets what is left.
     """
     lanes = len(window)
-    packed = odds.take(_cells(window, len(odds)))
     inputs = packed.view(np.int8).astype(np.float32)
     gates = sum(packed & 1)[..., 0].astype(np.uint8)
     chosen = weights.reshape(len(ORDERS), -1, 8).take(gates + GATES * np.arange(lanes)[:, None], axis=1)
@@ -139,50 +205,68 @@ def _framed(text: bytes) -> bytes:
     return PADDING * HISTORY + text.lower() + END
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for rows in slices(batch[0]):
-            stream = np.frombuffer(b"".join(map(_framed, batch[0][rows].cast(pa.binary()).to_pylist())), np.uint8)
-            for start in range(0, len(stream) - HISTORY, COUNTED_BYTES):
-                yield stream[None, start : start + HISTORY + COUNTED_BYTES]
+def _grams(window: np.ndarray) -> np.ndarray:
+    """Each byte after the history, with the history before it, as one number."""
+    widened = np.zeros((len(window), 7 - HISTORY + window.shape[1]), np.uint8)
+    widened[:, 7 - HISTORY :] = window
+    overlapping = np.ndarray(window[:, HISTORY:].shape, ">i8", widened, strides=widened.strides)
+    return overlapping & (1 << ORDER_SHIFT) - 1
 
 
-def _cells(window: np.ndarray, table_size: int) -> np.ndarray:
-    """The table cell of every order, lane, byte after the history, and half of that byte.
+def _gram_runs(texts: list[bytes]) -> Iterator[np.ndarray]:
+    stream = np.frombuffer(b"".join(map(_framed, texts)), np.uint8)
+    for start in range(0, len(stream) - HISTORY, COUNTED_BYTES):
+        window = stream[None, start : start + HISTORY + COUNTED_BYTES]
+        yield _grams(window)[window[:, HISTORY:] != PADDING[0]]
 
-    The 16 rows after a context's own serve its second half bytes, which keeps both lookups close in memory.
-    """
-    data = window.astype(np.uint32)
-    first_half, second_half = data[:, HISTORY:] >> 4, data[:, HISTORY:] + 16
-    cells = np.empty((len(ORDERS), *first_half.shape, 2), np.intp)
-    hashed = np.ones_like(first_half)
-    for back in range(1, HISTORY + 1):
-        hashed += data[:, HISTORY - back : -back]
-        hashed *= np.uint32(0x9E3779B1)
-        if back in ORDERS:
-            row = hashed >> (37 - table_size.bit_length()) << 4
-            cells[ORDERS.index(back), ..., 0] = row + first_half
-            cells[ORDERS.index(back), ..., 1] = (row + second_half) & (table_size - 1)
-    return cells
+
+def _distinct_grams(texts: list[bytes]) -> np.ndarray:
+    return _distinct(np.concatenate([np.zeros(0, np.int64), *map(_distinct, _gram_runs(texts))]))
+
+
+def _of_order(grams: np.ndarray, order: int) -> np.ndarray:
+    """Grams shortened to a context of ``order`` bytes, and marked with that order."""
+    return grams & (1 << 8 * (order + 1)) - 1 | order << ORDER_SHIFT
+
+
+def _halves(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For either half of the grams' last bytes: the key of the row that predicts it, and its value."""
+    contexts, first_half = grams >> 8 << 5, grams >> 4 & 15
+    yield contexts, first_half
+    yield contexts + 16 + first_half, grams & 15
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    firsts = np.ones(len(ordered), bool)
+    firsts[1:] = ordered[1:] != ordered[:-1]
+    return firsts
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[_firsts(ordered)]
 
 
-def _stripes(counts: np.ndarray) -> pa.RecordBatch:
-    packed = [zstandard.compress(stripe.tobytes(), 1) for stripe in counts.reshape(STRIPES, -1)]
-    return pa.record_batch({"stripe": np.arange(STRIPES), "counts": packed})
+def _totals(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several pairs of grams and counts as one, with each gram once and in order."""
+    grams, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(grams, kind="stable")
+    starts = np.flatnonzero(_firsts(grams[order]))
+    return grams[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _bit_odds(counts: np.ndarray) -> np.ndarray:
-    """For each half byte and each of its bits: how often that bit followed the earlier ones, against its opposite.
+    """For each way that a half byte can begin: how often a one followed those bits, against a zero.
 
     The first bit's log odds are rounded to an odd number in a well-known context and to an even one otherwise.
     """
-    odds = np.empty((len(counts), 16, 4), np.int8)
+    odds = np.zeros((len(counts), 16), np.int8)
     well_known = (counts.sum(axis=1) >= WELL_KNOWN)[:, None]
     for bit in range(4):
         logs = np.log(counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) + PSEUDO_COUNT)
         for_one = (ODDS_STEPS * (logs[:, :, 1] - logs[:, :, 0])).clip(-126, 126)
         steps = np.rint(for_one) if bit else 2 * np.rint((for_one - well_known) / 2) + well_known
-        odds[:, :, bit] = np.repeat(np.stack([-steps, steps], axis=2).reshape(len(counts), -1), 8 >> bit, axis=1)
+        odds[:, 1 << bit : 2 << bit] = steps
     return odds
 
 

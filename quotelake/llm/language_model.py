@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quotelake.llm.batches import lists_by_row, slices, split_words
 from quotelake.llm.columns import column, text_of
-from quotelake.llm.context_mixing import code_lengths, slot_bits_for, train_context_model
+from quotelake.llm.context_mixing import ContextOdds, code_lengths, missing_keys, train_context_model
 from quotelake.operators.salting import SaltedFacts
 from quotelake.session import materialize
 
@@ -20,6 +20,8 @@ SMOOTHING = 0.5
 # No word is empty, so the empty string can stand for the end of a text.
 END_TOKEN = ""
 WORDS_PER_FLUSH = 1_000_000
+BUNDLE_BYTES = 4 << 20
+ROW_BYTES = 32
 PARTLY_SCORED = """held_out boolean, n_bytes long, bits double,
                    n_tokens long, n_known long, logs double, rare array<string>"""
 
@@ -28,7 +30,7 @@ def score_documents(
     documents: DataFrame,
     held_out: Column,
     *,
-    slot_bits: int | None = None,
+    common_contexts: int = 2_000_000,
     common_words: int = 500_000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -37,12 +39,12 @@ def score_documents(
 
     ``score`` is the log10 probability that context mixing gives the text and its end, and ``bits_per_byte`` the same
     per symbol. ``base_score`` is the log10 probability of its ``n_tokens`` words and end under the unigram counts of
-    the ``train_tokens`` training tokens, each plus a half; ``n_known`` of them occur there. The table of contexts
-    is sized by the training tokens, unless ``slot_bits`` sets its size, which large executors can raise to 1 GB.
+    the ``train_tokens`` training tokens, each plus a half; ``n_known`` of them occur there.
 
-    The counts of at most ``common_words`` words are sent to every task, and all other words are looked up by a join, so
-    the bound changes no result. A null or empty text is just its end, repeated rows are learnt and scored again, a null
-    ``held_out`` is false, without training rows every byte costs eight bits, and an empty table gives no rows.
+    At most ``common_words`` word counts and ``common_contexts`` rows of the context model are sent to every task. All
+    others are looked up by a join, so the bounds change no result. A null or empty text is just its end, repeated rows
+    are learnt and scored again, a null ``held_out`` is false, without training rows every byte costs eight bits, and an
+    empty table gives no rows.
     """
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = documents.select(column(id_column).alias("id"), held, text_of(text_column).alias("text"))
@@ -51,8 +53,8 @@ def score_documents(
     vocabulary = materialize(counts.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     total, distinct, least_common = _summary(vocabulary, common_words)
     common = vocabulary.where(F.col("count") >= least_common).toArrow()
-    odds = train_context_model(training, slot_bits_for(total) if slot_bits is None else slot_bits)
-    partly = _score_in_tasks(texts, odds, common)
+    contexts = materialize(train_context_model(training), "contexts")
+    partly = _score_in_tasks(texts, contexts, common_contexts, common)
     # The numbers are drawn in the task that writes them, so a retry cannot hand one out twice or change it later.
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
 
@@ -99,45 +101,66 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield merged()
 
 
-def _summary(vocabulary: DataFrame, common_words: int) -> tuple[int, int, int]:
-    """All tokens, the distinct ones, and a count that at most ``common_words`` reach; from a histogram of 256 bins."""
-    bins = vocabulary.groupBy(F.floor(4 * F.log2("count"))).agg(F.max("count"), F.count("*"), F.sum("count")).collect()
+def _summary(counted: DataFrame, limit: int) -> tuple[int, int, int]:
+    """The sum of all counts, their number, and a count that at most ``limit`` reach; from a histogram of 256 bins."""
+    bins = counted.groupBy(F.floor(4 * F.log2("count"))).agg(F.max("count"), F.count("*"), F.sum("count")).collect()
     total, distinct, least_common = 0, 0, 1
     for _, most, words, tokens in sorted(bins, reverse=True):
         total, distinct = total + tokens, distinct + words
-        if distinct > common_words:
+        if distinct > limit:
             least_common = max(least_common, most + 1)
     return total, distinct, least_common
 
 
-def _score_in_tasks(texts: DataFrame, odds: np.ndarray, common: pa.Table) -> DataFrame:
-    """Each text's code length, what the common words add to the log probability of unseen ones, and its other words."""
-    gains = np.log10(1 + common["count"].to_numpy() / SMOOTHING)
-    shared = texts.sparkSession.sparkContext.broadcast((odds, common["token"], gains))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared_odds, common_tokens, common_gains = shared.value
-        for batch in batches:
-            for some in slices(batch["text"]):
-                lowered = pc.ascii_lower(batch["text"][some])
-                tokens, rows = _tokens(lowered)
-                places = pc.index_in(common_tokens, value_set=tokens.dictionary).fill_null(-1).to_numpy()
-                gain = np.zeros(len(tokens.dictionary))
-                gain[places[places >= 0]] = common_gains[places >= 0]
-                gain = gain[tokens.indices]
-                rare = np.flatnonzero(gain == 0)
-                rare = rare[np.argsort(rows[rare], kind="stable")]
-                yield pa.record_batch(
-                    {
-                        "id": batch["id"][some],
-                        "held_out": batch["held_out"][some],
-                        "n_bytes": pc.binary_length(lowered).cast(pa.int64()),
-                        "bits": code_lengths(shared_odds, lowered.cast(pa.binary()).to_pylist()),
-                        "n_tokens": np.bincount(rows),
-                        "n_known": np.bincount(rows[gain > 0], minlength=len(lowered)),
-                        "logs": np.bincount(rows, gain),
-                        "rare": lists_by_row(tokens.take(rare).dictionary_decode(), rows[rare], len(lowered)),
-                    }
-                )
-
-    return texts.mapInArrow(score, StructType([texts.schema["id"], *StructType.fromDDL(PARTLY_SCORED)]))
+def _bundled(texts: DataFrame) -> DataFrame:
+    """Deal the texts by hash into bundles of about ``BUNDLE_BYTES``, or smaller ones if tasks would stay idle."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
+    bundles = max(size // BUNDLE_BYTES + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Unlike a remainder, this cannot be null, so joins add no filter and all readers share one shuffle of the texts.
+    return texts.withColumn("bundle", F.coalesce(F.pmod(F.xxhash64("id", "text"), F.lit(bundles)), F.lit(0)))
+
+
+def _score_in_tasks(texts: DataFrame, contexts: DataFrame, common_contexts: int, common: pa.Table) -> DataFrame:
+    """Each text's code length, what the common words add to the log probability of unseen ones, and its other words.
+
+    A bundle of texts first names the contexts that it needs beyond the common ones, and then meets their rows.
+    """
+    is_common = F.col("count") >= _summary(contexts, common_contexts)[2]
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    shared_odds = broadcast(ContextOdds(contexts.where(is_common).select("key", "odds").toArrow()))
+    shared_words = broadcast((common["token"], np.log10(1 + common["count"].to_numpy() / SMOOTHING)))
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        keys = missing_keys(shared_odds.value, bundle["text"].cast(pa.binary()).to_pylist())
+        return pa.table({"asker": pa.repeat(bundle["bundle"][0], len(keys)), "key": keys})
+
+    def score(bundle: pa.Table, rare_contexts: pa.Table) -> pa.Table:
+        common_tokens, common_gains = shared_words.value
+        lowered = pc.ascii_lower(bundle["text"].combine_chunks())
+        bits = code_lengths([shared_odds.value, ContextOdds(rare_contexts)], lowered.cast(pa.binary()).to_pylist())
+        tokens, rows = _tokens(lowered)
+        places = pc.index_in(common_tokens, value_set=tokens.dictionary).fill_null(-1).to_numpy()
+        gain = np.zeros(len(tokens.dictionary))
+        gain[places[places >= 0]] = common_gains[places >= 0]
+        gain = gain[tokens.indices]
+        rare = np.flatnonzero(gain == 0)
+        rare = rare[np.argsort(rows[rare], kind="stable")]
+        pa.default_memory_pool().release_unused()
+        return pa.table(
+            {
+                "id": bundle["id"],
+                "held_out": bundle["held_out"],
+                "n_bytes": pc.binary_length(lowered).cast(pa.int64()),
+                "bits": bits,
+                "n_tokens": np.bincount(rows),
+                "n_known": np.bincount(rows[gain > 0], minlength=len(lowered)),
+                "logs": np.bincount(rows, gain),
+                "rare": lists_by_row(tokens.take(rare).dictionary_decode(), rows[rare], len(lowered)),
+            }
+        )
+
+    bundles = _bundled(texts)
+    asked = bundles.groupBy("bundle").applyInArrow(ask, "asker long, key long")
+    answers = asked.join(contexts.where(~is_common).select("key", "odds").hint("merge"), "key")
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(PARTLY_SCORED)])
+    return bundles.groupBy("bundle").cogroup(answers.groupBy("asker")).applyInArrow(score, schema)

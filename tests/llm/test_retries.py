@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 JOBS = {
     "mixing": lambda corpus: plan_mix(corpus, cycled_weights(corpus, (3, 1, 2))),
     "packing": packing_manifest,
-    "scoring": lambda corpus: score_documents(corpus, F.lit(False), slot_bits=10, common_words=20),
+    "scoring": lambda corpus: score_documents(corpus, F.lit(False), common_contexts=1 << 10, common_words=20),
 }
 
 
