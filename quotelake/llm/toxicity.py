@@ -5,14 +5,15 @@ landmark words, so a sentence's margin is a sum over its words, and each distinc
 
 Labels may be those of whole documents. All sentences of a clean document are clean, while a toxic one has at least one
 toxic sentence, and training alternates between fitting and choosing these (Andrews et al., "Support Vector Machines for
-Multiple-Instance Learning", 2002). A logistic fit turns a document's margins into a probability.
+Multiple-Instance Learning", 2002). A logistic fit turns a document's margins into a probability. Both the choice and
+that fit read the sampled documents whole, in tasks.
 """
 
 import math
 import random
 import sys
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import batched
 from string import ascii_lowercase
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.batches import WordMemo, lists_by_row, once_per_worker, slices
 from quotelake.llm.columns import column, text_of
-from quotelake.llm.sentences import split_sentences
+from quotelake.llm.sentences import Sentences, split_sentences
 from quotelake.llm.string_kernel import LandmarkKernel
+from quotelake.session import materialize
 
 SLICE_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
@@ -40,8 +42,8 @@ SETTLED = 0.005
 WORDS_PER_SENTENCE = 12
 
 Sentence = list[str]
-# The drawn sentences of each drawn document.
-Sample = list[list[Sentence]]
+# Gives each sentence a number that is higher the more toxic it seems.
+Judge = Callable[[Sentences], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -64,19 +66,21 @@ class ToxicityModel:
     bias: float
     calibration: np.ndarray
 
-    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function from texts to probabilities, which remembers the words that it has weighed."""
+    def judge(self) -> Judge:
+        """A function from sentences to their margins, which remembers the words that it has weighed."""
         kernel = LandmarkKernel(self.landmarks)
         weigh = WordMemo(lambda new: pa.array(kernel.weighted(new.to_pylist(), self.coefficients)), REMEMBERED_WORDS)
 
-        def score(texts: pa.Array) -> np.ndarray:
-            found = split_sentences(texts)
+        def margins(found: Sentences) -> np.ndarray:
             weights = weigh(found.words).to_numpy()
-            margins = self.bias + np.bincount(found.sentence, weights[found.word], len(found.text))
-            sizes = np.bincount(found.text[found.sentence], minlength=len(texts))
-            return _sigmoid(_evidence(margins, found.text, sizes) @ self.calibration)
+            return self.bias + np.bincount(found.sentence, weights[found.word], len(found.text))
+
+        return margins
 
-        return score
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from texts to probabilities."""
+        judge = self.judge()
+        return lambda texts: _sigmoid(_evidence(judge, texts) @ self.calibration)
 
 
 def train_toxicity(
@@ -97,10 +101,12 @@ def train_toxicity(
     marked = marked.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     totals = dict(marked.groupBy("label").count().collect())
     texts = documents.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
-    clean, toxic = _sample(texts, marked, training)
-    if not clean or not toxic:
-        return ToxicityModel([], np.zeros(0), -1.0, np.array([0, 0, 0, 10.0 if toxic else -10.0]))
-    return fit_sample(clean, toxic, totals[1] / (totals[0] + totals[1]), training)
+    sample = materialize(_sample(texts, marked, training), "sample")
+    in_clean, in_toxic = _document_counts(sample)
+    if not in_clean or not in_toxic:
+        return ToxicityModel([], np.zeros(0), -1.0, np.array([0, 0, 0, 10.0 if in_toxic else -10.0]))
+    model = _fit_sentences(sample, in_clean, in_toxic, training)
+    return replace(model, calibration=_calibrate(model, sample, totals[1] / (totals[0] + totals[1])))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text_column: str = "text") -> Column:
@@ -119,58 +125,64 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float, tex
     return documents.where(toxicity_score(documents.sparkSession, model, text_column) < threshold)
 
 
-def fit_sample(clean: Sample, toxic: Sample, toxic_share: float, training: Training) -> ToxicityModel:
-    """Fit the sentences of some clean and some toxic documents, calibrated to the given share of toxic ones."""
+def _fit_sentences(sample: DataFrame, in_clean: Counter, in_toxic: Counter, training: Training) -> ToxicityModel:
+    """Fit the sentences of the sampled documents. The model is not calibrated yet."""
     chance = random.Random(0)
-    suspicion = _suspicion(clean, toxic)
-    landmarks = _landmarks(suspicion, clean, training.landmarks, chance)
+    suspicion = _suspicion(in_clean, in_toxic)
+    landmarks = _landmarks(suspicion, in_clean, training.landmarks, chance)
     kernel = LandmarkKernel(landmarks)
     values, vectors = np.linalg.eigh(kernel(landmarks))
     nystroem = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
-    (_, negatives), (bags, candidates) = (_draw(documents, training.sentences, chance) for documents in (clean, toxic))
+    def most_suspect(found: Sentences) -> np.ndarray:
+        ratios = np.array([suspicion[word] for word in found.words.to_pylist()])
+        highest = np.zeros(len(found.text))
+        np.maximum.at(highest, found.sentence, ratios[found.word])
+        return highest
+
+    toxic = sample.where("label = 1")
+    negatives = _draw(sample.where("label = 0"), training.sentences)
     # At first, a sentence is toxic if it holds a word that goes with toxic documents beyond chance.
     beyond_chance = math.log(len(suspicion))
     insults = {word for word, ratio in suspicion.items() if ratio > beyond_chance}
-    witnesses = _witnesses(np.array([max(map(suspicion.get, words)) for words in candidates]), bags, beyond_chance)
-    disguised = [_disguised(words, insults, chance) for words in candidates if insults.intersection(words)]
-
-    features = _sentence_sums(kernel, candidates + disguised + negatives, np.pad(nystroem, ((0, 0), (0, 1))))
-    features[:, -1] = 1
-    weights = np.zeros(features.shape[1], np.float32)
-    for _ in range(RELABELLINGS):
-        signs = np.concatenate([witnesses, np.repeat([1, -1], [len(disguised), len(negatives)])])
+    positives = _draw(_witnesses(toxic, lambda: most_suspect, beyond_chance, training), training.sentences)
+    disguised = [_disguised(words, insults, chance) for words in positives if insults.intersection(words)]
+
+    weights = np.zeros(nystroem.shape[1] + 1, np.float32)
+    for fits_left in reversed(range(RELABELLINGS)):
+        features = _sentence_sums(kernel, positives + disguised + negatives, np.pad(nystroem, ((0, 0), (0, 1))))
+        features[:, -1] = 1
+        signs = np.repeat([1, -1], [len(positives) + len(disguised), len(negatives)])
         weights = _fit_svm(features, signs, training.cost, weights)
-        witnesses = _witnesses(features[: len(candidates)] @ weights, bags, 0)
-    model = ToxicityModel(landmarks, nystroem @ weights[:-1], float(weights[-1]), np.zeros(0))
-    return replace(model, calibration=_calibrate(model, clean, toxic, toxic_share))
+        model = ToxicityModel(landmarks, nystroem @ weights[:-1], float(weights[-1]), np.zeros(0))
+        if fits_left:
+            positives = _draw(_witnesses(toxic, model.judge, 0, training), training.sentences)
+    return model
 
 
-def _sample(texts: DataFrame, marked: DataFrame, training: Training) -> tuple[Sample, ...]:
-    """The sampled sentences of the sampled clean and toxic documents."""
+def _sample(texts: DataFrame, marked: DataFrame, training: Training) -> DataFrame:
+    """The sampled documents that have words: the ``label``, the whole ``text``, and ``sentences`` drawn by hash."""
 
     def drawn_ids(label: int) -> DataFrame:
         return marked.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(training.documents)
 
-    @F.arrow_udf("array<array<string>>")
-    def sentences_of(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_sentence_lists(batch[rows]) for rows in slices(batch, SLICE_BYTES)])
-
     chosen = texts.join(F.broadcast(drawn_ids(0).union(drawn_ids(1))), "id")
-    worded = F.transform(F.filter(sentences_of("text"), lambda it: F.size(it) > 0), lambda it: F.sort_array(it))
+    worded = F.transform(F.filter(_sentences_of("text"), lambda it: F.size(it) > 0), lambda it: F.sort_array(it))
     hashed = F.transform(worded, lambda words: F.struct(F.xxhash64(words).alias("hash"), words.alias("words")))
     drawn = chosen.withColumn("drawn", F.slice(F.sort_array(hashed), 1, training.sentences_per_document))
-    sample = drawn.groupBy("id", "label").agg(F.min("drawn").alias("drawn")).where("size(drawn) > 0")
-    sentences = F.transform("drawn.words", lambda words: F.array_join(words, " ")).alias("sentences")
-    ends = F.array_min("drawn.hash").alias("least"), F.array_max("drawn.hash").alias("greatest")
-    rows = sorted(sample.select(*ends, "label", sentences).collect())
+    sample = drawn.groupBy("id", "label").agg(F.min(F.struct("drawn", "text")).alias("row"))
     # Near copies nearly always share their least or their greatest sentence hash.
-    for end in ("least", "greatest"):
-        rows = list({(row.label, row[end]): row for row in rows}.values())
-    samples = [], []
-    for row in rows:
-        samples[row.label].append([list(map(sys.intern, sentence.split())) for sentence in row.sentences])
-    return samples
+    for end in (F.array_min, F.array_max):
+        sample = sample.groupBy("label", end("row.drawn.hash")).agg(F.max("row").alias("row"))
+    return sample.where("size(row.drawn) > 0").selectExpr("label", "row.text", "row.drawn.words AS sentences")
+
+
+def _sentences_of(text_column: str) -> Column:
+    @F.arrow_udf("array<array<string>>")
+    def sentences(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_sentence_lists(texts[rows]) for rows in slices(texts, SLICE_BYTES)])
+
+    return sentences(text_column)
 
 
 def _sentence_lists(texts: pa.Array) -> pa.Array:
@@ -179,16 +191,21 @@ def _sentence_lists(texts: pa.Array) -> pa.Array:
     return lists_by_row(sentences, found.text, len(texts))
 
 
-def _document_counts(documents: Sample) -> Counter:
-    return Counter(word for document in documents for word in sorted({word for words in document for word in words}))
+def _document_counts(sample: DataFrame) -> tuple[Counter, ...]:
+    """In how many of the clean and of the toxic documents each word occurs."""
+    words = sample.select("label", F.explode(F.array_distinct(F.flatten(_sentences_of("text")))).alias("word"))
+    counted = words.groupBy("label", "word").count().toArrow().sort_by("word")
+    counts = Counter(), Counter()
+    for label, word, count in zip(*counted.to_pydict().values(), strict=True):
+        counts[label][word] = count
+    return counts
 
 
-def _suspicion(clean: Sample, toxic: Sample) -> dict[str, float]:
+def _suspicion(in_clean: Counter, in_toxic: Counter) -> dict[str, float]:
     """For each word of the toxic documents, the evidence that it leans towards them, or a stem of it strongly.
 
     Stems pool the inflected forms of an insult, each of which may be too rare to stand out.
     """
-    in_clean, in_toxic = _document_counts(clean), _document_counts(toxic)
     odds = in_toxic.total() / in_clean.total()
     of_words = _leaning(in_clean, in_toxic, odds)
     of_stems = _leaning(_stem_counts(in_clean), _stem_counts(in_toxic), STEM_LIFT * odds)
@@ -215,9 +232,9 @@ def _leaning(in_clean: Counter, in_toxic: Counter, odds: float) -> dict[str, flo
     return dict(zip(in_toxic, np.where(share > expected, ratios, 0).tolist(), strict=True))
 
 
-def _landmarks(suspicion: dict[str, float], clean: Sample, count: int, chance: random.Random) -> list[str]:
+def _landmarks(suspicion: dict[str, float], ordinary: Counter, count: int, chance: random.Random) -> list[str]:
     """The most suspect words, and an eighth each of frequent clean words, random ones and ones that look suspect."""
-    ordinary, eighth = _document_counts(clean), count // 8
+    eighth = count // 8
     suspects = sorted(suspicion, key=lambda word: (-suspicion[word], chance.random()))[: count - 3 * eighth]
     common, counts = zip(*ordinary.most_common(LOOK_ALIKE_POOL * count), strict=True)
     likeness = LandmarkKernel(suspects).weighted(common, np.array([suspicion[word] for word in suspects]))
@@ -226,11 +243,11 @@ def _landmarks(suspicion: dict[str, float], clean: Sample, count: int, chance: r
     return list(dict.fromkeys([*suspects, *common[:eighth], *look_alikes, *others]))
 
 
-def _draw(documents: Sample, count: int, chance: random.Random) -> tuple[np.ndarray, list[Sentence]]:
-    """Up to ``count`` distinct sentences, and the document that each is from."""
-    owners = {tuple(words): number for number, document in enumerate(documents) for words in document}
-    drawn = chance.sample(list(owners), min(count, len(owners)))
-    return np.array([owners[words] for words in drawn]), [list(words) for words in drawn]
+def _draw(documents: DataFrame, count: int) -> list[Sentence]:
+    """Up to ``count`` distinct ones of the documents' ``sentences``, drawn by hash."""
+    sentences = documents.select(F.explode("sentences").alias("words"))
+    distinct = sentences.select(F.sort_array("words").alias("words")).distinct()
+    return [list(map(sys.intern, row.words)) for row in distinct.orderBy(F.xxhash64("words")).take(count)]
 
 
 def _disguised(words: Sentence, insults: set[str], chance: random.Random) -> Sentence:
@@ -256,11 +273,25 @@ def _sentence_sums(kernel: LandmarkKernel, sentences: list[Sentence], coefficien
     return sums
 
 
-def _witnesses(scores: np.ndarray, bags: np.ndarray, threshold: float) -> np.ndarray:
-    """Which sentences count as toxic: those over the threshold, and the highest of each document."""
-    best = np.full(bags.max() + 1, -np.inf)
-    np.maximum.at(best, bags, scores)
-    return (scores > threshold) | (scores == best[bags])
+def _witnesses(toxic: DataFrame, make_judge: Callable[[], Judge], threshold: float, training: Training) -> DataFrame:
+    """The ``sentences`` of each whole text that count as toxic: its highest, and the next ones over the threshold."""
+
+    def choose(judge: Judge, texts: pa.Array) -> pa.Array:
+        found = split_sentences(texts)
+        scores = np.where(np.bincount(found.sentence, minlength=len(found.text)) > 0, judge(found), -np.inf)
+        ranked = np.lexsort((-scores, found.text))
+        rank = np.arange(len(ranked)) - np.searchsorted(found.text, found.text)
+        chosen = ranked[(rank == 0) | (scores[ranked] > threshold) & (rank < training.sentences_per_document)]
+        sentences = lists_by_row(found.words.take(found.word), found.sentence, len(found.text))
+        return lists_by_row(sentences.take(chosen), found.text[chosen], len(texts))
+
+    @F.arrow_udf("array<array<string>>")
+    def witnesses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = make_judge()
+        for texts in batches:
+            yield pa.concat_arrays([choose(judge, texts[rows]) for rows in slices(texts, SLICE_BYTES)])
+
+    return toxic.select(witnesses("text").alias("sentences"))
 
 
 def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, weights: np.ndarray) -> np.ndarray:
@@ -276,23 +307,28 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, weights: np.n
     return weights
 
 
-def _evidence(margins: np.ndarray, texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _evidence(judge: Judge, texts: pa.Array) -> np.ndarray:
     """Per text: its highest margin, how dense and how many its toxic sentences are, and a constant."""
+    found = split_sentences(texts)
+    margins, sizes = judge(found), np.bincount(found.text[found.sentence], minlength=len(texts))
     highest = np.full(len(sizes), -1.0)
-    np.maximum.at(highest, texts, margins.clip(max=1))
-    toxic = np.bincount(texts, (margins + 0.5).clip(0, 1), len(sizes))
+    np.maximum.at(highest, found.text, margins.clip(max=1))
+    toxic = np.bincount(found.text, (margins + 0.5).clip(0, 1), len(sizes))
     density = np.sqrt(toxic / (1 + sizes / WORDS_PER_SENTENCE))
     return np.stack([highest, density, density * np.log1p(toxic), np.ones(len(sizes))], axis=1)
 
 
-def _calibrate(model: ToxicityModel, clean: Sample, toxic: Sample, toxic_share: float) -> np.ndarray:
+def _calibrate(model: ToxicityModel, sample: DataFrame, toxic_share: float) -> np.ndarray:
     """Logistic regression with Platt's softened targets, in which no kind of evidence may count in a text's favour."""
-    documents = clean + toxic
-    sentences = [words for document in documents for words in document]
-    margins = model.bias + _sentence_sums(LandmarkKernel(model.landmarks), sentences, model.coefficients)
-    owners = np.repeat(np.arange(len(documents)), [len(document) for document in documents])
-    evidence = _evidence(margins, owners, np.array([sum(map(len, document)) for document in documents]))
-    counts = np.array([len(clean), len(toxic)])
+
+    @F.arrow_udf("array<double>")
+    def evidence_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = model.judge()
+        for texts in batches:
+            yield pa.array([row for rows in slices(texts, SLICE_BYTES) for row in _evidence(judge, texts[rows])])
+
+    documents = sorted(sample.select("label", evidence_of("text").alias("evidence")).collect())
+    evidence, counts = np.array([row.evidence for row in documents]), np.bincount([row.label for row in documents])
     targets = np.repeat([1 / (counts[0] + 2), 1 - 1 / (counts[1] + 2)], counts)
     importance = np.repeat(np.array([1 - toxic_share, toxic_share]) * len(documents) / counts, counts)
     while True:
