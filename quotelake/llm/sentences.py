@@ -1,5 +1,6 @@
 """Cutting texts into sentences of plain words, undoing the simplest ways of disguising a word."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,16 @@ PAUSES = ",;:\"')"
 
 
 class Sentences(NamedTuple):
-    """Which distinct ``words`` occur in which sentence, as pairs of indices in sentence order, and each one's text."""
+    """Which distinct ``words`` occur in which sentence, as pairs of indices in sentence order, and each one's text.
+
+    ``reading`` has the same pairs as they are written, repeats included: a row of words and a row of sentences.
+    """
 
     words: pa.Array
     word: np.ndarray
     sentence: np.ndarray
     text: np.ndarray
+    reading: tuple[np.ndarray, np.ndarray]
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
@@ -47,9 +52,27 @@ def split_sentences(texts: pa.Array) -> Sentences:
     plain = plain.dictionary_encode()
     occurring = lists_by_row(plain.indices, spelling, len(spellings)).take(token)
     sentence = (np.cumsum(opens) - 1)[pc.list_parent_indices(occurring).to_numpy()]
-    pairs = np.sort(sentence << 32 | occurring.flatten().to_numpy())
+    word = occurring.flatten().to_numpy()
+    pairs = np.sort(sentence << 32 | word)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return Sentences(plain.dictionary, pairs & 0xFFFFFFFF, pairs >> 32, text)
+    return Sentences(plain.dictionary, pairs & 0xFFFFFFFF, pairs >> 32, text, (word, sentence))
+
+
+def joined_words(found: Sentences, beginnings: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Join a word to the next ones in its sentence for as long as it spells one of ``beginnings``.
+
+    For the runs of two words, then of three and so on: their spellings, a row of each one's words, and its sentence.
+    """
+    word, sentence = found.reading
+    has_next = np.diff(sentence, append=-1) == 0
+    starts = np.flatnonzero(pc.is_in(found.words, beginnings).to_numpy(False)[word] & has_next)
+    joined, length = found.words.take(word[starts]), 1
+    while len(starts):
+        following = found.words.take(word[starts + length])
+        joined, length = pc.binary_join_element_wise(joined, following, pa.scalar("", joined.type)), length + 1
+        yield joined, word[starts[:, None] + np.arange(length)], sentence[starts]
+        goes_on = pc.is_in(joined, beginnings).to_numpy(False) & has_next[starts + length - 1]
+        joined, starts = joined.filter(goes_on), starts[goes_on]
 
 
 def _with_letters_joined(spellings: pa.Array, token: np.ndarray, after_break: np.ndarray) -> tuple:

@@ -2,6 +2,7 @@
 
 The kernel of two sentences is the sum of the string kernel over their words. It is approximated through a few hundred
 landmark words, so a sentence's margin is a sum over its words, and each distinct word is compared with them only once.
+Neighbouring words that together spell an insult among the landmarks are also weighed as one, so gaps do not hide it.
 
 Labels may be those of whole documents. All sentences of a clean document are clean, while a toxic one has at least one
 toxic sentence, and training alternates between fitting and choosing these (Andrews et al., "Support Vector Machines for
@@ -15,17 +16,18 @@ import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, compress
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import WordMemo, lists_by_row, once_per_worker, slices
 from quotelake.llm.columns import column, text_of
-from quotelake.llm.sentences import Sentences, split_sentences
+from quotelake.llm.sentences import Sentences, joined_words, split_sentences
 from quotelake.llm.string_kernel import LandmarkKernel
 from quotelake.session import materialize
 
@@ -33,6 +35,8 @@ SLICE_BYTES = 2 << 20
 REMEMBERED_WORDS = 1_000_000
 LOOK_ALIKE_POOL = 32
 LETTERS_PER_INSERTION = 5
+# Shorter insults turn up in joined words by chance if other letters may come in between.
+TELLING_LETTERS = 8
 STEM_LETTERS = range(4, 9)
 STEM_LIFT = 4
 RELABELLINGS = 2
@@ -70,10 +74,18 @@ class ToxicityModel:
         """A function from sentences to their margins, which remembers the words that it has weighed."""
         kernel = LandmarkKernel(self.landmarks)
         weigh = WordMemo(lambda new: pa.array(kernel.weighted(new.to_pylist(), self.coefficients)), REMEMBERED_WORDS)
+        insults = list(compress(self.landmarks, self.bias + kernel.weighted(self.landmarks, self.coefficients) > 0))
+        beginnings = pa.array({word[:length] for word in insults for length in range(1, len(word))}, pa.string())
+        spelt = "|".join(f"^{'.?'.join(word)}" if len(word) >= TELLING_LETTERS else f"^{word}$" for word in insults)
 
         def margins(found: Sentences) -> np.ndarray:
-            weights = weigh(found.words).to_numpy()
-            return self.bias + np.bincount(found.sentence, weights[found.word], len(found.text))
+            weights, gains = weigh(found.words).to_numpy(), np.zeros(len(found.text))
+            # Harmless neighbours often resemble an insult, so a run counts only if it has all the letters of one.
+            for joined, parts, sentences in joined_words(found, beginnings):
+                whole = np.flatnonzero(pc.match_substring_regex(joined, spelt).to_numpy(False))
+                gain = weigh(joined.take(whole)).to_numpy() - weights[parts[whole]].sum(axis=1)
+                np.maximum.at(gains, sentences[whole], gain)
+            return self.bias + np.bincount(found.sentence, weights[found.word], len(found.text)) + gains
 
         return margins
 
