@@ -36,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in the training sequences."""
-    return queries.packing_manifest(docs)
+    """Every piece of every row, with its token ids and its place in the training sequences."""
+    return queries.packed_pieces(docs)
 
 
 STAGES = [

@@ -21,6 +21,7 @@ NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 4096
+PIECE_KEYS = ("doc_id", "piece", "ids_crc32")
 TOXIC_FROM = 0.3
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -36,13 +37,14 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS), MIX)
 
 
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Each piece of each document with its token ids, their checksum and its place in the training sequences."""
+    return pack_pieces(_summed_pieces(documents), SEQUENCE_LENGTH, keys=PIECE_KEYS)
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its token ids."""
-    pieces = cut_pieces(
-        documents, tokenizer_file(TOKENIZER), max_length=SEQUENCE_LENGTH, end_id=END_OF_DOCUMENT, word_by_word=True
-    )
-    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_pieces(summed, SEQUENCE_LENGTH, keys=("doc_id", "piece", "ids_crc32"))
+    return pack_pieces(_summed_pieces(documents).drop("token_ids"), SEQUENCE_LENGTH, keys=PIECE_KEYS)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +107,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _summed_pieces(documents: DataFrame) -> DataFrame:
+    pieces = cut_pieces(
+        documents, tokenizer_file(TOKENIZER), max_length=SEQUENCE_LENGTH, end_id=END_OF_DOCUMENT, word_by_word=True
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
 def _label_is_held_out() -> Column:
     return in_fold(F.col("doc_id"), 4, 2)

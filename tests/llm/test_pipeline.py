@@ -2,14 +2,18 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quotelake.llm.queries import read_corpus_table
+from quotelake.llm.packing import assemble_sequences
+from quotelake.llm.queries import END_OF_DOCUMENT, TOKENIZER, read_corpus_table
 from quotelake.llm.secrets import PLACEHOLDER, SecretScanner
+from quotelake.llm.tokens import tokenizer_file
 from quotelake.session import materialize
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 
 def words(rows):
@@ -37,5 +41,16 @@ def test_each_stage_does_its_part_also_with_odd_rows(spark, data_dir):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_the_sequences_of_the_last_stage_hold_every_token(spark, data_dir):
+    rows = [(n, prose(n, 900 * n), "a") for n in range(6)]
+    packed = corpus_pipeline.pack(spark, documents(spark, rows), data_dir)
+    sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = [[] for _ in rows]
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT] for _, text, _ in rows]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
