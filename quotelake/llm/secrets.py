@@ -26,12 +26,20 @@ FORMATS = {
     "hex": (rb"([0-9a-f]{24,})", 24),
 }
 
-# What follows a sensitive name, URL scheme, vendor prefix or key header, in lower case; the group is the candidate.
-_VALUE = rb"([a-z0-9+/_~!@#$%^&*-][a-z0-9+/_~!@#$%^&*.=-]{10,}[a-z0-9+/_=-])"
+# A few characters hardly compress, whatever they spell. So for each one that a candidate has fewer than a long value,
+# it must cost this many bytes more.
+LONG_VALUE = 12
+SHORTNESS_BYTES = 0.25
+
+# What follows a sensitive name, URL scheme, vendor prefix or key header, in lower case; the last group is the
+# candidate. A short value is not consumed, since it may be the name of the next one.
+_LONG = rb"([a-z0-9+/_~!@#$%^&*-][a-z0-9+/_~!@#$%^&*.=-]{10,}[a-z0-9+/_=-])"
+_SHORT = rb"([a-z0-9+/_~!@#$%^&*-][a-z0-9+/_~!@#$%^&*.=-]{4,}[a-z0-9+/_~!@#$%^&*=-])"
+_VALUE = rb"(?:" + _LONG + rb"|(?=" + _SHORT + rb"))"
 SENSITIVE_PLACES = (
     rb"(?:pass|pwd|secret|token|key|credential|auth|bearer|signature|session|cookie|salt)[\w.-]{0,40}"
     rb"""["'\]]{0,2}(?:[ \t]{0,40}[:=(,>]{1,2}[ \t]{0,40}| is | )["'`]?(?:bearer |basic |token )?""" + _VALUE,
-    rb"://[^\s:/@]{0,64}:([^\s/@]{8,})@",
+    rb"://[^\s:/@]{0,64}:([^\s/@]{6,})@",
     rb"\b((?:gh[opsu]_|github_pat_|glpat-|sk[-_]|xox[abp]-|aiza|eyj)[\w.-]{16,}\w)",
     rb"private key-----\s+([a-z0-9+/=][a-z0-9+/=\s]{30,}[a-z0-9+/=])",
 )
@@ -64,7 +72,7 @@ class Span(NamedTuple):
 
 
 class SecretScanner:
-    """Reports candidates that cost at least ``min_novelty`` compressed bytes per character."""
+    """Reports candidates that cost at least ``min_novelty`` compressed bytes per character, or more if short."""
 
     def __init__(self, identifiers: Sequence[str] = (), min_novelty: float = 0.72, context_chars: int = 1024):
         self._min_novelty = min_novelty
@@ -89,7 +97,7 @@ class SecretScanner:
             if len(match[match.lastindex]) >= least
         ]
         measured = (Span(NOVEL, start, end, self.novelty(narrow, start, end)) for start, end in _candidates(narrow))
-        found += [span for span in measured if span.novelty >= self._min_novelty]
+        found += [span for span in measured if span.novelty >= self._threshold(span.end - span.start)]
         return sorted(found, key=lambda span: span.start)
 
     def novelty(self, text: bytes, start: int, end: int) -> float:
@@ -100,6 +108,9 @@ class SecretScanner:
         context = around.replace(candidate, b"")
         return (self._compressed_size(context + candidate) - self._compressed_size(context)) / len(candidate)
 
+    def _threshold(self, length: int) -> float:
+        return self._min_novelty + SHORTNESS_BYTES * max(LONG_VALUE - length, 0) / length
+
     def _compressed_size(self, data: bytes) -> int:
         return len(self._compressor.compress(_LEAD_IN + data + _LEAD_OUT))
 
@@ -149,7 +160,7 @@ def redact_secrets(documents: DataFrame, identifiers: Sequence[str] = (), *, tex
 
 def _candidates(text: bytes) -> list[tuple[int, int]]:
     lowered = text.lower()
-    places = {match.span(1) for pattern in SENSITIVE_PLACES for match in re.finditer(pattern, lowered)}
+    places = {match.span(match.lastindex) for pattern in SENSITIVE_PLACES for match in re.finditer(pattern, lowered)}
     return sorted(place for place in places if not _reads_as_prose(text, *place))
 
 

@@ -61,6 +61,19 @@ def test_only_incompressible_strings_in_sensitive_places_are_novel(context):
     assert [text for text in HARMLESS if novel_texts(context + text)] == []
 
 
+@pytest.mark.parametrize("context", ["", CODE, prose(1, 300) + " é\n"], ids=["bare", "code", "prose"])
+def test_short_values_are_measured_too(context):
+    for secret in ("X7k9Qm2Lp4", "aB3$xK9!mQ", "Zq7#Xv9!", "Q7$zK9"):
+        for place in ("pwd={}", "password={}", "postgres://loader:{}@database.invalid"):
+            assert novel_texts(context + place.format(secret)) == [secret]
+    names = ("auth = default", "key: username", "pwd=changeme", "session = request", "the key moment!")
+    assert [text for text in names if novel_texts(context + text)] == []
+
+
+def test_a_short_value_does_not_hide_the_secret_that_it_names():
+    assert novel_texts(f"the auth password is {random_string(2)}") == [random_string(2)]
+
+
 def test_the_surroundings_explain_a_name_but_a_secret_not_its_own_copy():
     line = "key = zyxQuvWokJib_fuzXaqPyv"
     assert novel_texts(line) and not novel_texts(f"zyxQuvWokJib = 1\nfuzXaqPyv = 2\n{line}")
