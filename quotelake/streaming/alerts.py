@@ -8,7 +8,7 @@ from quotelake.functions.clock import hour_start
 from quotelake.functions.numbers import is_positive_finite
 from quotelake.schemas import FLOAT, LONG, TEXT, TIMESTAMP, schema_of
 from quotelake.sinks.files import write_folder
-from quotelake.stores.keyed import KeyedFolder, by_hash
+from quotelake.sources.files import no_rows, read_folder
 from quotelake.streaming.activity import hourly_records
 from quotelake.streaming.runner import start_batches
 
@@ -16,8 +16,7 @@ JUMP_FACTOR = 1.5
 
 ALERTS = schema_of(record_id=LONG, symbol=TEXT, hour_start=TIMESTAMP, previous_iv=FLOAT, mark_iv=FLOAT)
 
-_MARK = schema_of(hour_no=LONG, mark_iv=FLOAT)
-_LAST_MARKS = schema_of(symbol=TEXT, batch_id=LONG, before=_MARK, after=_MARK)
+_LAST_MARKS = schema_of(symbol=TEXT, hour_no=LONG, mark_iv=FLOAT)
 
 
 def start_volatility_alerts(
@@ -26,33 +25,35 @@ def start_volatility_alerts(
     """Add an alert, exactly once, when a contract's volatility moves by ``JUMP_FACTOR`` from one mark to the next.
 
     Records count in the order of their ids, and only if they are for a later hour than any before them, so repeats,
-    restatements and stragglers raise nothing. Batches must arrive in id order. Each contract's last mark is stored as
-    it was before and after the last batch, so a replayed batch raises the same alerts into the same subfolder.
+    restatements and stragglers raise nothing. Batches must arrive in id order. Each batch stores all last marks
+    in a folder of its own and reads those of the batch before, so a replay raises the same alerts into the same place.
     """
-    last_marks = KeyedFolder(raw.sparkSession, f"{checkpoint_path}/marks", _LAST_MARKS, by_hash("symbol"))
+    spark, marks_path = raw.sparkSession, f"{checkpoint_path}/marks"
     usable = hourly_records(raw).where(F.col("symbol").isNotNull() & is_positive_finite("mark_iv"))
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        parts = last_marks.parts_of(batch)
-        before_this_batch = f"if(batch_id = {batch_id}, before, after) AS mark"
-        known = last_marks.read(parts).selectExpr("symbol", before_this_batch).dropna()
+        previous = f"{marks_path}/batch_id={batch_id - 1}"
+        known = read_folder(spark, previous, _LAST_MARKS) if batch_id else no_rows(spark, _LAST_MARKS)
         first_per_hour = batch.groupBy("symbol", "hour_no").agg(
             F.min("record_id").alias("record_id"), F.min_by("mark_iv", "record_id").alias("mark_iv")
         )
-        marks = first_per_hour.unionByName(known.select("symbol", "mark.*"), allowMissingColumns=True)
-        write_folder(_jumps(marks), f"{alerts_path}/batch_id={batch_id}")
-        mark = F.struct(*_MARK.names)
-        ends = F.max(F.when(F.isnull("record_id"), mark)).alias("before"), F.max(mark).alias("after")
-        last_marks.replace(parts, marks.groupBy("symbol").agg(F.lit(batch_id).cast(LONG).alias("batch_id"), *ends))
+        accepted = _accepted(first_per_hour.unionByName(known, allowMissingColumns=True))
+        write_folder(_jumps(accepted), f"{alerts_path}/batch_id={batch_id}")
+        last = F.max("hour_no").alias("hour_no"), F.max_by("mark_iv", "hour_no").alias("mark_iv")
+        write_folder(accepted.groupBy("symbol").agg(*last), f"{marks_path}/batch_id={batch_id}")
 
-    return start_batches(usable.select("symbol", "record_id", *_MARK.names), take_batch, checkpoint_path, interval)
+    return start_batches(usable.select("record_id", *_LAST_MARKS.names), take_batch, checkpoint_path, interval)
 
 
-def _jumps(marks: DataFrame) -> DataFrame:
-    """The alerts among the new marks, at most one per contract and hour, after the known mark, which has no id."""
+def _accepted(marks: DataFrame) -> DataFrame:
+    """The known mark, which has no id, and each new one for a later hour than all before it, with ``previous_iv``."""
     in_order = Window.partitionBy("symbol").orderBy(F.asc_nulls_first("record_id"))
     reached = F.max("hour_no").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     accepted = marks.withColumn("reached", reached).where("reached IS NULL OR hour_no > reached")
+    return accepted.withColumn("previous_iv", F.lag("mark_iv").over(in_order))
+
+
+def _jumps(accepted: DataFrame) -> DataFrame:
+    """The alerts among the accepted marks, at most one per contract and hour."""
     is_jump = f"mark_iv >= {JUMP_FACTOR}D * previous_iv OR previous_iv >= {JUMP_FACTOR}D * mark_iv"
-    jumps = accepted.withColumn("previous_iv", F.lag("mark_iv").over(in_order)).where(is_jump)
-    return jumps.withColumn("hour_start", hour_start(F.col("hour_no"))).select(*ALERTS.names)
+    return accepted.where(is_jump).withColumn("hour_start", hour_start(F.col("hour_no"))).select(*ALERTS.names)

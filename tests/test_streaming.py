@@ -157,6 +157,17 @@ def test_an_alert_is_raised_once_and_remembers_marks_across_restarts(spark, tmp_
     assert rows_of(raised) == [(5, "A", utc("2025-03-03 08:00"), 0.5, 0.75)]
 
 
+def test_each_batch_stores_the_last_marks_and_a_restatement_does_not_change_them(spark, tmp_path, feed):
+    marks = [("A", "7", "0.5"), ("B", "7", "2"), ("A", "7", "5"), ("A", "8", "0.75")]
+    raw = builders.raw_quotes(spark, *({"symbol": symbol, "hour": hour, "mark_iv": iv} for symbol, hour, iv in marks))
+    waves = [raw.where(f"record_id {ids}") for ids in ("< 3", "= 3", "= 4")]
+    feed(waves, alerts.start_volatility_alerts, f"{tmp_path}/alerts")
+    raised = read_folder(spark, f"{tmp_path}/alerts", alerts.ALERTS)
+    assert rows_of(raised) == [(4, "A", utc("2025-03-03 08:00"), 0.5, 0.75)]
+    stored = spark.read.parquet(f"{tmp_path}/checkpoint/marks/batch_id=2")
+    assert dict(stored.select("symbol", "mark_iv").collect()) == {"A": 0.75, "B": 2}
+
+
 @pytest.mark.parametrize("ahead", ["raw_quotes", "index_ticks"])
 def test_either_stream_may_be_ahead(spark, tmp_path, awkward_dir, ahead):
     ranges = activity.hourly_folder(spark, f"{tmp_path}/ranges", activity.QUOTE_RANGES)
