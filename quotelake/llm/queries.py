@@ -63,10 +63,18 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: the fixed formats counted and digested, and all spans as ``kind:start:end``."""
+    """Each document's secrets: the fixed formats counted and digested, and all spans as ``kind:start:end``.
+
+    A span covers the whole match of its format, so that of an assignment begins at the name.
+    """
+
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit([*FORMATS, NOVEL]), span["kind"]).alias("rank")
+        return F.struct(span["match_start"].alias("start"), rank, span["end"].alias("end"), span["kind"].alias("kind"))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        matches = F.sort_array(F.transform(spans, whole_match))
+        return F.array_join(F.transform(matches, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

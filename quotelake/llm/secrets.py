@@ -17,7 +17,7 @@ from quotelake.llm.columns import column, text_of
 
 NOVEL = "novel"
 PLACEHOLDER = "[SECRET]"
-SPANS = "array<struct<kind: string, start: long, end: long, novelty: double>>"
+SPANS = "array<struct<kind: string, start: long, end: long, novelty: double, match_start: long>>"
 
 # The fixed formats: a pattern whose last group is the secret, and that group's least length.
 FORMATS = {
@@ -63,12 +63,16 @@ _LEAD_OUT = bytes(16)
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, end exclusive. ``novelty`` is set where compression found it."""
+    """A secret's place in code points, end exclusive. ``novelty`` is set where compression found it.
+
+    ``match_start`` is where the whole match begins: at the name of an assignment, and otherwise at ``start``.
+    """
 
     kind: str
     start: int
     end: int
-    novelty: float | None = None
+    novelty: float | None
+    match_start: int
 
 
 class SecretScanner:
@@ -91,12 +95,13 @@ class SecretScanner:
         # One byte per code point keeps the offsets right, and secrets are ASCII.
         narrow = text.encode("ascii", "replace")
         found = [
-            Span(kind, *match.span(match.lastindex))
+            Span(kind, *match.span(match.lastindex), None, match.start())
             for kind, (pattern, least) in FORMATS.items()
             for match in re.finditer(pattern, narrow)
             if len(match[match.lastindex]) >= least
         ]
-        measured = (Span(NOVEL, start, end, self.novelty(narrow, start, end)) for start, end in _candidates(narrow))
+        places = _candidates(narrow)
+        measured = (Span(NOVEL, start, end, self.novelty(narrow, start, end), start) for start, end in places)
         found += [span for span in measured if span.novelty >= self._threshold(span.end - span.start)]
         return sorted(found, key=lambda span: span.start)
 
@@ -139,7 +144,7 @@ def scan_secrets(
     @F.arrow_udf(SPANS)
     def find_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = SecretScanner(identifiers)
-        span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
+        span = pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64())))
         for texts in batches:
             yield pa.array([scanner.spans(text.as_py()) for text in texts], pa.list_(span))
 

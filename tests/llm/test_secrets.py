@@ -1,11 +1,13 @@
 """Secret scanning. Every credential here is made up for the tests."""
 
+import hashlib
 import random
 import re
 import string
 
 import pytest
 
+from quotelake.llm.queries import find_secrets
 from quotelake.llm.secrets import NOVEL, SecretScanner, learn_identifiers, redact_secrets, scan_secrets
 from tests.compare import rows_of
 from tests.llm.corpus import documents, odd_rows, prose
@@ -95,3 +97,21 @@ def test_whole_texts_are_scanned_and_redacted(spark):
     assert spans == [(1, kind, len(start), len(start) + 40) for kind in ("assign", "hex", NOVEL)]
     redacted = documents(spark, [*odd_rows(), (1, f"{start}[SECRET]' end", "a")])
     assert rows_of(redact_secrets(corpus)) == rows_of(redacted)
+
+
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    cases = [
+        ("😀 Token = 'aaaaaa' secret=short", (1, 0, 0), "assign:2:17"),
+        ("api_key: " + "a" * 24, (1, 0, 1), "assign:0:33,hex:9:33"),
+        ("passwd=AKIA" + "A" * 16, (1, 1, 0), "assign:0:27,access:7:27"),
+        ("a" * 24 + "pikey=aaaaaa", (1, 0, 1), "hex:0:24,assign:23:36"),
+        ("password=X7k9Qm2Lp4", (1, 0, 0), "assign:0:19"),
+        (None, (0, 0, 0), ""),
+    ]
+    corpus = documents(spark, [(n, text, "a") for n, (text, _, _) in enumerate(cases)])
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(find_secrets(spark, str(tmp_path)).collect())
+    for row, (_, counts, base) in zip(report, cases, strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(base.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(NOVEL)) == base
+    assert report[4].spans == "assign:0:19,novel:9:19"
