@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.batches import SMALL_BATCHES
 from quotelake.llm.columns import column
-from quotelake.session import materialize
+from quotelake.session import materialize, scoped_settings
 
 SEQUENCES_PER_LANE = 1 << 36
 
@@ -70,14 +71,20 @@ def pack_pieces(
     A hash of ``keys`` deals the pieces into lanes of about ``pieces_per_lane`` and orders each lane, which is packed as
     a stream of its own. The result thus depends neither on how the input is partitioned nor on retried tasks. Repeated
     rows are all packed, pieces with a null or zero length get nulls, and a piece over ``capacity`` is an error.
+
+    Only the lengths go through the lanes. The places are joined back, so the workers that pack hold no token ids.
     """
     if min(capacity, open_bins, pieces_per_lane) < 1:
         raise ValueError("The capacity, the open bins and the lane size must be positive")
     order = F.xxhash64(*map(column, keys), "length").alias("order")
-    rows = materialize(pieces.select(F.struct("*").alias("row"), order), "pieces")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    # Pieces are computed here, so this also bounds the texts that their tokenizer is sent at a time.
+    with scoped_settings(pieces.sparkSession, SMALL_BATCHES):
+        rows = materialize(pieces.select(F.struct("*").alias("row"), order, row_id), "pieces")
     lane = F.pmod("order", F.lit(rows.count() // pieces_per_lane + 1)).alias("lane")
     length = F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length")
-    lanes = rows.select("row", lane, length, "order").repartition("lane").sortWithinPartitions("lane", "order")
+    dealt = rows.select("row_id", lane, length, "order").repartition("lane")
+    lanes = dealt.sortWithinPartitions("lane", "order", "row_id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None
@@ -90,11 +97,11 @@ def pack_pieces(
                 places[:, row] = bins.place(int(lengths[row]))
             sequence_ids = pa.array(numbers * SEQUENCES_PER_LANE + places[0], mask=lengths == 0)
             offsets = pa.array(places[1], mask=lengths == 0)
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
+            yield pa.record_batch({"row_id": batch["row_id"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = rows.selectExpr("row", "CAST(NULL AS BIGINT) AS sequence_id", "CAST(NULL AS BIGINT) AS offset").schema
+    placed = materialize(lanes.mapInArrow(pack, "row_id long, sequence_id long, offset long"), "places")
     kept = [F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return lanes.mapInArrow(pack, schema).select(*kept, "sequence_id", "offset")
+    return rows.join(placed, "row_id").select(*kept, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quotelake.llm.batches import SLICE_BYTES
 from quotelake.llm.packing import OpenBins, assemble_sequences, pack_pieces
 from quotelake.llm.tokens import cut_pieces, tokenizer_file
 from tests.compare import rows_of
@@ -64,3 +66,30 @@ def test_packing_keeps_columns_and_ignores_partitioning(spark):
     assert rows_of(packed) == rows_of(pack_pieces(pieces.coalesce(1), 16, pieces_per_lane=50))
     assert rows_of(packed.drop("sequence_id", "offset")) == rows_of(pieces.drop("offset"))
     assert all((row.length is None) == (row.sequence_id is None) for row in packed.collect())
+
+
+def test_token_ids_do_not_pass_through_the_workers_that_pack(spark, monkeypatch):
+    pieces = spark.range(200).selectExpr("id AS doc_id", "0 AS piece", "9 AS length", "repeat('x', 9999) AS token_ids")
+    received, map_in_arrow = spark.sparkContext.accumulator(0), type(pieces).mapInArrow
+
+    def weighed(batch):
+        received.add(batch.nbytes)
+        return batch
+
+    def watched(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(pieces), "mapInArrow", watched)
+    assert rows_of(pack_pieces(pieces, 64).drop("sequence_id", "offset")) == rows_of(pieces)
+    assert 0 < received.value < 200 * 100
+
+
+def test_texts_are_cut_into_pieces_a_few_megabytes_at_a_time(spark):
+    def cut(batches):
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["id"], "batch_bytes": [batch.nbytes] * len(batch)})
+
+    texts = spark.range(300, numPartitions=1).selectExpr("id", "repeat('a ', 50000) AS text")
+    pieces = texts.mapInArrow(cut, "doc_id long, batch_bytes long").selectExpr("*", "0 AS piece", "9 AS length")
+    sizes = [row.batch_bytes for row in pack_pieces(pieces, 64).collect()]
+    assert len(sizes) == 300 and max(sizes) < 1.1 * SLICE_BYTES
