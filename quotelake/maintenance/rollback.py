@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import storage
 from quotelake.operators.layers import curate_quotes
-from quotelake.schemas import CURATED
+from quotelake.schemas import CURATED, QUOTE_KEY
 from quotelake.session import materialize
 from quotelake.sinks.files import write_folder
 from quotelake.sources.documents import parse_documents
@@ -17,6 +17,9 @@ from quotelake.stores.tables import Table
 
 _COPIES_PER_TASK = 10_000
 
+# The most 64-bit words in the Bloom filter of affected keys. A fuller filter only sends more rows to the exact match.
+_FILTER_WORDS = 1 << 19
+
 
 def take_back_loads(table: Table, curated_path: str, collection: JsonCollection, load_ids: Sequence[int]) -> None:
     """Remove the rows of some loads from the table, and one equal row for each from the curated folder and collection.
@@ -24,28 +27,59 @@ def take_back_loads(table: Table, curated_path: str, collection: JsonCollection,
     Curated rows do not say which load they are from, so they are matched by value and count. Neither store is left
     with fewer than the remaining loads account for, and the table changes last, so an interrupted run can be repeated.
     A folder that such a run left half written is curated anew from the remaining loads.
+
+    Only rows that may share a key with those loads are shuffled; all others go straight to the rewritten store.
     """
     history, is_bad = table.read(allow_empty=True), F.col("load_id").isin(list(load_ids))
     if history.where(is_bad).isEmpty():
         return
     quote = F.struct(*CURATED.names).alias("quote")
     counts = F.count_if(is_bad).alias("bad"), F.count_if(~is_bad).alias("good")
-    per_quote = curate_quotes(history, keep=["load_id"]).groupBy(quote).agg(*counts)
-    losses = materialize(per_quote.where("bad > 0"), "losses")
+    curated = curate_quotes(history, keep=["load_id"])
+    affected = materialize(_key_filter(curated.where(is_bad)), "affected")
+    suspects, _ = _split_by(affected, curated)
+    losses = materialize(suspects.groupBy(quote).agg(*counts).where("bad > 0"), "losses")
 
     if storage.exists(table.spark, f"{curated_path}/_SUCCESS"):
-        in_folder = read_folder(table.spark, curated_path, CURATED).select(quote, quote.alias("stored"))
-        remaining = materialize(_without(in_folder, losses).select("stored.*"), "curated")
+        suspects, others = _split_by(affected, read_folder(table.spark, curated_path, CURATED))
+        kept = _without(suspects.select(quote, quote.alias("stored")), losses)
+        remaining = materialize(others.union(kept.select("stored.*")), "curated")
     else:
         remaining = curate_quotes(history.where(~is_bad)).select(*CURATED.names)
     write_folder(remaining, curated_path)
-    documents = parse_documents(collection.bodies(allow_empty=True), CURATED, keep=["body"], far_years=True)
-    collection.replace_bodies(_without(documents.select(quote, F.col("body").alias("stored")), losses).toDF("body"))
+    keys = curated.select(*QUOTE_KEY).schema
+    keyed = parse_documents(collection.bodies(allow_empty=True), keys, keep=["body"], far_years=True)
+    suspects, others = _split_by(affected, keyed)
+    documents = parse_documents(suspects, CURATED, keep=["body"], far_years=True)
+    kept = _without(documents.select(quote, F.col("body").alias("stored")), losses)
+    collection.replace_bodies(others.select("body").union(kept))
     table.replace(history.where(~is_bad))
 
 
+def _key_bits() -> tuple[Column, Column]:
+    """The word of the filter that a row's key falls into, and the two bits that it sets there."""
+    digest = f"xxhash64({', '.join(QUOTE_KEY)})"
+    bits = f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))"
+    return F.expr(f"pmod(shiftright({digest}, 12), {_FILTER_WORDS})"), F.expr(bits)
+
+
+def _key_filter(rows: DataFrame) -> DataFrame:
+    """A Bloom filter of the rows' keys: the ``bits`` of each ``word`` that has any."""
+    word, bits = _key_bits()
+    return rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+
+
+def _split_by(key_filter: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the filter, and those whose key certainly is not."""
+    word, bits = _key_bits()
+    probed = rows.join(F.broadcast(key_filter), word == F.col("word"), "left")
+    may_match = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
+
+
 def _without(rows: DataFrame, losses: DataFrame) -> DataFrame:
     """The ``stored`` forms that remain. Equal ones are counted, reduced and only then written out again, in blocks."""
+    rows = materialize(rows, "suspects")
     forms = rows.join(losses, "quote").groupBy("quote", "bad", "good", "stored").agg(F.count("*").alias("copies"))
     equal = Window.partitionBy("quote")
     surplus = F.least("bad", F.sum("copies").over(equal) - F.col("good"))

@@ -25,6 +25,9 @@ from quotelake.sources.files import no_rows, read_folder
 
 DOCUMENTS_PER_REQUEST = 25_000
 
+# Every document repeats the field names, so its files are compressed. They cannot be split, so they are kept short.
+_FILE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "25000"}
+
 
 class Collection(ABC):
     """A named collection of documents."""
@@ -54,7 +57,7 @@ class Collection(ABC):
 
 
 class JsonCollection(Collection):
-    """A collection kept as JSON Lines files; its name is their folder's path.
+    """A collection kept as gzipped JSON Lines files; its name is their folder's path. Plain files are read too.
 
     A rewrite goes to a new subfolder, which takes over all at once, so the old documents stay readable until then.
     """
@@ -64,7 +67,7 @@ class JsonCollection(Collection):
         self._location = storage.MovableFolder(spark, name)
 
     def append(self, frame: DataFrame) -> None:
-        write_folder(frame, self._location.current(), "append", file_format="json")
+        write_folder(frame, self._location.current(), "append", file_format="json", options=_FILE_OPTIONS)
 
     def merge(self, frame: DataFrame, keys: Sequence[str]) -> None:
         key = F.struct(*keys).alias("key")
@@ -160,4 +163,4 @@ class MongoCollection(Collection):
 
 def _write_lines(bodies: DataFrame, folder: str) -> None:
     # In JSON a raw line break can only stand between tokens.
-    bodies.select(F.regexp_replace("body", r"[\r\n]", " ")).write.mode("append").text(folder)
+    bodies.select(F.regexp_replace("body", r"[\r\n]", " ")).write.options(**_FILE_OPTIONS).mode("append").text(folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics import queries as analytics
 from quotelake.functions.clock import on_dates
+from quotelake.maintenance import rollback
 from quotelake.maintenance.housekeeping import archive_expired
 from quotelake.maintenance.loads import merge_curated
 from quotelake.maintenance.versions import version_history
@@ -17,15 +18,17 @@ from quotelake.operators.latest import current_quotes, latest_quotes
 from quotelake.operators.layers import curate_quotes
 from quotelake.operators.merge import unseen_rows, with_keys_of
 from quotelake.operators.salting import MIN_HOT_ROWS, SaltedFacts
+from quotelake.plans.jobs import run_curated_job
 from quotelake.quality import queries as quality
 from quotelake.quality.history import load_audit, load_previews, with_broken_rules
-from quotelake.schemas import CURATED_DOCUMENT, QUOTE_COLUMNS, QUOTE_HISTORY, QUOTE_KEY
+from quotelake.schemas import CURATED, CURATED_DOCUMENT, QUOTE_COLUMNS, QUOTE_HISTORY, QUOTE_KEY
 from quotelake.session import materialize, scoped_settings
 from quotelake.sinks.files import write_folder
 from quotelake.sources.exports import read_export, read_exports
+from quotelake.stores.collections import JsonCollection
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
-from tests.compare import data_files, plan_of
+from tests.compare import assert_same_rows, data_files, plan_of
 
 HOT_ROWS = 60_000
 
@@ -182,3 +185,28 @@ def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path, one_hot_quote):
     with scoped_settings(spark, AS_IF_LARGE):
         write_folder(one_hot_quote, str(tmp_path), partition_by=["date"], sort_by=["hour", "symbol"])
     assert len(data_files(tmp_path)) > 1
+
+
+@pytest.mark.parametrize(("filter_words", "most_shuffled"), [(None, 1500), (1, 12_000)], ids=["roomy", "full"])
+def test_a_rollback_shuffles_only_documents_that_may_be_affected(
+    spark, tmp_path, catalog_table, monkeypatch, filter_words, most_shuffled
+):
+    good = [{"symbol": None}, {"date": None}, {"hour": None}, *({"symbol": f"S{n}"} for n in range(4000))]
+    bad = [{**row, "load_id": 2} for row in [*good[:150], {"symbol": "S7", "open": 1.0}, {"symbol": "NEW"}]]
+    catalog_table.append(builders.history(spark, *good, *bad))
+    collection, folder = JsonCollection(spark, f"{tmp_path}/documents"), f"{tmp_path}/curated"
+    run_curated_job(catalog_table, folder, collection)
+    shuffled, replace_bodies = [], collection.replace_bodies
+
+    def watched(bodies):
+        shuffled.append(rows_shuffled(bodies))
+        replace_bodies(bodies)
+
+    monkeypatch.setattr(collection, "replace_bodies", watched)
+    if filter_words:
+        monkeypatch.setattr(rollback, "_FILTER_WORDS", filter_words)
+    with scoped_settings(spark, AS_IF_LARGE):
+        rollback.take_back_loads(catalog_table, folder, collection, [2])
+    assert 0 < sum(shuffled) < most_shuffled
+    for store in (spark.read.parquet(folder), collection.read(CURATED)):
+        assert_same_rows(store, curate_quotes(builders.history(spark, *good)))

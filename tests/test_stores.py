@@ -1,5 +1,6 @@
 """Tables, collections and managed folders."""
 
+import gzip
 import json
 import re
 from pathlib import Path
@@ -178,6 +179,16 @@ def test_a_json_collection_keeps_types_and_grows_with_each_append(spark, tmp_pat
     assert ("hour", "bigint") in collection.read().dtypes
 
 
+def test_a_json_collection_writes_short_compressed_files_and_still_reads_plain_ones(spark, tmp_path):
+    (tmp_path / "older.json").write_text('{"id":-1}\n')
+    collection = JsonCollection(spark, str(tmp_path))
+    collection.append(spark.range(30_000, numPartitions=1))
+    collection.replace_bodies(collection.bodies().coalesce(1))
+    lines = [len(gzip.decompress(path.read_bytes()).splitlines()) for path in tmp_path.rglob("part-*")]
+    assert sorted(lines) == [5000, 5001, 25_000, 25_000]
+    assert sorted(row.id for row in collection.read().collect()) == list(range(-1, 30_000))
+
+
 def test_a_mongo_collection_hands_rows_and_options_to_the_connector(spark, tmp_path):
     class Recorder(DataSourceWriter):
         def __init__(self, options):
