roll_back_loads: read the folder and the collection once

Symptom: A rollback scanned the curated folder and the collection twice each, parsed every document's key twice, and shuffled the affected rows twice.
Evidence: On 0.06 GB it read 13,509,878 rows in 32 file scans and 52 stages and shuffled 284 MB; the two passes over the collection were its costliest stages.
Fix: One pass per store puts the rows that may be affected and all others into separate scratch folders, and the two joins on the affected rows share their scans and shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1725 -> 1581 s, shuffle 2.98 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 5.99 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8048 -> 5864 s, shuffle 18.00 -> 16.37 GB, spill 0.00 -> 0.00 GB, read 40.78 -> 36.50 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1694 -> 1323 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 5.87 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake import storage
 from quotelake.operators.layers import curate_quotes
 from quotelake.schemas import CURATED, QUOTE_KEY
-from quotelake.session import materialize
+from quotelake.session import materialize, materialize_split
 from quotelake.sinks.files import write_folder
 from quotelake.sources.documents import parse_documents
 from quotelake.sources.files import read_folder
@@ -28,7 +28,7 @@ def take_back_loads(table: Table, curated_path: str, collection: JsonCollection,
     with fewer than the remaining loads account for, and the table changes last, so an interrupted run can be repeated.
     A folder that such a run left half written is curated anew from the remaining loads.
 
-    Only rows that may share a key with those loads are shuffled; all others go straight to the rewritten store.
+    Folder and collection are each read once. Only rows that may share a key with those loads are shuffled.
     """
     history, is_bad = table.read(allow_empty=True), F.col("load_id").isin(list(load_ids))
     if history.where(is_bad).isEmpty():
@@ -37,22 +37,22 @@ def take_back_loads(table: Table, curated_path: str, collection: JsonCollection,
     counts = F.count_if(is_bad).alias("bad"), F.count_if(~is_bad).alias("good")
     curated = curate_quotes(history, keep=["load_id"])
     affected = materialize(_key_filter(curated.where(is_bad)), "affected")
-    suspects, _ = _split_by(affected, curated)
+    suspects = _marked_by(affected, curated).where("suspect")
     losses = materialize(suspects.groupBy(quote).agg(*counts).where("bad > 0"), "losses")
 
     if storage.exists(table.spark, f"{curated_path}/_SUCCESS"):
-        suspects, others = _split_by(affected, read_folder(table.spark, curated_path, CURATED))
-        kept = _without(suspects.select(quote, quote.alias("stored")), losses)
-        remaining = materialize(others.union(kept.select("stored.*")), "curated")
+        suspects, others = _split_by(affected, read_folder(table.spark, curated_path, CURATED), quote)
+        kept = _without(suspects.withColumn("stored", F.col("quote")), losses)
+        remaining = others.select("quote.*").union(kept.select("stored.*"))
     else:
         remaining = curate_quotes(history.where(~is_bad)).select(*CURATED.names)
     write_folder(remaining, curated_path)
     keys = curated.select(*QUOTE_KEY).schema
     keyed = parse_documents(collection.bodies(allow_empty=True), keys, keep=["body"], far_years=True)
-    suspects, others = _split_by(affected, keyed)
+    suspects, others = _split_by(affected, keyed, F.col("body"))
     documents = parse_documents(suspects, CURATED, keep=["body"], far_years=True)
-    kept = _without(documents.select(quote, F.col("body").alias("stored")), losses)
-    collection.replace_bodies(others.select("body").union(kept))
+    kept = _without(materialize(documents.select(quote, F.col("body").alias("stored")), "suspects"), losses)
+    collection.replace_bodies(others.union(kept))
     table.replace(history.where(~is_bad))
 
 
@@ -69,17 +69,26 @@ def _key_filter(rows: DataFrame) -> DataFrame:
     return rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
 
 
-def _split_by(key_filter: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in the filter, and those whose key certainly is not."""
+def _marked_by(key_filter: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add whether a row is a ``suspect``, that is, whether its key may be in the filter."""
     word, bits = _key_bits()
     probed = rows.join(F.broadcast(key_filter), word == F.col("word"), "left")
-    may_match = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
+    return probed.select(*rows.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias("suspect"))
+
+
+def _split_by(key_filter: DataFrame, rows: DataFrame, content: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``content`` of the rows whose key may be in the filter, and of those whose key certainly is not.
+
+    Both are copies, so the store that the rows are from can be overwritten with them.
+    """
+    return materialize_split(_marked_by(key_filter, rows).select(content, "suspect"), "suspect", "screened")
 
 
 def _without(rows: DataFrame, losses: DataFrame) -> DataFrame:
     """The ``stored`` forms that remain. Equal ones are counted, reduced and only then written out again, in blocks."""
-    rows = materialize(rows, "suspects")
+    # The two joins share their scans and shuffles as long as they have the same columns and the same null filter.
+    rows = rows.where("quote IS NOT NULL")
+    untouched = rows.join(losses, "quote", "left").where("bad IS NULL AND good IS NULL")
     forms = rows.join(losses, "quote").groupBy("quote", "bad", "good", "stored").agg(F.count("*").alias("copies"))
     equal = Window.partitionBy("quote")
     surplus = F.least("bad", F.sum("copies").over(equal) - F.col("good"))
@@ -88,4 +97,4 @@ def _without(rows: DataFrame, losses: DataFrame) -> DataFrame:
     blocks = forms.withColumn("kept", F.least("copies", so_far - surplus)).where("kept > 0")
     blocks = blocks.selectExpr("stored", f"explode(sequence(kept, 1, -{_COPIES_PER_TASK})) AS due").hint("rebalance")
     kept = blocks.selectExpr(f"explode(array_repeat(stored, int(least(due, {_COPIES_PER_TASK})))) AS stored")
-    return rows.join(losses, "quote", "left_anti").select("stored").union(kept)
+    return untouched.select("stored").union(kept)

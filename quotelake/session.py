@@ -51,16 +51,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame once, into shared storage.
+def materialize(frame: DataFrame, purpose: str, **writing: str) -> DataFrame:
+    """Compute a frame once, into shared storage. ``writing`` goes to Spark's Parquet writer.
 
     Unlike a cache, the result outlives any executor, and its file sizes tell Spark whether it may be broadcast.
     """
     path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, **writing)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_split(frame: DataFrame, flag: str, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """Compute a frame once, and return the rows whose column ``flag`` is true and all others, without that column.
+
+    The two parts lie in folders of their own, so reading one does not touch the other.
+    """
+    # With a writer open for each part, a task need not sort its rows first.
+    with scoped_settings(frame.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        stored = materialize(frame, purpose, partitionBy=flag, compression="zstd")
+    is_flagged = stored[flag].eqNullSafe(True)
+    return stored.where(is_flagged).drop(flag), stored.where(~is_flagged).drop(flag)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A handful of local rows as a frame. Sent as Arrow, they are read without starting Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -173,6 +173,22 @@ def test_a_load_is_taken_back_exactly_once_also_after_an_interruption(spark, tmp
         assert rows_of(store.select("open")) == [(0.0,), (0.0,)]
 
 
+def test_a_rollback_matches_odd_quotes_and_leaves_the_others_as_they_were(spark, tmp_path, catalog_table):
+    keyless = {"date": None, "hour": None, "symbol": None, "open": builders.NAN}
+    bad = [{**keyless, "load_id": 2}, {"open": 1.0, "load_id": 2}, {"volume_contracts": None, "load_id": 2}]
+    catalog_table.append(builders.history(spark, keyless, keyless, {"open": -0.0}, {"symbol": "B"}, *bad))
+    collection, folder = JsonCollection(spark, f"{tmp_path}/documents"), f"{tmp_path}/curated"
+    run_curated_job(catalog_table, folder, collection)
+    collection.append_bodies(builders.documents(spark, '{"other": 1.50}'))
+    take_back_loads(catalog_table, folder, collection, [2])
+    for store in (spark.read.parquet(folder), collection.read(CURATED).dropna(subset="volume_contracts")):
+        found = rows_of(store.selectExpr("symbol", "string(open)"))
+        assert found == [(None, "NaN"), (None, "NaN"), ("A", "-0.0"), ("B", None)]
+    take_back_loads(catalog_table, folder, collection, [1])
+    assert catalog_table.read(allow_empty=True).isEmpty() and spark.read.parquet(folder).isEmpty()
+    assert rows_of(collection.bodies()) == [('{"other": 1.50}',)]
+
+
 def test_a_rollback_that_dies_while_overwriting_the_folder_can_be_repeated(
     spark, small_dir, catalog_table, tmp_path, monkeypatch
 ):

@@ -22,13 +22,13 @@ from quotelake.plans.jobs import run_curated_job
 from quotelake.quality import queries as quality
 from quotelake.quality.history import load_audit, load_previews, with_broken_rules
 from quotelake.schemas import CURATED, CURATED_DOCUMENT, QUOTE_COLUMNS, QUOTE_HISTORY, QUOTE_KEY
-from quotelake.session import materialize, scoped_settings
+from quotelake.session import materialize, materialize_split, scoped_settings
 from quotelake.sinks.files import write_folder
 from quotelake.sources.exports import read_export, read_exports
 from quotelake.stores.collections import JsonCollection
 from quotelake.stores.versioned import VersionedFolder
 from tests import builders
-from tests.compare import assert_same_rows, data_files, plan_of
+from tests.compare import assert_same_rows, data_files, plan_of, rows_of
 
 HOT_ROWS = 60_000
 
@@ -210,3 +210,35 @@ def test_a_rollback_shuffles_only_documents_that_may_be_affected(
     assert 0 < sum(shuffled) < most_shuffled
     for store in (spark.read.parquet(folder), collection.read(CURATED)):
         assert_same_rows(store, curate_quotes(builders.history(spark, *good)))
+
+
+def test_each_part_of_a_split_is_read_from_its_own_files(spark):
+    frame = spark.range(9).selectExpr("id", "nullif(id % 3, 2) = 0 AS chosen")
+    chosen, others = materialize_split(frame, "chosen", "split")
+    assert rows_of(chosen) == [(0,), (3,), (6,)]
+    assert rows_of(others) == [(1,), (2,), (4,), (5,), (7,), (8,)]
+    assert all(re.search(r"PartitionFilters: \[[^]]*chosen", plan_of(part)) for part in (chosen, others))
+    assert [part.count() for part in materialize_split(frame.limit(0), "chosen", "split")] == [0, 0]
+
+
+def test_a_rollback_reads_folder_and_collection_once(spark, tmp_path, catalog_table, monkeypatch):
+    quotes = [{"symbol": f"S{n % 15}", "open": float(n % 2), "load_id": n % 4} for n in range(40)]
+    catalog_table.append(builders.history(spark, *quotes))
+    collection, folder = JsonCollection(spark, f"{tmp_path}/documents"), f"{tmp_path}/curated"
+    run_curated_job(catalog_table, folder, collection)
+    rows_read, documents_read, plans = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), []
+    read_folder, bodies, replace_bodies = rollback.read_folder, collection.bodies, collection.replace_bodies
+
+    def watched(remaining):
+        remaining.collect()
+        plans.append(plan_of(remaining))
+        replace_bodies(remaining)
+
+    monkeypatch.setattr(rollback, "read_folder", lambda *source: tallied(read_folder(*source), rows_read))
+    monkeypatch.setattr(collection, "bodies", lambda **options: tallied(bodies(**options), documents_read))
+    monkeypatch.setattr(collection, "replace_bodies", watched)
+    with scoped_settings(spark, AS_IF_LARGE):
+        rollback.take_back_loads(catalog_table, folder, collection, [0])
+    assert (rows_read.value, documents_read.value) == (40, 40)
+    assert plans[0].count("ReusedExchange") == 2
+    assert spark.read.parquet(folder).count() == collection.read(CURATED).count() == 30
