@@ -12,7 +12,7 @@ from quotelake.operators.latest import latest_per_key
 from quotelake.operators.merge import dates_in
 from quotelake.operators.salting import SaltedFacts
 from quotelake.schemas import DATE, LONG, QUOTE_COLUMNS, QUOTE_HISTORY, schema_of
-from quotelake.session import materialize
+from quotelake.session import materialize, materialize_split
 from quotelake.sinks.files import MAX_ROWS_PER_FILE, write_folder
 from quotelake.sources.files import read_folder
 from quotelake.stores.tables import Table
@@ -69,7 +69,8 @@ def archive_expired(live: VersionedFolder, listings: DataFrame, archive_path: st
     if dates := dates_in(summary.join(expired, "symbol")):
         by_symbol = SaltedFacts(live.read(dates), ["symbol"], "row_id", summary)
         rows = materialize(by_symbol.join(expired, "left").select(*history.columns, "expiry_date"), "expiring")
-        live.publish(_archive(rows, archive_path), dates)
+        _archive(rows.where("expiry_date IS NOT NULL"), archive_path)
+        live.publish(rows.where("expiry_date IS NULL").drop("expiry_date"), dates)
 
 
 def compact_and_archive(table: Table, listings: DataFrame, cutoff_micros: int | None, archive_path: str) -> None:
@@ -83,10 +84,12 @@ def compact_and_archive(table: Table, listings: DataFrame, cutoff_micros: int |
         distinct = latest_per_key(history, QUOTE_COLUMNS, F.bitwise_not("row_id"))
     else:
         distinct = history.dropDuplicates(list(QUOTE_COLUMNS))
-    counts = history.groupBy("symbol").count()
+    counts = history.select("symbol", F.lit(1).alias("count"))
     by_symbol = SaltedFacts(distinct.withColumn("_quote", F.xxhash64(*QUOTE_COLUMNS)), ["symbol"], "_quote", counts)
     rows = by_symbol.join(_expired_by(listings, cutoff_micros), "left").select(*history.columns, "expiry_date")
-    table.replace(_archive(materialize(rows, "expiring"), archive_path, QUOTE_COLUMNS))
+    moving, staying = materialize_split(rows.withColumn("_expired", F.isnotnull("expiry_date")), "_expired", "expiring")
+    _archive(moving, archive_path, QUOTE_COLUMNS)
+    table.replace(staying.drop("expiry_date"))
 
 
 def expiry_dates(listings: DataFrame) -> DataFrame:
@@ -98,16 +101,15 @@ def _expired_by(listings: DataFrame, cutoff_micros: int | None) -> DataFrame:
     return expiry_dates(listings.where(F.unix_micros("expires_at") <= F.lit(cutoff_micros)))
 
 
-def _archive(rows: DataFrame, archive_path: str, identity: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Add the rows that have an ``expiry_date`` to the archive, unless it holds them already; return the others."""
-    spark, moving = rows.sparkSession, rows.where("expiry_date IS NOT NULL")
+def _archive(moving: DataFrame, archive_path: str, identity: Sequence[str] = ("row_id",)) -> None:
+    """Add rows to the archive under their ``expiry_date``, unless it holds them already."""
+    spark = moving.sparkSession
     if storage.list_names(spark, archive_path):
         same_expiries = on_dates(dates_in(moving, "expiry_date"), "expiry_date")
-        archived = read_folder(spark, archive_path, rows.schema).where(same_expiries)
+        archived = read_folder(spark, archive_path, moving.schema).where(same_expiries)
         known = archived.select(F.struct(*identity).alias("_known"))
         moving = moving.join(known, F.struct(*identity) == F.col("_known"), "left_anti")
     write_folder(moving, archive_path, "append", partition_by=["expiry_date"])
-    return rows.where("expiry_date IS NULL").drop("expiry_date")
 
 
 def _rows_represented(history: DataFrame) -> Column:

@@ -17,6 +17,7 @@ from quotelake.maintenance.versions import version_history
 from quotelake.plans.jobs import run_clean_job, run_curated_job
 from quotelake.schemas import CLEAN, CURATED, CURATED_DOCUMENT, QUOTE_DOCS, QUOTE_HISTORY
 from quotelake.sources.exports import read_export
+from quotelake.sources.files import read_folder
 from quotelake.stores.collections import JsonCollection
 from quotelake.stores.dated import DatedFolder
 from quotelake.stores.versioned import VersionedFolder
@@ -141,6 +142,19 @@ def test_the_clean_jobs_own_table_is_compacted_and_archived_load_after_load(spar
     assert run_curated_job(any_table, f"{tmp_path}/curated", None) == 2
 
 
+@pytest.mark.parametrize("cutoff", [None, int(at(12).timestamp()) * 10**6], ids=["no cutoff", "expired"])
+def test_upkeep_stores_each_odd_quote_once(spark, tmp_path, catalog_table, cutoff):
+    opens = [0.0, -0.0, builders.NAN, builders.NAN, None, None]
+    quotes = [{"symbol": symbol, "open": value} for symbol in ("A", "unlisted", None) for value in opens]
+    history, listings = builders.history(spark, *quotes), builders.listings(spark, {"expires_at": at(12)})
+    for load in (history.limit(0), history, history):
+        catalog_table.append(load.select(*CLEAN.names))
+        compact_and_archive(catalog_table, listings, cutoff, str(tmp_path))
+        distinct, expired = load.select(*CLEAN.names).distinct(), F.col("symbol").eqNullSafe("A") & F.lit(bool(cutoff))
+        assert_same_rows(catalog_table.read(allow_empty=True), distinct.where(~expired))
+        assert_same_rows(read_folder(spark, str(tmp_path), CLEAN), distinct.where(expired))
+
+
 def test_late_quotes_merge_into_the_collection_that_the_curated_job_appends_to(spark, tmp_path, catalog_table):
     collection, unknown = JsonCollection(spark, f"{tmp_path}/documents"), {"seen": [1, {"by": "é\n"}], "close": None}
     by_hand = json.dumps({"date": "2025-3-3", "hour": "7", "symbol": "A", "open": 9, "review": unknown})

@@ -1,6 +1,7 @@
 """The properties of plans that decide whether they hold up on a cluster."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics import queries as analytics
 from quotelake.functions.clock import on_dates
 from quotelake.maintenance import rollback
-from quotelake.maintenance.housekeeping import archive_expired
+from quotelake.maintenance.housekeeping import archive_expired, compact_and_archive
 from quotelake.maintenance.loads import merge_curated
 from quotelake.maintenance.versions import version_history
 from quotelake.models import queries as models
@@ -80,6 +81,21 @@ def tallied(frame, rows_read):
     return frame.mapInArrow(tally, frame.schema)
 
 
+def rows_scanned(spark, action):
+    """Run an action and add up the rows that its stages read from files, scratch files included."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @pytest.fixture(scope="module")
 def one_hot_quote(spark, tmp_path_factory):
     """One quote, appended over and over, in eight files."""
@@ -126,6 +142,14 @@ def test_archiving_reads_the_live_table_at_most_twice(spark, small_dir, tmp_path
     assert read().count() < history.count() < rows_read.value <= 2 * history.count()
 
 
+def test_table_and_archive_each_read_back_only_their_own_rows(spark, tmp_path, catalog_table):
+    catalog_table.append(builders.history(spark, *({"symbol": "AB"[n % 2], "hour": n} for n in range(400))))
+    listings, cutoff = builders.listings(spark, {"expires_at": builders.at(0)}), int(builders.at(1).timestamp()) * 10**6
+    scanned = rows_scanned(spark, lambda: compact_and_archive(catalog_table, listings, cutoff, str(tmp_path)))
+    assert catalog_table.read().count() == spark.read.parquet(str(tmp_path)).count() == 200
+    assert 0 < scanned <= 3 * 400
+
+
 def test_every_hot_key_is_spread_however_many_there_are(spark):
     facts = spark.range(300 * MIN_HOT_ROWS).selectExpr("id", "id % 300 AS key")
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
