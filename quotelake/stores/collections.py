@@ -16,9 +16,9 @@ from quotelake.functions.casts import quoted
 from quotelake.functions.json_text import with_fields, without_fields
 from quotelake.functions.labels import distinct_names
 from quotelake.operators.audit import require_rows
-from quotelake.operators.salting import SaltedFacts
+from quotelake.operators.salting import MIN_HOT_ROWS, SaltedFacts
 from quotelake.schemas import QUOTE_KEY, TEXT, schema_of
-from quotelake.session import materialize, scoped_settings
+from quotelake.session import materialize, materialize_split, scoped_settings
 from quotelake.sinks.files import write_folder
 from quotelake.sources.documents import parse_documents
 from quotelake.sources.files import no_rows, read_folder
@@ -73,11 +73,14 @@ class JsonCollection(Collection):
         key = F.struct(*keys).alias("key")
         stored = parse_documents(self.bodies(allow_empty=True), frame.select(*keys).schema, ["body"], far_years=True)
         numbered = materialize(stored.select(key, "body", F.monotonically_increasing_id().alias("number")), "documents")
-        batch = materialize(frame.select(key, F.struct("*").alias("values")), "batch")
+        # One count of the stored keys tells both which rows are new and which keys need salting, in the batch or not.
+        paired = frame.select(key, F.struct("*").alias("values")).join(numbered.groupBy("key").count(), "key", "full")
+        is_frequent = F.col("count") >= MIN_HOT_ROWS
+        batch = paired.where(F.isnotnull("values") | is_frequent).withColumn("found", F.isnotnull("count"))
+        found, unknown = materialize_split(batch, "found", "batch")
         updated = with_fields(without_fields("body", frame.columns), F.col("values"))
-        matched = SaltedFacts(numbered, ["key"], "number").join(batch, "left")
+        matched = SaltedFacts(numbered, ["key"], "number", found.where(is_frequent)).join(found, "left")
         known = matched.select(F.when(F.isnull("values"), F.col("body")).otherwise(updated).alias("body"))
-        unknown = batch.join(numbered.select("key").distinct(), "key", "left_anti")
         self.replace_bodies(known.union(unknown.select(with_fields(F.lit("{}"), F.col("values")))))
 
     def bodies(self, allow_empty: bool = False) -> DataFrame:

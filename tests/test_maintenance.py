@@ -16,6 +16,7 @@ from quotelake.maintenance.sql import VERSION_HISTORY
 from quotelake.maintenance.versions import version_history
 from quotelake.plans.jobs import run_clean_job, run_curated_job
 from quotelake.schemas import CLEAN, CURATED, CURATED_DOCUMENT, QUOTE_DOCS, QUOTE_HISTORY
+from quotelake.session import small_frame
 from quotelake.sources.exports import read_export
 from quotelake.sources.files import read_folder
 from quotelake.stores.collections import JsonCollection
@@ -173,6 +174,20 @@ def test_late_quotes_merge_into_the_collection_that_the_curated_job_appends_to(s
     assert JsonCollection(spark, collection.name).read(CURATED).count() == 5
 
 
+def test_a_merge_copes_with_empty_sides_and_null_or_repeated_keys(spark, tmp_path):
+    def rows(*values):
+        return small_frame(spark, values, "day int, hour int, open int")
+
+    collection = JsonCollection(spark, f"{tmp_path}/documents")
+    collection.merge(rows(), ["day", "hour"])
+    collection.merge(rows((None, None, 1), (7, None, 1)), ["day", "hour"])
+    collection.append(rows((None, None, 2)))
+    collection.merge(rows((None, None, None), (None, 7, 3)), ["day", "hour"])
+    collection.merge(rows(), ["day", "hour"])
+    expected = rows((None, None, None), (None, None, None), (7, None, 1), (None, 7, 3))
+    assert_same_rows(collection.read(expected.schema), expected)
+
+
 def test_a_load_is_taken_back_exactly_once_also_after_an_interruption(spark, tmp_path, catalog_table, monkeypatch):
     history = builders.history(spark, {"open": 0.0}, {"open": 0.0}, {"open": -0.0, "load_id": 2}, {"load_id": 2})
     collection, folder = JsonCollection(spark, f"{tmp_path}/documents"), f"{tmp_path}/curated"

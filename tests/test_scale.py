@@ -82,7 +82,7 @@ def tallied(frame, rows_read):
 
 
 def rows_scanned(spark, action):
-    """Run an action and add up the rows that its stages read from files, scratch files included."""
+    """Run an action and add up the rows that its stages read from any source, scratch files included."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -150,6 +150,26 @@ def test_table_and_archive_each_read_back_only_their_own_rows(spark, tmp_path, c
     assert 0 < scanned <= 3 * 400
 
 
+def test_a_merge_counts_the_stored_keys_once_and_reads_each_batch_row_back_once(spark, tmp_path):
+    collection = JsonCollection(spark, str(tmp_path))
+    collection.append(spark.range(400))
+    scanned = rows_scanned(spark, lambda: collection.merge(spark.range(350, 450), ["id"]))
+    assert_same_rows(collection.read(), spark.range(450))
+    # Documents are parsed, counted and rewritten; the batch is read and read back.
+    assert 0 < scanned <= 3 * 400 + 2 * 100
+
+
+@pytest.mark.parametrize("first_id", [0, 1], ids=["in the batch", "not in the batch"])
+def test_a_merge_spreads_a_hot_key(spark, tmp_path, first_id):
+    collection = JsonCollection(spark, str(tmp_path))
+    collection.append(spark.range(2 * MIN_HOT_ROWS).selectExpr("0L AS id"))
+    with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        collection.merge(spark.range(first_id, 2).selectExpr("id", "true AS merged"), ["id"])
+    expected = [(0, None if first_id else True, 2 * MIN_HOT_ROWS), (1, True, 1)]
+    assert rows_of(collection.read().groupBy("id", "merged").count()) == expected
+    assert all(rows < MIN_HOT_ROWS for _, rows in rows_of(collection.bodies().groupBy(F.input_file_name()).count()))
+
+
 def test_every_hot_key_is_spread_however_many_there_are(spark):
     facts = spark.range(300 * MIN_HOT_ROWS).selectExpr("id", "id % 300 AS key")
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
