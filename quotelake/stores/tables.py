@@ -1,6 +1,7 @@
 """Relational tables. Jobs work the same with one in Spark's catalog and with one from ``stores.databases``."""
 
 import datetime
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +92,7 @@ class CatalogTable(Table):
     def replace(self, frame: DataFrame) -> None:
         if not self._location:
             raise ValueError(f"Table {self.name} needs a location to be replaced safely")
-        columns = self.spark.catalog.listColumns(self.name) if self.exists() else []
-        partition_by, folder = [column.name for column in columns if column.isPartition], self._location.fresh()
+        partition_by, folder = self._partition_columns() if self.exists() else [], self._location.fresh()
         write_folder(frame, folder, "error", partition_by=partition_by)
         # Dropping a table with a location only forgets it, and it is found again wherever the folder then is.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -109,6 +109,11 @@ class CatalogTable(Table):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.sql(f"SELECT * FROM {source}")
 
+    def _partition_columns(self) -> list[str]:
+        # Listing the catalog's columns would start up to one Spark job for each of them.
+        [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        return json.loads(description).get("partition_columns", [])
+
     def _create(self, schema: T.StructType, *partition_by: str) -> None:
         if self.exists():
             return

@@ -81,8 +81,8 @@ def tallied(frame, rows_read):
     return frame.mapInArrow(tally, frame.schema)
 
 
-def rows_scanned(spark, action):
-    """Run an action and add up the rows that its stages read from any source, scratch files included."""
+def jobs_of(spark, action):
+    """Run an action and return the Spark jobs that it started."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -91,9 +91,13 @@ def rows_scanned(spark, action):
         context.removeJobTag(tag)
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusTracker().getJobInfo(job) for job in engine.statusTracker().getJobIdsForTag(tag)]
+
+
+def rows_scanned(spark, action):
+    """Run an action and add up the rows that its stages read from any source, scratch files included."""
+    stages = {stage for job in jobs_of(spark, action) for stage in job.stageIds}
+    return sum(spark.sparkContext._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +154,16 @@ def test_table_and_archive_each_read_back_only_their_own_rows(spark, tmp_path, c
     assert 0 < scanned <= 3 * 400
 
 
+def test_replacing_a_table_starts_no_jobs_to_learn_its_partitions(spark, catalog_table):
+    history = builders.history(spark, {}, {"symbol": None})
+    catalog_table.put_batch(history.drop("load_id"), "load_id", 1)
+    rows = catalog_table.read()
+    # One job gathers the rows by partition, one writes them, and one reads the schema of the new files.
+    assert 0 < len(jobs_of(spark, lambda: catalog_table.replace(rows))) <= 3
+    assert_same_rows(catalog_table.read().drop("load_id"), history.drop("load_id"))
+    assert all("/load_id=1/" in path for path in catalog_table.read().inputFiles())
+
+
 def test_a_merge_counts_the_stored_keys_once_and_reads_each_batch_row_back_once(spark, tmp_path):
     collection = JsonCollection(spark, str(tmp_path))
     collection.append(spark.range(400))
